@@ -4,6 +4,8 @@ Joins turn each point into a unit vector once. Comparing two points then takes a
 and the date line need no special case.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,11 +37,11 @@ def squared_chord(prefix: str, other_prefix: str) -> Column:
     return F.expr(_squared_chord_sql(prefix, other_prefix))
 
 
-def arc_km(chord_squared: str) -> Column:
-    """The great-circle distance that belongs to a squared chord of the unit sphere."""
-    return F.expr(f"{2 * EARTH_RADIUS_KM}D * asin(least(1D, sqrt({chord_squared}) / 2))")
-
-
 def distance_km(prefix: str, other_prefix: str) -> Column:
     """The great-circle distance between two unit vectors."""
-    return arc_km(_squared_chord_sql(prefix, other_prefix))
+    return F.expr(f"{2 * EARTH_RADIUS_KM}D * asin(least(1D, sqrt({_squared_chord_sql(prefix, other_prefix)}) / 2))")
+
+
+def chord_of(km: float) -> float:
+    """The straight-line distance between two unit vectors that lie this far apart on the globe."""
+    return 2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)

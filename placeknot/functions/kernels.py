@@ -5,136 +5,163 @@ positions of the shorter text and treats all pairs of the batch, and all positio
 """
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-PairMeasure = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
 # Executors receive this module's code with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts end to end, with the start and the length of each. Null reads as ''."""
-    texts = texts.fill_null("")
+class Texts(NamedTuple):
+    """A matrix of code points with one text per row, padded with a number that equals nothing on the other side."""
+
+    points: np.ndarray
+    lengths: np.ndarray
+
+
+PairMeasure = Callable[[Texts, Texts], np.ndarray]
+
+
+def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts end to end, and the length of each."""
     joined = pc.binary_join(pa.LargeListArray.from_arrays([0, len(texts)], texts), pa.scalar("", texts.type))
-    lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
-    return np.frombuffer(joined[0].as_py().encode("utf-32-le"), np.int32), np.cumsum(lengths) - lengths, lengths
+    return np.frombuffer(joined[0].as_py().encode("utf-32-le"), np.int32), pc.utf8_length(texts).to_numpy()
+
+
+def _padded(texts: pa.Array, width: int, padding: int) -> Texts:
+    points, lengths = _code_points(texts)
+    matrix = np.full((len(texts), width), padding, np.int32)
+    matrix[np.arange(width, dtype=lengths.dtype) < lengths[:, None]] = points
+    return Texts(matrix, lengths)
 
 
 def measure_pairs(measure: PairMeasure, first: pa.Array, second: pa.Array, dtype: type) -> pa.Array:
-    """Apply `measure` to matrices of the shorter and the longer texts, padded with unequal negative numbers.
+    """Apply `measure` to the shorter and the longer text of each pair. Null reads as ''.
 
     Pairs are grouped by length, so that one very long name does not widen the whole batch.
     """
-    points, starts, lengths = _code_points(pa.concat_arrays([first, second]))
-    points = np.append(points, np.int32(0))
-
-    def matrix(texts: np.ndarray, padding: int) -> np.ndarray:
-        positions = np.arange(max(lengths[texts].max(), 1))
-        cells = points.take(starts[texts, None] + positions, mode="clip")
-        return np.where(positions < lengths[texts, None], cells, np.int32(padding))
-
-    left, right = np.arange(len(lengths)).reshape(2, -1)
+    texts = pa.concat_arrays([first, second]).fill_null("")
+    lengths = pc.utf8_length(texts).to_numpy()
+    left, right = np.arange(len(texts)).reshape(2, len(first))
     shorter, longer = np.where(lengths[left] <= lengths[right], [left, right], [right, left])
-    length_class = np.ceil(2 * np.log2(np.maximum(lengths[longer], 11)))
+    widths = 2 ** np.ceil(np.log2(np.maximum(lengths, 16))).astype(int)
+    groups = 2 * widths[longer] + (widths[shorter] > 32)
     result = np.zeros(len(first), dtype)
-    for value in np.unique(length_class):
-        chosen = length_class == value
-        result[chosen] = measure(matrix(shorter[chosen], -1), matrix(longer[chosen], -2))
+    for group in np.unique(groups):
+        chosen, width = np.flatnonzero(groups == group), group // 2
+        result[chosen] = measure(
+            _padded(texts.take(shorter[chosen]), width, -1), _padded(texts.take(longer[chosen]), width, -2)
+        )
     return pa.array(result)
 
 
-def _lengths(texts: np.ndarray) -> np.ndarray:
-    return np.count_nonzero(texts >= 0, axis=1)
+def _to_bits(flags: np.ndarray) -> np.ndarray:
+    """Each row of flags as one number: a machine word if that is wide enough, else a Python integer."""
+    packed = np.packbits(flags.ravel(), bitorder="little").reshape(len(flags), -1)
+    if packed.shape[1] <= 8:
+        return packed.view(f"<u{packed.shape[1]}").ravel()
+    return np.array([int.from_bytes(row, "little") for row in packed], object)
+
+
+def _to_flags(bits: np.ndarray, width: int) -> np.ndarray:
+    packed = b"".join(row.to_bytes(width // 8, "little") for row in bits) if bits.dtype == object else bits.tobytes()
+    return np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little").reshape(-1, width).view(bool)
 
 
-def jaro(short: np.ndarray, long: np.ndarray) -> np.ndarray:
+def _occurrences(short: Texts, long: Texts) -> Iterator[np.ndarray]:
+    """For each position of the shorter texts, the positions of that character in the longer ones, as bits."""
+    for position in range(short.lengths.max()):
+        yield _to_bits(long.points == short.points[:, position, None])
+
+
+def jaro(short: Texts, long: Texts) -> np.ndarray:
     """Jaro similarity; 0 without a matching character."""
-    short_length, long_length = _lengths(short), _lengths(long)
-    window = np.maximum(long_length // 2 - 1, 0)
-    pairs = np.arange(len(short))
-    available = long.copy()
-    short_matched, long_matched = np.zeros(short.shape, bool), np.zeros(long.shape, bool)
-    for position in range(short.shape[1]):
-        behind = position > window
-        available[behind, position - window[behind] - 1] = -2
-        equal = available == short[:, position, None]
-        partner = equal.argmax(axis=1)
-        found = equal[pairs, partner] & (partner <= position + window)
-        short_matched[:, position] = found
-        taken = pairs[found], partner[found]
-        long_matched[taken] = True
-        available[taken] = -2
-    matches = short_matched.sum(axis=1)
-    out_of_order = np.bincount(np.repeat(pairs, matches), short[short_matched] != long[long_matched], len(pairs))
-    in_order = (matches - out_of_order // 2) / np.maximum(matches, 1)
-    return (matches / np.maximum(short_length, 1) + matches / np.maximum(long_length, 1) + in_order) / 3
-
-
-def jaro_winkler(short: np.ndarray, long: np.ndarray) -> np.ndarray:
+    count, width = long.points.shape
+    reach = np.maximum(long.lengths // 2 - 1, 0)
+    window = _to_bits(np.arange(width, dtype=reach.dtype) <= reach[:, None])
+    taken, matched = np.zeros_like(window), np.zeros((width, count), bool)
+    for position, equal in enumerate(_occurrences(short, long)):
+        partners = equal & window & ~taken
+        taken |= partners & -partners
+        matched[position] = partners != 0
+        window = window << 1 | (position < reach)
+    matches = matched.sum(axis=0)
+    differing = short.points[matched.T] != long.points[_to_flags(taken, width)]
+    transpositions = np.bincount(np.repeat(np.arange(count), matches)[differing], minlength=count) // 2
+    shares = matches / np.maximum(short.lengths, 1) + matches / np.maximum(long.lengths, 1)
+    return (shares + (matches - transpositions) / np.maximum(matches, 1)) / 3
+
+
+def jaro_winkler(short: Texts, long: Texts) -> np.ndarray:
     """Jaro similarity, raised for a common prefix of up to four characters if it exceeds 0.7."""
     similarity = jaro(short, long)
-    width = min(4, short.shape[1])
-    prefix = np.cumprod(short[:, :width] == long[:, :width], axis=1).sum(axis=1)
+    prefix = sum(accumulate((short.points[:, at] == long.points[:, at] for at in range(4)), np.logical_and))
     return np.where(similarity.round(9) > 0.7, similarity + 0.1 * prefix * (1 - similarity), similarity)
 
 
-def subsequence_ratio(short: np.ndarray, long: np.ndarray) -> np.ndarray:
-    """Twice the longest common subsequence over the summed lengths; 1 for two empty texts."""
-    short, long = short.T, np.ascontiguousarray(long.T)
-    common = np.zeros((len(long) + 1, long.shape[1]), np.int32)
-    for letters in short:
-        common[1:] = np.maximum.accumulate(np.maximum(common[1:], common[:-1] + (long == letters)))
-    total = _lengths(short.T) + _lengths(long.T)
-    return np.where(total > 0, 2 * common[-1] / np.maximum(total, 1), 1.0)
+def subsequence_ratio(short: Texts, long: Texts) -> np.ndarray:
+    """Twice the longest common subsequence over the summed lengths (Hyyrö, 2004); 1 for two empty texts."""
+    unused = everything = _to_bits(long.points >= 0)
+    for equal in _occurrences(short, long):
+        unused = ((unused + (unused & equal)) | (unused & ~equal)) & everything
+    common = long.lengths - np.bitwise_count(unused).astype(int)
+    total = short.lengths + long.lengths
+    return np.where(total > 0, 2 * common / np.maximum(total, 1), 1.0)
 
 
-def hamming(short: np.ndarray, long: np.ndarray) -> np.ndarray:
+def hamming(short: Texts, long: Texts) -> np.ndarray:
     """Positions that differ, counting those that only the longer text has."""
-    return _lengths(long) - (short == long[:, : short.shape[1]]).sum(axis=1)
+    return long.lengths - np.bitwise_count(_to_bits(short.points == long.points)).astype(int)
 
 
-def damerau(short: np.ndarray, long: np.ndarray) -> np.ndarray:
+def damerau(short: Texts, long: Texts) -> np.ndarray:
     """Unrestricted Damerau-Levenshtein distance in linear space (Zhao and Sahni, 2019).
 
     A swap can only pay if its two letters are adjacent in at least one of the texts, which leaves two cases.
     """
-    short_length, long_length = _lengths(short), _lengths(long)
-    short, long = short.T, np.ascontiguousarray(long.T)
+    columns = np.ascontiguousarray(long.points.T)
     never = np.int32(1 << 29)
-    offset = np.arange(len(long) + 1, dtype=np.int32)[:, None]
-    previous = np.repeat(offset, long.shape[1], axis=1)
+    offset = np.arange(len(columns) + 1, dtype=np.int32)[:, None]
+    previous = np.repeat(offset, columns.shape[1], axis=1)
     before, swap_start = np.full_like(previous, never), np.full_like(previous[2:], never)
-    was_equal = np.zeros(long.shape, bool)
-    distance = long_length.copy()
-    for done, letters in enumerate(short, start=1):
-        equal = long == letters
+    was_equal = np.zeros(columns.shape, bool)
+    distance = long.lengths.copy()
+    for done in range(1, short.lengths.max() + 1):
+        equal = columns == short.points[:, done - 1].copy()
         row = previous + 1
         row[1:] = np.minimum(row[1:], previous[:-1] + ~equal)
-        adjacent_in_long = np.where(equal[:-1], swap_start + done, never)
-        opened = np.minimum.accumulate(np.where(equal[:-1], before[:-2] - offset[1:-1], never))
-        adjacent_in_short = np.where(was_equal[1:], opened + offset[2:], never)
+        barred = never * ~equal[:-1]
+        adjacent_in_long = swap_start + done + barred
+        adjacent_in_short = _running_minimum(before[:-2] - offset[1:-1] + barred) + offset[2:] + never * ~was_equal[1:]
         row[2:] = np.minimum(row[2:], np.minimum(adjacent_in_long, adjacent_in_short))
-        row = np.minimum.accumulate(row - offset) + offset
-        swap_start = np.where(equal[1:], previous[:-2] - done, swap_start)
+        row = _running_minimum(row - offset) + offset
+        np.copyto(swap_start, previous[:-2] - done, where=equal[1:])
         before, previous, was_equal = previous, row, equal
-        finished = short_length == done
-        distance[finished] = row[long_length[finished], finished]
+        finished = short.lengths == done
+        distance[finished] = row[long.lengths[finished], finished]
     return distance
 
 
+def _running_minimum(values: np.ndarray) -> np.ndarray:
+    """Down each column, in place. Doubling steps stay vectorised, which `np.minimum.accumulate` does not."""
+    for power in range(len(values).bit_length()):
+        values[1 << power :] = np.minimum(values[1 << power :], values[: -(1 << power)])
+    return values
+
+
 def trigram_band_keys(texts: pa.Array, bands: int, band_size: int) -> pa.Array:
     """MinHash band keys over the character trigrams of texts that have at least three characters."""
-    points, starts, lengths = _code_points(texts)
+    points, lengths = _code_points(texts)
     points = points.astype(np.uint64)
     counts = lengths - 2
     firsts = np.cumsum(counts) - counts
-    at = np.arange(counts.sum()) + np.repeat(starts - firsts, counts)
+    at = np.arange(counts.sum()) + np.repeat(2 * np.arange(len(texts)), counts)
     trigrams = points[at] << 42 | points[at + 1] << 21 | points[at + 2]
     multipliers = np.random.PCG64(0).random_raw((bands + 1, band_size)) | 1
     for multiplier in multipliers[-1]:

@@ -1,15 +1,16 @@
 """The four tables of the graph and the patterns that many jobs read from them."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeknot.functions.geo import valid_point
-from placeknot.operators.joins import broadcast_if_small, skew_join
+from placeknot.operators.joins import id_join, skew_join
 from placeknot.operators.reachability import reachable
 from placeknot.sources.inputs import read_table
+from placeknot.sources.literals import literal_table
 
 DISAMBIGUATION_CLASS = "Q9"
 SETTLEMENT_CLASS = "Q10"
@@ -17,22 +18,26 @@ PLACEHOLDER_EXT_IDS = ("0", "-1")
 GRAPH_TABLES = ("claims", "entity_names", "sitelinks", "coords")
 
 
-@dataclass(frozen=True)
 class Graph:
     """The raw tables. They may repeat rows and hold rows without a value; the methods skip the latter."""
 
-    claims: DataFrame
-    entity_names: DataFrame
-    sitelinks: DataFrame
-    coords: DataFrame
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+        """`open_table` returns each of GRAPH_TABLES by name when it is first needed; `spark.table` will do."""
+        self.spark = spark
+        self._open_table = cache(open_table)
 
     @classmethod
     def read(cls, spark: SparkSession, input_dir: str) -> "Graph":
-        return cls(*(read_table(spark, input_dir, name) for name in GRAPH_TABLES))
+        return cls(spark, partial(read_table, spark, input_dir))
+
+    def rows(self, table: str, condition: str = "true") -> DataFrame:
+        """The rows of a table that meet an SQL condition."""
+        # Joins infer this filter for some uses of a table only. Stating it for all lets them share their shuffles.
+        return self._open_table(table).where(f"entity IS NOT NULL AND {condition}")
 
     def statements(self, *props: str, best: bool = False) -> DataFrame:
         """The claims with these props, or with any; with `best`, only those of the best rank."""
-        stated = self.claims.where("obj <> '' AND claim_rank = 'best'" if best else "obj <> ''")
+        stated = self.rows("claims", "obj <> '' AND claim_rank = 'best'" if best else "obj <> ''")
         return stated.where(F.col("prop").isin(*props)) if props else stated
 
     def real_ext_ids(self) -> DataFrame:
@@ -42,7 +47,7 @@ class Graph:
 
     def terms(self, kinds: Sequence[str], languages: Sequence[str] | None = None) -> DataFrame:
         """The names of these kinds (label, alt, description) in these languages, or in any."""
-        terms = self.entity_names.where("term <> ''").where(F.col("kind").isin(*kinds))
+        terms = self.rows("entity_names", "term <> ''").where(F.col("kind").isin(*kinds))
         return terms if languages is None else terms.where(F.col("lang").isin(*languages))
 
     def labels(self, language: str = "en") -> DataFrame:
@@ -56,15 +61,15 @@ class Graph:
 
     def pages(self, sites: Sequence[str]) -> DataFrame:
         """The encyclopedia pages on these sites."""
-        return self.sitelinks.where("url <> ''").where(F.col("site").isin(*sites))
+        return self.rows("sitelinks", "url <> ''").where(F.col("site").isin(*sites))
 
     def points(self) -> DataFrame:
         """The distinct valid points of each entity."""
-        return self.coords.where(valid_point()).distinct()
+        return self.rows("coords").where(valid_point()).distinct()
 
     def located_entities(self) -> DataFrame:
         """The entities that have a valid point."""
-        return self.coords.where(valid_point()).select("entity").distinct()
+        return self.rows("coords").where(valid_point()).select("entity").distinct()
 
     def subclass_edges(self) -> DataFrame:
         """The class hierarchy, as edges from the child (`src`) to the parent (`dst`)."""
@@ -72,14 +77,13 @@ class Graph:
 
     def classes_under(self, roots: Sequence[str]) -> DataFrame:
         """Each `root_class` with itself and every `class_id` below it, at any depth. Materialized."""
-        one_row = self.claims.sparkSession.range(1, numPartitions=1)
-        seeds = one_row.select(F.explode(F.lit(sorted(set(roots))).cast("array<string>")).alias("root"))
+        seeds = literal_table(self.spark, [(root,) for root in roots], "root STRING")
         return reachable(seeds, self.subclass_edges().toDF("dst", "src")).toDF("root_class", "class_id")
 
     def instances_under(self, roots: Sequence[str], best: bool = False) -> DataFrame:
         """The instance_of claims whose class is under a root, once per such `root_class`."""
-        classes = broadcast_if_small(self.classes_under(roots)).withColumnRenamed("class_id", "obj")
-        return skew_join(self.statements("instance_of", best=best), classes, "obj")
+        join_classes = id_join(self.classes_under(roots).toDF("root_class", "obj"), "obj")
+        return join_classes(self.statements("instance_of", best=best))
 
     def members(self, root: str, best: bool = False) -> DataFrame:
         """The distinct entities that are an instance of a class under `root`."""

@@ -1,14 +1,15 @@
 """Flat profiles of entities.
 
 Joining one optional fact after another would multiply an entity's rows and shuffle it once per fact. Instead the
-wanted facts of all tables are stacked as (entity, field, value) and folded by a single aggregation.
+wanted facts of all tables are stacked as (entity, tag, value) and folded by a single aggregation.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeknot.functions.geo import valid_point
@@ -18,6 +19,7 @@ from placeknot.operators.joins import skew_join
 LANGUAGES = ("en", "de", "es", "fr", "pt", "ru", "zh")
 BOT_SITE = "ceb"
 NAME_FIELDS = tuple(f"name_{language}" for language in LANGUAGES)
+LIST_FIELDS = ("types", "ext_ids", "aliases")
 PAGE_FIELDS = tuple(f"page_{site}" for site in (*LANGUAGES, BOT_SITE))
 
 
@@ -45,7 +47,7 @@ def _memberships(graph: Graph, roots: Sequence[str]) -> DataFrame:
 
 
 def _points(graph: Graph, _: Sequence[str]) -> DataFrame:
-    located = graph.coords.where(valid_point())
+    located = graph.rows("coords").where(valid_point())
     return located.selectExpr("entity", "'point' AS tag", "concat('POINT(', lon, ' ', lat, ')') AS value")
 
 
@@ -56,6 +58,9 @@ class _Field(NamedTuple):
     tag: str
     aggregate: str
 
+    def folded(self) -> Column:
+        return F.expr(self.aggregate.format(f"IF(tag = '{self.tag}', value, NULL)"))
+
 
 _SMALLEST = "coalesce(min({}), '')"
 _SORTED_SET = "sort_array(collect_set({}))"
@@ -83,18 +88,13 @@ _FIELDS = {
 def profile_entities(graph: Graph, entities: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row for each distinct id in `entities`, known to the graph or not, with the named fields.
 
-    Only best claims count, and only the facts behind the named fields are read. Absent text is ''. `aliases`,
-    `types` and `ext_ids` are sorted arrays; ask for them only where the whole list is to be delivered.
+    Only best claims count, and only the facts behind the named fields are read. Absent text is ''. The
+    LIST_FIELDS are sorted arrays; ask for them only where the whole list is to be delivered.
     """
     chosen = {name: _FIELDS[name] for name in fields}
-    sources = dict.fromkeys(field.source for field in chosen.values())
-    facts = reduce(
-        DataFrame.union,
-        (source(graph, sorted({field.tag for field in chosen.values() if field.source is source})) for source in sources),
-    )
+    tags = defaultdict(set)
+    for field in chosen.values():
+        tags[field.source].add(field.tag)
+    facts = reduce(DataFrame.union, (source(graph, sorted(tags[source])) for source in tags))
     wanted = skew_join(facts, entities, "entity", "left_semi").unionByName(entities, allowMissingColumns=True)
-    folds = (
-        F.expr(f"""{field.aggregate.format(f"IF(tag = '{field.tag}', value, NULL)")} AS {name}""")
-        for name, field in chosen.items()
-    )
-    return wanted.groupBy("entity").agg(*folds)
+    return wanted.groupBy("entity").agg(*(field.folded().alias(name) for name, field in chosen.items()))

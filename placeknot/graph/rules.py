@@ -8,16 +8,25 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from placeknot.functions.evaluation import computed_once
 from placeknot.graph.model import Graph
-from placeknot.operators.joins import broadcast_if_small, skew_join
+from placeknot.operators.joins import id_join
 from placeknot.operators.lineage import materialize
 from placeknot.sources.inputs import read_settings
 from placeknot.sources.literals import literal_table
 
 _WORD_BITS = 63
+# The kinds of trait that a claim can give its entity, each with its value.
+_CLAIM_TRAITS = {
+    "any_claim": "''",
+    "class": "IF(prop = 'instance_of', obj, NULL)",
+    "country": "IF(prop = 'country', obj, NULL)",
+    "best_class": "IF(prop = 'instance_of' AND claim_rank = 'best', obj, NULL)",
+    "best_prop": "IF(claim_rank = 'best', prop, NULL)",
+}
 
 
 class Trait(NamedTuple):
@@ -78,57 +87,67 @@ def read_rules(spark: SparkSession, input_dir: str) -> list[SearchRule]:
     return [SearchRule.from_row(row) for row in read_settings(spark, input_dir, "search_rules")]
 
 
+class _TraitBits:
+    """Gives each trait a bit in one of some BIGINT columns, the `words`."""
+
+    def __init__(self, traits: Iterable[Trait]):
+        self.traits = sorted(set(traits))
+        self.words = [f"word_{number}" for number in range(len(self.traits) // _WORD_BITS + 1)]
+        self._numbers = {trait: number for number, trait in enumerate(self.traits)}
+
+    def values(self, kind: str) -> list[str]:
+        return [trait.value for trait in self.traits if trait.kind == kind]
+
+    def masks(self, traits: Iterable[Trait]) -> list[int]:
+        bits = sum(1 << self._numbers[trait] for trait in traits)
+        return [(bits >> _WORD_BITS * number) % (1 << _WORD_BITS) for number in range(len(self.words))]
+
+    def unions(self) -> list[Column]:
+        return [F.expr(f"bit_or({word}) AS {word}") for word in self.words]
+
+
 def passed_rules(graph: Graph, rules: Sequence[SearchRule]) -> DataFrame:
     """Each `entity` that passes a rule, with `rules`: the `step` and `rule_id` of all it passes, in that order."""
-    traits = sorted({trait for rule in rules for trait in rule.required() | rule.forbidden()})
-    bit_of = {trait: divmod(number, _WORD_BITS) for number, trait in enumerate(traits)}
-    words = [f"word_{number}" for number in range(len(traits) // _WORD_BITS + 1)]
-    union_of_bits = [F.expr(f"bit_or({word}) AS {word}") for word in words]
-
-    def masks(chosen: Iterable[Trait]) -> list[int]:
-        bits = [bit_of[trait] for trait in chosen]
-        return [sum(1 << bit for word, bit in bits if word == number) for number in range(len(words))]
-
-    def outcome(rule: SearchRule) -> str:
-        checks = zip(words, masks(rule.required()), masks(rule.forbidden()))
-        test = " AND ".join(f"({word} & {need}L) = {need}L AND ({word} & {ban}L) = 0" for word, need, ban in checks)
-        return f"IF({test}, struct({rule.step} AS step, {rule.rule_id}L AS rule_id), NULL)"
-
-    schema = ", ".join(["kind STRING", "value STRING", *(f"{word} BIGINT" for word in words)])
-    trait_bits = literal_table(graph.claims.sparkSession, [(*trait, *masks([trait])) for trait in traits], schema)
-    trait_bits = _expand_roots(graph, trait_bits, _values(traits, "under"))
-    trait_bits = materialize(trait_bits.groupBy("kind", "value").agg(*union_of_bits))
-
-    met = skew_join(_entity_traits(graph, traits), broadcast_if_small(trait_bits), ["kind", "value"])
-    outcomes = ", ".join(outcome(rule) for rule in sorted(rules, key=lambda rule: (rule.step, rule.rule_id)))
-    passed = f"array_compact(CAST(array({outcomes}) AS ARRAY<STRUCT<step: INT, rule_id: BIGINT>>))"
-    return met.groupBy("entity").agg(*union_of_bits).selectExpr("entity", f"{passed} AS rules").where("size(rules) > 0")
-
-
-def _values(traits: Iterable[Trait], kind: str) -> list[str]:
-    return [trait.value for trait in traits if trait.kind == kind]
-
-
-def _expand_roots(graph: Graph, trait_bits: DataFrame, roots: Sequence[str]) -> DataFrame:
-    """Hand the bit of each root class down to all classes under it."""
-    if not roots:
-        return trait_bits
-    root_bits = trait_bits.where("kind = 'under'").drop("kind").withColumnRenamed("value", "root_class")
-    inherited = graph.classes_under(roots).join(F.broadcast(root_bits), "root_class").drop("root_class")
-    return trait_bits.unionByName(inherited.withColumnRenamed("class_id", "value").withColumn("kind", F.lit("class")))
-
-
-def _entity_traits(graph: Graph, wanted: Sequence[Trait]) -> DataFrame:
-    """Rows of `entity`, `kind` and `value`, from those claims and labels that can bear on a wanted trait."""
-    props = [] if _ANY_CLAIM in wanted else ["instance_of", "country", *_values(wanted, "best_prop")]
-    from_claims = graph.statements(*props).selectExpr(
-        "entity",
-        """stack(5,
-            'any_claim', '',
-            'class', IF(prop = 'instance_of', obj, NULL),
-            'country', IF(prop = 'country', obj, NULL),
-            'best_class', IF(prop = 'instance_of' AND claim_rank = 'best', obj, NULL),
-            'best_prop', IF(claim_rank = 'best', prop, NULL)) AS (kind, value)""",
-    )
-    labels = graph.terms(["label"], _values(wanted, "label_lang"))
-    return from_claims.union(labels.selectExpr("entity", "'label_lang' AS kind", "lang AS value"))
+    bits = _TraitBits(trait for rule in rules for trait in rule.required() | rule.forbidden())
+    join_bits = id_join(materialize(_bit_table(graph, bits)), ["kind", "value"])
+    met = join_bits(_entity_traits(graph, bits)).groupBy("entity").agg(*bits.unions())
+    # Every rule needs some claim, so the many entities that only have a label to show skip the test of each rule.
+    telling = bits.masks({trait for rule in rules for trait in rule.required() if trait.kind != "label_lang"})
+    promising = met.where(" OR ".join(f"({word} & {mask}L) <> 0" for word, mask in zip(bits.words, telling)))
+    return promising.select("entity", computed_once(_passing(rules, bits)).alias("rules")).where("size(rules) > 0")
+
+
+def _passing(rules: Sequence[SearchRule], bits: _TraitBits) -> Column:
+    """The rules that an entity's words satisfy: of the bits that a rule tests, exactly the required ones are set."""
+
+    def as_struct(rule: SearchRule) -> str:
+        masks = (*bits.masks(rule.required() | rule.forbidden()), *bits.masks(rule.required()))
+        return f"struct({rule.step}, {rule.rule_id}L, {', '.join(f'{mask}L' for mask in masks)})"
+
+    possible = [rule for rule in rules if rule.required().isdisjoint(rule.forbidden())]
+    structs = ", ".join(map(as_struct, sorted(possible, key=lambda rule: (rule.step, rule.rule_id))))
+    mask_fields = ", ".join(f"{role}_{word}: BIGINT" for role in ("tested", "required") for word in bits.words)
+    table = f"CAST(array({structs}) AS ARRAY<STRUCT<step: INT, rule_id: BIGINT, {mask_fields}>>)"
+    test = " AND ".join(f"({word} & rule.tested_{word}) = rule.required_{word}" for word in bits.words)
+    return F.expr(f"filter({table}, rule -> {test})")
+
+
+def _bit_table(graph: Graph, bits: _TraitBits) -> DataFrame:
+    """The words that each `kind` and `value` sets. A class also sets the bits of the root classes above it."""
+    schema = ", ".join(["kind STRING", "value STRING", *(f"{word} BIGINT" for word in bits.words)])
+    table = literal_table(graph.spark, [(*trait, *bits.masks([trait])) for trait in bits.traits], schema)
+    if roots := bits.values("under"):
+        root_bits = table.where("kind = 'under'").withColumnRenamed("value", "root_class")
+        inherited = graph.classes_under(roots).join(F.broadcast(root_bits), "root_class")
+        table = table.union(inherited.selectExpr("'class'", "class_id", *bits.words))
+    return table.groupBy("kind", "value").agg(*bits.unions())
+
+
+def _entity_traits(graph: Graph, bits: _TraitBits) -> DataFrame:
+    """Rows of `entity`, `kind` and `value`, from those claims and labels that can bear on a rule."""
+    props = [] if _ANY_CLAIM in bits.traits else ["instance_of", "country", *bits.values("best_prop")]
+    values = {kind: value for kind, value in _CLAIM_TRAITS.items() if kind == "class" or bits.values(kind)}
+    stacked = ", ".join(f"'{kind}', {value}" for kind, value in values.items())
+    from_claims = graph.statements(*props).selectExpr("entity", f"stack({len(values)}, {stacked}) AS (kind, value)")
+    labels = graph.terms(["label"], bits.values("label_lang"))
+    return from_claims.union(labels.selectExpr("entity", "'label_lang'", "lang"))

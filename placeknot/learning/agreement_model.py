@@ -1,7 +1,7 @@
 """Match probabilities without training links: the Fellegi-Sunter model, fitted by expectation maximisation.
 
 The model sees a pair only through its pattern of agreement levels. Spark counts the pairs per pattern; these counts,
-a few hundred at most whatever the size of the data, are all that fitting needs.
+fewer than 2,000 whatever the size of the data, are all that fitting needs.
 """
 
 import numpy as np
@@ -13,11 +13,16 @@ from placeknot.sources.literals import literal_table
 
 # For each comparison, its tests from the weakest to the strongest agreement. Level 0 is meeting none.
 COMPARISONS = {
-    "name_level": ("best_similarity >= 0.8", "best_similarity >= 0.9", "status_points >= 50 OR in_aliases"),
-    "distance_level": ("nearest_km <= 20", "nearest_km <= 8", "nearest_km <= 3"),
+    "name_level": (
+        *(f"best_similarity >= {least}" for least in (0.8, 0.9, 0.95)),
+        "status_points >= 50 OR in_aliases",
+        "status_points >= 90",
+    ),
+    "distance_level": tuple(f"nearest_km <= {km}" for km in (25, 12, 6, 3, 1.5, 0.75)),
     "ext_id_level": ("ext_id_status = 'Na'", "ext_id_status = 'EQ'"),
     "country_level": ("country_similarity >= 0.9",),
     "page_level": ("concat(page_es, page_ru, page_zh) <> ''", "page_en <> ''"),
+    "population_level": ("has_population",),
 }
 
 _MAX_ITERATIONS = 500

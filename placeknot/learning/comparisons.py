@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from placeknot.graph.model import Graph
 from placeknot.matching import scoring
-from placeknot.matching.nearby import described_pairs, with_alias_hits, with_ext_id_hits
+from placeknot.matching.lookups import alias_lookup, ext_id_lookup
+from placeknot.matching.nearby import described_pairs
 
 
 def compared_pairs(places: DataFrame, graph: Graph) -> DataFrame:
     """All nearby pairs with the terms of the score. The link is moved to `known_link` first, so no term can see it."""
     blind = places.withColumns({"known_link": F.col("link"), "link": F.lit("")})
-    pairs = described_pairs(blind, graph, (*scoring.NAME_FIELDS, *scoring.EVIDENCE_FIELDS))
-    pairs = with_ext_id_hits(with_alias_hits(pairs, graph), graph)
-    return scoring.with_evidence_points(scoring.with_name_points(pairs))
+    fields = (*scoring.NAME_FIELDS, *scoring.EVIDENCE_FIELDS)
+    pairs = described_pairs(blind, graph, fields, [alias_lookup(graph), ext_id_lookup(graph)])
+    return scoring.compare(pairs, scoring.names(), scoring.evidence())

@@ -27,9 +27,10 @@ def fitted_weights(matches: DataFrame) -> DataFrame:
     Equal examples are counted first, so each iteration of the optimiser reads one weighted row per distinct example.
     """
     features = (F.expr(f"coalesce(DOUBLE({formula}), 0) AS {name}") for name, formula in SCORE_FEATURES.items())
-    examples = materialize(matches.where("link <> ''").groupBy(F.expr("DOUBLE(entity = link) AS label"), *features).count())
-    means = examples.selectExpr(*(f"try_divide(sum({name} * count), sum(count))" for name in ("label", *SCORE_FEATURES)))
-    share_of_links, *feature_means = means.first()
+    label = F.expr("DOUBLE(entity = link) AS label")
+    examples = materialize(matches.where("link <> ''").groupBy(label, *features).count())
+    means = (f"try_divide(sum({name} * count), sum(count))" for name in ("label", *SCORE_FEATURES))
+    share_of_links, *feature_means = examples.selectExpr(*means).first()
     if share_of_links in (None, 0, 1):
         return literal_table(matches.sparkSession, [], _WEIGHTS_SCHEMA)
     # Spark's penalty is regParam / 2 times the summed squared weights.

@@ -10,7 +10,7 @@ from placeknot.functions.geo import distance_km, unit_vector
 from placeknot.functions.ids import entity_address, ext_id, place_key
 from placeknot.functions.text import join_list, or_empty
 from placeknot.graph.model import Graph
-from placeknot.graph.profiles import LANGUAGES, NAME_FIELDS, PAGE_FIELDS, profile_entities
+from placeknot.graph.profiles import LANGUAGES, LIST_FIELDS, NAME_FIELDS, PAGE_FIELDS, profile_entities
 from placeknot.matching.nearby import located
 from placeknot.matching.scoring import ext_id_status
 from placeknot.matching.views import GOOD
@@ -29,9 +29,9 @@ BOT_PAGE_FIELDS = ("page_en", "page_es", "page_ru", "page_ceb")
 
 ONLY_BOT_PAGE = "page_ceb <> '' AND concat(page_en, page_es, page_ru) = ''"
 
-_LIST_FIELDS = ("types", "ext_ids", "aliases")
 _SINGLE_FIELDS = (
-    "entity_label", "description", "countries", "population", "is_disambiguation", "location", *NAME_FIELDS, *PAGE_FIELDS,
+    "entity_label", "description", "countries", "population", "is_disambiguation", "location",
+    *NAME_FIELDS, *PAGE_FIELDS,
 )
 
 
@@ -71,7 +71,7 @@ class LinkDescriber:
 
     @classmethod
     def prepare(cls, graph: Graph, places: DataFrame) -> "LinkDescriber":
-        return cls(materialize(link_profiles(places, graph, (*_SINGLE_FIELDS, *_LIST_FIELDS))), graph.points())
+        return cls(materialize(link_profiles(places, graph, (*_SINGLE_FIELDS, *LIST_FIELDS))), graph.points())
 
     def description_table(self, places: DataFrame) -> DataFrame:
         """Every place with all that is stored about its linked entity."""
@@ -82,8 +82,8 @@ class LinkDescriber:
             .select(
                 *(column for column in places.columns if column != "ext_id_raw"),
                 place_key().alias("place_key"),
-                *("ext_id", "ext_id_status", "distance_km", *_SINGLE_FIELDS),
-                *map(join_list, _LIST_FIELDS),
+                "ext_id", "ext_id_status", "distance_km", *_SINGLE_FIELDS,
+                *map(join_list, LIST_FIELDS),
                 F.current_timestamp().alias("written_at"),
             )
         )
@@ -123,6 +123,12 @@ def with_triage(links: DataFrame, exempt_countries: Sequence[str] = ()) -> DataF
     return links.withColumns({"triage": verdict, "link_address": entity_address("link")})
 
 
+def triaged_places(places: DataFrame, graph: Graph, exempt_countries: Sequence[str] = ()) -> DataFrame:
+    """The gazetteer with the verdict on each link, and only those facts of the graph that the verdict rests on."""
+    profiles = link_profiles(places, graph, TRIAGE_FIELDS)
+    return with_triage(with_link_profile(with_link_distance(places, graph.points()), profiles), exempt_countries)
+
+
 def country_name_counts(triaged: DataFrame) -> DataFrame:
     """How often each pair of differing country names occurs among the sound links."""
     differing = triaged.where("link <> '' AND triage = '' AND countries <> coalesce(country, '')")

@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeknot.functions.ids import NO_EXT_ID, ext_id, place_key
-from placeknot.functions.text import join_list, wrap_list
+from placeknot.functions.text import wrap_list
 from placeknot.graph.model import Graph
-from placeknot.graph.profiles import profile_entities
+from placeknot.graph.profiles import LIST_FIELDS, profile_entities
 from placeknot.graph.rules import SearchRule, read_rules
 from placeknot.matching import scoring
+from placeknot.matching.index import SearchIndex
+from placeknot.matching.lookups import ListLookup, alias_lookup, ext_id_lookup, with_lookups
 from placeknot.matching.nearby import with_both_sides
-from placeknot.matching.search import EXT_ID_STEP, LABEL_STEP, LAST_CLASS_STEP, all_targets, search, search_index
+from placeknot.matching.search import EXT_ID_STEP, LABEL_STEP, LAST_CLASS_STEP, all_targets, search
 from placeknot.operators.joins import skew_join
 from placeknot.operators.lineage import materialize
 from placeknot.operators.parallel import concurrently
@@ -22,10 +24,10 @@ from placeknot.sources.inputs import flagged_countries
 
 CONVINCING_SCORE = 100
 ALWAYS_SEARCH_LABELS = "always_search_labels"
+MAX_INLINE_LIST_BYTES = 16_384
 
-_PROFILE_FIELDS = (
-    *scoring.NAME_FIELDS, *scoring.EVIDENCE_FIELDS, "description", "types", "aliases", "ext_ids", "population",
-)
+_PROFILE_FIELDS = (*scoring.NAME_FIELDS, *scoring.EVIDENCE_FIELDS, *LIST_FIELDS, "description", "population")
+_LONG_LISTS = f"octet_length(concat(entity_types, entity_ext_ids, entity_aliases)) > {MAX_INLINE_LIST_BYTES}"
 
 
 def gate_step(ext_id_column: str = "ext_id") -> Column:
@@ -38,23 +40,22 @@ def is_listed(column: str, names: Sequence[str]) -> Column:
     return F.col(column).isin(*names).eqNullSafe(True)
 
 
+def written_lists() -> dict[str, Column]:
+    """The LIST_FIELDS of a profile as the match table writes them."""
+    return {f"entity_{field}": wrap_list(field) for field in LIST_FIELDS}
+
+
 def stored_layout(scored: DataFrame) -> DataFrame:
     """Scored pairs as rows of the match table: place, entity, pair, name similarities and the time of the run."""
-    similarities = scoring.name_similarities()
-    return scored.withColumns(similarities).select(
-        "fid",
-        place_key().alias("place_key"),
-        *("place_name", "name_alt", "ls_name", "country", "province", "link", "ext_id"),
-        F.col("scale_rank").cast("string"),
-        *("label_rank", "nat_scale", "entity", "entity_label", "name_ru", "description"),
-        wrap_list("types").alias("entity_types"),
-        F.col("countries").alias("entity_country"),
-        wrap_list("ext_ids").alias("entity_ext_ids"),
-        join_list("aliases"),
-        *("page_en", "page_es", "page_ru", "page_zh", "page_ceb", "population", "has_sister_city"),
-        *("step", "radius_km", "distance_km", "score", "name_status", "ext_id_status", "link_status", "in_aliases"),
-        *similarities,
-        F.current_timestamp().alias("written_at"),
+    return scored.withColumn("place_key", place_key()).selectExpr(
+        "fid", "place_key", "place_name", "name_alt", "ls_name", "country", "province", "link", "ext_id",
+        "STRING(scale_rank) AS scale_rank", "label_rank", "nat_scale",
+        "entity", "entity_label", "name_ru", "description", "countries AS entity_country",
+        "entity_types", "entity_ext_ids", "entity_aliases", "population", "has_sister_city",
+        "page_en", "page_es", "page_ru", "page_zh", "page_ceb",
+        "step", "radius_km", "distance_km", "score", "name_status", "ext_id_status", "link_status", "in_aliases",
+        *scoring.SIMILARITY_FEATURES,
+        "current_timestamp() AS written_at",
     )
 
 
@@ -62,19 +63,27 @@ def stored_layout(scored: DataFrame) -> DataFrame:
 class Matcher:
     """The graph, prepared once for matching any number of sets of places."""
 
-    index: DataFrame
+    index: SearchIndex
     profiles: DataFrame
+    lookups: Sequence[ListLookup]
     label_countries: Sequence[str]
 
     @classmethod
     def prepare(cls, graph: Graph, rules: Sequence[SearchRule], label_countries: Sequence[str] = ()) -> "Matcher":
         """Places in `label_countries` are always searched by label."""
-        index, profiles = concurrently(
-            graph.claims.sparkSession,
-            lambda: search_index(graph, all_targets(graph, rules)),
-            lambda: materialize(profile_entities(graph, graph.located_entities(), _PROFILE_FIELDS)),
+
+        def profile() -> DataFrame:
+            located = profile_entities(graph, graph.located_entities(), _PROFILE_FIELDS)
+            return materialize(located.withColumns(written_lists()).drop(*LIST_FIELDS))
+
+        index, profiles, *lookups = concurrently(
+            graph.spark,
+            lambda: SearchIndex.build(graph, all_targets(graph, rules)),
+            profile,
+            alias_lookup(graph).materialized,
+            ext_id_lookup(graph).materialized,
         )
-        return cls(index, profiles, label_countries)
+        return cls(index, profiles, lookups, label_countries)
 
     @classmethod
     def read(cls, spark: SparkSession, input_dir: str) -> "Matcher":
@@ -83,7 +92,7 @@ class Matcher:
 
     def scored_pairs(self, places: DataFrame) -> DataFrame:
         """One row per place and candidate, with both sides, the score and each of its terms."""
-        found = search(places, self.index).drop("search_key")
+        found = search(places, self.index).drop("method", "search_key")
         pairs = materialize(first_row(found, ["fid", "entity"], ["step"]))
         needless = self._convinced(pairs, places).withColumn("step", F.lit(LABEL_STEP))
         return self._score(skew_join(pairs, needless, ["fid", "step"], "left_anti"), places)
@@ -92,8 +101,14 @@ class Matcher:
         """The scored pairs in the layout that is stored, ranked and exported."""
         return stored_layout(self.scored_pairs(places))
 
+    def long_lists(self) -> DataFrame:
+        """The entities whose lists are too long to repeat with every pair. In the match table these lists are null."""
+        return self.profiles.where(_LONG_LISTS).select("entity", *written_lists())
+
     def _score(self, pairs: DataFrame, places: DataFrame) -> DataFrame:
-        return scoring.with_score(with_both_sides(pairs, places, self.profiles))
+        short_lists = {name: F.expr(f"IF({_LONG_LISTS}, NULL, {name})") for name in written_lists()}
+        looked_up = with_lookups(pairs, places, self.lookups)
+        return scoring.with_score(with_both_sides(looked_up, places, self.profiles.withColumns(short_lists)))
 
     def _convinced(self, pairs: DataFrame, places: DataFrame) -> DataFrame:
         """The fids whose gate step found a convincing candidate. Only the few pairs that can decide are scored."""

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from placeknot.functions.geo import valid_point
 from placeknot.functions.ids import ext_id
-from placeknot.functions.text import fold
 from placeknot.graph.model import Graph
 from placeknot.graph.profiles import profile_entities
+from placeknot.matching.lookups import ListLookup, with_lookups
 from placeknot.operators.joins import skew_join
 from placeknot.operators.radius import radius_join
 
@@ -43,32 +43,16 @@ def nearby_pairs(places: DataFrame, points: DataFrame, radius_km: float = NEARBY
 
 
 def with_both_sides(pairs: DataFrame, places: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the attributes of the place and the profile of the entity to narrow pairs."""
-    return skew_join(skew_join(pairs, places.withColumn("ext_id", ext_id()), "fid"), profiles, "entity")
+    """Add the attributes of the place and the profile of the entity to narrow pairs.
 
-
-def described_pairs(places: DataFrame, graph: Graph, fields: Sequence[str], radius_km: float = NEARBY_KM) -> DataFrame:
-    """`nearby_pairs` with the place's attributes and these fields of the entity's profile."""
-    profiles = profile_entities(graph, graph.located_entities(), fields)
-    return with_both_sides(nearby_pairs(places, graph.points(), radius_km), places, profiles)
-
-
-def with_alias_hits(pairs: DataFrame, graph: Graph) -> DataFrame:
-    """Add `is_alias` and `in_aliases`: is the place's name an English alias as it stands, or once both are folded?
-
-    Aliases are looked up by key rather than carried along as a list, so their number per entity does not matter.
+    The place comes last. That leaves the pairs of a place together, so a later top-k drops most before its shuffle.
     """
-    aliases = graph.terms(["alt"], ["en"])
-    pairs = _with_hit(pairs, F.col("place_name"), aliases.select("entity", "term"), "is_alias")
-    return _with_hit(pairs, fold("coalesce(place_name, '')"), aliases.select("entity", fold("term")), "in_aliases")
-
-
-def with_ext_id_hits(pairs: DataFrame, graph: Graph) -> DataFrame:
-    """Add `same_ext_id`: does the entity carry the place's external id?"""
-    return _with_hit(pairs, F.col("ext_id"), graph.statements("ext_id", best=True).select("entity", "obj"), "same_ext_id")
+    return skew_join(skew_join(pairs, profiles, "entity"), places.withColumn("ext_id", ext_id()), "fid")
 
 
-def _with_hit(pairs: DataFrame, value: Column, entity_values: DataFrame, name: str) -> DataFrame:
-    hits = entity_values.toDF("entity", "_value").distinct().withColumn(name, F.lit(True))
-    joined = skew_join(pairs.withColumn("_value", value), hits, ["entity", "_value"], "left")
-    return joined.drop("_value").fillna({name: False})
+def described_pairs(
+    places: DataFrame, graph: Graph, fields: Sequence[str], lookups: Sequence[ListLookup] = ()
+) -> DataFrame:
+    """`nearby_pairs` with the place's attributes, these fields of the entity's profile and the lookups' findings."""
+    pairs = with_lookups(nearby_pairs(places, graph.points()), places, lookups)
+    return with_both_sides(pairs, places, profile_entities(graph, graph.located_entities(), fields))

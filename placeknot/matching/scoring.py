@@ -4,25 +4,32 @@ The functions take pairs that already hold both sides, so the same rules serve c
 candidates from stored service answers.
 """
 
+from itertools import zip_longest
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeknot.functions import similarity
 from placeknot.functions.ids import NO_EXT_ID, id_order
-from placeknot.functions.text import fold, fold_each
+from placeknot.functions.text import fold
+
+# New columns in stages, each of which may use the earlier ones. Names that start with _ are scaffolding.
+Comparison = list[dict[str, Column]]
 
 SCORE_DECIMALS = 9
+SIMILARITY_FEATURES = ("edit_distance", "ratio", "jaro", "jaro_winkler")
 
 # The profile fields that each half of the score reads.
 NAME_FIELDS = ("entity_label", "name_ru")
 EVIDENCE_FIELDS = (
-    "countries", "has_ext_id", "has_population", "has_sister_city", "page_en", "page_es", "page_ru", "page_zh", "page_ceb",
+    "countries", "has_ext_id", "has_population", "has_sister_city",
+    "page_en", "page_es", "page_ru", "page_zh", "page_ceb",
 )
 
 # How the names agree, best first: status, test and points.
 NAME_LADDER = (
-    ("R01", "_name = entity_label", 100),
-    ("R12", "lower(_name) = lower(entity_label)", 99),
+    ("R01", "coalesce(place_name, '') = entity_label", 100),
+    ("R12", "lower(coalesce(place_name, '')) = lower(entity_label)", 99),
     ("R13", "folded_name = folded_label", 90),
     ("R31", "_ls_name = folded_label", 60),
     ("R32", "_name_alt = folded_label", 60),
@@ -71,76 +78,71 @@ def ext_id_status(same: str = "same_ext_id", entity_has_one: str = "has_ext_id")
     return F.expr(f"CASE WHEN {same} THEN 'EQ' WHEN {both_have_one} THEN 'NE' ELSE 'Na' END")
 
 
-def with_folded_names(pairs: DataFrame) -> DataFrame:
-    """Add `folded_name` and `folded_label`, the spellings on which names are compared."""
-    return pairs.withColumns({"folded_name": fold("coalesce(place_name, '')"), "folded_label": fold("entity_label")})
+def rounded(number: str) -> Column:
+    """Rounded to SCORE_DECIMALS, so that equal scores tie. Spark's `round` would take each double through text."""
+    return F.expr(f"sign({number}) * floor(abs({number}) * 1e{SCORE_DECIMALS} + 0.5D) / 1e{SCORE_DECIMALS}")
 
 
-def name_similarities() -> dict[str, Column]:
-    """The four similarity features of a pair that has its folded names."""
-    names = "folded_name", "folded_label"
-    return {
-        "edit_distance": F.levenshtein(*names),
-        "ratio": similarity.subsequence_ratio(*names),
-        "jaro": similarity.jaro(*names),
-        "jaro_winkler": similarity.jaro_winkler(*names),
-    }
+def compare(pairs: DataFrame, *comparisons: Comparison) -> DataFrame:
+    """Add the columns of several comparisons, stage by stage, so that the pairs pass through Python only once."""
+    for stage in zip_longest(*comparisons, fillvalue={}):
+        pairs = pairs.withColumns({name: column for columns in stage for name, column in columns.items()})
+    return pairs.drop(*(column for column in pairs.columns if column.startswith("_")))
 
 
-def with_name_points(pairs: DataFrame) -> DataFrame:
-    """Add `best_similarity`, `name_status` and `name_points`. Needs NAME_FIELDS, `is_alias` and `in_aliases`."""
-    helpers = {f"_{column}": fold(column) for column in ("ls_name", "name_alt", "country", "province")}
-    helpers["_name"] = F.expr("coalesce(place_name, '')")
-    helpers["_name_ru"] = F.when(F.expr("entity_label = entity"), fold("name_ru"))
-    spellings = (
-        "folded_name",
-        "nullif(_ls_name, folded_name)",
-        "_name_alt",
-        "concat(folded_name, ',', coalesce(_country, ''))",
-        "concat(folded_name, ',', coalesce(_province, ''))",
-    )
-    best = F.greatest(
-        *(similarity.jaro_winkler(spelling, "folded_label") for spelling in spellings),
-        similarity.jaro_winkler("folded_name", "_name_ru"),
-    )
-    ladder = " ".join(f"WHEN {test} THEN '{status}'" for status, test, _ in NAME_LADDER)
-    compared = (
-        with_folded_names(pairs)
-        .withColumns(helpers)
-        .withColumn("best_similarity", F.round(best, SCORE_DECIMALS))
-        .withColumn("name_status", F.expr(f"CASE {ladder} ELSE '' END"))
-    )
-    return _with_terms(compared, NAME_TERMS, "name_points").drop(*helpers)
-
-
-def with_evidence_points(pairs: DataFrame) -> DataFrame:
-    """Add `ext_id_status`, `link_status` and `evidence_points`. Needs EVIDENCE_FIELDS and `same_ext_id`."""
-    helpers = {
-        "_country": fold("country"),
-        "_countries": fold("countries"),
-        "_older_than_link": id_order("entity") < id_order("link"),
+def folded_names() -> dict[str, Column]:
+    """`folded_name` and `folded_label`, the spellings on which names are compared."""
+    return {"folded_name": fold("coalesce(place_name, '')"), "folded_label": fold("entity_label")}
+
+
+def similarity_features() -> Comparison:
+    """The SIMILARITY_FEATURES of the place's name and the entity's label."""
+    measures = F.levenshtein, similarity.subsequence_ratio, similarity.jaro, similarity.jaro_winkler
+    features = {name: measure("folded_name", "folded_label") for name, measure in zip(SIMILARITY_FEATURES, measures)}
+    return [folded_names(), features]
+
+
+def names() -> Comparison:
+    """`best_similarity`, `name_status` and `name_points`. Needs NAME_FIELDS, `is_alias` and `in_aliases`."""
+    spellings = {
+        **folded_names(),
+        **{f"_{name}": fold(f"coalesce({name}, '')") for name in ("ls_name", "name_alt", "country", "province")},
+        "_name_ru": F.when(F.expr("entity_label = entity"), fold("name_ru")),
+    }
+    compared = {
+        "jaro_winkler": ("folded_name", "folded_label"),
+        "_by_ls_name": ("nullif(_ls_name, folded_name)", "folded_label"),
+        "_by_name_alt": ("_name_alt", "folded_label"),
+        "_with_country": ("concat(folded_name, ',', _country)", "folded_label"),
+        "_with_province": ("concat(folded_name, ',', _province)", "folded_label"),
+        "_in_russian": ("folded_name", "_name_ru"),
     }
-    compared = pairs.withColumns(helpers).withColumns(
-        {
-            "country_similarity": similarity.jaro_winkler("_country", "_countries"),
-            "ext_id_status": ext_id_status(),
-            "link_status": link_status(),
-        }
-    )
-    return _with_terms(compared, EVIDENCE_TERMS, "evidence_points").drop(*helpers)
+    ladder = " ".join(f"WHEN {test} THEN '{status}'" for status, test, _ in NAME_LADDER)
+    return [
+        spellings,
+        {name: similarity.jaro_winkler(*texts) for name, texts in compared.items()},
+        {"best_similarity": rounded(f"greatest({', '.join(compared)})")},
+        {"name_status": F.expr(f"CASE {ladder} ELSE '' END")},
+        *_summed(NAME_TERMS, "name_points"),
+    ]
+
+
+def evidence() -> Comparison:
+    """`ext_id_status`, `link_status` and `evidence_points`. Needs EVIDENCE_FIELDS and `same_ext_id`."""
+    return [
+        {"_country": fold("coalesce(country, '')"), "_countries": fold("countries")},
+        {"country_similarity": similarity.jaro_winkler("_country", "_countries")},
+        {"_older_than_link": id_order("entity") < id_order("link")},
+        {"ext_id_status": ext_id_status(), "link_status": link_status()},
+        *_summed(EVIDENCE_TERMS, "evidence_points"),
+    ]
 
 
 def with_score(pairs: DataFrame) -> DataFrame:
-    """Add both halves and their sum, `score`, to pairs that carry the entity's lists `aliases` and `ext_ids`."""
-    hits = {
-        "is_alias": F.expr("array_contains(aliases, coalesce(place_name, ''))"),
-        "in_aliases": F.array_contains(fold_each("aliases"), fold("coalesce(place_name, '')")),
-        "same_ext_id": F.expr("array_contains(ext_ids, ext_id)"),
-    }
-    halves = with_evidence_points(with_name_points(pairs.withColumns(hits)))
-    return halves.withColumn("score", F.expr(f"round(name_points + evidence_points, {SCORE_DECIMALS})"))
+    """Add all comparisons, and the sum of their points as `score`."""
+    compared = compare(pairs, names(), evidence(), similarity_features())
+    return compared.withColumn("score", rounded("name_points + evidence_points"))
 
 
-def _with_terms(pairs: DataFrame, terms: dict[str, str], total: str) -> DataFrame:
-    itemised = pairs.selectExpr("*", *(f"DOUBLE({formula}) AS {name}" for name, formula in terms.items()))
-    return itemised.withColumn(total, F.expr(" + ".join(terms)))
+def _summed(terms: dict[str, str], total: str) -> Comparison:
+    return [{name: F.expr(f"DOUBLE({formula})") for name, formula in terms.items()}, {total: F.expr(" + ".join(terms))}]

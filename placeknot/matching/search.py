@@ -5,7 +5,7 @@ name. All are radius searches under a key, so any set of them runs as a single j
 *targets* under `method` and `search_key`, and each place asks once per method.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from enum import IntEnum
 
 from pyspark.sql import DataFrame
@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 from placeknot.functions.ids import NO_EXT_ID, ext_id
 from placeknot.graph.model import Graph
 from placeknot.graph.rules import SearchRule, passed_rules
+from placeknot.matching.index import SearchIndex
 from placeknot.matching.nearby import located
-from placeknot.operators.joins import skew_join
-from placeknot.operators.lineage import materialize
-from placeknot.operators.radius import radius_join
 
 LAST_CLASS_STEP, EXT_ID_STEP, LABEL_STEP = 7, 8, 9
 
@@ -45,6 +43,8 @@ _SEARCH_KEYS = {
     Method.EXT_ID: f"IF(ext_id IN ('', '{NO_EXT_ID}'), NULL, ext_id)",
     Method.LABEL: "nullif(place_name, '')",
 }
+# Grid cells are larger where a key does most of the selecting, so that a place has to visit fewer of them.
+_CELL_KM = {Method.CLASS: 150, Method.EXT_ID: 2400, Method.LABEL: 300}
 
 
 def class_targets(graph: Graph, rules: Sequence[SearchRule]) -> DataFrame:
@@ -71,34 +71,26 @@ def all_targets(graph: Graph, rules: Sequence[SearchRule]) -> DataFrame:
     return class_targets(graph, rules).union(ext_id_targets(graph)).union(label_targets(graph).drop("n_langs"))
 
 
-def search_index(graph: Graph, targets: DataFrame) -> DataFrame:
-    """The targets with their points, materialized so that any number of searches can share them."""
-    return materialize(skew_join(targets, graph.points(), "entity"))
-
-
-def search(places: DataFrame, index: DataFrame, methods: Sequence[Method] = tuple(Method)) -> DataFrame:
+def search(places: DataFrame, index: SearchIndex, methods: Sequence[Method] = tuple(Method)) -> DataFrame:
     """One row per place and target found, with `radius_km` and the mean `distance_km` of the points within it."""
     questions = ", ".join(f"{method:d}, {_SEARCH_KEYS[method]}" for method in methods)
     asking = (
-        located(places, "place_name", ext_id().alias("ext_id"))
-        .selectExpr(
-            "fid", "lon", "lat", f"{DENSE_REGION} AS is_dense", f"stack({len(methods)}, {questions}) AS (method, search_key)"
-        )
+        located(places, "place_name", ext_id().alias("ext_id"), F.expr(f"{DENSE_REGION} AS is_dense"))
+        .selectExpr("* EXCEPT (place_name, ext_id)", f"stack({len(methods)}, {questions}) AS (method, search_key)")
         .where("search_key IS NOT NULL")
     )
-    target_columns = [column for column in index.columns if column not in ("lon", "lat", "method")]
     return (
-        radius_join(asking, index, _radius_km("method"), ["method", "search_key"], cell_km=_usual_radius_km("method"))
+        index.around(asking, _radius_km("method"), ["method", "search_key"], cell_km=_lookup("method", _CELL_KM))
         .withColumn("radius_km", F.expr(_radius_km("step")))
         .where("distance_km <= radius_km")
-        .groupBy("fid", *target_columns, "radius_km")
+        .groupBy("fid", *index.target_columns, "radius_km")
         .agg(F.expr("avg(distance_km) AS distance_km"))
     )
 
 
-def _usual_radius_km(step: str) -> str:
-    return f"CASE {step} {' '.join(f'WHEN {number} THEN {km}' for number, km in STEP_RADIUS_KM.items())} END"
+def _radius_km(step: str) -> str:
+    return f"IF(is_dense AND {step} <= {LAST_CLASS_STEP}, {DENSE_REGION_RADIUS_KM}, {_lookup(step, STEP_RADIUS_KM)})"
 
 
-def _radius_km(step: str) -> str:
-    return f"IF(is_dense AND {step} <= {LAST_CLASS_STEP}, {DENSE_REGION_RADIUS_KM}, {_usual_radius_km(step)})"
+def _lookup(step: str, km_by_step: Mapping[int, int]) -> str:
+    return f"CASE {step} {' '.join(f'WHEN {number:d} THEN {km}' for number, km in km_by_step.items())} END"

@@ -1,144 +1,142 @@
-"""Nearest and farthest points without a radius and without comparing all pairs.
+"""A dual-tree search (Gray and Moore, 2000) over two sets of points, written as joins.
 
-This is a dual-tree search (Gray and Moore, 2000) written as joins. Both point sets are cut into nested cubes. Each
-pass splits the pairs of cubes that are still open, bounds the distances between their points by their bounding
-boxes, and drops the pairs that cannot hold an answer. Points are only compared in the small pairs that remain.
+Both sets are cut into nested cubes. Each pass splits the pairs of cubes that are still crowded, bounds the distances
+between their points by their bounding boxes, and drops the pairs that cannot matter. Points are only compared in the
+small pairs that remain. Bounds are chords of the unit sphere, which order pairs as great-circle distances do.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeknot.functions.geo import AXES, arc_km, distance_km, unit_vector
+from placeknot.functions.boxes import bounding_box, box_gap, box_span
+from placeknot.functions.geo import AXES, EARTH_RADIUS_KM, distance_km, squared_chord, unit_vector
 from placeknot.operators.joins import salted_join, skew_join
 from placeknot.operators.lineage import materialize, materialize_pass
 
-# Each level quarters a cube along every axis; those of the last level are 12 m wide.
+# Level 0 is one cube around the globe. Each level quarters the cubes along every axis, down to a width of 12 m.
 _LAST_LEVEL = 10
 _LEVEL_BITS = 6
-# Covers rounding in the bounds, and keeps distances that tie once they are rounded to the millimetre.
-_SLACK_KM = 1e-3
 
-Prune = Callable[[DataFrame], DataFrame]
 
+@dataclass(frozen=True)
+class Effort:
+    """When comparing points is cheaper than splitting further. It never changes a result.
 
-def nearest_candidates(centres: DataFrame, points: DataFrame, owner: str, k: int, leaf_pairs: int = 64) -> DataFrame:
-    """Pairs of centre and point, with `distance_km`, that include each centre's `k` nearest owners of points.
-
-    An owner may have many points. Only one of them counts towards the k, so k counted points are k owners.
+    A pair of cubes with at most `leaf_pairs` pairs of points is not split, and the search ends once all other pairs
+    of cubes together hold at most `pass_pairs`.
     """
-    anchors = points.groupBy(owner).agg(F.expr("min(struct(lon, lat)) AS _anchor"))
-    weighted = skew_join(points, anchors, owner).selectExpr("*", "INT(struct(lon, lat) = _anchor) AS _weight")
-    outwards = Window.partitionBy("a_cell").orderBy("most_km")
-    everything = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def prune(pairs: DataFrame) -> DataFrame:
-        enough = F.when(F.sum("b_weight").over(outwards) >= k, F.col("most_km") + _SLACK_KM)
-        bounded = pairs.withColumn("enough_km", enough).withColumn(
-            "limit_km", F.least("limit_km", F.min("enough_km").over(everything))
-        )
-        return bounded.where("least_km <= limit_km")
 
-    return _search(centres, weighted.drop("_anchor"), [], prune, leaf_pairs)
+    leaf_pairs: int = 128
+    pass_pairs: int = 2_000_000
 
 
-def closest_distance(left: DataFrame, right: DataFrame, by: Sequence[str], leaf_pairs: int = 1024) -> DataFrame:
-    """Per group, the smallest `distance_km` between a left and a right point."""
+def level_for(extent_km: float) -> int:
+    """The deepest level whose cubes are at least this wide."""
+    return min(max(int(math.log(2 * EARTH_RADIUS_KM / extent_km, 4)), 0), _LAST_LEVEL)
 
-    def prune(pairs: DataFrame) -> DataFrame:
-        reached = pairs.groupBy(*by).agg(F.min("most_km").alias("reached_km"))
-        return skew_join(pairs, reached, by).where(f"least_km <= reached_km + {_SLACK_KM}D")
 
-    return _search(left, right, by, prune, leaf_pairs).groupBy(*by).agg(F.min("distance_km").alias("distance_km"))
+class CellTree:
+    """Points with `lon` and `lat` in nested cubes, one tree for each value of the columns `by`.
 
+    `measures` are SQL aggregates by name, which every cube gets besides its `box` and its `size`.
+    """
 
-def farthest_distance(points: DataFrame, by: Sequence[str], leaf_pairs: int = 1024) -> DataFrame:
-    """Per group, the largest `distance_km` between two of its points."""
+    def __init__(self, points: DataFrame, by: Sequence[str] = (), **measures: str):
+        steps = 4**_LAST_LEVEL
+        positions = {f"_{axis}": F.expr(f"least(floor(({axis} + 1) / 2 * {steps}), {steps - 1})") for axis in AXES}
+        digits = [
+            f"shiftleft(shiftright(_{axis}, {2 * height}) & 3L, {_LEVEL_BITS * height + 2 * axis_no})"
+            for height in range(_LAST_LEVEL)
+            for axis_no, axis in enumerate(AXES)
+        ]
+        # A point's path is a 1 bit and then its cube's position on each level. Its prefixes number the cubes.
+        path = F.expr(" | ".join([f"{1 << _LEVEL_BITS * _LAST_LEVEL}L", *digits]))
+        placed = points.withColumns(unit_vector()).withColumns(positions).withColumn("_path", path)
+        self.by = list(by)
+        self._points = materialize(placed.drop("lon", "lat", *positions))
+        self._measures = {"size": "count(*)", **measures}
+
+    def cubes(self, level: int, side: str) -> DataFrame:
+        """The occupied cubes of a level; `cell`, `parent`, `box` and the measures are prefixed with `side`."""
+        measures = (F.expr(f"{aggregate} AS {side}_{name}") for name, aggregate in self._measures.items())
+        grouped = self._points.groupBy(*self.by, F.expr(f"{self._cell(level)} AS {side}_cell"))
+        cubes = grouped.agg(bounding_box().alias(f"{side}_box"), *measures)
+        return cubes.selectExpr("*", f"shiftright({side}_cell, {_LEVEL_BITS}) AS {side}_parent")
+
+    def members(self, levels: Iterable[int], side: str) -> DataFrame:
+        """Each point once for its cube on each of the levels; `cell` and its unit vector are prefixed with `side`."""
+        others = [column for column in self._points.columns if column not in (*AXES, "_path")]
+        cells = f"explode(array({', '.join(map(self._cell, levels))})) AS {side}_cell"
+        return self._points.selectExpr(*others, *(f"{axis} AS {side}_{axis}" for axis in AXES), cells)
+
+    @staticmethod
+    def _cell(level: int) -> str:
+        return f"shiftright(_path, {_LEVEL_BITS * (_LAST_LEVEL - level)})"
+
+
+@dataclass(frozen=True)
+class Leaves:
+    """The pairs of cubes, `a_cell` and `b_cell`, at which a search of two trees stopped, and their levels."""
+
+    a: CellTree
+    b: CellTree
+    cube_pairs: DataFrame
+    levels: Sequence[int]
+
+    def point_pairs(self) -> DataFrame:
+        """The pairs of points that are left to compare and lie within the horizon, with `distance_km`."""
+        by = self.a.by
+        unsettled = self.cube_pairs.where("work > 0").select(*by, "a_cell", "b_cell", "horizon")
+        visits = skew_join(self.a.members(self.levels, "a"), unsettled, [*by, "a_cell"])
+        pairs = salted_join(visits, self.b.members(self.levels, "b"), [*by, "b_cell"])
+        in_sight = pairs.where(squared_chord("a_", "b_") <= F.expr("horizon * horizon"))
+        return in_sight.withColumn("distance_km", distance_km("a_", "b_"))
+
+
+def descend(
+    a: CellTree, b: CellTree, prune: Callable[[DataFrame], DataFrame], first_level: int, effort: Effort
+) -> Leaves:
+    """Search two trees from `first_level`, on which a group must occupy few cubes because all of them are paired.
+
+    `prune` sees pairs of cubes whose points lie `at_least` and `at_most` so far apart. It drops pairs. It may lower
+    their `horizon`, beyond which points are of no interest, and may settle a pair by setting its `work` to 0.
+    """
+    is_crowded = f"work > {effort.leaf_pairs}"
+    pairs, leaves = _first_pairs(a, b, first_level), {}
+    for pass_no, level in enumerate(range(first_level, _LAST_LEVEL + 1), start=1):
+        measured = pairs.withColumns(
+            {
+                "at_least": box_gap("a_box", "b_box"),
+                "at_most": box_span("a_box", "b_box"),
+                "work": F.expr("DOUBLE(a_size) * b_size"),
+            }
+        )
+        kept = materialize_pass(prune(measured.drop("a_box", "b_box").where("at_least <= horizon")), pass_no)
+        open_work, any_leaf = kept.selectExpr(f"sum(IF({is_crowded}, work, 0))", f"any(NOT {is_crowded})").first()
+        if level == _LAST_LEVEL or (open_work or 0) <= effort.pass_pairs:
+            leaves[level] = kept
+            break
+        if any_leaf:
+            leaves[level] = kept.where(f"NOT {is_crowded}")
+        pairs = _split(kept.where(is_crowded), a, b, level + 1)
+    return Leaves(a, b, reduce(DataFrame.unionByName, leaves.values()), list(leaves))
 
-    def prune(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.where("a_cell <= b_cell")
-        reached = pairs.groupBy(*by).agg(F.max("least_km").alias("reached_km"))
-        return skew_join(pairs, reached, by).where(f"most_km >= reached_km - {_SLACK_KM}D")
 
-    return _search(points, points, by, prune, leaf_pairs).groupBy(*by).agg(F.max("distance_km").alias("distance_km"))
+def _first_pairs(a: CellTree, b: CellTree, level: int) -> DataFrame:
+    def rooted(tree: CellTree, side: str) -> DataFrame:
+        return tree.cubes(level, side).selectExpr("*", f"shiftright({side}_cell, {_LEVEL_BITS * level}) AS root")
 
+    return rooted(a, "a").join(rooted(b, "b"), [*a.by, "root"]).selectExpr("* EXCEPT (root)", "3D AS horizon")
 
-def _search(left: DataFrame, right: DataFrame, by: Sequence[str], prune: Prune, leaf_pairs: int) -> DataFrame:
-    """The pairs of points in all pairs of cubes that `prune` lets through.
 
-    `prune` sees pairs of cubes `a_cell` and `b_cell` whose points lie `least_km` to `most_km` apart. It drops
-    pairs, and may lower `limit_km`, beyond which the points of a pair are of no interest.
-    """
-    a = _located(left)
-    b = a if right is left else _located(right)
-    open_pairs, leaves = None, []
-    for level in range(_LAST_LEVEL + 1):
-        a_cubes, b_cubes = _cubes(a, by, level, "a"), _cubes(b, by, level, "b")
-        if open_pairs is None:
-            pairs = a_cubes.withColumn("b_cell", F.col("a_cell")).join(b_cubes, [*by, "b_cell"])
-            pairs = _with_bounds(pairs.withColumn("limit_km", F.lit(float("inf"))))
-        else:
-            pairs = skew_join(skew_join(open_pairs, a_cubes, [*by, "a_parent"]), b_cubes, [*by, "b_parent"])
-            pairs = prune(_with_bounds(pairs).where("least_km <= limit_km"))
-        is_leaf = f"DOUBLE(a_size) * b_size <= {leaf_pairs} OR {level == _LAST_LEVEL} AS is_leaf"
-        pairs = materialize_pass(pairs.selectExpr(*by, "a_cell", "b_cell", "limit_km", is_leaf), level + 1)
-        leaves.append(pairs.where("is_leaf").drop("is_leaf"))
-        open_pairs = pairs.where("NOT is_leaf").selectExpr(*by, "a_cell AS a_parent", "b_cell AS b_parent", "limit_km")
-        if open_pairs.isEmpty():
-            break
-    visits = skew_join(_members(a, level, "a"), reduce(DataFrame.union, leaves), [*by, "a_cell"])
-    return (
-        salted_join(visits, _members(b, level, "b"), [*by, "b_cell"])
-        .withColumn("distance_km", distance_km("a_", "b_"))
-        .where("distance_km <= limit_km")
-        .drop("limit_km", *(f"{side}_{part}" for side in "ab" for part in ("cell", *AXES)))
-    )
-
-
-def _located(points: DataFrame) -> DataFrame:
-    """The points as unit vectors with `_path`: a 1 bit, then the position of their cube on each level."""
-    steps = 4**_LAST_LEVEL
-    positions = {f"_{axis}": F.expr(f"least(floor(({axis} + 1) / 2 * {steps}), {steps - 1})") for axis in AXES}
-    digits = [
-        f"shiftleft(shiftright(_{axis}, {2 * height}) & 3, {_LEVEL_BITS * height + 2 * axis_no})"
-        for height in range(_LAST_LEVEL)
-        for axis_no, axis in enumerate(AXES)
-    ]
-    path = " + ".join([f"{1 << _LEVEL_BITS * _LAST_LEVEL}L", *digits])
-    located = points.withColumns(unit_vector()).withColumns(positions).withColumn("_path", F.expr(path))
-    return materialize(located.drop("lon", "lat", *positions))
-
-
-def _cell(level: int) -> str:
-    return f"shiftright(_path, {_LEVEL_BITS * (_LAST_LEVEL - level)})"
-
-
-def _cubes(points: DataFrame, by: Sequence[str], level: int, side: str) -> DataFrame:
-    """The occupied cubes of one level, with the number and the bounding box of their points."""
-    measures = [f"{end}({axis}) AS {side}_{end}_{axis}" for axis in AXES for end in ("min", "max")]
-    measures.append(f"count(*) AS {side}_size")
-    if "_weight" in points.columns:
-        measures.append(f"sum(_weight) AS {side}_weight")
-    cubes = points.groupBy(*by, F.expr(f"{_cell(level)} AS {side}_cell")).agg(*map(F.expr, measures))
-    return cubes.selectExpr("*", f"shiftright({side}_cell, {_LEVEL_BITS}) AS {side}_parent")
-
-
-def _members(points: DataFrame, deepest: int, side: str) -> DataFrame:
-    """Each point once for each cube that holds it, down to level `deepest`."""
-    cells = ", ".join(map(_cell, range(deepest + 1)))
-    members = points.selectExpr("*", f"explode(array({cells})) AS {side}_cell").drop("_path", "_weight")
-    return members.withColumnsRenamed({axis: f"{side}_{axis}" for axis in AXES})
-
-
-def _with_bounds(pairs: DataFrame) -> DataFrame:
-    def squared(template: str) -> str:
-        return " + ".join(f"{template} * {template}".format(axis) for axis in AXES)
-
-    gap = squared("greatest(a_min_{0} - b_max_{0}, b_min_{0} - a_max_{0}, 0D)")
-    span = squared("greatest(a_max_{0} - b_min_{0}, b_max_{0} - a_min_{0})")
-    # For unit vectors |a - b|² = 4 - |a + b|², which is the sharper bound on opposite sides of the globe.
-    antipodal_gap = squared("greatest(a_min_{0} + b_min_{0}, -a_max_{0} - b_max_{0}, 0D)")
-    most = f"least({span}, greatest(4 - ({antipodal_gap}), 1D))"
-    return pairs.withColumns({"least_km": arc_km(gap), "most_km": arc_km(most)})
+def _split(pairs: DataFrame, a: CellTree, b: CellTree, level: int) -> DataFrame:
+    parents = pairs.selectExpr(*a.by, "a_cell AS a_parent", "b_cell AS b_parent", "horizon")
+    # Splitting multiplies the rows by hundreds, so their present size must not decide the number of tasks.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    halfway = skew_join(parents, a.cubes(level, "a"), [*a.by, "a_parent"]).repartition(tasks, *a.by, "a_cell")
+    return skew_join(halfway, b.cubes(level, "b"), [*a.by, "b_parent"])

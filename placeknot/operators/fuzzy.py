@@ -65,7 +65,7 @@ def similar_trigram_sets(left: DataFrame, right: DataFrame, threshold: float, mi
     collisions stay in proportion to the input.
     """
     (one,), (other,) = left.columns, right.columns
-    band_size = max(4, math.ceil(math.log(max(left.count(), 1), 4)) - 4)
+    band_size = max(3, math.ceil(math.log(max(left.count(), 1), 4)) - 5)
     band_miss = 1 - threshold**band_size
     bands = math.ceil(math.log(miss_rate, band_miss)) if band_miss else 1
 

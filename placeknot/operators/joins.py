@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,6 @@ MAX_SALTED_KEYS = 100_000
 _COUNT_ONE_IN = 32
 
 
-def broadcast_if_small(ids: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a materialized table of short ids for broadcast if a count shows it to be small; else leave it."""
-    return F.broadcast(ids) if ids.count() <= max_rows else ids
-
-
 def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     unequal = [key for key in keys if left_types[key] != right_types[key]]
@@ -34,57 +29,67 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = _key_hash(rows, lookup, keys)
-    return rows.withColumn("_key", key_hash).join(lookup.withColumn("_key", key_hash), [*keys, "_key"], how).drop("_key")
+    rows, lookup = rows.withColumn("_key", key_hash), lookup.withColumn("_key", key_hash)
+    return rows.join(lookup, ["_key", *keys], how).drop("_key")
+
+
+def id_join(ids: DataFrame, on: str | list[str], how: str = "inner") -> Callable[[DataFrame], DataFrame]:
+    """A function that joins rows to a materialized table of short ids.
+
+    The table is counted once. It is broadcast if it has at most BROADCAST_ROWS rows, and shuffled otherwise.
+    """
+    if ids.count() <= BROADCAST_ROWS:
+        return lambda rows: rows.join(F.broadcast(ids), on, how)
+    return lambda rows: skew_join(rows, ids, on, how)
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Many-to-many inner join that cuts each hot key into blocks of about `block_rows` rows a side.
 
     Adaptive execution judges a partition by its input, so it misses a key whose few megabytes multiply into
-    billions of comparisons. Here each row falls into one block of its own side and visits every block of the other,
-    so every pair of rows still meets exactly once. Both inputs must be deterministic and free of repeated rows.
+    billions of comparisons. Here a first job finds such keys. Each of their rows then falls into one block of its own
+    side and visits every block of the other, so every pair of rows still meets exactly once. Blocks are assigned by
+    the content of a row, which makes them safe to recompute, but cannot spread exact copies of one row.
     """
     key_hash = _key_hash(left, right, on)
-    left, right = (side.withColumns({"_key": key_hash, "_row": F.expr("xxhash64(*)")}) for side in (left, right))
-    blocks = F.broadcast(_blocks_of_hot_keys(left, right, block_rows))
-
-    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            side.join(blocks, "_key", "left")
-            .selectExpr(
-                "*",
-                f"CAST(pmod(_row, coalesce(_{own}_blocks, 1)) AS INT) AS _{own}_salt",
-                f"explode(sequence(0, coalesce(_{other}_blocks, 1) - 1)) AS _{other}_salt",
-            )
-            .drop("_row", "_left_blocks", "_right_blocks")
-        )
-
+    left, right = left.withColumn("_key", key_hash), right.withColumn("_key", key_hash)
+    helper_keys = ["_key"]
+    hot_keys = _blocks_of_hot_keys(left, right, block_rows).toArrow()
+    if hot_keys.num_rows:
+        blocks = F.broadcast(left.sparkSession.createDataFrame(hot_keys))
+        left, right = _salted(left, blocks, "left", "right"), _salted(right, blocks, "right", "left")
+        helper_keys += ["_left_salt", "_right_salt"]
     # The hint rules out a broadcast: size estimates ignore explode(), which usually feeds this join.
-    pairs = salted(left, "left", "right").join(
-        salted(right, "right", "left").hint("merge"), ["_key", "_left_salt", "_right_salt", *on]
-    )
-    return pairs.drop("_key", "_left_salt", "_right_salt")
+    return left.join(right.hint("merge"), [*helper_keys, *on]).drop(*helper_keys)
 
 
 def _blocks_of_hot_keys(left: DataFrame, right: DataFrame, block_rows: int) -> DataFrame:
-    """Block counts for the heaviest keys: at most MAX_SALTED_KEYS rows of three numbers, safe to broadcast.
+    """Block counts for the heaviest keys: at most MAX_SALTED_KEYS rows of three numbers, so safe to broadcast.
 
     Sizes are estimated from a fixed share of the rows. They only steer the balance; any other key is one block.
     """
 
     def counted(side: DataFrame, is_left: bool) -> DataFrame:
-        return side.where(f"pmod(_row, {_COUNT_ONE_IN}) = 0").selectExpr("_key", f"{is_left} AS is_left")
+        share = f"pmod(xxhash64({', '.join(side.columns)}), {_COUNT_ONE_IN}) = 0"
+        return side.where(share).selectExpr("_key", f"{is_left} AS is_left")
 
-    def blocks(condition: str) -> Column:
-        needed = f"ceil(count_if({condition}) * {_COUNT_ONE_IN} / {block_rows})"
-        return F.expr(f"CAST(least(greatest({needed}, 1), {MAX_BLOCKS}) AS INT)")
+    def blocks(condition: str) -> str:
+        return f"INT(least(greatest(ceil(count_if({condition}) * {_COUNT_ONE_IN} / {block_rows}), 1), {MAX_BLOCKS}))"
 
     return (
         counted(left, True)
         .union(counted(right, False))
         .groupBy("_key")
-        .agg(blocks("is_left").alias("_left_blocks"), blocks("NOT is_left").alias("_right_blocks"))
+        .agg(F.expr(f"{blocks('is_left')} AS _left_blocks"), F.expr(f"{blocks('NOT is_left')} AS _right_blocks"))
         .where("_left_blocks * _right_blocks > 1")
-        .orderBy(F.expr("-_left_blocks * _right_blocks"), "_key")
+        .orderBy(F.expr("-_left_blocks * _right_blocks"))
         .limit(MAX_SALTED_KEYS)
     )
+
+
+def _salted(side: DataFrame, blocks: DataFrame, own: str, other: str) -> DataFrame:
+    return side.join(blocks, "_key", "left").selectExpr(
+        *side.columns,
+        f"INT(pmod(xxhash64({', '.join(side.columns)}), coalesce(_{own}_blocks, 1))) AS _{own}_salt",
+        f"explode(sequence(0, coalesce(_{other}_blocks, 1) - 1)) AS _{other}_salt",
+    )

@@ -6,45 +6,66 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeknot.functions.geo import AXES, EARTH_RADIUS_KM, unit_vector
-from placeknot.operators.cell_tree import closest_distance
+from placeknot.functions.boxes import bounding_box, box_gap
+from placeknot.functions.geo import AXES, EARTH_RADIUS_KM, chord_of, unit_vector
+from placeknot.operators.cell_tree import Effort
+from placeknot.operators.components import connected_components
 from placeknot.operators.joins import skew_join
 from placeknot.operators.lineage import materialize
+from placeknot.operators.neighbours import closest_distance
 from placeknot.operators.radius import radius_join
 
+_ENDS = ("src", "dst")
 
-def proximity_edges(points: DataFrame, owner: str, radius_km: float, by: Sequence[str]) -> DataFrame:
+
+def proximity_edges(
+    points: DataFrame, owner: str, radius_km: float, by: Sequence[str], effort: Effort = Effort()
+) -> DataFrame:
     """Edges (`src`, `dst`) with the same connected components as "has points within `radius_km` in one group".
 
     Points go into cubes so small that all points of a cube are within the radius of each other (Gan and Tao, 2015).
-    A cube is tied together by a star around its hub, and two neighbouring cubes by one edge if their closest points
-    are near enough. So the edges grow with the points, not with their pairs.
+    A cube is tied together by a star around one of its points, the hub, and two neighbouring cubes by one edge if
+    their closest points are near enough. So the edges grow with the points, not with their pairs.
     """
-    side = 2 * math.sin(radius_km / EARTH_RADIUS_KM / 2) / math.sqrt(3)
-    corner = ", ".join(f"floor({axis} / {side}D) AS {axis}" for axis in AXES)
-    members = materialize(
-        points.withColumns(unit_vector()).selectExpr(
-            f"{owner} AS owner", "lon", "lat", f"struct({', '.join(by)}, {corner}) AS cube"
-        )
-    )
+    side = chord_of(radius_km) / math.sqrt(3)
+    cube = ", ".join([*by, *(f"floor({axis} / {side}D) AS {axis}" for axis in AXES)])
+    vectors = points.withColumns(unit_vector())
+    members = materialize(vectors.selectExpr(f"{owner} AS owner", "lon", "lat", *AXES, f"struct({cube}) AS cube"))
     hubs = materialize(
         members.groupBy("cube")
-        .agg(F.expr("min(struct(owner, lon, lat)) AS hub"))
-        .select("cube", "hub.*", *(f"cube.{column}" for column in by))
+        .agg(F.expr("min(struct(owner, lon, lat)) AS hub"), bounding_box().alias("box"), F.expr("count(*) AS size"))
+        .select("cube", "box", "size", "hub.*", *(f"cube.{column}" for column in by))
     )
     stars = skew_join(members, hubs.selectExpr("cube", "owner AS dst"), "cube").selectExpr("owner AS src", "dst")
 
-    def as_end(end: str) -> DataFrame:
-        return hubs.withColumnsRenamed({"cube": f"{end}_cube", "owner": end})
+    def hubs_as(end: str) -> DataFrame:
+        return hubs.withColumnsRenamed({"owner": end, **{part: f"{end}_{part}" for part in ("cube", "box", "size")}})
+
+    neighbours = materialize(
+        radius_join(*map(hubs_as, _ENDS), 3 * radius_km, by)
+        .where(F.expr("src < dst") & (box_gap("src_box", "dst_box") <= radius_km / EARTH_RADIUS_KM))
+        .selectExpr(*_ENDS, "src_cube", "dst_cube", "distance_km", "DOUBLE(src_size) * dst_size AS work")
+    )
+    is_near = F.col("distance_km") <= radius_km
+    tied, doubtful = neighbours.where(is_near).select(*_ENDS), neighbours.where(~is_near)
+    (work,) = doubtful.selectExpr("coalesce(sum(work), 0)").first()
+    if work > effort.pass_pairs:
+        doubtful = materialize(_not_yet_connected(doubtful, tied))
+    if not work or doubtful.isEmpty():
+        return stars.union(tied)
+
+    cube_pairs = doubtful.select(*_ENDS, "src_cube", "dst_cube")
+
+    def points_at(end: str) -> DataFrame:
+        return skew_join(members.selectExpr(f"cube AS {end}_cube", "lon", "lat").distinct(), cube_pairs, f"{end}_cube")
 
-    near_hubs = radius_join(as_end("src"), as_end("dst"), 3 * radius_km, by)
-    neighbours = materialize(near_hubs.where("src < dst").drop(*by))
-    certain = neighbours.where(F.col("distance_km") <= radius_km)
-    undecided = neighbours.where(F.col("distance_km") > radius_km).drop("distance_km")
+    measured = closest_distance(*map(points_at, _ENDS), cube_pairs.columns, radius_km, effort)
+    return stars.union(tied).union(measured.where(is_near).select(*_ENDS))
 
-    def points_of(end: str) -> DataFrame:
-        return skew_join(members.selectExpr(f"cube AS {end}_cube", "lon", "lat").distinct(), undecided, f"{end}_cube")
 
-    measured = closest_distance(points_of("src"), points_of("dst"), undecided.columns)
-    close = measured.where(F.col("distance_km") <= radius_km)
-    return stars.union(certain.select("src", "dst")).union(close.select("src", "dst"))
+def _not_yet_connected(candidates: DataFrame, edges: DataFrame) -> DataFrame:
+    """The candidate edges whose ends `edges` do not already connect. Inside a crowd that leaves next to none."""
+    components = materialize(connected_components(edges))
+    for end in _ENDS:
+        candidates = skew_join(candidates, components.toDF(end, f"{end}_component"), end, "left")
+    return candidates.where("(src_component = dst_component) IS NOT TRUE")

@@ -12,6 +12,7 @@ from placeknot.operators.joins import salted_join
 _KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 _CELL_RADII = 1.5
 _SLACK_KM = 0.001
+_HELPERS = {"_band", "_column", "_radius", *(f"_{side}_{axis}" for side in ("centre", "point") for axis in AXES)}
 
 
 def radius_join(
@@ -32,23 +33,19 @@ def radius_join(
     """
     if cell_km is None:
         cell_km = max(_CELL_RADII * radius_km, _SLACK_KM)
-    radius = f"CAST({radius_km} AS DOUBLE)"
-    grid = _Grid(f"(CAST({cell_km} AS DOUBLE) / {_KM_PER_DEGREE}D)")
-    centres = centres.withColumns({**unit_vector(prefix="_centre_"), "_radius": F.expr(radius)})
+    grid = _Grid(f"(DOUBLE({cell_km}) / {_KM_PER_DEGREE}D)")
+    centres = centres.withColumns({**unit_vector(prefix="_centre_"), "_radius": F.expr(f"DOUBLE({radius_km})")})
+    reach_km = f"(_radius + {_SLACK_KM}D)"
     pairs = salted_join(
-        grid.cells_around(centres, f"(_radius + {_SLACK_KM}D)"),
+        grid.cells_around(centres, reach_km),
         grid.own_cell(points.withColumns(unit_vector(prefix="_point_"))),
         ["_band", "_column", *on],
     )
     # A chord is never longer than its arc, so most pairs are rejected without trigonometry.
-    angle = f"(_radius + {_SLACK_KM}D) / {EARTH_RADIUS_KM}D"
-    vectors = [f"_{side}_{axis}" for side in ("centre", "point") for axis in AXES]
-    return (
-        pairs.where(squared_chord("_centre_", "_point_") <= F.expr(f"({angle}) * ({angle})"))
-        .withColumn("distance_km", distance_km("_centre_", "_point_"))
-        .where("distance_km <= _radius")
-        .drop("_band", "_column", "_radius", *vectors)
-    )
+    may_be_near = squared_chord("_centre_", "_point_") <= F.expr(f"{reach_km} * {reach_km} / {EARTH_RADIUS_KM**2}D")
+    distance = distance_km("_centre_", "_point_")
+    near = pairs.where(may_be_near & (distance <= F.col("_radius")))
+    return near.select(*(column for column in near.columns if column not in _HELPERS), distance.alias("distance_km"))
 
 
 class _Grid:
@@ -56,32 +53,36 @@ class _Grid:
 
     def __init__(self, height: str):
         self._height = height
-        self._columns = f"greatest(1, floor(360 * cos(radians((_band + 0.5D) * {height})) / {height}))"
-
-    def _band(self, lat: str) -> str:
-        return f"floor(({lat}) / {self._height})"
-
-    def _column(self, lon: str) -> str:
-        return f"floor(({lon}) / 360 * _columns)"
 
     def own_cell(self, points: DataFrame) -> DataFrame:
-        return (
-            points.selectExpr("*", f"{self._band('lat')} AS _band")
-            .selectExpr("*", f"{self._columns} AS _columns")
-            .selectExpr("*", f"pmod({self._column('lon')}, _columns) AS _column")
-            .drop("_columns", "lon", "lat")
-        )
+        """The points with their `_band` and `_column` in place of `lon` and `lat`."""
+        band = self._band("lat")
+        column = f"pmod({self._column('lon', band)}, {self._column_count(band)})"
+        return points.selectExpr("* EXCEPT (lon, lat)", f"{band} AS _band", f"{column} AS _column")
 
     def cells_around(self, centres: DataFrame, radius_km: str) -> DataFrame:
+        """Each centre once for every cell that the bounding box of its circle touches."""
         lat_reach = f"({radius_km} / {_KM_PER_DEGREE}D)"
         half_width = f"degrees(asin(least(1D, sin(radians({lat_reach})) / cos(radians(lat)))))"
         south, north = self._band(f"greatest(lat - {lat_reach}, -90)"), self._band(f"least(lat + {lat_reach}, 90)")
-        west, east = self._column("lon - _lon_reach"), self._column("lon + _lon_reach")
-        return (
-            centres.selectExpr("*", f"IF(abs(lat) + {lat_reach} >= 90, 180D, {half_width}) AS _lon_reach")
-            .selectExpr("*", f"explode(sequence({south}, {north})) AS _band")
-            .selectExpr("*", f"{self._columns} AS _columns")
-            .selectExpr("*", f"explode(sequence({west}, least({east}, {west} + _columns - 1))) AS _unwrapped")
-            .selectExpr("*", "pmod(_unwrapped, _columns) AS _column")
-            .drop("_lon_reach", "_columns", "_unwrapped", "lon", "lat")
+        bands = centres.selectExpr(
+            "* EXCEPT (lat)",
+            f"IF(abs(lat) + {lat_reach} >= 90, 180D, {half_width}) AS _lon_reach",
+            f"explode(sequence({south}, {north})) AS _band",
         )
+        west, east = self._column("lon - _lon_reach", "_band"), self._column("lon + _lon_reach", "_band")
+        count = self._column_count("_band")
+        columns = bands.selectExpr(
+            "* EXCEPT (lon, _lon_reach)", f"explode(sequence({west}, least({east}, {west} + {count} - 1))) AS _column"
+        )
+        return columns.withColumn("_column", F.expr(f"pmod(_column, {count})"))
+
+    def _band(self, lat: str) -> str:
+        return f"floor(({lat}) / {self._height})"
+
+    def _column_count(self, band: str) -> str:
+        return f"greatest(1, floor(360 * cos(radians(({band} + 0.5D) * {self._height})) / {self._height}))"
+
+    def _column(self, lon: str, band: str) -> str:
+        """Counted from Greenwich and not yet wrapped around the globe."""
+        return f"floor(({lon}) / 360 * {self._column_count(band)})"

@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeknot.operators.joins import broadcast_if_small, skew_join
+from placeknot.operators.joins import id_join, skew_join
 from placeknot.operators.lineage import materialize, materialize_pass
 
-_HOPS_PER_PASS = 6
+_HOPS_PER_PASS = 4
+_PASSES_BEFORE_SHORTCUTS = 4
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -33,58 +34,74 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
 
 def reachable(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """Every `root` with every `node` that it reaches, itself included."""
-    return _flood(roots.selectExpr("root", "root AS node", "0 AS mark"), edges, ["root"]).select("root", "node")
+    marks = roots.selectExpr("root", "root AS node", "0 AS mark")
+    return _flood(marks, materialize(edges.distinct()), ["root"]).select("root", "node")
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
-    """Each `node` on a cycle, and `component`, some node of its strongly connected component.
+    """Each `node` on a cycle, and a number for its strongly connected `component`.
 
     Every node learns the first node, in a pseudo-random order, among those that it reaches and among those that
     reach it. Where both are the same, that node names a finished component. An edge whose ends learnt different
     things lies on no cycle. The rest is searched again. No more than two marks per node are ever held.
     """
+    edges = materialize(edges.distinct())
+    inner_nodes = edges.selectExpr("src AS node").intersect(edges.select("dst"))
+    numbers = materialize(inner_nodes.withColumn("number", F.monotonically_increasing_id()))
+    edges = materialize(_at_both_ends(edges, numbers).selectExpr("at_src AS src", "at_dst AS dst"))
     found = []
-    edges = materialize(edges)
     for pass_no in itertools.count(1):
-        edges = skew_join(edges, edges.selectExpr("dst AS src").distinct(), "src", "left_semi")
-        both_ways = edges.selectExpr("src", "dst", "explode(array(true, false)) AS along").selectExpr(
-            "struct(along, IF(along, src, dst) AS id) AS src", "struct(along, IF(along, dst, src) AS id) AS dst"
+        # Both directions are searched at once: node n stands for itself, and ~n for its twin in the reversed graph.
+        both_ways = edges.selectExpr("stack(2, src, dst, ~dst, ~src) AS (src, dst)")
+        # Hashing one long is a bijection, so no two nodes get the same mark.
+        marks = both_ways.selectExpr("explode(array(src, dst)) AS node").selectExpr(
+            "node", f"xxhash64(greatest(node, ~node) + shiftleft({pass_no}L, 56)) AS mark"
         )
-        nodes = both_ways.selectExpr("explode(array(src, dst)) AS node").distinct()
-        marks = nodes.selectExpr("node", f"struct(xxhash64(node.id, {pass_no}) AS turn, node.id AS id) AS mark")
         learnt = (
-            _flood(marks, both_ways, [])
-            .groupBy("node.id")
-            .agg(F.expr("struct(min_by(mark.id, node.along) AS ahead, max_by(mark.id, node.along) AS behind)"))
+            _flood(marks.distinct(), both_ways, [])
+            .groupBy(F.expr("greatest(node, ~node)"))
+            .agg(F.expr("struct(min_by(mark, node) AS ahead, max_by(mark, node) AS behind)"))
         )
-        judged = skew_join(skew_join(edges, learnt.toDF("src", "marks"), "src"), learnt.toDF("dst", "other"), "dst")
-        alike = materialize_pass(judged.where("marks = other").select("src", "dst", "marks.*"), pass_no)
-        found.append(alike.where("ahead = behind").selectExpr("src AS node", "ahead AS component"))
-        edges = alike.where("ahead <> behind").select("src", "dst")
+        alike = _at_both_ends(edges, learnt).where("at_src = at_dst").select("src", "dst", "at_src.*")
+        alike = materialize_pass(alike, pass_no)
+        found.append(alike.where("ahead = behind").selectExpr("src AS number", "ahead AS component"))
+        edges = materialize(_without_dead_ends(alike.where("ahead <> behind").select("src", "dst")))
         if edges.isEmpty():
-            return reduce(DataFrame.union, found).distinct()
+            return numbers.join(reduce(DataFrame.union, found).distinct(), "number").drop("number")
+
+
+def _at_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """Look up both ends of each edge in a table of node and value, giving `at_src` and `at_dst`."""
+    return skew_join(skew_join(edges, values.toDF("src", "at_src"), "src"), values.toDF("dst", "at_dst"), "dst")
+
+
+def _without_dead_ends(edges: DataFrame) -> DataFrame:
+    entered, left = edges.selectExpr("dst AS src").distinct(), edges.selectExpr("src AS dst").distinct()
+    return skew_join(skew_join(edges, entered, "src", "left_semi"), left, "dst", "left_semi")
 
 
 def _flood(marks: DataFrame, edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """For each value of `by`, the smallest `mark` that reaches each `node` along the edges.
+    """For each value of `by`, the smallest `mark` that reaches each `node` along some materialized edges.
 
     A graph that outlasts the first passes gets one shortcut per node, which doubles in length with every further
     pass. So a chain takes a logarithmic number of passes, while memory stays linear.
     """
-    stays = marks.selectExpr("node AS src", "node AS dst")
-    moves = edges.selectExpr("explode(array(src, dst)) AS src", "dst")
-    direct = steps = materialize(moves.union(stays).distinct())
-    shortcuts = direct.where("src <> dst").groupBy("dst").agg(F.expr("min_by(src, xxhash64(src, dst)) AS src"))
+    edges = edges.selectExpr("src AS node", "dst").where("node <> dst")
+    follow = id_join(edges, "node", "left")
+    shortcuts = edges.groupBy("dst").agg(F.expr("min_by(node, xxhash64(node, dst)) AS node"))
     for pass_no in itertools.count(1):
-        onward = broadcast_if_small(steps).withColumnRenamed("src", "node")
-        marks = marks.selectExpr(*by, "node", "struct(mark, 0 AS hop) AS arrival")
-        for hop in range(1, _HOPS_PER_PASS + 1):
-            arrival = f"min(struct(arrival.mark, IF(node = dst, arrival.hop, {hop}) AS hop)) AS arrival"
-            marks = skew_join(marks, onward, "node").groupBy(*by, F.expr("dst AS node")).agg(F.expr(arrival))
-        marks = materialize_pass(marks.select(*by, "node", "arrival.*"), pass_no)
-        if marks.where(f"hop = {_HOPS_PER_PASS}").isEmpty():
-            return marks.drop("hop")
-        if pass_no > 1:
-            halves = shortcuts.selectExpr("src AS via", "dst"), shortcuts.selectExpr("src", "dst AS via")
-            shortcuts = materialize_pass(skew_join(*halves, "via").select("src", "dst"), pass_no)
-            steps = direct.unionByName(shortcuts)
+        for _ in range(_HOPS_PER_PASS):
+            marks = (
+                follow(marks)
+                .selectExpr(*by, "mark", "stack(2, node, mark, dst, NULL) AS (node, former)")
+                .where("node IS NOT NULL")
+                .groupBy(*by, "node")
+                .agg(F.expr("min(mark) AS mark"), F.expr("min(former) AS former"))
+            )
+        marks = materialize_pass(marks, pass_no)
+        if marks.where("NOT mark <=> former").isEmpty():
+            return marks.drop("former")
+        if pass_no >= _PASSES_BEFORE_SHORTCUTS:
+            halves = shortcuts.selectExpr("node AS via", "dst"), shortcuts.selectExpr("node", "dst AS via")
+            shortcuts = materialize_pass(skew_join(*halves, "via").drop("via"), pass_no)
+            follow = id_join(edges.unionByName(shortcuts), "node", "left")

@@ -35,14 +35,15 @@ def describe_links(
     descriptions = Outputs.at(spark, output_dir).table("descriptions", describer.description_table(places))
     log.info("Wrote %d link descriptions", descriptions.count())
     return descriptions.select(
-        *("fid", "link", "entity_label", "description", "types", "countries", "ext_ids", "aliases", "population"),
-        *("distance_km", "is_disambiguation", "ext_id_status", "page_en"),
+        "fid", "link", "entity_label", "description", "types", "countries", "ext_ids", "aliases", "population",
+        "distance_km", "is_disambiguation", "ext_id_status", "page_en",
     )
 
 
 def triage_links(spark: SparkSession, input_dir: str) -> DataFrame:
     """Audit every link and mark it for deletion or a warning. Publishes the view `link_triage`."""
-    triaged = triaged_places(spark, input_dir, flagged_countries(spark, input_dir, audit.NAME_EXEMPT))
+    exempt = flagged_countries(spark, input_dir, audit.NAME_EXEMPT)
+    triaged = audit.triaged_places(read_places(spark, input_dir), Graph.read(spark, input_dir), exempt)
     verdicts = materialize(triaged.select("fid", "link", "link_address", "distance_km", "countries", "triage"))
     publish({"link_triage": verdicts.orderBy("fid")})
     log.info("Places per verdict: %s", dict(sorted(verdicts.groupBy("triage").count().collect())))
@@ -51,7 +52,7 @@ def triage_links(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def country_name_diffs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count how country names differ between gazetteer and graph among the links that pass the audit."""
-    return audit.country_name_counts(triaged_places(spark, input_dir))
+    return audit.country_name_counts(audit.triaged_places(read_places(spark, input_dir), Graph.read(spark, input_dir)))
 
 
 def localized_names(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -75,8 +76,9 @@ def disambiguation_links(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def missing_ext_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     """Propose an external id for each place that has none, if its link passes the audit and carries exactly one."""
-    lacking = triaged_places(spark, input_dir).where("triage = ''").where(ext_id().isin("", NO_EXT_ID))
-    known = Graph.read(spark, input_dir).real_ext_ids().groupBy(F.expr("entity AS link"))
+    places, graph = read_places(spark, input_dir), Graph.read(spark, input_dir)
+    lacking = audit.triaged_places(places.where(ext_id().isin("", NO_EXT_ID)), graph).where("triage = ''")
+    known = graph.real_ext_ids().groupBy(F.expr("entity AS link"))
     sole = known.agg(F.expr("min(ext_id) AS ext_id"), F.expr("count(*) AS n")).where("n = 1")
     return skew_join(lacking, sole, "link").select("fid", "link", "ext_id")
 
@@ -98,14 +100,6 @@ def coordinate_faults(spark: SparkSession, input_dir: str) -> DataFrame:
     return first_fit.where("turn > 0").select("fid", "fault", "new_lon", "new_lat", "distance_km")
 
 
-def triaged_places(spark: SparkSession, input_dir: str, exempt_countries: Sequence[str] = ()) -> DataFrame:
-    """The gazetteer with the verdict on each link and the facts behind it."""
-    places, graph = read_places(spark, input_dir), Graph.read(spark, input_dir)
-    profiles = audit.link_profiles(places, graph, audit.TRIAGE_FIELDS)
-    described = audit.with_link_profile(audit.with_link_distance(places, graph.points()), profiles)
-    return audit.with_triage(described, exempt_countries)
-
-
 def _linked_places(spark: SparkSession, input_dir: str, fields: Sequence[str]) -> DataFrame:
     places = read_places(spark, input_dir).where("link <> ''")
     return audit.with_link_profile(places, audit.link_profiles(places, Graph.read(spark, input_dir), fields))

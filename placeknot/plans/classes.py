@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from placeknot.graph.model import Graph
 from placeknot.graph.rules import passed_rules, read_rules
 from placeknot.operators.components import named_components
-from placeknot.operators.joins import broadcast_if_small, skew_join
+from placeknot.operators.joins import id_join, skew_join
 from placeknot.operators.reachability import cycle_groups, transitive_closure
 from placeknot.sources.inputs import read_places, read_table
 
@@ -40,18 +40,14 @@ def class_instance_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     the hierarchy. Only the others are expanded to their ancestors one by one.
     """
     graph = Graph.read(spark, input_dir)
-    ancestors = broadcast_if_small(transitive_closure(graph.subclass_edges())).selectExpr("src AS obj", "dst")
-
-    def upwards(rows: DataFrame) -> DataFrame:
-        return skew_join(rows, ancestors, "obj", "left").selectExpr("*", "coalesce(dst, obj) AS class_id")
-
+    join_ancestors = id_join(transitive_closure(graph.subclass_edges()).selectExpr("src AS obj", "dst"), "obj", "left")
     instances = graph.statements("instance_of").select("entity", "obj").distinct()
     versatile = instances.groupBy("entity").count().where("count > 1").selectExpr("entity", "entity AS individual")
     weighted = skew_join(instances, versatile, "entity", "left").groupBy("individual", "obj").count()
     return (
-        upwards(weighted)
-        .groupBy("class_id", "individual")
-        .agg(F.expr("sum(IF(obj = class_id, count, 0)) AS direct"), F.expr("sum(count) AS total"))
+        join_ancestors(weighted)
+        .groupBy(F.expr("coalesce(dst, obj) AS class_id"), "individual")
+        .agg(F.expr("sum(IF(dst <> obj, 0, count)) AS direct"), F.expr("sum(count) AS total"))
         .groupBy("class_id")
         .agg(F.expr("sum(direct) AS n_direct"), F.expr("sum(IF(individual IS NULL, total, 1)) AS n_total"))
     )
@@ -77,13 +73,15 @@ def rule_yield(spark: SparkSession, input_dir: str) -> DataFrame:
             F.expr("count_if(linked AND only_rule) AS n_only"),
         )
     )
-    return read_table(spark, input_dir, "search_rules").select("rule_id", "step").join(yields, "rule_id", "left").fillna(0)
+    all_rules = read_table(spark, input_dir, "search_rules").select("rule_id", "step")
+    return all_rules.join(yields, "rule_id", "left").fillna(0)
 
 
 def uncovered_classes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Suggest classes to add to the search rules: those of the linked entities that no rule admits."""
     graph = Graph.read(spark, input_dir)
-    unfound = _link_counts(spark, input_dir).join(passed_rules(graph, read_rules(spark, input_dir)), "entity", "left_anti")
+    passed = passed_rules(graph, read_rules(spark, input_dir))
+    unfound = _link_counts(spark, input_dir).join(passed, "entity", "left_anti")
     classes = graph.statements("instance_of", best=True).selectExpr("entity", "obj AS class_id")
     counted = (
         skew_join(classes, unfound, "entity")
@@ -91,7 +89,8 @@ def uncovered_classes(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy("class_id")
         .agg(F.expr("sum(n_places) AS n_places"), F.expr("count(*) AS n_entities"))
     )
-    return graph.with_label(counted, "class_id", "class_label").select("class_id", "class_label", "n_places", "n_entities")
+    labelled = graph.with_label(counted, "class_id", "class_label")
+    return labelled.select("class_id", "class_label", "n_places", "n_entities")
 
 
 def _link_counts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,17 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeknot.functions import phonetic, similarity
+from placeknot.functions.evaluation import computed_once
 from placeknot.functions.ids import first_id
 from placeknot.functions.text import fold
 from placeknot.graph.model import Graph
 from placeknot.matching import scoring
-from placeknot.matching.nearby import (
-    described_pairs,
-    nearby_pairs,
-    with_alias_hits,
-    with_both_sides,
-    with_ext_id_hits,
-)
+from placeknot.matching.lookups import alias_lookup, ext_id_lookup
+from placeknot.matching.nearby import described_pairs, nearby_pairs, with_both_sides
 from placeknot.operators.fuzzy import similar_trigram_sets, within_two_edits
 from placeknot.operators.joins import skew_join
 from placeknot.operators.lineage import materialize
@@ -23,8 +19,6 @@ from placeknot.operators.ranking import first_row
 from placeknot.operators.romanize import has_non_latin_letter, romanized, skeleton
 from placeknot.sources.inputs import read_places
 
-_FOLDED_NAMES = ("folded_name", "folded_label")
-
 
 def fold_names(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the dictionary of accent-free spellings on which all name comparisons rest."""
@@ -35,14 +29,15 @@ def fold_names(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def name_similarity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute edit distance, subsequence ratio, Jaro and Jaro-Winkler for every place and entity within 50 km."""
-    features = scoring.name_similarities()
-    return _name_pairs(spark, input_dir).withColumns(features).select("fid", "entity", *features)
+    compared = scoring.compare(_name_pairs(spark, input_dir), scoring.similarity_features())
+    return compared.select("fid", "entity", *scoring.SIMILARITY_FEATURES)
 
 
 def typo_distances(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure swapped-letter and position-wise differences between the names of places and entities within 50 km."""
-    distances = {"damerau": similarity.damerau(*_FOLDED_NAMES), "hamming": similarity.hamming(*_FOLDED_NAMES)}
-    return _name_pairs(spark, input_dir).withColumns(distances).select("fid", "entity", *distances)
+    names = scoring.folded_names()
+    distances = {"damerau": similarity.damerau(*names), "hamming": similarity.hamming(*names)}
+    return scoring.compare(_name_pairs(spark, input_dir), [names, distances]).select("fid", "entity", *distances)
 
 
 def phonetic_matches(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -59,24 +54,24 @@ def phonetic_matches(spark: SparkSession, input_dir: str) -> DataFrame:
         with_code(labels, "label", "entity_code"),
     )
     codes = "place_code", "entity_code"
-    rated = pairs.select("fid", "entity", *codes, phonetic.match_rating(*codes).alias("rating"))
+    rated = pairs.select("fid", "entity", *codes, computed_once(phonetic.match_rating(*codes)).alias("rating"))
     return rated.where(F.col("rating") >= phonetic.minimum_rating(*codes))
 
 
 def name_points(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score how well the names agree for every place and entity within 50 km: one half of the match score."""
     graph = Graph.read(spark, input_dir)
-    pairs = with_alias_hits(described_pairs(read_places(spark, input_dir), graph, scoring.NAME_FIELDS), graph)
-    scored = scoring.with_name_points(pairs)
+    pairs = described_pairs(read_places(spark, input_dir), graph, scoring.NAME_FIELDS, [alias_lookup(graph)])
+    scored = scoring.compare(pairs, scoring.names())
     return scored.selectExpr("fid", "entity", "best_similarity", "name_status", "in_aliases", "name_points AS points")
 
 
 def evidence_points(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score country, pages, distance and ids for every place and entity within 50 km: the other half of the score."""
     graph = Graph.read(spark, input_dir)
-    pairs = with_ext_id_hits(described_pairs(read_places(spark, input_dir), graph, scoring.EVIDENCE_FIELDS), graph)
-    points = F.round("evidence_points", scoring.SCORE_DECIMALS).alias("points")
-    return scoring.with_evidence_points(pairs).select("fid", "entity", "ext_id_status", "link_status", points)
+    pairs = described_pairs(read_places(spark, input_dir), graph, scoring.EVIDENCE_FIELDS, [ext_id_lookup(graph)])
+    points = scoring.rounded("evidence_points").alias("points")
+    return scoring.compare(pairs, scoring.evidence()).select("fid", "entity", "ext_id_status", "link_status", points)
 
 
 def closest_labels(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -107,10 +102,10 @@ def similar_name_pairs(spark: SparkSession, input_dir: str, min_jaccard: float =
     return similar_trigram_sets(materialize(names), terms, min_jaccard)
 
 
-def transliterated_matches(spark: SparkSession, input_dir: str, min_similarity: float = 0.9) -> DataFrame:
+def transliterated_matches(spark: SparkSession, input_dir: str, min_similarity: float = 0.8) -> DataFrame:
     """Match places to entities within 50 km that have no label in Latin letters, by comparing romanized names.
 
-    A pair appears once, with the entity's most similar label. `similarity` is the Jaro-Winkler similarity of the two
+    A pair appears once, with the entity's most similar label. `similarity` is the subsequence ratio of the two
     spellings after the differences between systems of romanization have been levelled.
     """
     places, graph = read_places(spark, input_dir), Graph.read(spark, input_dir)
@@ -126,11 +121,11 @@ def transliterated_matches(spark: SparkSession, input_dir: str, min_similarity:
         places.withColumn("folded_name", fold("place_name")).withColumn("name_skeleton", skeleton("folded_name")),
         spelt.withColumn("label_skeleton", skeleton("romanized")),
     )
-    alike = pairs.withColumn("similarity", similarity.jaro_winkler("name_skeleton", "label_skeleton"))
-    best = first_row(alike.where(F.col("similarity") >= min_similarity), ["fid", "entity"], [F.desc("similarity"), "lang", "label"])
+    alike = pairs.withColumn("similarity", similarity.subsequence_ratio("name_skeleton", "label_skeleton"))
+    close = alike.where(F.col("similarity") >= min_similarity)
+    best = first_row(close, ["fid", "entity"], [F.desc("similarity"), "lang", "label"])
     return best.select("fid", "entity", "place_name", "lang", "label", "romanized", "similarity", "distance_km")
 
 
 def _name_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
-    pairs = described_pairs(read_places(spark, input_dir), Graph.read(spark, input_dir), ["entity_label"])
-    return scoring.with_folded_names(pairs)
+    return described_pairs(read_places(spark, input_dir), Graph.read(spark, input_dir), ["entity_label"])

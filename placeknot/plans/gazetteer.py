@@ -27,7 +27,7 @@ STANDARD_SELECTIONS = {
 
 
 def load_places(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Key and check the gazetteer; store `places` by shard, and `quarantined_places` for those without a valid point."""
+    """Key and check the gazetteer; store `places` by shard, and those with a bad point as `quarantined_places`."""
     keyed = read_places(spark, input_dir).withColumns(
         {"place_key": place_key(), "ext_id": ext_id(), "link_number": link_number(), "shard": shard_of()}
     )
@@ -57,8 +57,7 @@ def select_places(
 def duplicate_places(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find places entered twice: within 20 km, and with names that differ at most in case and outer spaces."""
     named = located(read_places(spark, input_dir), "link", F.expr("lower(trim(place_name)) AS name_key"))
-    one, other = (
-        named.where("name_key <> ''").withColumnsRenamed({"fid": f"fid_{side}", "link": f"link_{side}"}) for side in "ab"
-    )
+    named = named.where("name_key <> ''")
+    one, other = (named.withColumnsRenamed({"fid": f"fid_{side}", "link": f"link_{side}"}) for side in "ab")
     pairs = radius_join(one, other, DUPLICATE_KM, ["name_key"], cell_km=5 * DUPLICATE_KM).where("fid_a < fid_b")
     return pairs.selectExpr("fid_a", "fid_b", "distance_km", "(link_a <> '' AND link_a = link_b) IS TRUE AS same_link")

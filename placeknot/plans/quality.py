@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeknot.graph.model import GRAPH_TABLES, Graph
-from placeknot.operators.cell_tree import farthest_distance
 from placeknot.operators.components import connected_components, named_components
 from placeknot.operators.joins import skew_join
 from placeknot.operators.lineage import materialize
+from placeknot.operators.neighbours import farthest_distance
 from placeknot.operators.proximity import proximity_edges
 from placeknot.sources.inputs import read_places, read_table
 
@@ -31,7 +31,8 @@ def _profile(table: str, rows: DataFrame) -> DataFrame:
         text = column if is_text else "STRING(NULL)"
         return f"""struct(
             '{table}' AS table_name, '{column}' AS column_name, {number} AS column_no, count(*) AS n_rows,
-            count(*) - count({column}) AS n_null, count_if({text} = '') AS n_empty, max(length({text})) AS max_length)"""
+            count(*) - count({column}) AS n_null, count_if({text} = '') AS n_empty,
+            max(length({text})) AS max_length)"""
 
     columns = (measures(number, name, kind == "string") for number, (name, kind) in enumerate(rows.dtypes, start=1))
     return rows.selectExpr(f"array({', '.join(columns)}) AS measured").selectExpr("inline(measured)")
@@ -41,7 +42,7 @@ def key_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the keys that should be unique but are not. A single version means that a row was merely delivered twice."""
 
     def repeated(check: str, rows: DataFrame, key: list[str], version: str) -> DataFrame:
-        counted = rows.groupBy(*key).agg(F.expr("count(*) AS n_rows"), F.expr(f"count(DISTINCT {version}) AS n_versions"))
+        counted = rows.groupBy(*key).agg(F.expr("count(*) AS n_rows"), F.count_distinct(version).alias("n_versions"))
         key_text = f"concat_ws('@', {', '.join(f'STRING({column})' for column in key)}) AS key_text"
         return counted.where("n_rows > 1").selectExpr(f"'{check}' AS check_name", key_text, "n_rows", "n_versions")
 
@@ -57,7 +58,7 @@ def dangling_references(spark: SparkSession, input_dir: str) -> DataFrame:
     graph = Graph.read(spark, input_dir)
     links = read_places(spark, input_dir).where("link <> ''").groupBy(F.expr("'link' AS prop"), "link").count()
     claims = graph.statements(*REFERRING_PROPS).groupBy("prop", "obj").agg(F.count_distinct("entity"))
-    known = reduce(DataFrame.union, (getattr(graph, table).select("entity") for table in GRAPH_TABLES)).distinct()
+    known = reduce(DataFrame.union, (graph.rows(table).select("entity") for table in GRAPH_TABLES)).distinct()
     referred = links.union(claims).toDF("origin", "unknown_id", "n_referrers")
     return referred.join(known.toDF("unknown_id"), "unknown_id", "left_anti").select(*referred.columns)
 

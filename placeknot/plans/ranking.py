@@ -82,8 +82,8 @@ def _same_ext_id(ranked: DataFrame) -> DataFrame:
 def band_matches(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put every best match into the score, tie, distance and agreement bands that the reports use."""
     return graded_matches(read_matches(spark, input_dir)).select(
-        *("fid", "has_link", "link_status", "ext_id_status"),
-        *("score_band", "n_top", "near_ties", "tie_band", "distance_band"),
+        "fid", "has_link", "link_status", "ext_id_status",
+        "score_band", "n_top", "near_ties", "tie_band", "distance_band",
     )
 
 
@@ -100,7 +100,8 @@ def label_step_gate(spark: SparkSession, input_dir: str) -> DataFrame:
         .agg(best_of("score", "ext_id", "country").alias("best"), *step_maxima)
         .withColumn("gate_step", gate_step("best.ext_id"))
         .withColumn("step_max", F.expr(f"IF(gate_step = {EXT_ID_STEP}, max_{EXT_ID_STEP}, max_{LAST_CLASS_STEP})"))
-        .select("fid", "gate_step", "step_max", ((F.col("step_max") < CONVINCING_SCORE) | always).alias("search_labels"))
+        .withColumn("search_labels", (F.col("step_max") < CONVINCING_SCORE) | always)
+        .select("fid", "gate_step", "step_max", "search_labels")
     )
 
 
@@ -123,5 +124,6 @@ def step_yield(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how many candidates, winners and good winners each search step contributes, to see which steps pay."""
     matches = read_matches(spark, input_dir)
     found = matches.groupBy("step").agg(F.expr("count(*) AS n_candidates"), F.expr("max(score) AS max_score"))
-    won = best_matches(matches).groupBy("step").agg(F.expr("count(*) AS n_best"), F.expr(f"count_if({views.GOOD}) AS n_good"))
+    winners = best_matches(matches).groupBy("step")
+    won = winners.agg(F.expr("count(*) AS n_best"), F.expr(f"count_if({views.GOOD}) AS n_good"))
     return found.join(won, "step", "left").fillna(0)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeknot.functions.ids import ext_id
-from placeknot.functions.text import split_list
+from placeknot.functions.text import fold, fold_each, split_list
+from placeknot.graph.profiles import LIST_FIELDS
 from placeknot.matching.audit import UNKNOWN_DISTANCE
-from placeknot.matching.matcher import gate_step, stored_layout
+from placeknot.matching.matcher import gate_step, stored_layout, written_lists
 from placeknot.matching.nearby import located
 from placeknot.matching.scoring import with_score
 from placeknot.operators.joins import skew_join
@@ -45,20 +46,22 @@ def reply_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def score_replies(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the stored answers against the places without asking the graph again; stores `reply_matches`."""
-    profiled = (
+    findings = (
         first_findings(_read_replies(spark, input_dir), _ALL_VARIABLES)
         .withColumnsRenamed({"label": "entity_label", "label_ru": "name_ru", "country": "countries"})
-        .withColumns({name: split_list(name) for name in ("types", "aliases", "ext_ids")})
-        .withColumns(
-            {
-                "has_ext_id": F.expr("size(ext_ids) > 0"),
-                "has_population": F.expr("population <> ''"),
-                "has_sister_city": F.expr("sister_city <> ''"),
-                "population": F.expr("try_cast(population AS BIGINT)"),
-            }
-        )
+        .withColumns({name: split_list(name) for name in LIST_FIELDS})
     )
-    pairs = skew_join(profiled, read_places(spark, input_dir).withColumn("ext_id", ext_id()), "fid")
+    facts = {
+        "is_alias": F.expr("array_contains(aliases, coalesce(place_name, ''))"),
+        "in_aliases": F.array_contains(fold_each("aliases"), fold("coalesce(place_name, '')")),
+        "ext_id": ext_id(),
+        "same_ext_id": F.array_contains("ext_ids", ext_id()),
+        "has_ext_id": F.expr("size(ext_ids) > 0"),
+        "has_population": F.expr("population <> ''"),
+        "has_sister_city": F.expr("sister_city <> ''"),
+        "population": F.expr("try_cast(population AS BIGINT)"),
+    }
+    pairs = skew_join(findings, read_places(spark, input_dir), "fid").withColumns(facts | written_lists())
     matches = Outputs.at(spark, output_dir).table("reply_matches", stored_layout(with_score(pairs)))
     return matches.select("fid", "entity", "step", "score", "name_status", "ext_id_status", "link_status")
 

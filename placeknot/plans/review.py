@@ -46,7 +46,8 @@ def review_list_diffs(
     differing = skew_join(lines, best, _LINE_KEY).where("reviewed_entity <> entity")
     columns = ("line_id", "fid", "reviewed_entity", "entity", "score", "distance_km")
     details = ("place_name", "entity_label", "description", "entity_types", "page_en")
-    return Outputs.at(spark, output_dir).table("review_list_diffs", differing.select(*columns, *details)).select(*columns)
+    stored = Outputs.at(spark, output_dir).table("review_list_diffs", differing.select(*columns, *details))
+    return stored.select(*columns)
 
 
 def apply_review_list(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,8 +68,8 @@ def apply_review_list(spark: SparkSession, input_dir: str, output_dir: str | Non
         partial(outputs.table, "reviewed_places", updated),
         partial(outputs.table, "unmatched_lines", placed.where("fid IS NULL").select(*lines.columns)),
     )
-    links = reviewed.selectExpr("fid", "coalesce(link, '') AS old_link", "coalesce(entity, link, '') AS new_link", "line_id")
-    return links.selectExpr("*", "old_link <> new_link AS changed")
+    links = reviewed.selectExpr("*", "coalesce(link, '') AS old_link", "coalesce(entity, link, '') AS new_link")
+    return links.selectExpr("fid", "old_link", "new_link", "line_id", "old_link <> new_link AS changed")
 
 
 def threshold_quality(spark: SparkSession, input_dir: str, thresholds: Sequence[int] = SCORE_THRESHOLDS) -> DataFrame:
@@ -84,7 +85,8 @@ def threshold_quality(spark: SparkSession, input_dir: str, thresholds: Sequence[
     return (
         reviewed.selectExpr(f"array({counts}) AS counts")
         .selectExpr("inline(counts)")
-        .selectExpr("*", "try_divide(n_right, n_proposed) AS precision_rate", "try_divide(n_right, n_reviewed) AS recall_rate")
+        .withColumn("precision_rate", F.try_divide("n_right", "n_proposed"))
+        .withColumn("recall_rate", F.try_divide("n_right", "n_reviewed"))
     )
 
 

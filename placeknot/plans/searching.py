@@ -9,12 +9,12 @@ from placeknot.functions.text import fold, join_list
 from placeknot.graph.model import SETTLEMENT_CLASS, Graph
 from placeknot.graph.profiles import profile_entities
 from placeknot.graph.rules import read_rules
+from placeknot.matching.index import SearchIndex
 from placeknot.matching.nearby import NEARBY_KM, located, nearby_pairs, nearest_first
-from placeknot.matching.search import Method, class_targets, ext_id_targets, label_targets, search, search_index
-from placeknot.operators.cell_tree import nearest_candidates
+from placeknot.matching.search import Method, class_targets, ext_id_targets, label_targets, search
 from placeknot.operators.joins import skew_join
 from placeknot.operators.lineage import materialize
-from placeknot.operators.radius import radius_join
+from placeknot.operators.neighbours import count_within, nearest_candidates
 from placeknot.operators.ranking import top_k
 from placeknot.sources.inputs import read_places
 
@@ -33,9 +33,9 @@ def entity_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
     sites = ", ".join(f"IF(page_{site} <> '', '{site}', NULL)" for site in _SCORED_SITES)
     point_counts = graph.points().groupBy("entity").agg(F.expr("INT(count(*)) AS n_points"))
     return profiles.join(point_counts, "entity").select(
-        *("entity", "entity_label", F.col("name_ru").alias("label_ru"), "description"),
-        *(join_list("types"), "countries", join_list("ext_ids"), join_list("aliases")),
-        *(F.expr(f"concat_ws('#', {sites}) AS sites"), "population", "has_sister_city", "n_points"),
+        "entity", "entity_label", F.col("name_ru").alias("label_ru"), "description",
+        join_list("types"), "countries", join_list("ext_ids"), join_list("aliases"),
+        F.expr(f"concat_ws('#', {sites}) AS sites"), "population", "has_sister_city", "n_points",
     )
 
 
@@ -48,7 +48,7 @@ def radius_pairs(spark: SparkSession, input_dir: str, radius_km: float = NEARBY_
 def class_step_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Search steps 1 to 7: find the entities that pass a search rule around each place, by step and region."""
     graph = Graph.read(spark, input_dir)
-    index = search_index(graph, class_targets(graph, read_rules(spark, input_dir)))
+    index = SearchIndex.build(graph, class_targets(graph, read_rules(spark, input_dir)))
     found = search(read_places(spark, input_dir), index, [Method.CLASS])
     return found.select("fid", "entity", "step", "radius_km", "distance_km")
 
@@ -56,14 +56,14 @@ def class_step_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
 def ext_id_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Search step 8: find the entities within 1200 km that carry the place's external id."""
     graph = Graph.read(spark, input_dir)
-    found = search(read_places(spark, input_dir), search_index(graph, ext_id_targets(graph)), [Method.EXT_ID])
+    found = search(read_places(spark, input_dir), SearchIndex.build(graph, ext_id_targets(graph)), [Method.EXT_ID])
     return found.selectExpr("fid", "entity", "search_key AS ext_id", "distance_km")
 
 
 def label_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Search step 9: find the entities within 100 km that are labelled exactly like the place in any of 18 languages."""
+    """Search step 9: find entities within 100 km labelled exactly like the place in any of 18 languages."""
     graph = Graph.read(spark, input_dir)
-    found = search(read_places(spark, input_dir), search_index(graph, label_targets(graph)), [Method.LABEL])
+    found = search(read_places(spark, input_dir), SearchIndex.build(graph, label_targets(graph)), [Method.LABEL])
     return found.select("fid", "entity", "n_langs", "distance_km")
 
 
@@ -71,11 +71,12 @@ def alias_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the entities within 100 km that list the place's name, accents aside, as an English alias."""
     graph = Graph.read(spark, input_dir)
     named = read_places(spark, input_dir).where("place_name <> ''")
-    places = located(named, "place_name", fold("place_name").alias("folded"))
-    aliases = graph.terms(["alt"], ["en"]).select("entity", "term", fold("term").alias("folded"))
-    asked_for = skew_join(aliases, places.select("folded").distinct(), "folded", "left_semi").distinct()
+    places = located(named, "place_name", fold("place_name").alias("search_key"))
+    aliases = graph.terms(["alt"], ["en"]).select("entity", "term", fold("term").alias("search_key"))
+    asked_for = skew_join(aliases, places.select("search_key").distinct(), "search_key", "left_semi").distinct()
     return (
-        radius_join(places, search_index(graph, asked_for), ALIAS_KM, ["folded"])
+        SearchIndex.build(graph, asked_for)
+        .around(places, ALIAS_KM)
         .groupBy("fid", "entity")
         .agg(F.expr("any(term = place_name) AS is_exact"), F.expr("min(distance_km) AS distance_km"))
     )
@@ -91,23 +92,6 @@ def nearest_settlements(spark: SparkSession, input_dir: str, k: int = 3) -> Data
 
 
 def search_radius_counts(spark: SparkSession, input_dir: str, radii_km: Sequence[int] = SEARCH_RADII_KM) -> DataFrame:
-    """Count the entities within each search radius of every place, to find empty and overcrowded surroundings.
-
-    An entity with a single point cannot be met twice, so those are counted per spot and summed straight out of the
-    join. Only pairs with the other entities are shuffled, to keep the nearest point of each.
-    """
+    """Count the entities within each search radius of every place, to find empty and overcrowded surroundings."""
     places, points = located(read_places(spark, input_dir)), Graph.read(spark, input_dir).points()
-    several = points.groupBy("entity").count().where("count > 1").selectExpr("entity", "entity AS individual")
-    spots = materialize(skew_join(points, several, "entity", "left").groupBy("individual", "lon", "lat").count())
-
-    def around(condition: str) -> DataFrame:
-        return radius_join(places, spots.where(condition), max(radii_km))
-
-    individuals = around("individual IS NOT NULL").groupBy("fid", "individual")
-    sightings = (
-        around("individual IS NULL")
-        .select("fid", "distance_km", "count")
-        .union(individuals.agg(F.min("distance_km"), F.lit(1)).drop("individual"))
-        .union(places.selectExpr("fid", "0D", "0"))
-    )
-    return sightings.groupBy("fid").agg(*(F.expr(f"sum(IF(distance_km <= {km}, count, 0)) AS n_{km}") for km in radii_km))
+    return count_within(places, "fid", points, "entity", radii_km)

@@ -54,7 +54,8 @@ def distinct_candidate_estimates(spark: SparkSession, input_dir: str) -> DataFra
         *(F.theta_union_agg(column, _SKETCH_SIZE_LOG2).alias(column) for column in counted.values()),
     )
     estimates = ["n_rows", *(f"theta_sketch_estimate({column}) AS {name}" for name, column in counted.items())]
-    return countries.selectExpr("'country' AS scope", "country", *estimates).union(overall.selectExpr("'all'", "''", *estimates))
+    per_country = countries.selectExpr("'country' AS scope", "country", *estimates)
+    return per_country.union(overall.selectExpr("'all'", "''", *estimates))
 
 
 def frequent_claims(spark: SparkSession, input_dir: str, min_share: float = 0.002) -> DataFrame:

@@ -70,7 +70,7 @@ def learn_country_aliases(spark: SparkSession, input_dir: str) -> DataFrame:
         .selectExpr("country", "winner.entity AS country_entity", "winner.n_votes", "all_votes")
     )
     return graph.with_label(winners, "country_entity", "country_label").selectExpr(
-        *("country", "country_entity", "country_label", "n_votes"),
+        "country", "country_entity", "country_label", "n_votes",
         "n_votes / all_votes AS vote_share",
         "country_label <> country AS is_alias",
     )

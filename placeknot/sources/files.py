@@ -8,6 +8,7 @@ CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -27,6 +28,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """The modification time, size and number of files of a file or folder; they change when it is rewritten."""
+    file_system, location = _locate(spark, path)
+    content = file_system.getContentSummary(location)
+    return file_system.getFileStatus(location).getModificationTime(), content.getLength(), content.getFileCount()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The paths of the folders directly inside a folder."""
     file_system, location = _locate(spark, path)

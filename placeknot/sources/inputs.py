@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from placeknot.operators.parallel import concurrently
-from placeknot.sources.files import CSV_OPTIONS, exists
+from placeknot.sources.files import CSV_OPTIONS, exists, fingerprint
 from placeknot.sources.schemas import SCHEMAS
 
 MAX_SETTING_ROWS = 2_000
@@ -19,7 +19,19 @@ class InputError(ValueError):
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{input_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(_existing(spark, f"{input_dir}/{name}.parquet"))
+
+
+def _existing(spark: SparkSession, path: str) -> str:
+    if not exists(spark, path):
+        raise InputError(f"{path} is absent")
+    return path
+
+
+def input_version(spark: SparkSession, input_dir: str, names: Sequence[str]) -> str:
+    """A text that changes whenever one of the named tables does."""
+    paths = (f"{input_dir}/{name}.{extension}" for name in names for extension in ("parquet", "csv"))
+    return repr([(path, fingerprint(spark, path)) for path in paths if exists(spark, path)])
 
 
 def read_checked(spark: SparkSession, name: str, paths: Sequence[str], exact: bool = False) -> DataFrame:
@@ -30,9 +42,7 @@ def read_checked(spark: SparkSession, name: str, paths: Sequence[str], exact: bo
     declared = {(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(SCHEMAS[name])}
 
     def check(path: str) -> None:
-        if not exists(spark, path):
-            raise InputError(f"{path} is absent")
-        found = set(spark.read.parquet(path).dtypes)
+        found = set(spark.read.parquet(_existing(spark, path)).dtypes)
         if wrong := (declared ^ found) if exact else (declared - found):
             columns = ", ".join(sorted({column for column, _ in wrong}))
             raise InputError(f"{path} differs from the schema of {name} in: {columns}")
@@ -64,6 +74,7 @@ def flagged_countries(spark: SparkSession, input_dir: str, flag: str) -> list[st
 
 def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that arrive in it."""
+    _existing(spark, f"{input_dir}/{name}.parquet")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

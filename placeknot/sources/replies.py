@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeknot.functions.evaluation import computed_once
 from placeknot.functions.ids import entity_of_address
 from placeknot.operators.ranking import first_row
 
@@ -20,9 +21,8 @@ def with_bindings(replies: DataFrame) -> DataFrame:
     """
     envelope = """concat('{"reply":', body, ',"complete":true}')"""
     parsed = f"IF(http_status = 200, from_json({envelope}, '{_ENVELOPE_SCHEMA}', {_STRICT_JSON}), NULL)"
-    # Filters are not pushed through a generator, so each body is parsed only once.
-    opened = replies.selectExpr("*", f"explode(array({parsed})) AS _parsed")
-    return opened.selectExpr("*", "IF(_parsed.complete, _parsed.reply.results.bindings, NULL) AS bindings").drop("_parsed")
+    opened = replies.withColumn("_parsed", computed_once(F.expr(parsed)))
+    return opened.selectExpr(*replies.columns, "IF(_parsed.complete, _parsed.reply.results.bindings, NULL) AS bindings")
 
 
 def unusable_replies(parsed: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def binding_rows(parsed: DataFrame, variables: Sequence[str] = ()) -> DataFrame:
     plain_distance = r"nullif(regexp_extract(_binding.distance.value, r'\A-?[0-9]+(\.[0-9]+)?\z', 0), '')"
     return (
         parsed.selectExpr("*", "posexplode(bindings) AS (binding_no, _text)")
-        .selectExpr("*", f"explode(array(from_json(_text, '{schema}'))) AS _binding")
+        .withColumn("_binding", computed_once(F.from_json("_text", schema)))
         .select(
             *(column for column in parsed.columns if column not in ("body", "bindings")),
             "binding_no",

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from placeknot.graph.model import Graph
 from placeknot.matching.deliveries import current_rows
+from placeknot.matching.index import SearchIndex
 from placeknot.matching.nearby import located, nearest_first
 from placeknot.matching.ranking import best_first
-from placeknot.matching.search import search_index
-from placeknot.operators.joins import broadcast_if_small, skew_join
+from placeknot.operators.joins import id_join
 from placeknot.operators.lineage import materialize
 from placeknot.operators.parallel import concurrently
-from placeknot.operators.radius import radius_join
 from placeknot.operators.ranking import first_row, top_k
 from placeknot.sources.inputs import stream_table
 from placeknot.sources.keyed_table import KeyedTable
@@ -74,7 +73,7 @@ def stream_best_matches(
         versions.upsert(current_rows(batch), batch_no)
         history = versions.history()
         touched = materialize(history.where(f"batch_no = {batch_no}").select("fid").distinct())
-        candidates = current_rows(skew_join(history, broadcast_if_small(touched), "fid", "left_semi"))
+        candidates = current_rows(id_join(touched, "fid", "left_semi")(history))
         winners.upsert(_winners(candidates), batch_no)
 
     drain(outputs, "winners", delivered, store)
@@ -99,15 +98,17 @@ def stream_place_suggestions(
 ) -> DataFrame:
     """Append to `suggestions`, for each arriving place, the nearest entity within 100 km that bears its name."""
     outputs, graph = Outputs.at(spark, output_dir), Graph.read(spark, input_dir)
-    index = search_index(graph, graph.terms(["label", "alt"]).selectExpr("entity", "term AS place_name").distinct())
+    names = graph.terms(["label", "alt"]).selectExpr("entity", "term AS search_key")
+    index = SearchIndex.build(graph, names.distinct())
     suggestions = KeyedTable(outputs, "suggestions", _SUGGESTION_SCHEMA, ["fid"])
 
     def store(places: DataFrame, batch_no: int) -> None:
-        namesakes = radius_join(located(places, "place_name"), index, SUGGESTION_KM, ["place_name"])
+        namesakes = index.around(located(places, F.expr("place_name AS search_key")), SUGGESTION_KM)
         nearest = first_row(namesakes, ["fid"], [*nearest_first(), "distance_km"])
         suggested = places.select("fid", "link").join(nearest, "fid", "left")
-        suggestions.upsert(suggested.selectExpr("fid", "entity", "distance_km", "(entity = link) IS TRUE AS agrees"), batch_no)
+        rows = suggested.selectExpr("fid", "entity", "distance_km", "(entity = link) IS TRUE AS agrees")
+        suggestions.upsert(rows, batch_no)
 
-    arriving = stream_table(spark, input_dir, "places", files_per_batch).select("fid", "place_name", "link", "lon", "lat")
-    drain(outputs, "suggestions", arriving, store)
+    arriving = stream_table(spark, input_dir, "places", files_per_batch)
+    drain(outputs, "suggestions", arriving.select("fid", "place_name", "link", "lon", "lat"), store)
     return suggestions.read()

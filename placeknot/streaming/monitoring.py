@@ -54,4 +54,5 @@ def stream_worker_sessions(
 
 
 def _requests(spark: SparkSession, input_dir: str, files_per_batch: int | None) -> DataFrame:
-    return stream_table(spark, input_dir, "service_replies", files_per_batch).drop("body").dropDuplicates(["request_id"])
+    replies = stream_table(spark, input_dir, "service_replies", files_per_batch)
+    return replies.drop("body").dropDuplicates(["request_id"])
