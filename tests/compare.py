@@ -5,17 +5,20 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from placeknot.sources.schemas import SCHEMAS
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view for each input table in the folder."""
+    """An in-memory DuckDB with each input table of the folder.
+
+    The tables go through Arrow because DuckDB trusts the minimum and maximum in a Parquet file, which omit NaN.
+    """
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
-        path = Path(folder, f"{name}.parquet")
-        connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        connection.from_arrow(pq.read_table(Path(folder, f"{name}.parquet"))).create(name)
     return connection
 
 
