@@ -62,7 +62,7 @@ def ranked_matches(matches: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             "concat_ws('#', top.entity) AS top_entities",
-            "concat_ws('#', transform(top, row -> STRING(round(row.score, 2)))) AS top_scores",
+            "concat_ws('#', CAST(try_cast(top.score AS ARRAY<DECIMAL(38, 2)>) AS ARRAY<STRING>)) AS top_scores",
             "same_id.entity AS same_ext_id_entity",
             "same_id.score AS same_ext_id_score",
             f"IF(same_id.entity <> entity AND same_id.score > {HOPELESS_SCORE}, same_id.entity, NULL) AS rival_entity",

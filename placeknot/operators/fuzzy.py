@@ -5,8 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeknot.functions.evaluation import computed_once
 from placeknot.functions.similarity import trigram_band_keys, trigrams
-from placeknot.operators.joins import salted_join
+from placeknot.operators.joins import probably_matching, salted_join
 from placeknot.operators.lineage import materialize
 
 _SEGMENTS = 6
@@ -65,15 +66,18 @@ def similar_trigram_sets(left: DataFrame, right: DataFrame, threshold: float, mi
     collisions stay in proportion to the input.
     """
     (one,), (other,) = left.columns, right.columns
-    band_size = max(3, math.ceil(math.log(max(left.count(), 1), 4)) - 5)
+    left_size = max(left.count(), 1)
+    band_size = max(4, round(math.log(left_size, 8)))
     band_miss = 1 - threshold**band_size
     bands = math.ceil(math.log(miss_rate, band_miss)) if band_miss else 1
 
     def keyed(texts: DataFrame, column: str) -> DataFrame:
-        signed = texts.where(f"length({column}) >= 3").withColumn("keys", trigram_band_keys(column, bands, band_size))
-        return materialize(signed).selectExpr(column, "explode(keys) AS key")
+        keys = trigram_band_keys(column, bands, band_size)
+        return texts.where(f"length({column}) >= 3").select(column, F.explode_outer(keys).alias("key"))
 
-    proposed = salted_join(keyed(left, one), keyed(right, other), ["key"]).select(one, other).distinct()
+    left_keys = materialize(keyed(left, one))
+    right_keys = materialize(probably_matching(keyed(right, other), left_keys, "key", left_size * bands))
+    proposed = salted_join(left_keys, right_keys, ["key"]).select(one, other).distinct()
     sets = proposed.withColumns({"ones": trigrams(one), "others": trigrams(other)})
-    jaccard = "size(array_intersect(ones, others)) / size(array_union(ones, others)) AS jaccard"
-    return sets.selectExpr(one, other, jaccard).where(F.col("jaccard") >= threshold)
+    jaccard = F.expr("size(array_intersect(ones, others)) / size(array_union(ones, others))")
+    return sets.select(one, other, computed_once(jaccard).alias("jaccard")).where(F.col("jaccard") >= threshold)

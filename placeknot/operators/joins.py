@@ -9,6 +9,8 @@ BROADCAST_ROWS = 500_000
 BLOCK_ROWS = 1_000
 MAX_BLOCKS = 4_096
 MAX_SALTED_KEYS = 100_000
+MAX_FILTER_WORDS = 2_000_000
+_KEYS_PER_FILTER_WORD = 8
 _COUNT_ONE_IN = 32
 
 
@@ -43,6 +45,21 @@ def id_join(ids: DataFrame, on: str | list[str], how: str = "inner") -> Callable
     return lambda rows: skew_join(rows, ids, on, how)
 
 
+def probably_matching(rows: DataFrame, others: DataFrame, key: str, other_keys: int) -> DataFrame:
+    """Drop nearly all rows whose `key` does not occur in `others`, and never one whose key does, without a shuffle.
+
+    The keys, of which there are about `other_keys`, are broadcast as a Bloom filter of at most MAX_FILTER_WORDS
+    longs. If there are too many for that, all rows are kept.
+    """
+    words = other_keys // _KEYS_PER_FILTER_WORD + 1
+    if words > MAX_FILTER_WORDS:
+        return rows
+    word = f"pmod(shiftright(xxhash64({key}), 24), {words})"
+    bits = " | ".join(f"shiftleft(1L, INT(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (0, 6, 12, 18))
+    bloom = others.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Many-to-many inner join that cuts each hot key into blocks of about `block_rows` rows a side.
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from placeknot.functions.text import or_empty
 from placeknot.matching.deliveries import read_matches
 from placeknot.matching.grading import score_band
-from placeknot.matching.ranking import best_matches
+from placeknot.matching.ranking import best_matches, ranked_matches
+from placeknot.matching.views import GOOD
 from placeknot.operators.joins import skew_join
 from placeknot.operators.lineage import materialize
 from placeknot.operators.parallel import concurrently
@@ -90,6 +91,15 @@ def threshold_quality(spark: SparkSession, input_dir: str, thresholds: Sequence[
     )
 
 
+def review_queue(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the good matches that an editor must settle because of a near tie or a rival, with the pages to open."""
+    ranked = ranked_matches(read_matches(spark, input_dir))
+    return ranked.where(f"{GOOD} AND (near_ties > 1 OR rival_entity IS NOT NULL)").select(
+        "fid", "place_key", "near_ties", "top_scores",
+        "link_address", "entity_address", "second_address", "third_address", "rival_address",
+    )
+
+
 def review_sample(spark: SparkSession, input_dir: str, per_band: int = 100, seed: int = 0) -> DataFrame:
     """Draw `per_band` best matches at random from each score band. A seed gives the same sample in any row order."""
     best = best_matches(read_matches(spark, input_dir))

@@ -19,6 +19,9 @@ DEFAULT_SETTINGS = {
     # Loops and shard waves repeat the same plans; these let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Spark describes the whole plan anew after every stage, and records a call site for every column expression.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

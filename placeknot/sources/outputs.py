@@ -13,7 +13,7 @@ from placeknot.sources.files import CSV_OPTIONS
 log = logging.getLogger(__name__)
 
 # A fixed line end keeps the reader from rewriting the line breaks inside values.
-_EXPORT_OPTIONS = {**CSV_OPTIONS, "lineSep": "\n"}
+_EXPORT_OPTIONS = {**CSV_OPTIONS, "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 @dataclass(frozen=True)

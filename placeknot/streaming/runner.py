@@ -1,12 +1,17 @@
 """Running streams into stored tables, exactly once."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from placeknot.sources.keyed_table import KeyedTable
 from placeknot.sources.outputs import Outputs
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
 
 def drain(outputs: Outputs, name: str, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
     """Hand the new or changed rows of each batch to `store` until the input is used up.
@@ -14,7 +19,8 @@ def drain(outputs: Outputs, name: str, stream: DataFrame, store: Callable[[DataF
     After a stop Spark repeats the unfinished batch under its old number, so `store` must replace what it wrote then.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", outputs.path(f"checkpoints/{name}")).start()
+    with _starting, _state_partitions(outputs.spark):
+        query = writer.option("checkpointLocation", outputs.path(f"checkpoints/{name}")).start()
     try:
         query.awaitTermination()
     finally:
@@ -26,3 +32,18 @@ def upsert_stream(outputs: Outputs, name: str, stream: DataFrame, key: list[str]
     table = KeyedTable(outputs, name, stream.schema.toNullable().toDDL(), key)
     drain(outputs, name, stream, table.upsert)
     return table.read()
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, start a stream with no more partitions than cores. A cluster's setting is left alone.
+
+    Each partition has state stores of its own to commit with every batch, and adaptive execution cannot merge them.
+    """
+    context, configured = spark.sparkContext, int(spark.conf.get(_PARTITIONS))
+    if context.master.startswith("local"):
+        spark.conf.set(_PARTITIONS, min(configured, context.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, configured)

@@ -57,6 +57,13 @@ def test_id_join_broadcasts_only_up_to_its_limit(spark, monkeypatch, limit, oper
         assert sorted(row.id for row in joined.collect()) == [5, 6, 7, 8, 9]
 
 
+def test_probably_matching_keeps_every_match_and_few_others(spark):
+    rows, others = spark.range(100_000), spark.range(0, 100_000, 20)
+    kept = joins.probably_matching(rows, others, "id", 5_000)
+    assert others.exceptAll(kept).isEmpty() and kept.count() < 10_000
+    assert joins.probably_matching(rows, others, "id", 10**12) is rows
+
+
 def test_top_k_limits_each_group_before_the_shuffle(spark):
     best = top_k(skewed(spark, "a", 30), ["key"], [F.desc("a")], 2)
     assert "row_number(), 2, Partial" in final_plan(best)

@@ -1,5 +1,7 @@
 """Every job that has a plain SQL statement returns what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from placeknot.jobs import all_jobs
@@ -7,15 +9,28 @@ from placeknot.plain_sql import plain_sql
 from tests.compare import assert_same_rows, connect
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
+FOLDERS = ["odd_dir", *(pytest.param(folder, marks=pytest.mark.slow) for folder in ("sample_dir", "empty_dir"))]
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future result of each selected case. A small job keeps only one core busy, so several run at a time."""
+
+    def run(job, input_dir):
+        return job(spark, input_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["job"], case["folder"]): pool.submit(run, case["job"], request.getfixturevalue(case["folder"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "folder",
-    ["odd_dir", pytest.param("sample_dir", marks=pytest.mark.slow), pytest.param("empty_dir", marks=pytest.mark.slow)],
-)
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job", STATED_JOBS.values(), ids=STATED_JOBS)
-def test_job_equals_its_statement(spark, request, job, folder):
-    input_dir = request.getfixturevalue(folder)
-    expected = connect(input_dir).sql(plain_sql(job)).to_arrow_table()
+def test_job_equals_its_statement(request, results, job, folder):
+    expected = connect(request.getfixturevalue(folder)).sql(plain_sql(job)).to_arrow_table()
     assert expected.num_rows > 0 or folder == "empty_dir"
-    assert_same_rows(job(spark, input_dir).toArrow(), expected)
+    assert_same_rows(results[job, folder].result(), expected)
