@@ -21,6 +21,8 @@ from placeknot.operators.lineage import materialize, materialize_pass
 # Level 0 is one cube around the globe. Each level quarters the cubes along every axis, down to a width of 12 m.
 _LAST_LEVEL = 10
 _LEVEL_BITS = 6
+# A chord of about 6 mm. It covers floating-point error, and keeps distances that tie once rounded to the millimetre.
+SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -90,10 +92,9 @@ class Leaves:
 
     def point_pairs(self) -> DataFrame:
         """The pairs of points that are left to compare and lie within the horizon, with `distance_km`."""
-        by = self.a.by
-        unsettled = self.cube_pairs.where("work > 0").select(*by, "a_cell", "b_cell", "horizon")
-        visits = skew_join(self.a.members(self.levels, "a"), unsettled, [*by, "a_cell"])
-        pairs = salted_join(visits, self.b.members(self.levels, "b"), [*by, "b_cell"])
+        unsettled = self.cube_pairs.where("work > 0").select(*self.b.by, "a_cell", "b_cell", "horizon")
+        visits = skew_join(self.a.members(self.levels, "a"), unsettled, [*self.a.by, "a_cell"])
+        pairs = salted_join(visits, self.b.members(self.levels, "b"), [*self.b.by, "b_cell"])
         in_sight = pairs.where(squared_chord("a_", "b_") <= F.expr("horizon * horizon"))
         return in_sight.withColumn("distance_km", distance_km("a_", "b_"))
 
@@ -103,6 +104,7 @@ def descend(
 ) -> Leaves:
     """Search two trees from `first_level`, on which a group must occupy few cubes because all of them are paired.
 
+    Groups are paired by `a.by`. If `b.by` has further columns, each of these subgroups meets the whole group of `a`.
     `prune` sees pairs of cubes whose points lie `at_least` and `at_most` so far apart. It drops pairs. It may lower
     their `horizon`, beyond which points are of no interest, and may settle a pair by setting its `work` to 0.
     """
@@ -131,12 +133,12 @@ def _first_pairs(a: CellTree, b: CellTree, level: int) -> DataFrame:
     def rooted(tree: CellTree, side: str) -> DataFrame:
         return tree.cubes(level, side).selectExpr("*", f"shiftright({side}_cell, {_LEVEL_BITS * level}) AS root")
 
-    return rooted(a, "a").join(rooted(b, "b"), [*a.by, "root"]).selectExpr("* EXCEPT (root)", "3D AS horizon")
+    return skew_join(rooted(b, "b"), rooted(a, "a"), [*a.by, "root"]).selectExpr("* EXCEPT (root)", "3D AS horizon")
 
 
 def _split(pairs: DataFrame, a: CellTree, b: CellTree, level: int) -> DataFrame:
-    parents = pairs.selectExpr(*a.by, "a_cell AS a_parent", "b_cell AS b_parent", "horizon")
+    parents = pairs.selectExpr(*b.by, "a_cell AS a_parent", "b_cell AS b_parent", "horizon")
     # Splitting multiplies the rows by hundreds, so their present size must not decide the number of tasks.
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    halfway = skew_join(parents, a.cubes(level, "a"), [*a.by, "a_parent"]).repartition(tasks, *a.by, "a_cell")
-    return skew_join(halfway, b.cubes(level, "b"), [*a.by, "b_parent"])
+    halfway = skew_join(parents, a.cubes(level, "a"), [*a.by, "a_parent"]).repartition(tasks, *b.by, "a_cell")
+    return skew_join(halfway, b.cubes(level, "b"), [*b.by, "b_parent"])

@@ -1,22 +1,12 @@
-"""Nearest, farthest and counted neighbours, exact and without comparing all pairs. Points have `lon` and `lat`."""
+"""Nearest and farthest neighbours, exact and without comparing all pairs. Points have `lon` and `lat`."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeknot.functions.boxes import bounding_box, box_span
-from placeknot.functions.geo import AXES, chord_of, distance_km, squared_chord, unit_vector
-from placeknot.operators.cell_tree import CellTree, Effort, descend, level_for
-from placeknot.operators.joins import salted_join, skew_join
-from placeknot.operators.lineage import materialize
-from placeknot.operators.radius import radius_join
-
-# A chord of about 6 mm. It covers floating-point error, and keeps distances that tie once rounded to the millimetre.
-_SLACK = 1e-9
-# Counting a pair of points is far cheaper than ranking it, so larger cubes are left unsplit.
-_COUNTING_EFFORT = Effort(leaf_pairs=4_096, pass_pairs=20_000_000)
-_COMPACT_SHARE_OF_RADIUS = 0.2
+from placeknot.operators.cell_tree import SLACK, CellTree, Effort, descend, level_for
+from placeknot.operators.joins import skew_join
 
 
 def nearest_candidates(
@@ -33,7 +23,7 @@ def nearest_candidates(
 
     def prune(pairs: DataFrame) -> DataFrame:
         return (
-            pairs.withColumn("enough", F.when(F.sum("b_owners").over(outwards) >= k, F.col("at_most") + _SLACK))
+            pairs.withColumn("enough", F.when(F.sum("b_owners").over(outwards) >= k, F.col("at_most") + SLACK))
             .withColumn("horizon", F.least("horizon", F.min("enough").over(everything)))
             .where("at_least <= horizon")
         )
@@ -51,7 +41,7 @@ def closest_distance(
 
     def prune(pairs: DataFrame) -> DataFrame:
         reached = pairs.groupBy(*by).agg(F.expr("min(at_most) AS reached"))
-        return skew_join(pairs, reached, by).where(f"at_least <= reached + {_SLACK}")
+        return skew_join(pairs, reached, by).where(f"at_least <= reached + {SLACK}")
 
     leaves = descend(CellTree(left, by), CellTree(right, by), prune, level_for(extent_km), effort)
     return leaves.point_pairs().groupBy(*by).agg(F.expr("min(distance_km) AS distance_km"))
@@ -63,73 +53,8 @@ def farthest_distance(points: DataFrame, by: Sequence[str], effort: Effort = Eff
     def prune(pairs: DataFrame) -> DataFrame:
         pairs = pairs.where("a_cell <= b_cell")
         reached = pairs.groupBy(*by).agg(F.expr("max(at_least) AS reached"))
-        return skew_join(pairs, reached, by).where(f"at_most >= reached - {_SLACK}")
+        return skew_join(pairs, reached, by).where(f"at_most >= reached - {SLACK}")
 
     tree = CellTree(points, by)
     leaves = descend(tree, tree, prune, 0, effort)
     return leaves.point_pairs().groupBy(*by).agg(F.expr("max(distance_km) AS distance_km"))
-
-
-def count_within(
-    centres: DataFrame,
-    key: str,
-    points: DataFrame,
-    owner: str,
-    radii_km: Sequence[int],
-    effort: Effort = _COUNTING_EFFORT,
-) -> DataFrame:
-    """For each centre, named by `key`, and each radius R, the number `n_R` of owners with a point within it.
-
-    An owner whose points lie close together stands in the tree as one of them, with a `reach` that covers the rest.
-    The few whose points are scattered would blur the bounds of their cubes, so they are paired with centres directly.
-    """
-    owners = materialize(
-        points.withColumns(unit_vector())
-        .groupBy(owner)
-        .agg(F.expr("min(struct(lon, lat)) AS anchor"), bounding_box().alias("box"))
-        .select(owner, "anchor.*", box_span("box", "box").alias("reach"))
-    )
-    is_compact = F.col("reach") <= _COMPACT_SHARE_OF_RADIUS * chord_of(min(radii_km))
-    scattered = skew_join(points, owners.where(~is_compact), owner, "left_semi")
-    in_bulk, one_by_one = _compact_sightings(centres, key, owners.where(is_compact), points, radii_km, effort)
-    one_by_one = one_by_one.unionByName(radius_join(centres, scattered, max(radii_km)))
-    nearest = one_by_one.groupBy(key, owner).agg(F.min("distance_km"), F.lit(1)).drop(owner)
-    sightings = in_bulk.union(nearest).union(centres.selectExpr(key, "0D", "0"))
-    return sightings.groupBy(key).agg(*(F.expr(f"sum(IF(distance_km <= {km}, n, 0)) AS n_{km}") for km in radii_km))
-
-
-def _compact_sightings(
-    centres: DataFrame, key: str, owners: DataFrame, points: DataFrame, radii_km: Sequence[int], effort: Effort
-) -> tuple[DataFrame, DataFrame]:
-    """The owners around each centre, in two parts.
-
-    Where no circle runs through a cube or an owner, a row of `key`, `distance_km` and `n` counts it as a whole. For
-    each owner that a circle does run through there are rows of `key`, the owner and `distance_km`, one per point.
-    """
-    owner = owners.columns[0]
-
-    def crossed(nearest: str, farthest: str) -> str:
-        circles = (f"{chord_of(km)}D BETWEEN {nearest} - {_SLACK} AND {farthest} + {_SLACK}" for km in radii_km)
-        return f"({' OR '.join(circles)})"
-
-    def prune(pairs: DataFrame) -> DataFrame:
-        horizon = F.expr(f"{chord_of(max(radii_km))}D + b_reach + {_SLACK}")
-        work = F.expr(f"IF({crossed('at_least - b_reach', 'at_most')}, work, 0)")
-        return pairs.withColumns({"horizon": horizon, "work": work}).where("at_least <= horizon")
-
-    leaves = descend(CellTree(centres), CellTree(owners, reach="max(reach)"), prune, 1, effort)
-    smallest_circle = f"CASE {' '.join(f'WHEN at_most <= {chord_of(km)}D THEN {km}' for km in sorted(radii_km))} END"
-    per_cube = leaves.cube_pairs.where("work = 0").groupBy("a_cell", F.expr(f"{smallest_circle} AS distance_km"))
-    whole_cubes = skew_join(leaves.a.members(leaves.levels, "a"), per_cube.agg(F.expr("sum(b_size) AS n")), "a_cell")
-
-    pairs = leaves.point_pairs().withColumn("at_most", F.sqrt(squared_chord("a_", "b_")))
-    doubtful_owner = F.expr(f"IF({crossed('at_most - reach', 'at_most')}, {owner}, NULL) AS {owner}")
-    centre = [key, *(f"a_{axis}" for axis in AXES)]
-    tallies = materialize(pairs.groupBy(*centre, doubtful_owner, F.expr(f"{smallest_circle} AS distance_km")).count())
-    whole_owners = tallies.where(f"{owner} IS NULL").select(key, "distance_km", "count")
-    doubtful = tallies.where(f"{owner} IS NOT NULL").select(*centre, owner)
-    measured = salted_join(doubtful, points.withColumns(unit_vector(prefix="b_")), [owner])
-    return (
-        whole_cubes.select(key, "distance_km", "n").union(whole_owners),
-        measured.select(key, owner, distance_km("a_", "b_").alias("distance_km")),
-    )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeknot.functions.ids import id_order
 from placeknot.functions.text import fold, join_list
 from placeknot.graph.model import SETTLEMENT_CLASS, Graph
 from placeknot.graph.profiles import profile_entities
@@ -14,7 +15,8 @@ from placeknot.matching.nearby import NEARBY_KM, located, nearby_pairs, nearest_
 from placeknot.matching.search import Method, class_targets, ext_id_targets, label_targets, search
 from placeknot.operators.joins import skew_join
 from placeknot.operators.lineage import materialize
-from placeknot.operators.neighbours import count_within, nearest_candidates
+from placeknot.operators.neighbours import nearest_candidates
+from placeknot.operators.range_count import count_within
 from placeknot.operators.ranking import top_k
 from placeknot.sources.inputs import read_places
 
@@ -85,7 +87,9 @@ def alias_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
 def nearest_settlements(spark: SparkSession, input_dir: str, k: int = 3) -> DataFrame:
     """Find each place's nearest settlements, however far away, for the places that fixed radii serve badly."""
     graph = Graph.read(spark, input_dir)
-    settlements = materialize(skew_join(graph.points(), graph.members(SETTLEMENT_CLASS), "entity", "left_semi"))
+    points = skew_join(graph.points(), graph.members(SETTLEMENT_CLASS), "entity", "left_semi")
+    # Settlements on the very same spot tie for every place, so only the first k in id order can ever win there.
+    settlements = materialize(top_k(points, ["lon", "lat"], [id_order()], k).drop("rank"))
     candidates = nearest_candidates(located(read_places(spark, input_dir)), settlements, "entity", k)
     distances = candidates.groupBy("fid", "entity").agg(F.expr("min(distance_km) AS distance_km"))
     return top_k(distances, ["fid"], nearest_first(), k, "nearness").select("fid", "nearness", "entity", "distance_km")

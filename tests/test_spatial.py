@@ -5,11 +5,14 @@ import random
 import pytest
 
 from placeknot.operators.cell_tree import Effort
-from placeknot.operators.neighbours import closest_distance, count_within, farthest_distance, nearest_candidates
+from placeknot.operators.neighbours import closest_distance, farthest_distance, nearest_candidates
 from placeknot.operators.proximity import proximity_edges
 from placeknot.operators.radius import radius_join
+from placeknot.operators.range_count import count_within
+from placeknot.plans.searching import nearest_settlements
 from placeknot.sources.literals import literal_table
 from tests.brute_force import components, haversine_km
+from tests.tables import write_tables
 
 ALWAYS_SPLIT = Effort(leaf_pairs=16, pass_pairs=0)
 EDGE_POINTS = [(0.0, 90.0), (77.0, 90.0), (0.0, -90.0), (180.0, 10.0), (-180.0, 10.0), (0.0, 0.0), (180.0, 0.0)]
@@ -59,6 +62,18 @@ def test_nearest_candidates_hold_the_nearest_owners_and_few_others(spark):
     assert len(candidates) < len(centres) * len(points) / 20
 
 
+def test_settlements_on_one_spot_are_ranked_in_id_order(spark, tmp_path):
+    entities = [f"Q{number}" for number in range(8, 5_000)]
+    input_dir = write_tables(
+        tmp_path,
+        places=[{"fid": fid, "lon": 1.0, "lat": 1.0} for fid in range(5_000)],
+        claims=[(entity, "instance_of", "Q10", "normal") for entity in entities],
+        coords=[(entity, 0.0, 0.0) for entity in entities] + [("Q4000", 1.0, 1.1)],
+    )
+    ranks = nearest_settlements(spark, input_dir).groupBy("nearness", "entity").count()
+    assert sorted(ranks.collect()) == [(1, "Q4000", 5_000), (2, "Q8", 5_000), (3, "Q9", 5_000)]
+
+
 def test_count_within_counts_each_owner_once_by_its_nearest_point(spark):
     rng, centres, radii = random.Random(10), awkward_points(11), (20, 50, 150)
     anchors = awkward_points(12) + cloud(rng, (8, 47), 0.3, 400)
