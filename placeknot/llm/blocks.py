@@ -150,3 +150,23 @@ class Words:
             hashes += values[step : step + count]
         firsts = np.flatnonzero(self.owners[:count] == self.owners[width - 1 :])
         return firsts, mix(hashes[firsts])
+
+
+class Vocabulary:
+    """Numbers a set of hashes from 1. A small table turns away most other hashes before any search."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._sorted = np.unique(hashes.view(np.uint64))
+        self._occupied = np.zeros(16 * len(self._sorted) + 1, bool)
+        self._occupied[buckets(self._sorted, len(self._occupied))] = True
+
+    def __len__(self) -> int:
+        return len(self._sorted)
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each hash, or 0 if it is not in the set."""
+        likely = np.flatnonzero(self._occupied[buckets(hashes, len(self._occupied))])
+        found = np.searchsorted(self._sorted, hashes[likely], "right")
+        numbers = np.zeros(len(hashes), np.int64)
+        numbers[likely] = found * (self._sorted[found - 1] == hashes[likely])
+        return numbers

@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeknot.llm.decontamination import find_leaks
 from placeknot.llm.language import fit_languages, identify_languages
+from placeknot.llm.line_dedup import dedup_lines
+from placeknot.llm.near_duplicates import near_duplicate_classes
 from placeknot.llm.packing import pack_documents
 from placeknot.llm.quality_classifier import QualityModel, fit_quality, score_quality
 from placeknot.llm.quality_rules import apply_quality_rules
 from placeknot.llm.sampling import in_fold
 from placeknot.llm.secret_scan import ENTROPY, KNOWN_FORMS, scan_secrets
 from placeknot.llm.tokenizing import Tokenizer
+from placeknot.llm.toxicity import fit_tagger, spans_from_labels, tag_toxic_spans
 from placeknot.operators.parallel import use_all_cores
 
 # The number of folds and the one that each model never learns from, so that its accuracy can be measured there.
@@ -30,6 +34,13 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     return verdicts.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score each document's toxicity and mark the offending words, having learnt from labels that are not held out."""
+    documents = read_corpus_table(spark, input_dir)
+    examples = spans_from_labels(documents, _training_labels(spark, input_dir, "toxic", TOXICITY_TEST_FOLD))
+    return _predictions(tag_toxic_spans(_spread(documents), fit_tagger(examples)), TOXICITY_TEST_FOLD)
+
+
 def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each document's secrets by kind, and list them as kind:start:end with a digest of those of known form."""
 
@@ -53,6 +64,21 @@ def rule_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     return apply_quality_rules(_spread(read_corpus_table(spark, input_dir)))
 
 
+def duplicate_classes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Name each document's class of exact and near copies, and say which one of the class to keep."""
+    return near_duplicate_classes(_spread(read_corpus_table(spark, input_dir)))
+
+
+def deduplicated_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rewrite each document without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
+    return dedup_lines(_spread(read_corpus_table(spark, input_dir)))
+
+
+def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Say of each document whether it holds a benchmark item, verbatim or with other numbers, units and names."""
+    return find_leaks(_spread(read_corpus_table(spark, input_dir)), read_corpus_table(spark, input_dir, "benchmark"))
+
+
 def quality_model(documents: DataFrame, input_dir: str) -> QualityModel:
     """The quality model that the folder's labels teach about these documents, held-out ones aside."""
     return fit_quality(documents, _training_labels(documents.sparkSession, input_dir, "quality", QUALITY_TEST_FOLD))
