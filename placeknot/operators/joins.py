@@ -5,13 +5,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placeknot.operators.lineage import materialize
+
 BROADCAST_ROWS = 500_000
 BLOCK_ROWS = 1_000
-MAX_BLOCKS = 4_096
-MAX_SALTED_KEYS = 100_000
 MAX_FILTER_WORDS = 2_000_000
 _KEYS_PER_FILTER_WORD = 8
 _COUNT_ONE_IN = 32
+_BLOCK_PAIRS_PER_TASK = 64
+_MAX_TASKS = 200_000
 
 
 def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -69,44 +71,46 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], block_rows
     the content of a row, which makes them safe to recompute, but cannot spread exact copies of one row.
     """
     key_hash = _key_hash(left, right, on)
-    left, right = left.withColumn("_key", key_hash), right.withColumn("_key", key_hash)
-    helper_keys = ["_key"]
-    hot_keys = _blocks_of_hot_keys(left, right, block_rows).toArrow()
-    if hot_keys.num_rows:
-        blocks = F.broadcast(left.sparkSession.createDataFrame(hot_keys))
-        left, right = _salted(left, blocks, "left", "right"), _salted(right, blocks, "right", "left")
+    left, right = left.withColumn("_hash", key_hash), right.withColumn("_hash", key_hash)
+    helper_keys = ["_hash"]
+    hot_keys = materialize(_blocks_of_hot_keys(left, right, block_rows))
+    if block_pairs := hot_keys.selectExpr("sum(_left_blocks * _right_blocks)").first()[0]:
         helper_keys += ["_left_salt", "_right_salt"]
+        join_blocks = id_join(hot_keys, "_hash", "left")
+        # A stated number of partitions is the only thing that keeps adaptive execution from merging the blocks again.
+        usual_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(usual_tasks, min(block_pairs // _BLOCK_PAIRS_PER_TASK, _MAX_TASKS))
+        left = _salted(left, join_blocks, "left", "right").repartition(tasks, *helper_keys, *on)
+        right = _salted(right, join_blocks, "right", "left").repartition(tasks, *helper_keys, *on)
     # The hint rules out a broadcast: size estimates ignore explode(), which usually feeds this join.
     return left.join(right.hint("merge"), [*helper_keys, *on]).drop(*helper_keys)
 
 
 def _blocks_of_hot_keys(left: DataFrame, right: DataFrame, block_rows: int) -> DataFrame:
-    """Block counts for the heaviest keys: at most MAX_SALTED_KEYS rows of three numbers, so safe to broadcast.
+    """The number of blocks on either side for every key that needs more than one.
 
-    Sizes are estimated from a fixed share of the rows. They only steer the balance; any other key is one block.
+    Sizes are estimated from a fixed share of the rows. They only steer the balance.
     """
 
     def counted(side: DataFrame, is_left: bool) -> DataFrame:
         share = f"pmod(xxhash64({', '.join(side.columns)}), {_COUNT_ONE_IN}) = 0"
-        return side.where(share).selectExpr("_key", f"{is_left} AS is_left")
+        return side.where(share).selectExpr("_hash", f"{is_left} AS is_left")
 
     def blocks(condition: str) -> str:
-        return f"INT(least(greatest(ceil(count_if({condition}) * {_COUNT_ONE_IN} / {block_rows}), 1), {MAX_BLOCKS}))"
+        return f"greatest(ceil(count_if({condition}) * {_COUNT_ONE_IN} / {block_rows}), 1)"
 
     return (
         counted(left, True)
         .union(counted(right, False))
-        .groupBy("_key")
+        .groupBy("_hash")
         .agg(F.expr(f"{blocks('is_left')} AS _left_blocks"), F.expr(f"{blocks('NOT is_left')} AS _right_blocks"))
         .where("_left_blocks * _right_blocks > 1")
-        .orderBy(F.expr("-_left_blocks * _right_blocks"))
-        .limit(MAX_SALTED_KEYS)
     )
 
 
-def _salted(side: DataFrame, blocks: DataFrame, own: str, other: str) -> DataFrame:
-    return side.join(blocks, "_key", "left").selectExpr(
+def _salted(side: DataFrame, join_blocks: Callable[[DataFrame], DataFrame], own: str, other: str) -> DataFrame:
+    return join_blocks(side).selectExpr(
         *side.columns,
-        f"INT(pmod(xxhash64({', '.join(side.columns)}), coalesce(_{own}_blocks, 1))) AS _{own}_salt",
+        f"pmod(xxhash64({', '.join(side.columns)}), coalesce(_{own}_blocks, 1)) AS _{own}_salt",
         f"explode(sequence(0, coalesce(_{other}_blocks, 1) - 1)) AS _{other}_salt",
     )

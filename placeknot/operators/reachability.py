@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeknot.operators.joins import id_join, skew_join
+from placeknot.operators.joins import id_join, salted_join, skew_join
 from placeknot.operators.lineage import materialize, materialize_pass
 
 _HOPS_PER_PASS = 4
@@ -29,7 +29,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
         if longest.isEmpty():
             return paths
         onward = paths.where("hops > 0").selectExpr("src AS via", "dst", f"hops + {covered} AS hops")
-        paths = paths.unionByName(skew_join(longest, onward, "via").drop("via"))
+        paths = paths.unionByName(salted_join(longest, onward, ["via"]).drop("via"))
 
 
 def reachable(roots: DataFrame, edges: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placeknot.operators import joins
+from placeknot.operators.radius import radius_join
 from placeknot.operators.ranking import DuplicateKeyError, require_unique, top_k
 from tests.plans import final_plan, settings
 
@@ -20,11 +21,23 @@ def test_salted_join_meets_every_pair_once(spark):
     assert Counter(salted.collect()) == Counter(left.join(right, "key").collect())
 
 
-def test_salted_join_spreads_a_hot_key_over_the_tasks(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        pairs = joins.salted_join(skewed(spark, "a", 6000), skewed(spark, "b", 6000), ["key"], block_rows=200)
-        per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 2000 * 2000 + 4000
+def rows_per_task(pairs):
+    return [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_salted_join_spreads_a_hot_key_although_spark_merges_small_partitions(spark):
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    per_task = rows_per_task(joins.salted_join(skewed(spark, "a", 24_000), skewed(spark, "b", 24_000), ["key"]))
+    assert sum(per_task) == 8000 * 8000 + 16_000
+    assert max(per_task) < sum(per_task) / 4
+
+
+def test_a_crowded_town_is_spread_over_the_tasks_of_a_radius_join(spark):
+    def town(name):
+        return spark.range(6000).selectExpr(f"id AS {name}", "10.3D + id / 1e6 AS lon", "48.2D AS lat")
+
+    per_task = rows_per_task(radius_join(town("a"), town("b"), 50))
+    assert sum(per_task) == 6000 * 6000
     assert max(per_task) < sum(per_task) / 4
 
 
