@@ -13,7 +13,6 @@ from placeknot.matching.scoring import with_score
 from placeknot.operators.joins import skew_join
 from placeknot.operators.lineage import materialize
 from placeknot.operators.parallel import use_all_cores
-from placeknot.operators.ranking import first_row
 from placeknot.sources.inputs import read_places, read_table
 from placeknot.sources.outputs import Outputs
 from placeknot.sources.replies import binding_rows, first_findings, unusable_replies, with_bindings
@@ -26,13 +25,13 @@ _ALL_VARIABLES = (
 
 def parse_replies(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn raw JSON answers into typed candidate rows, and store the unusable ones as `quarantined_replies`."""
-    delivered_once = first_row(read_table(spark, input_dir, "service_replies"), ["request_id"], ["sent_at"])
-    needed = with_bindings(delivered_once).withColumn("body", F.expr("IF(bindings IS NULL, body, NULL)"))
-    parsed = materialize(needed)
-    Outputs.at(spark, output_dir).table("quarantined_replies", unusable_replies(parsed))
+    opened = with_bindings(_read_replies(spark, input_dir))
+    parsed = materialize(opened.withColumn("body", F.expr("IF(bindings IS NULL, body, NULL)")))
+    Outputs.at(spark, output_dir).table("quarantined_replies", unusable_replies(parsed).distinct())
     return (
         binding_rows(parsed, _TEXT_VARIABLES)
         .select("request_id", "binding_no", "fid", "step", "entity", *_TEXT_VARIABLES, "distance_km")
+        .distinct()
         .withColumnRenamed("label", "entity_label")
         .fillna({"distance_km": UNKNOWN_DISTANCE})
     )

@@ -9,20 +9,29 @@ from placeknot.functions.evaluation import computed_once
 from placeknot.functions.ids import entity_of_address
 from placeknot.operators.ranking import first_row
 
-_ENVELOPE_SCHEMA = "reply STRUCT<results: STRUCT<bindings: ARRAY<STRING>>>, complete BOOLEAN"
+_ENVELOPE_SCHEMA = "ARRAY<STRUCT<results: STRUCT<bindings: ARRAY<STRING>>, seal: STRING>>"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def with_bindings(replies: DataFrame) -> DataFrame:
     """Add `bindings`, the JSON text of each result of a reply. It is null exactly if the reply is unusable.
 
-    A usable reply has status 200 and a well-formed body with a list at results.bindings. Spark's parser overlooks
-    what follows the first JSON value, so the body is put in an envelope whose last field must be reached.
+    A usable reply has status 200 and, as its body, exactly one well-formed JSON value with a list at results.bindings.
     """
-    envelope = """concat('{"reply":', body, ',"complete":true}')"""
-    parsed = f"IF(http_status = 200, from_json({envelope}, '{_ENVELOPE_SCHEMA}', {_STRICT_JSON}), NULL)"
-    opened = replies.withColumn("_parsed", computed_once(F.expr(parsed)))
-    return opened.selectExpr(*replies.columns, "IF(_parsed.complete, _parsed.reply.results.bindings, NULL) AS bindings")
+    # Spark returns a list element that is a string without its quotes, so one that holds JSON would pass for an object.
+    # With all escapes blanked out, only real objects still contain a quote.
+    blanked = _bindings(r"regexp_replace(body, r'\\.', '_')")
+    objects_only = f"""zip_with(_found, {blanked}, (text, plain) -> IF(contains(plain, '"'), text, NULL))"""
+    opened = replies.withColumn("_found", computed_once(F.expr(f"IF(http_status = 200, {_bindings('body')}, NULL)")))
+    return opened.selectExpr(*replies.columns, rf"""IF(body RLIKE r'\\("|u0022)', {objects_only}, _found) AS bindings""")
+
+
+def _bindings(body: str) -> str:
+    """Spark overlooks what follows a JSON value, so the body goes into a list whose second and last item is its hash."""
+    envelope = f"""concat('[', {body}, ',{{"seal":"', xxhash64(body), '"}}]')"""
+    parsed = f"from_json({envelope}, '{_ENVELOPE_SCHEMA}', {_STRICT_JSON})"
+    sealed = "size(items) = 2 AND get(items, 1).seal = STRING(xxhash64(body))"
+    return f"transform(array({parsed}), items -> IF({sealed}, items[0].results.bindings, NULL))[0]"
 
 
 def unusable_replies(parsed: DataFrame) -> DataFrame:
