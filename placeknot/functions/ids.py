@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 SHARD_COUNT = 10
 NO_EXT_ID = "-1"
-ENTITY_ADDRESS_PREFIX = "http://graph.example/entity/"
 
 
 def id_order(entity: str = "entity") -> Column:
@@ -44,6 +43,6 @@ def entity_of_address(address: str) -> Column:
     return F.expr(f"coalesce(split_part({address}, '/', 5), '')")
 
 
-def entity_address(entity: str, prefix: str = ENTITY_ADDRESS_PREFIX) -> Column:
+def entity_address(entity: str, prefix: str) -> Column:
     """The address at which an entity can be looked up, or '' without an id."""
     return F.coalesce(F.concat(F.lit(prefix), F.expr(f"nullif({entity}, '')")), F.lit(""))

@@ -6,14 +6,13 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeknot.conventions import Conventions
 from placeknot.functions.geo import valid_point
 from placeknot.operators.joins import id_join, skew_join
 from placeknot.operators.reachability import reachable
 from placeknot.sources.inputs import read_table
 from placeknot.sources.literals import literal_table
 
-DISAMBIGUATION_CLASS = "Q9"
-SETTLEMENT_CLASS = "Q10"
 PLACEHOLDER_EXT_IDS = ("0", "-1")
 GRAPH_TABLES = ("claims", "entity_names", "sitelinks", "coords")
 
@@ -24,6 +23,7 @@ class Graph:
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         """`open_table` returns each of GRAPH_TABLES by name when it is first needed; `spark.table` will do."""
         self.spark = spark
+        self.conventions = Conventions.of(spark)
         self._open_table = cache(open_table)
 
     @classmethod
@@ -75,12 +75,13 @@ class Graph:
         """The class hierarchy, as edges from the child (`src`) to the parent (`dst`)."""
         return self.statements("subclass_of", best=True).selectExpr("entity AS src", "obj AS dst")
 
-    def classes_under(self, roots: Sequence[str]) -> DataFrame:
-        """Each `root_class` with itself and every `class_id` below it, at any depth. Materialized."""
-        seeds = literal_table(self.spark, [(root,) for root in roots], "root STRING")
-        return reachable(seeds, self.subclass_edges().toDF("dst", "src")).toDF("root_class", "class_id")
+    def classes_under(self, roots: Sequence[str] | DataFrame) -> DataFrame:
+        """Each `root_class`, from a list or a column, with itself and every `class_id` below it. Materialized."""
+        if not isinstance(roots, DataFrame):
+            roots = literal_table(self.spark, [(root,) for root in roots], "root STRING")
+        return reachable(roots.toDF("root"), self.subclass_edges().toDF("dst", "src")).toDF("root_class", "class_id")
 
-    def instances_under(self, roots: Sequence[str], best: bool = False) -> DataFrame:
+    def instances_under(self, roots: Sequence[str] | DataFrame, best: bool = False) -> DataFrame:
         """The instance_of claims whose class is under a root, once per such `root_class`."""
         join_classes = id_join(self.classes_under(roots).toDF("root_class", "obj"), "obj")
         return join_classes(self.statements("instance_of", best=best))
@@ -88,3 +89,7 @@ class Graph:
     def members(self, root: str, best: bool = False) -> DataFrame:
         """The distinct entities that are an instance of a class under `root`."""
         return self.instances_under([root], best).select("entity").distinct()
+
+    def disambiguation_pages(self) -> DataFrame:
+        """The entities that, by a best claim, only list other entities of the same name."""
+        return self.members(self.conventions.disambiguation_class, best=True)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeknot.functions.geo import valid_point
-from placeknot.graph.model import DISAMBIGUATION_CLASS, Graph
+from placeknot.graph.model import Graph
 from placeknot.operators.joins import skew_join
 
 LANGUAGES = ("en", "de", "es", "fr", "pt", "ru", "zh")
@@ -42,8 +42,9 @@ def _claim_labels(graph: Graph, props: Sequence[str]) -> DataFrame:
     return labelled.selectExpr("entity", "prop AS tag", "value")
 
 
-def _memberships(graph: Graph, roots: Sequence[str]) -> DataFrame:
-    return graph.instances_under(roots, best=True).selectExpr("entity", "root_class AS tag", "obj AS value")
+def _disambiguations(graph: Graph, _: Sequence[str]) -> DataFrame:
+    claims = graph.instances_under([graph.conventions.disambiguation_class], best=True)
+    return claims.selectExpr("entity", "'disambiguation' AS tag", "obj AS value")
 
 
 def _points(graph: Graph, _: Sequence[str]) -> DataFrame:
@@ -78,7 +79,7 @@ _FIELDS = {
     "population": _Field(_claim_values, "population", _LARGEST_NUMBER),
     "has_population": _Field(_claim_values, "population", f"{_LARGEST_NUMBER} IS NOT NULL"),
     "has_sister_city": _Field(_claim_values, "sister_city", _EXISTS),
-    "is_disambiguation": _Field(_memberships, DISAMBIGUATION_CLASS, _EXISTS),
+    "is_disambiguation": _Field(_disambiguations, "disambiguation", _EXISTS),
     "location": _Field(_points, "point", _SMALLEST),
     **{f"name_{language}": _Field(_terms, f"label:{language}", _SMALLEST) for language in LANGUAGES},
     **{f"page_{site}": _Field(_pages, site, _SMALLEST) for site in (*LANGUAGES, BOT_SITE)},

@@ -1,42 +1,35 @@
 """Search rules: which entities each of the class-based search steps looks for.
 
-Every distinct condition of the rules gets one bit. One scan of the graph and one aggregation collect the bits that
-each entity meets, and a rule is then a test on these bits. So the cost hardly depends on the number of rules.
+Every condition of a rule is a *trait* that an entity must have or must lack. One scan of the graph collects each
+entity's traits, and the entity is then held only against the rules whose first trait it has. The rules stay a table,
+so there may be any number of them.
 """
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeknot.functions.evaluation import computed_once
 from placeknot.graph.model import Graph
 from placeknot.operators.joins import id_join
 from placeknot.operators.lineage import materialize
-from placeknot.sources.inputs import read_settings
+from placeknot.sources.inputs import read_table
 from placeknot.sources.literals import literal_table
-
-_WORD_BITS = 63
-# The kinds of trait that a claim can give its entity, each with its value.
-_CLAIM_TRAITS = {
-    "any_claim": "''",
-    "class": "IF(prop = 'instance_of', obj, NULL)",
-    "country": "IF(prop = 'country', obj, NULL)",
-    "best_class": "IF(prop = 'instance_of' AND claim_rank = 'best', obj, NULL)",
-    "best_prop": "IF(claim_rank = 'best', prop, NULL)",
-}
-
-
-class Trait(NamedTuple):
-    """Something that an entity has or lacks, such as Trait("country", "Q200")."""
-
-    kind: str
-    value: str
-
-
-_ANY_CLAIM = Trait("any_claim", "")
+from placeknot.sources.schemas import SCHEMAS
+
+# A trait is written as 'kind:value'. A null value gives no trait.
+_CLAIM_TRAITS = """array(
+    'claim:',
+    IF(prop IN ('instance_of', 'country'), prop || ':' || obj, NULL),
+    IF(prop = 'instance_of' AND claim_rank = 'best', 'best_class:' || obj, NULL),
+    IF(claim_rank = 'best', 'best_prop:' || prop, NULL))"""
+_REQUIRED_OF_CLAIMS = """array_compact(concat(
+    array('instance_of:' || direct_class),
+    transform(coalesce(root_classes, array()), root -> 'under:' || root),
+    array('best_prop:' || has_prop, 'country:' || in_country)))"""
+_FORBIDDEN = """array_compact(array_append(
+    transform(coalesce(not_classes, array()), class -> 'best_class:' || class), 'best_prop:' || not_prop))"""
 
 
 @dataclass(frozen=True)
@@ -62,92 +55,40 @@ class SearchRule:
     not_classes: Sequence[str] = ()
     not_prop: str | None = None
 
-    @classmethod
-    def from_row(cls, row: Row) -> "SearchRule":
-        return cls(**{name: value for name, value in row.asDict().items() if value is not None})
-
-    def required(self) -> set[Trait]:
-        from_claims = (
-            _traits("class", self.direct_class)
-            | _traits("under", *self.root_classes)
-            | _traits("best_prop", self.has_prop)
-            | _traits("country", self.in_country)
-        )
-        return (from_claims or {_ANY_CLAIM}) | _traits("label_lang", self.label_lang)
-
-    def forbidden(self) -> set[Trait]:
-        return _traits("best_class", *self.not_classes) | _traits("best_prop", self.not_prop)
-
-
-def _traits(kind: str, *values: str | None) -> set[Trait]:
-    return {Trait(kind, value) for value in values if value is not None}
-
-
-def read_rules(spark: SparkSession, input_dir: str) -> list[SearchRule]:
-    return [SearchRule.from_row(row) for row in read_settings(spark, input_dir, "search_rules")]
-
 
-class _TraitBits:
-    """Gives each trait a bit in one of some BIGINT columns, the `words`."""
+def rule_table(spark: SparkSession, rules: Sequence[SearchRule]) -> DataFrame:
+    """Rules written in code, as the table that the functions here take."""
+    return literal_table(spark, [astuple(rule) for rule in rules], SCHEMAS["search_rules"])
 
-    def __init__(self, traits: Iterable[Trait]):
-        self.traits = sorted(set(traits))
-        self.words = [f"word_{number}" for number in range(len(self.traits) // _WORD_BITS + 1)]
-        self._numbers = {trait: number for number, trait in enumerate(self.traits)}
 
-    def values(self, kind: str) -> list[str]:
-        return [trait.value for trait in self.traits if trait.kind == kind]
+def read_rules(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The input folder's rules, one row per `SearchRule`."""
+    return read_table(spark, input_dir, "search_rules")
 
-    def masks(self, traits: Iterable[Trait]) -> list[int]:
-        bits = sum(1 << self._numbers[trait] for trait in traits)
-        return [(bits >> _WORD_BITS * number) % (1 << _WORD_BITS) for number in range(len(self.words))]
 
-    def unions(self) -> list[Column]:
-        return [F.expr(f"bit_or({word}) AS {word}") for word in self.words]
+def root_classes(rules: DataFrame) -> DataFrame:
+    """The distinct classes that some rule wants an entity to be under."""
+    return rules.select(F.explode("root_classes")).distinct()
 
 
-def passed_rules(graph: Graph, rules: Sequence[SearchRule]) -> DataFrame:
+def passed_rules(graph: Graph, rules: DataFrame) -> DataFrame:
     """Each `entity` that passes a rule, with `rules`: the `step` and `rule_id` of all it passes, in that order."""
-    bits = _TraitBits(trait for rule in rules for trait in rule.required() | rule.forbidden())
-    join_bits = id_join(materialize(_bit_table(graph, bits)), ["kind", "value"])
-    met = join_bits(_entity_traits(graph, bits)).groupBy("entity").agg(*bits.unions())
-    # Every rule needs some claim, so the many entities that only have a label to show skip the test of each rule.
-    telling = bits.masks({trait for rule in rules for trait in rule.required() if trait.kind != "label_lang"})
-    promising = met.where(" OR ".join(f"({word} & {mask}L) <> 0" for word, mask in zip(bits.words, telling)))
-    return promising.select("entity", computed_once(_passing(rules, bits)).alias("rules")).where("size(rules) > 0")
-
-
-def _passing(rules: Sequence[SearchRule], bits: _TraitBits) -> Column:
-    """The rules that an entity's words satisfy: of the bits that a rule tests, exactly the required ones are set."""
-
-    def as_struct(rule: SearchRule) -> str:
-        masks = (*bits.masks(rule.required() | rule.forbidden()), *bits.masks(rule.required()))
-        return f"struct({rule.step}, {rule.rule_id}L, {', '.join(f'{mask}L' for mask in masks)})"
-
-    possible = [rule for rule in rules if rule.required().isdisjoint(rule.forbidden())]
-    structs = ", ".join(map(as_struct, sorted(possible, key=lambda rule: (rule.step, rule.rule_id))))
-    mask_fields = ", ".join(f"{role}_{word}: BIGINT" for role in ("tested", "required") for word in bits.words)
-    table = f"CAST(array({structs}) AS ARRAY<STRUCT<step: INT, rule_id: BIGINT, {mask_fields}>>)"
-    test = " AND ".join(f"({word} & rule.tested_{word}) = rule.required_{word}" for word in bits.words)
-    return F.expr(f"filter({table}, rule -> {test})")
-
-
-def _bit_table(graph: Graph, bits: _TraitBits) -> DataFrame:
-    """The words that each `kind` and `value` sets. A class also sets the bits of the root classes above it."""
-    schema = ", ".join(["kind STRING", "value STRING", *(f"{word} BIGINT" for word in bits.words)])
-    table = literal_table(graph.spark, [(*trait, *bits.masks([trait])) for trait in bits.traits], schema)
-    if roots := bits.values("under"):
-        root_bits = table.where("kind = 'under'").withColumnRenamed("value", "root_class")
-        inherited = graph.classes_under(roots).join(F.broadcast(root_bits), "root_class")
-        table = table.union(inherited.selectExpr("'class'", "class_id", *bits.words))
-    return table.groupBy("kind", "value").agg(*bits.unions())
-
-
-def _entity_traits(graph: Graph, bits: _TraitBits) -> DataFrame:
-    """Rows of `entity`, `kind` and `value`, from those claims and labels that can bear on a rule."""
-    props = [] if _ANY_CLAIM in bits.traits else ["instance_of", "country", *bits.values("best_prop")]
-    values = {kind: value for kind, value in _CLAIM_TRAITS.items() if kind == "class" or bits.values(kind)}
-    stacked = ", ".join(f"'{kind}', {value}" for kind, value in values.items())
-    from_claims = graph.statements(*props).selectExpr("entity", f"stack({len(values)}, {stacked}) AS (kind, value)")
-    labels = graph.terms(["label"], bits.values("label_lang"))
-    return from_claims.union(labels.selectExpr("entity", "'label_lang'", "lang"))
+    conditions = rules.selectExpr("*", f"{_REQUIRED_OF_CLAIMS} AS of_claims").selectExpr(
+        "struct(step, rule_id) AS rule",
+        "coalesce(get(of_claims, 0), 'claim:') AS trait",
+        "array_compact(array_append(of_claims, 'label:' || label_lang)) AS required",
+        f"{_FORBIDDEN} AS forbidden",
+    )
+    tested = conditions.selectExpr("explode(concat(array(trait), required, forbidden)) AS trait")
+    inherited = graph.classes_under(root_classes(rules)).selectExpr("'instance_of:' || class_id", "'under:' || root_class")
+    meanings = materialize(tested.selectExpr("trait AS stated", "trait").distinct().union(inherited))
+
+    from_claims = graph.statements().selectExpr("entity", f"explode({_CLAIM_TRAITS}) AS stated")
+    stated = from_claims.union(graph.terms(["label"]).selectExpr("entity", "'label:' || lang"))
+    traits = id_join(meanings, "stated")(stated).groupBy("entity").agg(F.collect_set("trait").alias("traits"))
+    return (
+        id_join(conditions, "trait")(traits.selectExpr("*", "explode(traits) AS trait"))
+        .where("size(array_except(required, traits)) = 0 AND NOT arrays_overlap(forbidden, traits)")
+        .groupBy("entity")
+        .agg(F.expr("sort_array(collect_list(rule)) AS rules"))
+    )

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placeknot.conventions import Conventions
 from placeknot.functions.geo import distance_km, unit_vector
 from placeknot.functions.ids import entity_address, ext_id, place_key
 from placeknot.functions.text import join_list, or_empty
@@ -14,7 +15,7 @@ from placeknot.graph.profiles import LANGUAGES, LIST_FIELDS, NAME_FIELDS, PAGE_F
 from placeknot.matching.nearby import located
 from placeknot.matching.scoring import ext_id_status
 from placeknot.matching.views import GOOD
-from placeknot.operators.joins import salted_join, skew_join
+from placeknot.operators.joins import salted_join, skew_join, with_membership
 from placeknot.operators.lineage import materialize
 
 UNKNOWN_DISTANCE = -1.0
@@ -105,13 +106,14 @@ def replacements(best: DataFrame, graph: Graph) -> DataFrame:
     return with_link_profile(linked, doomed.where("reason IS NOT NULL")).select(*best.columns, "reason")
 
 
-def with_triage(links: DataFrame, exempt_countries: Sequence[str] = ()) -> DataFrame:
+def with_triage(links: DataFrame, exempt_countries: DataFrame | None = None) -> DataFrame:
     """Add the verdict `triage`, which is '' for a sound link or none, and `link_address`.
 
     `exempt_countries` are names in the graph that are known to differ from the gazetteer's.
     """
-    distance = F.col("distance_km")
-    abroad = F.expr("countries <> coalesce(country, '')") & ~F.col("countries").isin(*exempt_countries)
+    distance, abroad = F.col("distance_km"), F.expr("countries <> coalesce(country, '')")
+    if exempt_countries is not None:
+        links, abroad = with_membership(links, "countries", exempt_countries, "_exempt"), abroad & ~F.col("_exempt")
     warning = (
         F.when(distance <= SUSPICIOUS_KM, "")
         .when(abroad, "DEL/WARN-country")
@@ -120,10 +122,11 @@ def with_triage(links: DataFrame, exempt_countries: Sequence[str] = ()) -> DataF
         .otherwise("WARN-50")
     )
     verdict = F.when(F.expr("link = ''"), "").otherwise(F.coalesce(deletion_reason(), warning))
-    return links.withColumns({"triage": verdict, "link_address": entity_address("link")})
+    address = entity_address("link", Conventions.of(links.sparkSession).address_prefix)
+    return links.withColumns({"triage": verdict, "link_address": address}).drop("_exempt")
 
 
-def triaged_places(places: DataFrame, graph: Graph, exempt_countries: Sequence[str] = ()) -> DataFrame:
+def triaged_places(places: DataFrame, graph: Graph, exempt_countries: DataFrame | None = None) -> DataFrame:
     """The gazetteer with the verdict on each link, and only those facts of the graph that the verdict rests on."""
     profiles = link_profiles(places, graph, TRIAGE_FIELDS)
     return with_triage(with_link_profile(with_link_distance(places, graph.points()), profiles), exempt_countries)

@@ -6,16 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeknot.conventions import EXT_ID_STEP, LABEL_STEP, LAST_CLASS_STEP
 from placeknot.functions.ids import NO_EXT_ID, ext_id, place_key
 from placeknot.functions.text import wrap_list
 from placeknot.graph.model import Graph
 from placeknot.graph.profiles import LIST_FIELDS, profile_entities
-from placeknot.graph.rules import SearchRule, read_rules
+from placeknot.graph.rules import read_rules
 from placeknot.matching import scoring
 from placeknot.matching.index import SearchIndex
 from placeknot.matching.lookups import ListLookup, alias_lookup, ext_id_lookup, with_lookups
 from placeknot.matching.nearby import with_both_sides
-from placeknot.matching.search import EXT_ID_STEP, LABEL_STEP, LAST_CLASS_STEP, all_targets, search
+from placeknot.matching.search import all_targets, search
 from placeknot.operators.joins import skew_join
 from placeknot.operators.lineage import materialize
 from placeknot.operators.parallel import concurrently
@@ -35,11 +36,6 @@ def gate_step(ext_id_column: str = "ext_id") -> Column:
     return F.expr(f"IF({ext_id_column} <=> '{NO_EXT_ID}', {LAST_CLASS_STEP}, {EXT_ID_STEP})")
 
 
-def is_listed(column: str, names: Sequence[str]) -> Column:
-    """Whether the column holds one of the names; never null."""
-    return F.col(column).isin(*names).eqNullSafe(True)
-
-
 def written_lists() -> dict[str, Column]:
     """The LIST_FIELDS of a profile as the match table writes them."""
     return {f"entity_{field}": wrap_list(field) for field in LIST_FIELDS}
@@ -66,10 +62,10 @@ class Matcher:
     index: SearchIndex
     profiles: DataFrame
     lookups: Sequence[ListLookup]
-    label_countries: Sequence[str]
+    label_countries: DataFrame
 
     @classmethod
-    def prepare(cls, graph: Graph, rules: Sequence[SearchRule], label_countries: Sequence[str] = ()) -> "Matcher":
+    def prepare(cls, graph: Graph, rules: DataFrame, label_countries: DataFrame) -> "Matcher":
         """Places in `label_countries` are always searched by label."""
 
         def profile() -> DataFrame:
@@ -113,7 +109,7 @@ class Matcher:
     def _convinced(self, pairs: DataFrame, places: DataFrame) -> DataFrame:
         """The fids whose gate step found a convincing candidate. Only the few pairs that can decide are scored."""
         gates = (
-            places.where(~is_listed("country", self.label_countries))
+            skew_join(places, self.label_countries, "country", "left_anti")
             .withColumn("ext_id", ext_id())
             .select("fid", gate_step().alias("step"))
             .join(pairs.where(f"step = {LABEL_STEP}").select("fid").distinct(), "fid")

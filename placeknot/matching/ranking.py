@@ -7,6 +7,7 @@ applies before the shuffle; only the few rows left are then compared with each o
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from placeknot.conventions import Conventions
 from placeknot.functions.ids import entity_address
 from placeknot.matching.grading import grades
 from placeknot.operators.ranking import first_row, top_k
@@ -49,6 +50,7 @@ def ranked_matches(matches: DataFrame) -> DataFrame:
     """
     marked = matches.withColumn("same_ext_id", F.expr("ext_id_status = 'EQ'"))
     shortlist = top_k(marked, ["fid", "same_ext_id"], best_first(), SHORTLIST).drop("same_ext_id")
+    prefix = Conventions.of(matches.sparkSession).address_prefix
     addressed = {
         "link": "link",
         "entity": "entity",
@@ -67,7 +69,7 @@ def ranked_matches(matches: DataFrame) -> DataFrame:
             "same_id.score AS same_ext_id_score",
             f"IF(same_id.entity <> entity AND same_id.score > {HOPELESS_SCORE}, same_id.entity, NULL) AS rival_entity",
         )
-        .withColumns({f"{name}_address": entity_address(entity) for name, entity in addressed.items()})
+        .withColumns({f"{name}_address": entity_address(entity, prefix) for name, entity in addressed.items()})
         .drop("shortlist", "top", "same_id")
     )
 

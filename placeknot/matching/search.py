@@ -11,19 +11,13 @@ from enum import IntEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeknot.conventions import EXT_ID_STEP, LABEL_STEP, LAST_CLASS_STEP, Conventions
 from placeknot.functions.ids import NO_EXT_ID, ext_id
 from placeknot.graph.model import Graph
-from placeknot.graph.rules import SearchRule, passed_rules
+from placeknot.graph.rules import passed_rules
 from placeknot.matching.index import SearchIndex
 from placeknot.matching.nearby import located
 
-LAST_CLASS_STEP, EXT_ID_STEP, LABEL_STEP = 7, 8, 9
-
-# Search radius in km by step. It must not grow from step 1 to 7: an entity is filed under its lowest step only.
-STEP_RADIUS_KM = {1: 150, 2: 150, 3: 120, 4: 100, 5: 100, 6: 100, 7: 100, EXT_ID_STEP: 1200, LABEL_STEP: 100}
-# Europe and its neighbours are so densely settled that steps 1 to 7 stay closer there.
-DENSE_REGION = "lon >= -10 AND lon <= 60 AND lat > 30"
-DENSE_REGION_RADIUS_KM = 50
 # The languages whose labels step 9 compares with the place's name.
 LABEL_LANGUAGES = (
     "en", "es", "sv", "de", "fr", "pt", "it", "da", "pl", "cz", "sk", "hu", "lt", "et", "lv", "no", "nl", "fi",
@@ -47,7 +41,7 @@ _SEARCH_KEYS = {
 _CELL_KM = {Method.CLASS: 150, Method.EXT_ID: 2400, Method.LABEL: 300}
 
 
-def class_targets(graph: Graph, rules: Sequence[SearchRule]) -> DataFrame:
+def class_targets(graph: Graph, rules: DataFrame) -> DataFrame:
     """The entities that steps 1 to 7 look for, each under the lowest step that wants it."""
     passed = passed_rules(graph, rules)
     return passed.selectExpr("entity", f"{Method.CLASS:d} AS method", "'' AS search_key", "rules[0].step AS step")
@@ -66,30 +60,32 @@ def label_targets(graph: Graph) -> DataFrame:
     return counted.selectExpr("entity", f"{Method.LABEL:d} AS method", "search_key", f"{LABEL_STEP} AS step", "n_langs")
 
 
-def all_targets(graph: Graph, rules: Sequence[SearchRule]) -> DataFrame:
+def all_targets(graph: Graph, rules: DataFrame) -> DataFrame:
     """The targets of all nine steps."""
     return class_targets(graph, rules).union(ext_id_targets(graph)).union(label_targets(graph).drop("n_langs"))
 
 
 def search(places: DataFrame, index: SearchIndex, methods: Sequence[Method] = tuple(Method)) -> DataFrame:
     """One row per place and target found, with `radius_km` and the mean `distance_km` of the points within it."""
+    conventions = Conventions.of(places.sparkSession)
     questions = ", ".join(f"{method:d}, {_SEARCH_KEYS[method]}" for method in methods)
     asking = (
-        located(places, "place_name", ext_id().alias("ext_id"), F.expr(f"{DENSE_REGION} AS is_dense"))
+        located(places, "place_name", ext_id().alias("ext_id"), F.expr(conventions.dense_region).alias("is_dense"))
         .selectExpr("* EXCEPT (place_name, ext_id)", f"stack({len(methods)}, {questions}) AS (method, search_key)")
         .where("search_key IS NOT NULL")
     )
     return (
-        index.around(asking, _radius_km("method"), ["method", "search_key"], cell_km=_lookup("method", _CELL_KM))
-        .withColumn("radius_km", F.expr(_radius_km("step")))
+        index.around(asking, _radius_km("method", conventions), ["method", "search_key"], _lookup("method", _CELL_KM))
+        .withColumn("radius_km", F.expr(_radius_km("step", conventions)))
         .where("distance_km <= radius_km")
         .groupBy("fid", *index.target_columns, "radius_km")
         .agg(F.expr("avg(distance_km) AS distance_km"))
     )
 
 
-def _radius_km(step: str) -> str:
-    return f"IF(is_dense AND {step} <= {LAST_CLASS_STEP}, {DENSE_REGION_RADIUS_KM}, {_lookup(step, STEP_RADIUS_KM)})"
+def _radius_km(step: str, conventions: Conventions) -> str:
+    elsewhere = _lookup(step, dict(enumerate(conventions.step_radii_km, start=1)))
+    return f"IF(is_dense AND {step} <= {LAST_CLASS_STEP}, {conventions.dense_radius_km}, {elsewhere})"
 
 
 def _lookup(step: str, km_by_step: Mapping[int, int]) -> str:

@@ -57,17 +57,17 @@ def _remainders(texts: DataFrame, cuts: list[tuple[int, int, int, int]], segment
     )
 
 
-def similar_trigram_sets(left: DataFrame, right: DataFrame, threshold: float, miss_rate: float = 0.002) -> DataFrame:
+def similar_trigram_sets(
+    left: DataFrame, right: DataFrame, threshold: float, band_size: int, miss_rate: float = 0.002
+) -> DataFrame:
     """Pairs of texts whose trigram sets have a `jaccard` index of at least `threshold`.
 
     Each side is one column of distinct texts; `left` should be the smaller, and materialized. MinHash bands propose
     the pairs, and the true index is computed for each. A pair right at the threshold is missed with probability
-    `miss_rate`, a more similar one less often, equal texts never. Bands lengthen as `left` grows, so that chance
-    collisions stay in proportion to the input.
+    `miss_rate`, a more similar one less often, equal texts never. Whether it is found depends on no other text. A larger
+    `band_size` gives fewer chance collisions, which pays for many millions of texts, and needs more bands.
     """
     (one,), (other,) = left.columns, right.columns
-    left_size = max(left.count(), 1)
-    band_size = max(4, round(math.log(left_size, 8)))
     band_miss = 1 - threshold**band_size
     bands = math.ceil(math.log(miss_rate, band_miss)) if band_miss else 1
 
@@ -76,7 +76,7 @@ def similar_trigram_sets(left: DataFrame, right: DataFrame, threshold: float, mi
         return texts.where(f"length({column}) >= 3").select(column, F.explode_outer(keys).alias("key"))
 
     left_keys = materialize(keyed(left, one))
-    right_keys = materialize(probably_matching(keyed(right, other), left_keys, "key", left_size * bands))
+    right_keys = materialize(probably_matching(keyed(right, other), left_keys, "key", left.count() * bands))
     proposed = salted_join(left_keys, right_keys, ["key"]).select(one, other).distinct()
     sets = proposed.withColumns({"ones": trigrams(one), "others": trigrams(other)})
     jaccard = F.expr("size(array_intersect(ones, others)) / size(array_union(ones, others))")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from placeknot.functions.geo import valid_point
 from placeknot.functions.ids import NO_EXT_ID, ext_id
-from placeknot.graph.model import DISAMBIGUATION_CLASS, Graph
+from placeknot.graph.model import Graph
 from placeknot.graph.profiles import NAME_FIELDS, PAGE_FIELDS
 from placeknot.matching import audit
 from placeknot.matching.views import publish
@@ -69,7 +69,7 @@ def bot_page_links(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def disambiguation_links(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the places that are linked to a disambiguation page instead of a place."""
-    pages = Graph.read(spark, input_dir).members(DISAMBIGUATION_CLASS, best=True)
+    pages = Graph.read(spark, input_dir).disambiguation_pages()
     linked = skew_join(read_places(spark, input_dir), pages.toDF("link"), "link", "left_semi")
     return linked.select("fid", "place_name", "country", "link")
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeknot.graph.model import Graph
-from placeknot.graph.rules import passed_rules, read_rules
+from placeknot.graph.rules import passed_rules, read_rules, root_classes
 from placeknot.operators.components import named_components
 from placeknot.operators.joins import id_join, skew_join
 from placeknot.operators.reachability import cycle_groups, transitive_closure
-from placeknot.sources.inputs import read_places, read_table
+from placeknot.sources.inputs import read_places
 
 
 def subclass_closure(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -24,10 +24,9 @@ def subclass_cycles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def class_members(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the entities that belong to the root classes of the search rules, directly or through subclasses."""
-    roots = [root for rule in read_rules(spark, input_dir) for root in rule.root_classes]
     return (
         Graph.read(spark, input_dir)
-        .instances_under(roots)
+        .instances_under(root_classes(read_rules(spark, input_dir)))
         .groupBy("root_class", "entity")
         .agg(F.expr("any(obj = root_class) AS is_direct"), F.expr("any(claim_rank = 'best') AS is_best"))
     )
@@ -73,7 +72,7 @@ def rule_yield(spark: SparkSession, input_dir: str) -> DataFrame:
             F.expr("count_if(linked AND only_rule) AS n_only"),
         )
     )
-    all_rules = read_table(spark, input_dir, "search_rules").select("rule_id", "step")
+    all_rules = read_rules(spark, input_dir).select("rule_id", "step")
     return all_rules.join(yields, "rule_id", "left").fillna(0)
 
 

@@ -95,11 +95,11 @@ def closest_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     return skew_join(places, closest, "name").drop("name")
 
 
-def similar_name_pairs(spark: SparkSession, input_dir: str, min_jaccard: float = 0.7) -> DataFrame:
+def similar_name_pairs(spark: SparkSession, input_dir: str, min_jaccard: float = 0.7, band_size: int = 4) -> DataFrame:
     """Join all place names to all similarly spelt labels and aliases, in any language and without coordinates."""
     names = read_places(spark, input_dir).selectExpr("lower(place_name) AS place_term").distinct()
     terms = Graph.read(spark, input_dir).terms(["label", "alt"]).selectExpr("lower(term) AS graph_term").distinct()
-    return similar_trigram_sets(use_all_cores(materialize(names)), terms, min_jaccard)
+    return similar_trigram_sets(use_all_cores(materialize(names)), terms, min_jaccard, band_size)
 
 
 def transliterated_matches(spark: SparkSession, input_dir: str, min_similarity: float = 0.8) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeknot.functions.text import or_empty
-from placeknot.graph.model import DISAMBIGUATION_CLASS, Graph
+from placeknot.graph.model import Graph
 from placeknot.matching import audit, views
 from placeknot.matching.deliveries import read_matches
 from placeknot.matching.ranking import best_matches, graded_matches, ranked_matches
@@ -51,7 +51,7 @@ def ext_id_disagreements(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def disambiguation_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Suggest the best match, however weak, for each feature that is linked to a disambiguation page."""
-    pages = Graph.read(spark, input_dir).members(DISAMBIGUATION_CLASS, best=True).toDF("link")
+    pages = Graph.read(spark, input_dir).disambiguation_pages().toDF("link")
     linked = best_matches(read_matches(spark, input_dir)).where("link <> ''")
     return skew_join(linked, pages, "link", "left_semi").select("fid", "link", "entity", "score")
 

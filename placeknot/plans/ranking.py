@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeknot.conventions import EXT_ID_STEP, LAST_CLASS_STEP
 from placeknot.matching import views
 from placeknot.matching.deliveries import as_match_table, read_matches
-from placeknot.matching.matcher import ALWAYS_SEARCH_LABELS, CONVINCING_SCORE, gate_step, is_listed
+from placeknot.matching.matcher import ALWAYS_SEARCH_LABELS, CONVINCING_SCORE, gate_step
 from placeknot.matching.ranking import best_matches, best_of, graded_matches, ranked_matches, top_candidates
-from placeknot.matching.search import EXT_ID_STEP, LAST_CLASS_STEP
+from placeknot.operators.joins import with_membership
 from placeknot.operators.parallel import concurrently
 from placeknot.operators.ranking import require_unique
 from placeknot.sources.files import subfolders
@@ -93,14 +94,13 @@ def label_step_gate(spark: SparkSession, input_dir: str) -> DataFrame:
         F.expr(f"greatest({NO_SCORE}D, max(score) FILTER (WHERE step = {step})) AS max_{step}")
         for step in (LAST_CLASS_STEP, EXT_ID_STEP)
     )
-    always = is_listed("best.country", flagged_countries(spark, input_dir, ALWAYS_SEARCH_LABELS))
+    best = best_of("score", "ext_id", "country").alias("best")
+    features = read_matches(spark, input_dir).groupBy("fid").agg(best, *step_maxima)
     return (
-        read_matches(spark, input_dir)
-        .groupBy("fid")
-        .agg(best_of("score", "ext_id", "country").alias("best"), *step_maxima)
+        with_membership(features, "best.country", flagged_countries(spark, input_dir, ALWAYS_SEARCH_LABELS), "always")
         .withColumn("gate_step", gate_step("best.ext_id"))
         .withColumn("step_max", F.expr(f"IF(gate_step = {EXT_ID_STEP}, max_{EXT_ID_STEP}, max_{LAST_CLASS_STEP})"))
-        .withColumn("search_labels", (F.col("step_max") < CONVINCING_SCORE) | always)
+        .withColumn("search_labels", (F.col("step_max") < CONVINCING_SCORE) | F.col("always"))
         .select("fid", "gate_step", "step_max", "search_labels")
     )
 

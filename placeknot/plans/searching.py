@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placeknot.functions.ids import id_order
 from placeknot.functions.text import fold, join_list
-from placeknot.graph.model import SETTLEMENT_CLASS, Graph
+from placeknot.graph.model import Graph
 from placeknot.graph.profiles import profile_entities
 from placeknot.graph.rules import read_rules
 from placeknot.matching.index import SearchIndex
@@ -87,7 +87,7 @@ def alias_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
 def nearest_settlements(spark: SparkSession, input_dir: str, k: int = 3) -> DataFrame:
     """Find each place's nearest settlements, however far away, for the places that fixed radii serve badly."""
     graph = Graph.read(spark, input_dir)
-    points = skew_join(graph.points(), graph.members(SETTLEMENT_CLASS), "entity", "left_semi")
+    points = skew_join(graph.points(), graph.members(graph.conventions.settlement_class), "entity", "left_semi")
     # Settlements on the very same spot tie for every place, so only the first k in id order can ever win there.
     settlements = materialize(top_k(points, ["lon", "lat"], [id_order()], k).drop("rank"))
     candidates = nearest_candidates(located(read_places(spark, input_dir)), settlements, "entity", k)

@@ -3,18 +3,17 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placeknot.operators.parallel import concurrently
 from placeknot.sources.files import CSV_OPTIONS, exists, fingerprint
 from placeknot.sources.schemas import SCHEMAS
 
-MAX_SETTING_ROWS = 2_000
-
 
 class InputError(ValueError):
-    """An input is absent, has the wrong columns or is too large for its role."""
+    """An input is absent or has the wrong columns."""
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -59,17 +58,9 @@ def read_places(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_checked(spark, "places", [parquet])
 
 
-def read_settings(spark: SparkSession, input_dir: str, name: str) -> list[Row]:
-    """The rows of a hand-kept configuration table. Fails rather than load a table of another magnitude."""
-    rows = read_table(spark, input_dir, name).take(MAX_SETTING_ROWS + 1)
-    if len(rows) > MAX_SETTING_ROWS:
-        raise InputError(f"{name} is configuration and must not exceed {MAX_SETTING_ROWS} rows")
-    return rows
-
-
-def flagged_countries(spark: SparkSession, input_dir: str, flag: str) -> list[str]:
-    """The country names that carry a flag in country_flags."""
-    return [row.country for row in read_settings(spark, input_dir, "country_flags") if row.flag == flag]
+def flagged_countries(spark: SparkSession, input_dir: str, flag: str) -> DataFrame:
+    """The `country` names that carry a flag in country_flags."""
+    return read_table(spark, input_dir, "country_flags").where(F.col("flag") == flag).select("country")
 
 
 def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -17,11 +17,14 @@ def final_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in changes}
+    before = {key: spark.conf.get(key, None) for key in changes}
     for key, value in changes.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -36,12 +36,6 @@ def test_places_can_come_as_csv(spark, tmp_path):
     assert len(rows) == 3 and PLACES[0].items() <= rows[0].asDict().items()
 
 
-def test_oversized_configuration_is_refused(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(inputs, "MAX_SETTING_ROWS", 3)
-    with pytest.raises(InputError, match="search_rules"):
-        inputs.read_settings(spark, odd_dir, "search_rules")
-
-
 @pytest.mark.parametrize(
     ("selection", "fids"),
     [
