@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 # Executors receive this module's code with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_CELLS_PER_SLICE = 1 << 20
+
 
 class Texts(NamedTuple):
     """A matrix of code points with one text per row, padded with a number that equals nothing on the other side."""
@@ -44,7 +46,8 @@ def _padded(texts: pa.Array, width: int, padding: int) -> Texts:
 def measure_pairs(measure: PairMeasure, first: pa.Array, second: pa.Array, dtype: type) -> pa.Array:
     """Apply `measure` to the shorter and the longer text of each pair. Null reads as ''.
 
-    Pairs are grouped by length, so that one very long name does not widen the whole batch.
+    Pairs are grouped by length, so that one very long name does not widen the whole batch, and each group is measured
+    in slices of bounded size.
     """
     texts = pa.concat_arrays([first, second]).fill_null("")
     lengths = pc.utf8_length(texts).to_numpy()
@@ -54,13 +57,22 @@ def measure_pairs(measure: PairMeasure, first: pa.Array, second: pa.Array, dtype
     groups = 2 * widths[longer] + (widths[shorter] > 32)
     result = np.zeros(len(first), dtype)
     for group in np.unique(groups):
-        chosen, width = np.flatnonzero(groups == group), group // 2
-        result[chosen] = measure(
-            _padded(texts.take(shorter[chosen]), width, -1), _padded(texts.take(longer[chosen]), width, -2)
-        )
+        members, width = np.flatnonzero(groups == group), group // 2
+        rows = max(_CELLS_PER_SLICE // width, 1)
+        for chosen in np.split(members, range(rows, len(members), rows)):
+            result[chosen] = measure(
+                _padded(texts.take(shorter[chosen]), width, -1), _padded(texts.take(longer[chosen]), width, -2)
+            )
     return pa.array(result)
 
 
+def measure_distinct_pairs(measure: PairMeasure, first: pa.Array, second: pa.Array, dtype: type) -> pa.Array:
+    """`measure_pairs` for a batch in which few different pairs occur, such as names of countries."""
+    ones, others = (texts.fill_null("").dictionary_encode().indices.to_numpy() for texts in (first, second))
+    _, examples, numbers = np.unique(ones.astype(np.int64) << 32 | others, return_index=True, return_inverse=True)
+    return measure_pairs(measure, first.take(examples), second.take(examples), dtype).take(numbers)
+
+
 def _to_bits(flags: np.ndarray) -> np.ndarray:
     """Each row of flags as one number: a machine word if that is wide enough, else a Python integer."""
     packed = np.packbits(flags.ravel(), bitorder="little").reshape(len(flags), -1)

@@ -11,9 +11,11 @@ from placeknot.functions import kernels
 _SPARK_TYPES = {np.float64: DoubleType(), np.int32: IntegerType()}
 
 
-def _pair_measure(measure: kernels.PairMeasure, dtype: type, first: str, second: str) -> Column:
+def _pair_measure(measure: kernels.PairMeasure, dtype: type, first: str, second: str, repetitive=False) -> Column:
+    apply = kernels.measure_distinct_pairs if repetitive else kernels.measure_pairs
+
     def measure_batch(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        return kernels.measure_pairs(measure, firsts, seconds, dtype)
+        return apply(measure, firsts, seconds, dtype)
 
     measure_batch.__name__ = measure.__name__
     return F.arrow_udf(measure_batch, _SPARK_TYPES[dtype])(F.expr(first), F.expr(second))
@@ -24,9 +26,9 @@ def jaro(first: str, second: str) -> Column:
     return _pair_measure(kernels.jaro, np.float64, first, second)
 
 
-def jaro_winkler(first: str, second: str) -> Column:
-    """Jaro-Winkler similarity, from 0 to 1; 0 if either text is empty."""
-    return _pair_measure(kernels.jaro_winkler, np.float64, first, second)
+def jaro_winkler(first: str, second: str, repetitive: bool = False) -> Column:
+    """Jaro-Winkler similarity, from 0 to 1; 0 if either text is empty. `repetitive` pairs are measured once each."""
+    return _pair_measure(kernels.jaro_winkler, np.float64, first, second, repetitive)
 
 
 def subsequence_ratio(first: str, second: str) -> Column:

@@ -1,10 +1,14 @@
 """Missing text, accent folding and '#'-joined lists."""
 
 import unicodedata
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Turns an SQL expression for a text into the spelling on which it is compared.
+Spelling = Callable[[str], Column]
+
 # Plain spellings of the Latin letters that have no canonical decomposition, and of the no-break space.
 PLAIN_SPELLINGS = {
     "ß": "ss", "æ": "ae", "œ": "oe", "ø": "o", "ł": "l", "đ": "d", "ð": "d", "þ": "th", "ı": "i",

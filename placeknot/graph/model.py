@@ -40,10 +40,17 @@ class Graph:
         stated = self.rows("claims", "obj <> '' AND claim_rank = 'best'" if best else "obj <> ''")
         return stated.where(F.col("prop").isin(*props)) if props else stated
 
+    def ext_ids(self) -> DataFrame:
+        """Each entity with each `ext_id` of its best claims."""
+        return self.statements("ext_id", best=True).selectExpr("entity", "obj AS ext_id").distinct()
+
     def real_ext_ids(self) -> DataFrame:
-        """Each entity with each `ext_id` of its best claims, leaving out the values that stand for "unknown"."""
-        ids = self.statements("ext_id", best=True).where(~F.col("obj").isin(*PLACEHOLDER_EXT_IDS))
-        return ids.selectExpr("entity", "obj AS ext_id").distinct()
+        """`ext_ids` without the values that stand for "unknown"."""
+        return self.ext_ids().where(~F.col("ext_id").isin(*PLACEHOLDER_EXT_IDS))
+
+    def aliases(self) -> DataFrame:
+        """Each entity with each `term` that is an English alias of it."""
+        return self.terms(["alt"], ["en"]).select("entity", "term")
 
     def terms(self, kinds: Sequence[str], languages: Sequence[str] | None = None) -> DataFrame:
         """The names of these kinds (label, alt, description) in these languages, or in any."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from placeknot.functions.geo import valid_point
 from placeknot.graph.model import Graph
-from placeknot.operators.joins import skew_join
+from placeknot.operators.joins import id_join, skew_join
 
 LANGUAGES = ("en", "de", "es", "fr", "pt", "ru", "zh")
 BOT_SITE = "ceb"
@@ -65,6 +65,7 @@ class _Field(NamedTuple):
 
 _SMALLEST = "coalesce(min({}), '')"
 _SORTED_SET = "sort_array(collect_set({}))"
+_JOINED_SET = f"concat_ws('#', {_SORTED_SET})"
 _EXISTS = "count({}) > 0"
 _LARGEST_NUMBER = r"max(CAST(nullif(regexp_extract({}, r'\A[0-9]{{1,18}}\z', 0), '') AS BIGINT))"
 
@@ -73,29 +74,33 @@ _FIELDS = {
     "description": _Field(_terms, "description:en", _SMALLEST),
     "aliases": _Field(_terms, "alt:en", _SORTED_SET),
     "types": _Field(_claim_labels, "instance_of", _SORTED_SET),
-    "countries": _Field(_claim_labels, "country", f"concat_ws('#', {_SORTED_SET})"),
+    "countries": _Field(_claim_labels, "country", _JOINED_SET),
     "ext_ids": _Field(_claim_values, "ext_id", _SORTED_SET),
     "has_ext_id": _Field(_claim_values, "ext_id", _EXISTS),
     "population": _Field(_claim_values, "population", _LARGEST_NUMBER),
     "has_population": _Field(_claim_values, "population", f"{_LARGEST_NUMBER} IS NOT NULL"),
     "has_sister_city": _Field(_claim_values, "sister_city", _EXISTS),
     "is_disambiguation": _Field(_disambiguations, "disambiguation", _EXISTS),
-    "location": _Field(_points, "point", _SMALLEST),
+    "location": _Field(_points, "point", _JOINED_SET),
+    "is_located": _Field(_points, "point", _EXISTS),
     **{f"name_{language}": _Field(_terms, f"label:{language}", _SMALLEST) for language in LANGUAGES},
     **{f"page_{site}": _Field(_pages, site, _SMALLEST) for site in (*LANGUAGES, BOT_SITE)},
 }
 
 
-def profile_entities(graph: Graph, entities: DataFrame, fields: Sequence[str]) -> DataFrame:
+def profile_entities(graph: Graph, entities: DataFrame, fields: Sequence[str], counted: bool = False) -> DataFrame:
     """One row for each distinct id in `entities`, known to the graph or not, with the named fields.
 
     Only best claims count, and only the facts behind the named fields are read. Absent text is ''. The
-    LIST_FIELDS are sorted arrays; ask for them only where the whole list is to be delivered.
+    LIST_FIELDS are sorted arrays and `location` lists all points; ask for these only where they are to be delivered.
+    If `entities` is materialized, pass `counted`: the facts about a few entities are then picked out during the scan.
     """
     chosen = {name: _FIELDS[name] for name in fields}
     tags = defaultdict(set)
     for field in chosen.values():
         tags[field.source].add(field.tag)
     facts = reduce(DataFrame.union, (source(graph, sorted(tags[source])) for source in tags))
-    wanted = skew_join(facts, entities, "entity", "left_semi").unionByName(entities, allowMissingColumns=True)
+    semi = entities, "entity", "left_semi"
+    relevant = id_join(*semi)(facts) if counted else skew_join(facts, *semi)
+    wanted = relevant.unionByName(entities, allowMissingColumns=True)
     return wanted.groupBy("entity").agg(*(field.folded().alias(name) for name, field in chosen.items()))

@@ -13,5 +13,5 @@ def compared_pairs(places: DataFrame, graph: Graph) -> DataFrame:
     """All nearby pairs with the terms of the score. The link is moved to `known_link` first, so no term can see it."""
     blind = places.withColumns({"known_link": F.col("link"), "link": F.lit("")})
     fields = (*scoring.NAME_FIELDS, *scoring.EVIDENCE_FIELDS)
-    pairs = described_pairs(blind, graph, fields, [alias_lookup(graph), ext_id_lookup(graph)])
+    pairs = described_pairs(blind, graph, fields, [alias_lookup(graph.aliases()), ext_id_lookup(graph.ext_ids())])
     return scoring.compare(pairs, scoring.names(), scoring.evidence())

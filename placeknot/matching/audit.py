@@ -1,7 +1,6 @@
 """The audit of existing links: what the graph says about each linked entity, and whether the link can stay."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +23,14 @@ NAME_EXEMPT = "name_exempt"
 
 _HUMAN_PAGES = tuple(f"page_{language}" for language in LANGUAGES)
 # The profile fields that `deletion_reason`, `with_triage` and ONLY_BOT_PAGE read.
-DELETION_FIELDS = ("is_disambiguation", "location", *_HUMAN_PAGES)
+DELETION_FIELDS = ("is_disambiguation", "is_located", *_HUMAN_PAGES)
 TRIAGE_FIELDS = (*DELETION_FIELDS, "countries")
 BOT_PAGE_FIELDS = ("page_en", "page_es", "page_ru", "page_ceb")
 
 ONLY_BOT_PAGE = "page_ceb <> '' AND concat(page_en, page_es, page_ru) = ''"
 
 _SINGLE_FIELDS = (
-    "entity_label", "description", "countries", "population", "is_disambiguation", "location",
+    "entity_label", "description", "countries", "population", "is_disambiguation", "is_located", "location",
     *NAME_FIELDS, *PAGE_FIELDS,
 )
 
@@ -63,31 +62,21 @@ def with_link_distance(places: DataFrame, points: DataFrame) -> DataFrame:
     return places.join(link_distances(places, points), "fid", "left").fillna({"distance_km": UNKNOWN_DISTANCE})
 
 
-@dataclass(frozen=True)
-class LinkDescriber:
-    """What the graph says about the links of a gazetteer, prepared once for describing any part of it."""
-
-    profiles: DataFrame
-    points: DataFrame
-
-    @classmethod
-    def prepare(cls, graph: Graph, places: DataFrame) -> "LinkDescriber":
-        return cls(materialize(link_profiles(places, graph, (*_SINGLE_FIELDS, *LIST_FIELDS))), graph.points())
-
-    def description_table(self, places: DataFrame) -> DataFrame:
-        """Every place with all that is stored about its linked entity."""
-        return (
-            with_link_profile(with_link_distance(places, self.points), self.profiles)
-            .withColumn("ext_id", ext_id())
-            .withColumn("ext_id_status", ext_id_status("array_contains(ext_ids, ext_id)", "size(ext_ids) > 0"))
-            .select(
-                *(column for column in places.columns if column != "ext_id_raw"),
-                place_key().alias("place_key"),
-                "ext_id", "ext_id_status", "distance_km", *_SINGLE_FIELDS,
-                *map(join_list, LIST_FIELDS),
-                F.current_timestamp().alias("written_at"),
-            )
+def description_table(places: DataFrame, graph: Graph) -> DataFrame:
+    """Every place with all that is stored about its linked entity."""
+    profiles = materialize(link_profiles(places, graph, (*_SINGLE_FIELDS, *LIST_FIELDS)))
+    return (
+        with_link_profile(with_link_distance(places, graph.points()), profiles)
+        .withColumn("ext_id", ext_id())
+        .withColumn("ext_id_status", ext_id_status("array_contains(ext_ids, ext_id)", "size(ext_ids) > 0"))
+        .select(
+            *(column for column in places.columns if column != "ext_id_raw"),
+            place_key().alias("place_key"),
+            "ext_id", "ext_id_status", "distance_km", *_SINGLE_FIELDS,
+            *map(join_list, LIST_FIELDS),
+            F.current_timestamp().alias("written_at"),
         )
+    )
 
 
 def deletion_reason() -> Column:
@@ -95,7 +84,7 @@ def deletion_reason() -> Column:
     return F.expr(f"""
         CASE WHEN is_disambiguation THEN 'DEL-disambiguation'
              WHEN concat({", ".join(_HUMAN_PAGES)}) = '' THEN 'DEL-no-page'
-             WHEN location = '' THEN 'DEL-no-location'
+             WHEN NOT is_located THEN 'DEL-no-location'
         END""")
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeknot.functions.ids import ext_id
-from placeknot.functions.text import fold
-from placeknot.graph.model import Graph
+from placeknot.functions.text import Spelling, fold
 from placeknot.operators.joins import skew_join
-from placeknot.operators.lineage import materialize
+
+# What a pair must carry of its place to ask.
+LOOKUP_COLUMNS = ("place_name", "ext_id_raw")
 
 
 class ListLookup(NamedTuple):
@@ -23,32 +24,27 @@ class ListLookup(NamedTuple):
     wanted: Column
     findings: dict[str, str]
 
-    def materialized(self) -> "ListLookup":
-        return self._replace(items=materialize(self.items))
-
 
-def alias_lookup(graph: Graph) -> ListLookup:
-    """`in_aliases`: the name is an English alias once both are folded. `is_alias`: it is one as it stands."""
-    aliases = graph.terms(["alt"], ["en"]).groupBy("entity", fold("term").alias("item"))
+def alias_lookup(aliases: DataFrame, spell: Spelling = fold) -> ListLookup:
+    """From rows of entity and alias. `in_aliases`: the name is one once both are respelt; `is_alias`: as it stands."""
+    grouped = aliases.toDF("entity", "term").groupBy("entity", spell("term").alias("item"))
     return ListLookup(
-        aliases.agg(F.expr("collect_set(term) AS spellings")),
-        fold("coalesce(place_name, '')"),
+        grouped.agg(F.expr("collect_set(term) AS spellings")),
+        spell("coalesce(place_name, '')"),
         {"in_aliases": "spellings IS NOT NULL", "is_alias": "array_contains(spellings, place_name) IS TRUE"},
     )
 
 
-def ext_id_lookup(graph: Graph) -> ListLookup:
-    """`same_ext_id`: the entity carries the place's external id."""
-    ids = graph.statements("ext_id", best=True).selectExpr("entity", "obj AS item", "true AS listed").distinct()
+def ext_id_lookup(ext_ids: DataFrame) -> ListLookup:
+    """From rows of entity and external id. `same_ext_id`: the entity carries the place's."""
+    ids = ext_ids.toDF("entity", "item").distinct().withColumn("listed", F.lit(True))
     return ListLookup(ids, ext_id(), {"same_ext_id": "listed IS TRUE"})
 
 
-def with_lookups(pairs: DataFrame, places: DataFrame, lookups: Sequence[ListLookup]) -> DataFrame:
-    """Add the findings of the lookups to narrow pairs of `fid` and `entity`."""
-    if not lookups:
-        return pairs
-    asking = skew_join(pairs, places.select("fid", "place_name", "ext_id_raw"), "fid")
+def with_lookups(pairs: DataFrame, lookups: Sequence[ListLookup]) -> DataFrame:
+    """Narrow pairs with the findings of the lookups in place of their LOOKUP_COLUMNS."""
+    asking = pairs
     for lookup in lookups:
         asking = skew_join(asking.withColumn("item", lookup.wanted), lookup.items, ["entity", "item"], "left")
     findings = (f"{test} AS {name}" for lookup in lookups for name, test in lookup.findings.items())
-    return asking.selectExpr(*pairs.columns, *findings)
+    return asking.selectExpr(*pairs.drop(*LOOKUP_COLUMNS).columns, *findings)

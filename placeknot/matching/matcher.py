@@ -1,34 +1,43 @@
-"""From places to the match table: search, keep each pair's first step, score."""
+"""From places to the match table: search, keep each pair's first step, describe only what was found, and score."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeknot.conventions import EXT_ID_STEP, LABEL_STEP, LAST_CLASS_STEP
-from placeknot.functions.ids import NO_EXT_ID, ext_id, place_key
+from placeknot.functions.ids import NO_EXT_ID, place_key, shard_of
 from placeknot.functions.text import wrap_list
 from placeknot.graph.model import Graph
 from placeknot.graph.profiles import LIST_FIELDS, profile_entities
 from placeknot.graph.rules import read_rules
 from placeknot.matching import scoring
 from placeknot.matching.index import SearchIndex
-from placeknot.matching.lookups import ListLookup, alias_lookup, ext_id_lookup, with_lookups
+from placeknot.matching.lookups import LOOKUP_COLUMNS, alias_lookup, ext_id_lookup, with_lookups
 from placeknot.matching.nearby import with_both_sides
 from placeknot.matching.search import all_targets, search
-from placeknot.operators.joins import skew_join
+from placeknot.operators.joins import skew_join, with_membership
 from placeknot.operators.lineage import materialize
-from placeknot.operators.parallel import concurrently
 from placeknot.operators.ranking import first_row
 from placeknot.sources.inputs import flagged_countries
 
 CONVINCING_SCORE = 100
 ALWAYS_SEARCH_LABELS = "always_search_labels"
-MAX_INLINE_LIST_BYTES = 16_384
 
-_PROFILE_FIELDS = (*scoring.NAME_FIELDS, *scoring.EVIDENCE_FIELDS, *LIST_FIELDS, "description", "population")
-_LONG_LISTS = f"octet_length(concat(entity_types, entity_ext_ids, entity_aliases)) > {MAX_INLINE_LIST_BYTES}"
+# The match table: the delivery that a row belongs to, place, entity, pair, name similarities and the time of the run.
+MATCH_COLUMNS = (
+    "row_id", "shard",
+    "fid", "place_key", "place_name", "name_alt", "ls_name", "country", "province", "link", "ext_id",
+    "scale_rank", "label_rank", "nat_scale",
+    "entity", "entity_label", "name_ru", "description", "entity_country",
+    "entity_types", "entity_ext_ids", "entity_aliases", "population", "has_sister_city",
+    "page_en", "page_es", "page_ru", "page_zh", "page_ceb",
+    "step", "radius_km", "distance_km", "score", "name_status", "ext_id_status", "link_status", "in_aliases",
+    *scoring.SIMILARITY_FEATURES,
+    "written_at",
+)
+_SCORED_FIELDS = (*scoring.NAME_FIELDS, *scoring.EVIDENCE_FIELDS)
+_DETAIL_FIELDS = (*LIST_FIELDS, "description", "population")
 
 
 def gate_step(ext_id_column: str = "ext_id") -> Column:
@@ -36,84 +45,74 @@ def gate_step(ext_id_column: str = "ext_id") -> Column:
     return F.expr(f"IF({ext_id_column} <=> '{NO_EXT_ID}', {LAST_CLASS_STEP}, {EXT_ID_STEP})")
 
 
-def written_lists() -> dict[str, Column]:
-    """The LIST_FIELDS of a profile as the match table writes them."""
-    return {f"entity_{field}": wrap_list(field) for field in LIST_FIELDS}
+def stored_layout(scored: DataFrame) -> DataFrame:
+    """Scored pairs that hold the entity's whole profile, as rows of the match table."""
+    derived = {
+        "row_id": F.xxhash64("fid", "entity", F.current_timestamp()),
+        "shard": shard_of(),
+        "place_key": place_key(),
+        "scale_rank": F.col("scale_rank").cast("string"),
+        "entity_country": F.col("countries"),
+        **{f"entity_{field}": wrap_list(field) for field in LIST_FIELDS},
+        "written_at": F.current_timestamp(),
+    }
+    return scored.withColumns(derived).select(*MATCH_COLUMNS)
 
 
-def stored_layout(scored: DataFrame) -> DataFrame:
-    """Scored pairs as rows of the match table: place, entity, pair, name similarities and the time of the run."""
-    return scored.withColumn("place_key", place_key()).selectExpr(
-        "fid", "place_key", "place_name", "name_alt", "ls_name", "country", "province", "link", "ext_id",
-        "STRING(scale_rank) AS scale_rank", "label_rank", "nat_scale",
-        "entity", "entity_label", "name_ru", "description", "countries AS entity_country",
-        "entity_types", "entity_ext_ids", "entity_aliases", "population", "has_sister_city",
-        "page_en", "page_es", "page_ru", "page_zh", "page_ceb",
-        "step", "radius_km", "distance_km", "score", "name_status", "ext_id_status", "link_status", "in_aliases",
-        *scoring.SIMILARITY_FEATURES,
-        "current_timestamp() AS written_at",
-    )
+@dataclass(frozen=True)
+class Candidates:
+    """The `pairs` that a search found, with what scoring reads of both sides, and the entities' other `details`."""
+
+    pairs: DataFrame
+    details: DataFrame
+
+    def scored(self) -> DataFrame:
+        """The pairs with the score and each of its terms, less those of a search by label that was not needed."""
+        scored = materialize(scoring.with_score(self.pairs))
+        convincing = scored.where(f"score >= {CONVINCING_SCORE} AND NOT always_by_label")
+        convinced = convincing.where(F.col("step") == gate_step()).select("fid").distinct()
+        by_label = skew_join(scored.where(f"step = {LABEL_STEP}"), convinced, "fid", "left_anti")
+        return scored.where(f"step < {LABEL_STEP}").unionByName(by_label)
+
+    def match_table(self) -> DataFrame:
+        """The scored pairs as they are stored. The entity's lists come with the last join, so no pair shuffles them."""
+        return stored_layout(skew_join(self.scored(), self.details, "entity"))
 
 
 @dataclass(frozen=True)
 class Matcher:
-    """The graph, prepared once for matching any number of sets of places."""
+    """The graph, indexed once for matching any number of sets of places."""
 
+    graph: Graph
     index: SearchIndex
-    profiles: DataFrame
-    lookups: Sequence[ListLookup]
     label_countries: DataFrame
 
     @classmethod
-    def prepare(cls, graph: Graph, rules: DataFrame, label_countries: DataFrame) -> "Matcher":
-        """Places in `label_countries` are always searched by label."""
-
-        def profile() -> DataFrame:
-            located = profile_entities(graph, graph.located_entities(), _PROFILE_FIELDS)
-            return materialize(located.withColumns(written_lists()).drop(*LIST_FIELDS))
-
-        index, profiles, *lookups = concurrently(
-            graph.spark,
-            lambda: SearchIndex.build(graph, all_targets(graph, rules)),
-            profile,
-            alias_lookup(graph).materialized,
-            ext_id_lookup(graph).materialized,
-        )
-        return cls(index, profiles, lookups, label_countries)
+    def prepare(cls, graph: Graph, rules: DataFrame, label_countries: DataFrame | None = None) -> "Matcher":
+        """Places in `label_countries`, a table of one column, are always searched by label."""
+        if label_countries is None:
+            label_countries = graph.spark.range(0).selectExpr("'' AS country")
+        return cls(graph, SearchIndex.build(graph, all_targets(graph, rules)), label_countries)
 
     @classmethod
     def read(cls, spark: SparkSession, input_dir: str) -> "Matcher":
         label_countries = flagged_countries(spark, input_dir, ALWAYS_SEARCH_LABELS)
         return cls.prepare(Graph.read(spark, input_dir), read_rules(spark, input_dir), label_countries)
 
-    def scored_pairs(self, places: DataFrame) -> DataFrame:
-        """One row per place and candidate, with both sides, the score and each of its terms."""
-        found = search(places, self.index).drop("method", "search_key")
+    def candidates(self, places: DataFrame) -> Candidates:
+        """Search for the places, and profile just the entities that turn up."""
+        found = search(places, self.index, carried=LOOKUP_COLUMNS).drop("method", "search_key")
         pairs = materialize(first_row(found, ["fid", "entity"], ["step"]))
-        needless = self._convinced(pairs, places).withColumn("step", F.lit(LABEL_STEP))
-        return self._score(skew_join(pairs, needless, ["fid", "step"], "left_anti"), places)
+        entities = materialize(pairs.select("entity").distinct())
+        profiles = materialize(profile_entities(self.graph, entities, (*_SCORED_FIELDS, *_DETAIL_FIELDS), counted=True))
+        lookups = [
+            alias_lookup(profiles.select("entity", F.explode("aliases"))),
+            ext_id_lookup(profiles.select("entity", F.explode("ext_ids"))),
+        ]
+        flagged = with_membership(places, "country", self.label_countries, "always_by_label")
+        sides = scoring.with_spellings(flagged), scoring.with_spellings(profiles.drop(*_DETAIL_FIELDS))
+        return Candidates(with_both_sides(with_lookups(pairs, lookups), *sides), profiles.drop(*_SCORED_FIELDS))
 
     def match_table(self, places: DataFrame) -> DataFrame:
-        """The scored pairs in the layout that is stored, ranked and exported."""
-        return stored_layout(self.scored_pairs(places))
-
-    def long_lists(self) -> DataFrame:
-        """The entities whose lists are too long to repeat with every pair. In the match table these lists are null."""
-        return self.profiles.where(_LONG_LISTS).select("entity", *written_lists())
-
-    def _score(self, pairs: DataFrame, places: DataFrame) -> DataFrame:
-        short_lists = {name: F.expr(f"IF({_LONG_LISTS}, NULL, {name})") for name in written_lists()}
-        looked_up = with_lookups(pairs, places, self.lookups)
-        return scoring.with_score(with_both_sides(looked_up, places, self.profiles.withColumns(short_lists)))
-
-    def _convinced(self, pairs: DataFrame, places: DataFrame) -> DataFrame:
-        """The fids whose gate step found a convincing candidate. Only the few pairs that can decide are scored."""
-        gates = (
-            skew_join(places, self.label_countries, "country", "left_anti")
-            .withColumn("ext_id", ext_id())
-            .select("fid", gate_step().alias("step"))
-            .join(pairs.where(f"step = {LABEL_STEP}").select("fid").distinct(), "fid")
-        )
-        deciding = skew_join(pairs.where(f"step IN ({LAST_CLASS_STEP}, {EXT_ID_STEP})"), gates, ["fid", "step"])
-        best = self._score(deciding, places).groupBy("fid").agg(F.expr("max(score) AS score"))
-        return best.where(f"score >= {CONVINCING_SCORE}").select("fid")
+        """One row per place and candidate, in the layout that is stored, ranked and exported."""
+        return self.candidates(places).match_table()

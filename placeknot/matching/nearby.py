@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from placeknot.functions.geo import valid_point
 from placeknot.functions.ids import ext_id
+from placeknot.functions.text import Spelling, fold
 from placeknot.graph.model import Graph
 from placeknot.graph.profiles import profile_entities
-from placeknot.matching.lookups import ListLookup, with_lookups
+from placeknot.matching.lookups import LOOKUP_COLUMNS, ListLookup, with_lookups
+from placeknot.matching.scoring import with_spellings
 from placeknot.operators.joins import skew_join
 from placeknot.operators.radius import radius_join
 
@@ -26,14 +28,17 @@ def nearest_first() -> list[Column]:
     return [F.round("distance_km", 6), F.length("entity"), F.col("entity")]
 
 
-def nearby_pairs(places: DataFrame, points: DataFrame, radius_km: float = NEARBY_KM) -> DataFrame:
+def nearby_pairs(
+    places: DataFrame, points: DataFrame, radius_km: float = NEARBY_KM, carried: Sequence[str] = ()
+) -> DataFrame:
     """One row per place and entity in reach, over the entity's points within the radius.
 
-    `n_points` counts these, `distance_km` is their mean distance and `nearest_km` the smallest.
+    `n_points` counts these, `distance_km` is their mean distance and `nearest_km` the smallest. The `carried` columns
+    of the place come along.
     """
     return (
-        radius_join(located(places), points, radius_km)
-        .groupBy("fid", "entity")
+        radius_join(located(places, *carried), points, radius_km)
+        .groupBy("fid", *carried, "entity")
         .agg(
             F.expr("INT(count(*)) AS n_points"),
             F.expr("avg(distance_km) AS distance_km"),
@@ -51,8 +56,9 @@ def with_both_sides(pairs: DataFrame, places: DataFrame, profiles: DataFrame) ->
 
 
 def described_pairs(
-    places: DataFrame, graph: Graph, fields: Sequence[str], lookups: Sequence[ListLookup] = ()
+    places: DataFrame, graph: Graph, fields: Sequence[str], lookups: Sequence[ListLookup] = (), spell: Spelling = fold
 ) -> DataFrame:
-    """`nearby_pairs` with the place's attributes, these fields of the entity's profile and the lookups' findings."""
-    pairs = with_lookups(nearby_pairs(places, graph.points()), places, lookups)
-    return with_both_sides(pairs, places, profile_entities(graph, graph.located_entities(), fields))
+    """`nearby_pairs` with the place, these fields of the entity, the spellings of both and the lookups' findings."""
+    pairs = with_lookups(nearby_pairs(places, graph.points(), carried=LOOKUP_COLUMNS if lookups else ()), lookups)
+    profiles = profile_entities(graph, graph.located_entities(), fields)
+    return with_both_sides(pairs, with_spellings(places, spell), with_spellings(profiles, spell))

@@ -1,7 +1,7 @@
 """The additive match score of a place and a candidate entity.
 
-The functions take pairs that already hold both sides, so the same rules serve candidates from the graph tables and
-candidates from stored service answers.
+The functions take pairs that already hold both sides and their spellings, so the same rules serve candidates from the
+graph tables and candidates from stored service answers.
 """
 
 from itertools import zip_longest
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from placeknot.functions import similarity
 from placeknot.functions.ids import NO_EXT_ID, id_order
-from placeknot.functions.text import fold
+from placeknot.functions.text import Spelling, fold
 
 # New columns in stages, each of which may use the earlier ones. Names that start with _ are scaffolding.
 Comparison = list[dict[str, Column]]
@@ -26,6 +26,15 @@ EVIDENCE_FIELDS = (
     "page_en", "page_es", "page_ru", "page_zh", "page_ceb",
 )
 
+# The texts that are compared: the column of a place or an entity, the name of its spelling, and what is spelt.
+_SPELLINGS = (
+    ("place_name", "folded_name", "coalesce(place_name, '')"),
+    *((name, f"_{name}", f"coalesce({name}, '')") for name in ("ls_name", "name_alt", "country", "province")),
+    ("entity_label", "folded_label", "entity_label"),
+    ("name_ru", "_name_ru", "IF(entity_label = entity, name_ru, NULL)"),
+    ("countries", "_countries", "countries"),
+)
+
 # How the names agree, best first: status, test and points.
 NAME_LADDER = (
     ("R01", "coalesce(place_name, '') = entity_label", 100),
@@ -90,36 +99,30 @@ def compare(pairs: DataFrame, *comparisons: Comparison) -> DataFrame:
     return pairs.drop(*(column for column in pairs.columns if column.startswith("_")))
 
 
-def folded_names() -> dict[str, Column]:
-    """`folded_name` and `folded_label`, the spellings on which names are compared."""
-    return {"folded_name": fold("coalesce(place_name, '')"), "folded_label": fold("entity_label")}
+def with_spellings(rows: DataFrame, spell: Spelling = fold) -> DataFrame:
+    """Add the spellings of those compared texts that the rows have. Do so before pairing, when each occurs once."""
+    return rows.withColumns({name: spell(text) for column, name, text in _SPELLINGS if column in rows.columns})
 
 
 def similarity_features() -> Comparison:
     """The SIMILARITY_FEATURES of the place's name and the entity's label."""
     measures = F.levenshtein, similarity.subsequence_ratio, similarity.jaro, similarity.jaro_winkler
     features = {name: measure("folded_name", "folded_label") for name, measure in zip(SIMILARITY_FEATURES, measures)}
-    return [folded_names(), features]
+    return [features]
 
 
 def names() -> Comparison:
     """`best_similarity`, `name_status` and `name_points`. Needs NAME_FIELDS, `is_alias` and `in_aliases`."""
-    spellings = {
-        **folded_names(),
-        **{f"_{name}": fold(f"coalesce({name}, '')") for name in ("ls_name", "name_alt", "country", "province")},
-        "_name_ru": F.when(F.expr("entity_label = entity"), fold("name_ru")),
-    }
     compared = {
         "jaro_winkler": ("folded_name", "folded_label"),
         "_by_ls_name": ("nullif(_ls_name, folded_name)", "folded_label"),
         "_by_name_alt": ("_name_alt", "folded_label"),
         "_with_country": ("concat(folded_name, ',', _country)", "folded_label"),
         "_with_province": ("concat(folded_name, ',', _province)", "folded_label"),
-        "_in_russian": ("folded_name", "_name_ru"),
+        "ru_similarity": ("folded_name", "_name_ru"),
     }
     ladder = " ".join(f"WHEN {test} THEN '{status}'" for status, test, _ in NAME_LADDER)
     return [
-        spellings,
         {name: similarity.jaro_winkler(*texts) for name, texts in compared.items()},
         {"best_similarity": rounded(f"greatest({', '.join(compared)})")},
         {"name_status": F.expr(f"CASE {ladder} ELSE '' END")},
@@ -130,8 +133,7 @@ def names() -> Comparison:
 def evidence() -> Comparison:
     """`ext_id_status`, `link_status` and `evidence_points`. Needs EVIDENCE_FIELDS and `same_ext_id`."""
     return [
-        {"_country": fold("coalesce(country, '')"), "_countries": fold("countries")},
-        {"country_similarity": similarity.jaro_winkler("_country", "_countries")},
+        {"country_similarity": similarity.jaro_winkler("_country", "_countries", repetitive=True)},
         {"_older_than_link": id_order("entity") < id_order("link")},
         {"ext_id_status": ext_id_status(), "link_status": link_status()},
         *_summed(EVIDENCE_TERMS, "evidence_points"),

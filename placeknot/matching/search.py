@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeknot.conventions import EXT_ID_STEP, LABEL_STEP, LAST_CLASS_STEP, Conventions
+from placeknot.functions.geo import valid_point
 from placeknot.functions.ids import NO_EXT_ID, ext_id
 from placeknot.graph.model import Graph
 from placeknot.graph.rules import passed_rules
 from placeknot.matching.index import SearchIndex
-from placeknot.matching.nearby import located
 
 # The languages whose labels step 9 compares with the place's name.
 LABEL_LANGUAGES = (
@@ -49,7 +49,7 @@ def class_targets(graph: Graph, rules: DataFrame) -> DataFrame:
 
 def ext_id_targets(graph: Graph) -> DataFrame:
     """The entities under each of their external ids."""
-    ids = graph.statements("ext_id", best=True).selectExpr("entity", "obj AS search_key").distinct()
+    ids = graph.ext_ids().toDF("entity", "search_key")
     return ids.selectExpr("entity", f"{Method.EXT_ID:d} AS method", "search_key", f"{EXT_ID_STEP} AS step")
 
 
@@ -65,20 +65,27 @@ def all_targets(graph: Graph, rules: DataFrame) -> DataFrame:
     return class_targets(graph, rules).union(ext_id_targets(graph)).union(label_targets(graph).drop("n_langs"))
 
 
-def search(places: DataFrame, index: SearchIndex, methods: Sequence[Method] = tuple(Method)) -> DataFrame:
-    """One row per place and target found, with `radius_km` and the mean `distance_km` of the points within it."""
+def search(
+    places: DataFrame, index: SearchIndex, methods: Sequence[Method] = tuple(Method), carried: Sequence[str] = ()
+) -> DataFrame:
+    """One row per place and target found, with `radius_km` and the mean `distance_km` of the points within it.
+
+    The `carried` columns of the place come along.
+    """
     conventions = Conventions.of(places.sparkSession)
     questions = ", ".join(f"{method:d}, {_SEARCH_KEYS[method]}" for method in methods)
     asking = (
-        located(places, "place_name", ext_id().alias("ext_id"), F.expr(conventions.dense_region).alias("is_dense"))
-        .selectExpr("* EXCEPT (place_name, ext_id)", f"stack({len(methods)}, {questions}) AS (method, search_key)")
+        places.where(valid_point())
+        .withColumns({"ext_id": ext_id(), "is_dense": F.expr(conventions.dense_region)})
+        .selectExpr("*", f"stack({len(methods)}, {questions}) AS (method, search_key)")
+        .select("fid", "lon", "lat", *carried, "is_dense", "method", "search_key")
         .where("search_key IS NOT NULL")
     )
     return (
         index.around(asking, _radius_km("method", conventions), ["method", "search_key"], _lookup("method", _CELL_KM))
         .withColumn("radius_km", F.expr(_radius_km("step", conventions)))
         .where("distance_km <= radius_km")
-        .groupBy("fid", *index.target_columns, "radius_km")
+        .groupBy("fid", *carried, *index.target_columns, "radius_km")
         .agg(F.expr("avg(distance_km) AS distance_km"))
     )
 

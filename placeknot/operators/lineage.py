@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _PASSES_PER_TABLE = 4
 
@@ -35,6 +36,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_by(rows: DataFrame, part: Column) -> Callable[[int], DataFrame]:
+    """Compute the rows once, and return a function that reads those with one value of `part` and no others."""
+    path, parted = fresh_path(rows.sparkSession, "parts"), rows.withColumn("part_no", part)
+    parted.write.parquet(path, partitionBy=["part_no"])
+    stored = rows.sparkSession.read.schema(parted.schema).parquet(path)
+    return lambda number: stored.where(stored["part_no"] == number).drop("part_no")
+
+
 def materialize_pass(rows: DataFrame, pass_no: int) -> DataFrame:
     """`materialize` for the state of a loop, whose passes count from 1.
 

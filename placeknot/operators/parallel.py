@@ -2,18 +2,26 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_MAX_CONCURRENT_ACTIONS = 8
 
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_a_time: int = 8) -> list[Any]:
+    """Submit independent Spark actions side by side and return their results in order. None starts after a failure."""
+    failed = Event()
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    def unless_failed(action: Callable[[], Any]) -> Any:
+        try:
+            return None if failed.is_set() else action()
+        except BaseException:
+            failed.set()
+            raise
+
+    with ThreadPoolExecutor(at_a_time) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(unless_failed), action) for action in actions]
         return [future.result() for future in futures]
 
 

@@ -11,13 +11,13 @@ from placeknot.functions.ids import NO_EXT_ID, ext_id
 from placeknot.graph.model import Graph
 from placeknot.graph.profiles import NAME_FIELDS, PAGE_FIELDS
 from placeknot.matching import audit
+from placeknot.matching.run import Run
 from placeknot.matching.views import publish
 from placeknot.operators.joins import skew_join
 from placeknot.operators.lineage import materialize
 from placeknot.operators.radius import radius_join
 from placeknot.operators.ranking import first_row
 from placeknot.sources.inputs import flagged_countries, read_places
-from placeknot.sources.outputs import Outputs
 from placeknot.sources.selection import ALL_PLACES, PlaceSelection
 
 log = logging.getLogger(__name__)
@@ -30,11 +30,7 @@ def describe_links(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, selection: PlaceSelection = ALL_PLACES
 ) -> DataFrame:
     """Store the table `descriptions`: beside every place, what the graph says about the entity it is linked to."""
-    places = read_places(spark, input_dir).where(selection.condition())
-    describer = audit.LinkDescriber.prepare(Graph.read(spark, input_dir), places)
-    descriptions = Outputs.at(spark, output_dir).table("descriptions", describer.description_table(places))
-    log.info("Wrote %d link descriptions", descriptions.count())
-    return descriptions.select(
+    return Run(spark, input_dir, output_dir, selection).store_descriptions().select(
         "fid", "link", "entity_label", "description", "types", "countries", "ext_ids", "aliases", "population",
         "distance_km", "is_disambiguation", "ext_id_status", "page_en",
     )

@@ -35,9 +35,9 @@ def name_similarity(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def typo_distances(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure swapped-letter and position-wise differences between the names of places and entities within 50 km."""
-    names = scoring.folded_names()
+    names = "folded_name", "folded_label"
     distances = {"damerau": similarity.damerau(*names), "hamming": similarity.hamming(*names)}
-    return scoring.compare(_name_pairs(spark, input_dir), [names, distances]).select("fid", "entity", *distances)
+    return scoring.compare(_name_pairs(spark, input_dir), [distances]).select("fid", "entity", *distances)
 
 
 def phonetic_matches(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -61,15 +61,15 @@ def phonetic_matches(spark: SparkSession, input_dir: str) -> DataFrame:
 def name_points(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score how well the names agree for every place and entity within 50 km: one half of the match score."""
     graph = Graph.read(spark, input_dir)
-    pairs = described_pairs(read_places(spark, input_dir), graph, scoring.NAME_FIELDS, [alias_lookup(graph)])
+    pairs = described_pairs(read_places(spark, input_dir), graph, scoring.NAME_FIELDS, [alias_lookup(graph.aliases())])
     scored = scoring.compare(pairs, scoring.names())
     return scored.selectExpr("fid", "entity", "best_similarity", "name_status", "in_aliases", "name_points AS points")
 
 
 def evidence_points(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score country, pages, distance and ids for every place and entity within 50 km: the other half of the score."""
-    graph = Graph.read(spark, input_dir)
-    pairs = described_pairs(read_places(spark, input_dir), graph, scoring.EVIDENCE_FIELDS, [ext_id_lookup(graph)])
+    places, graph = read_places(spark, input_dir), Graph.read(spark, input_dir)
+    pairs = described_pairs(places, graph, scoring.EVIDENCE_FIELDS, [ext_id_lookup(graph.ext_ids())])
     points = scoring.rounded("evidence_points").alias("points")
     return scoring.compare(pairs, scoring.evidence()).select("fid", "entity", "ext_id_status", "link_status", points)
 

@@ -7,9 +7,9 @@ from placeknot.functions.ids import ext_id
 from placeknot.functions.text import fold, fold_each, split_list
 from placeknot.graph.profiles import LIST_FIELDS
 from placeknot.matching.audit import UNKNOWN_DISTANCE
-from placeknot.matching.matcher import gate_step, stored_layout, written_lists
+from placeknot.matching.matcher import gate_step, stored_layout
 from placeknot.matching.nearby import located
-from placeknot.matching.scoring import with_score
+from placeknot.matching.scoring import with_score, with_spellings
 from placeknot.operators.joins import skew_join
 from placeknot.operators.lineage import materialize
 from placeknot.operators.parallel import use_all_cores
@@ -60,7 +60,7 @@ def score_replies(spark: SparkSession, input_dir: str, output_dir: str | None =
         "has_sister_city": F.expr("sister_city <> ''"),
         "population": F.expr("try_cast(population AS BIGINT)"),
     }
-    pairs = skew_join(findings, read_places(spark, input_dir), "fid").withColumns(facts | written_lists())
+    pairs = skew_join(with_spellings(findings), with_spellings(read_places(spark, input_dir)), "fid").withColumns(facts)
     matches = Outputs.at(spark, output_dir).table("reply_matches", stored_layout(with_score(pairs)))
     return matches.select("fid", "entity", "step", "score", "name_status", "ext_id_status", "link_status")
 

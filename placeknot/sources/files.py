@@ -1,5 +1,7 @@
 """Questions about paths on any file system that Spark can read, and the CSV dialect."""
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -28,11 +30,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int]:
-    """The modification time, size and number of files of a file or folder; they change when it is rewritten."""
-    file_system, location = _locate(spark, path)
-    content = file_system.getContentSummary(location)
-    return file_system.getFileStatus(location).getModificationTime(), content.getLength(), content.getFileCount()
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the path, size and time of every data file under the paths. No content is read.
+
+    The times of folders play no part; object stores do not keep them.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return files.selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:

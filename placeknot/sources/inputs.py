@@ -30,7 +30,7 @@ def _existing(spark: SparkSession, path: str) -> str:
 def input_version(spark: SparkSession, input_dir: str, names: Sequence[str]) -> str:
     """A text that changes whenever one of the named tables does."""
     paths = (f"{input_dir}/{name}.{extension}" for name in names for extension in ("parquet", "csv"))
-    return repr([(path, fingerprint(spark, path)) for path in paths if exists(spark, path)])
+    return fingerprint(spark, [path for path in paths if exists(spark, path)])
 
 
 def read_checked(spark: SparkSession, name: str, paths: Sequence[str], exact: bool = False) -> DataFrame:

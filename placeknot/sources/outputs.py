@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeknot.operators.lineage import fresh_path
-from placeknot.sources.files import CSV_OPTIONS
+from placeknot.sources.files import CSV_OPTIONS, exists
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,10 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def is_complete(self, name: str) -> bool:
+        """Whether the last write of this name finished."""
+        return exists(self.spark, self.path(f"{name}/_SUCCESS"))
+
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

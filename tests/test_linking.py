@@ -1,19 +1,23 @@
 """The end-to-end jobs: what they store, and how they resume."""
 
+import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from placeknot.matching import matcher
+from placeknot.matching.matcher import Matcher
 from placeknot.plain_sql import plain_sql
 from placeknot.plans.auditing import describe_links
 from placeknot.plans.linking import Sharding, full_sharded_run, link_places, match_places
 from placeknot.plans.searching import label_candidates
+from placeknot.sources.inputs import input_version, read_places
 from placeknot.sources.selection import PlaceSelection
 from placeknot.sources.sharded_table import ShardedTable
 from tests.compare import assert_same_rows, connect
-from tests.tables import read_text, write_tables
+from tests.plans import final_plan, settings
+from tests.tables import arrow_table, read_text, write_tables
 
 CITY_RULE = (1, 1, "Q11", [], None, None, None, [], None)
 
@@ -63,27 +67,43 @@ def test_link_places_scores_gates_and_replaces_its_tables(spark, town_dir, tmp_p
     stored = matches.where("fid = 1 AND entity = 'Q1'").first()
     assert (stored.place_key, stored.entity_aliases, stored.jaro_winkler) == ("1#Almeda#Norland##", "#Almeda#", 1)
     assert stored.written_at is not None
+    assert [row.fid for row in spark.table("validated").collect()] == [1]
 
     assert link_places(spark, town_dir, str(output), PlaceSelection(fid="2")).collect() == [best[2]]
     assert spark.read.parquet(str(output / "matches")).count() == 2
     assert read_text(output / "reports/by_score_band")[-1] == "S0|1|"
 
 
-def test_huge_lists_are_stored_once_and_still_count(spark, tmp_path):
-    aliases = [f"Alias {number}" for number in range(matcher.MAX_INLINE_LIST_BYTES // 8)] + ["Almeda"]
+def test_every_match_holds_the_whole_lists_of_its_entity(spark, tmp_path):
+    aliases = [f"Alias {number}" for number in range(2000)] + ["Almeda"]
     input_dir = write_tables(
         tmp_path / "in",
-        places=[place(1)],
-        claims=[("Q1", "instance_of", "Q11", "best")],
-        entity_names=[("Q1", "en", "alt", alias) for alias in aliases],
+        places=[place(1, ext_id_raw="5.0"), place(2, ext_id_raw="5.0")],
+        claims=[("Q1", "instance_of", "Q11", "best"), ("Q1", "ext_id", "5", "best")],
+        entity_names=[("Q11", "en", "label", "city"), *(("Q1", "en", "alt", alias) for alias in aliases)],
         coords=[("Q1", 100.0, 0.0)],
         search_rules=[CITY_RULE],
     )
     match_places(spark, input_dir, str(tmp_path / "out"))
-    stored = spark.read.parquet(str(tmp_path / "out/matches")).first()
-    assert stored.in_aliases and stored.entity_aliases is None
-    lists = spark.read.parquet(str(tmp_path / "out/long_entity_lists")).first()
-    assert lists.entity_aliases == f"#{'#'.join(sorted(aliases))}#"
+    stored = spark.read.parquet(str(tmp_path / "out/matches"))
+    rows = stored.select("entity_aliases", "entity_types", "entity_ext_ids", "in_aliases", "ext_id_status").collect()
+    assert rows == [(f"#{'#'.join(sorted(aliases))}#", "#city#", "#5#", True, "EQ")] * 2
+
+
+def test_only_candidates_are_profiled_and_no_pair_shuffles_their_lists(spark, odd_dir):
+    one_place = read_places(spark, odd_dir).where("lon BETWEEN 9 AND 11 AND lat BETWEEN 47 AND 49").orderBy("fid").limit(1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = Matcher.read(spark, odd_dir).candidates(one_place)
+        above_last_join = final_plan(found.match_table()).partition("SortMergeJoin")[0]
+    candidates = {row.entity for row in found.pairs.collect()}
+    assert 0 < len(candidates) < 40 and {row.entity for row in found.details.collect()} == candidates
+    assert not {"aliases", "types", "ext_ids"} & set(found.pairs.columns) and "Exchange" not in above_last_join
+
+
+def test_a_description_lists_all_points_of_the_entity(spark, tmp_path):
+    coords = [("Q1", 100.0, 0.5), ("Q1", 100.0, -0.5), ("Q1", 100.0, 0.5), ("Q1", 200.0, 0.0)]
+    describe_links(spark, write_tables(tmp_path / "in", places=[place(1, link="Q1")], coords=coords), str(tmp_path))
+    assert pq.read_table(tmp_path / "descriptions")["location"].to_pylist() == ["POINT(100.0 -0.5)#POINT(100.0 0.5)"]
 
 
 def test_an_entity_with_many_labels_and_many_points_is_found(spark, tmp_path):
@@ -106,29 +126,43 @@ def test_describe_links_stores_the_selected_places_in_full(spark, town_dir, tmp_
     assert "Wrote 1 link descriptions" in caplog.messages
 
 
-def test_a_failed_run_merges_nothing_and_resumes_with_the_unfinished_shards(spark, town_dir, tmp_path, monkeypatch):
-    output, sharding = str(tmp_path / "out"), Sharding(shard_count=3, shards_per_wave=2)
-    write, written = ShardedTable.write, []
+def test_a_failure_costs_only_the_output_that_failed(spark, town_dir, tmp_path, monkeypatch):
+    output, sharding = str(tmp_path / "out"), Sharding(shard_count=3, at_a_time=1)
+    write, written, failing = ShardedTable.write, [], {("descriptions", 1)}
 
-    def fail_after_writing_wrong_rows(table, rows, shards):
-        if shards == [0, 1]:
-            return write(table, rows, shards)
-        rows.withColumn("fid", F.lit(99).cast("bigint")).write.parquet(table.path("rows"), "append", ["shard"])
-        raise OSError("made-up failure")
+    def record_or_fail_after_wrong_rows(table, rows, shard):
+        if (table.name, shard) in failing:
+            torn = Path(table.outputs.path(table.part(shard)))
+            torn.mkdir(parents=True)
+            pq.write_table(rows.withColumn("fid", F.lit(99).cast("bigint")).toArrow(), torn / "part-torn.parquet")
+            raise OSError("made-up failure")
+        written.append((table.name, shard))
+        write(table, rows, shard)
 
-    monkeypatch.setattr(ShardedTable, "write", fail_after_writing_wrong_rows)
+    monkeypatch.setattr(ShardedTable, "write", record_or_fail_after_wrong_rows)
     with pytest.raises(OSError, match="made-up"):
         full_sharded_run(spark, town_dir, output, sharding=sharding)
+    assert written == [("matches", 0), ("descriptions", 0), ("matches", 1)]
     assert not any(Path(output, table).exists() for table in ("matches", "descriptions", "ranked"))
 
-    def record(table, rows, shards):
-        written.append(shards)
-        write(table, rows, shards)
-
-    monkeypatch.setattr(ShardedTable, "write", record)
+    failing.clear()
     expected = connect(town_dir).sql(plain_sql(full_sharded_run)).to_arrow_table()
     for _ in range(2):
         assert_same_rows(full_sharded_run(spark, town_dir, output, sharding=sharding).toArrow(), expected)
-        assert written == [[2], [2]]
+        assert written[3:] == [("descriptions", 1), ("matches", 2), ("descriptions", 2)]
     assert [row.fid for row in spark.table("link_triage").collect()] == [1, 2, 3, 4]
     assert spark.table("validated").count() == 1 and spark.table("update_list").isEmpty()
+
+
+def test_a_rewrite_of_the_same_size_starts_a_new_run_and_a_touched_folder_does_not(spark, tmp_path):
+    part = tmp_path / "coords.parquet" / "part-0.parquet"
+    part.parent.mkdir()
+
+    def size_and_version(lon):
+        pq.write_table(arrow_table("coords", [("Q1", lon, 0.0)]), part, compression="none")
+        return part.stat().st_size, input_version(spark, str(tmp_path), ["coords"])
+
+    (size, version), (new_size, new_version) = size_and_version(1.0), size_and_version(2.0)
+    assert size == new_size and version != new_version
+    os.utime(part.parent, (0, 0))
+    assert input_version(spark, str(tmp_path), ["coords"]) == new_version
