@@ -9,10 +9,18 @@ from placeknot.jobs import all_jobs
 from placeknot.session import build_session
 from placeknot.sources.inputs import InputError
 from placeknot.sources.outputs import Outputs
-from placeknot.sources.selection import ALL_PLACES, PlaceSelection
+from placeknot.sources.selection import PlaceSelection
 
 _SELECTION_OPTIONS = (*PlaceSelection.attributes(), "only_linked", "only_unlinked", "shard")
 
+# The further parameters of some jobs that the command line offers.
+_JOB_OPTIONS = {
+    "reuse_tables": {"action": "store_true", "help": "post-process the stored tables without searching again"},
+    "edited_dir": {"help": "the folder that holds the edited places"},
+    "earlier_dir": {"help": "the output folder of the run to bring up to date"},
+    "deliveries": {"nargs": "+", "default": (), "metavar": "PATH", "help": "one input per worker, inside input_dir"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
@@ -39,6 +47,9 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     parser.add_argument("input_dir", help="the folder that holds the input tables")
     parser.add_argument("--output-dir", help="where the job's tables go, and its result under results/JOB")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows of the result to print")
+    for name, keywords in _JOB_OPTIONS.items():
+        if _takes(job, name):
+            parser.add_argument(f"--{name.replace('_', '-')}", **keywords)
     if _takes(job, "selection"):
         filters = parser.add_argument_group("places to work on")
         for attribute in PlaceSelection.attributes():
@@ -50,10 +61,10 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
 
 def _run(job: Callable, options: argparse.Namespace) -> None:
     spark = build_session()
-    arguments = {"output_dir": options.output_dir, "selection": ALL_PLACES}
+    arguments = {name: getattr(options, name) for name in ("output_dir", *_JOB_OPTIONS) if _takes(job, name)}
     if _takes(job, "selection"):
         arguments["selection"] = PlaceSelection(**{name: getattr(options, name) for name in _SELECTION_OPTIONS})
-    result = job(spark, options.input_dir, **{name: value for name, value in arguments.items() if _takes(job, name)})
+    result = job(spark, options.input_dir, **arguments)
     if options.output_dir:
         result = Outputs(spark, options.output_dir).table(f"results/{options.job}", result)
     if options.show:

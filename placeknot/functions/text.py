@@ -30,23 +30,24 @@ _BASE_LETTERS = {
 }
 
 
-def _fold_sql(text: str) -> str:
+def fold_column(text: Column) -> Column:
+    """The text without Latin accents and ligatures. Case and other scripts stay."""
     # translate() deletes the marks, which have no counterpart in its last argument.
-    folded = f"translate({text}, '{''.join(_BASE_LETTERS)}{_COMBINING_MARKS}', '{''.join(_BASE_LETTERS.values())}')"
+    folded = F.translate(text, "".join(_BASE_LETTERS) + _COMBINING_MARKS, "".join(_BASE_LETTERS.values()))
     for letter, spelling in PLAIN_SPELLINGS.items():
         if len(spelling) > 1:
-            folded = f"replace({folded}, '{letter}', '{spelling}')"
-    return f"IF(octet_length({text}) = length({text}), {text}, {folded})"
+            folded = F.replace(folded, F.lit(letter), F.lit(spelling))
+    return folded
 
 
 def fold(text: str) -> Column:
-    """The text without Latin accents and ligatures. Case and other scripts stay."""
-    return F.expr(_fold_sql(text))
+    """`fold_column` for an SQL expression, with no work where the text is ASCII."""
+    return F.when(F.expr(f"octet_length({text}) = length({text})"), F.expr(text)).otherwise(fold_column(F.expr(text)))
 
 
 def fold_each(texts: str) -> Column:
     """`fold` applied to every element of an array."""
-    return F.expr(f"transform({texts}, element -> {_fold_sql('element')})")
+    return F.transform(texts, fold_column)
 
 
 def or_empty(column: str) -> Column:

@@ -27,6 +27,7 @@ DELETION_FIELDS = ("is_disambiguation", "is_located", *_HUMAN_PAGES)
 TRIAGE_FIELDS = (*DELETION_FIELDS, "countries")
 BOT_PAGE_FIELDS = ("page_en", "page_es", "page_ru", "page_ceb")
 
+MUST_GO = "startswith(triage, 'DEL-')"
 ONLY_BOT_PAGE = "page_ceb <> '' AND concat(page_en, page_es, page_ru) = ''"
 
 _SINGLE_FIELDS = (
@@ -90,9 +91,13 @@ def deletion_reason() -> Column:
 
 def replacements(best: DataFrame, graph: Graph) -> DataFrame:
     """The good ones of some materialized best matches whose present link must go, with the `reason`."""
-    linked = best.where(f"{GOOD} AND link <> ''")
-    doomed = link_profiles(linked, graph, DELETION_FIELDS).select("link", deletion_reason().alias("reason"))
-    return with_link_profile(linked, doomed.where("reason IS NOT NULL")).select(*best.columns, "reason")
+    return replacements_by_profile(best, link_profiles(best.where(GOOD), graph, DELETION_FIELDS))
+
+
+def replacements_by_profile(best: DataFrame, profiles: DataFrame) -> DataFrame:
+    """`replacements` where the `link_profiles` are at hand."""
+    doomed = profiles.select("link", deletion_reason().alias("reason")).where("reason IS NOT NULL")
+    return with_link_profile(best.where(f"{GOOD} AND link <> ''"), doomed).select(*best.columns, "reason")
 
 
 def with_triage(links: DataFrame, exempt_countries: DataFrame | None = None) -> DataFrame:
@@ -132,9 +137,9 @@ def audit_views(triaged: DataFrame, ranked: DataFrame) -> dict[str, DataFrame]:
     disambiguations = triaged.where("is_disambiguation")
     return {
         "link_triage": triaged.orderBy("fid"),
-        "bot_page_links": triaged.where(ONLY_BOT_PAGE),
-        "disambiguation_links": disambiguations,
-        "disambiguation_suggestions": ranked.join(disambiguations, "fid", "left_semi"),
-        "update_list": ranked.where(GOOD).join(triaged.where("startswith(triage, 'DEL-')"), "fid", "left_semi"),
+        "bot_pages": triaged.where(ONLY_BOT_PAGE),
+        "disambiguation": disambiguations,
+        "suggestions": ranked.join(disambiguations, "fid", "left_semi"),
+        "update_list": ranked.where(GOOD).join(triaged.where(MUST_GO).selectExpr("fid", "triage AS reason"), "fid"),
         "country_name_diffs": country_name_counts(triaged),
     }

@@ -14,16 +14,16 @@ def current_rows(delivered: DataFrame) -> DataFrame:
     return first_row(delivered, ["fid", "entity"], [F.desc("written_at"), F.desc("row_id")])
 
 
+def with_statuses(matches: DataFrame) -> DataFrame:
+    """Add `link_status` and `ext_id_status` as they follow from the stored text of a match."""
+    same_ext_id = "ext_id <> '' AND contains(entity_ext_ids, concat('#', ext_id, '#'))"
+    has_ext_id = "entity_ext_ids NOT IN ('', '##')"
+    return matches.withColumns({"link_status": link_status(), "ext_id_status": ext_id_status(same_ext_id, has_ext_id)})
+
+
 def as_match_table(delivered: DataFrame) -> DataFrame:
     """The current rows, with the key and the statuses that ranking expects of a match table."""
-    same_ext_id = "ext_id <> '' AND contains(entity_ext_ids, concat('#', ext_id, '#'))"
-    return current_rows(delivered).withColumns(
-        {
-            "place_key": place_key(),
-            "link_status": link_status(),
-            "ext_id_status": ext_id_status(same_ext_id, "entity_ext_ids NOT IN ('', '##')"),
-        }
-    )
+    return with_statuses(current_rows(delivered).withColumn("place_key", place_key()))
 
 
 def read_matches(spark: SparkSession, input_dir: str) -> DataFrame:

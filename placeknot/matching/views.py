@@ -22,7 +22,7 @@ _RANKED_VIEWS = {
     "f2_good": "match_status = 'F2_GOOD'",
     "f3_medium": "match_status = 'F3_MEDIUM'",
     "link_diffs": f"{CONTRADICTS_LINK} AND NOT in_top_three",
-    "close_link_diffs": f"{CONTRADICTS_LINK} AND in_top_three",
+    "close_diffs": f"{CONTRADICTS_LINK} AND in_top_three",
     "new_links": NEW_LINK,
     "validated": VALIDATED,
     "not_validated": f"NOT ({VALIDATED})",

@@ -2,36 +2,49 @@
 
 The folder `sql` beside a job holds a file under the job's name. These statements follow the definitions directly,
 comparing all pairs where the jobs search cleverly, so they suit small inputs only. The tests hold the jobs to them.
-Definitions that several statements use lie in plans/sql/common, one per file, and are put in front by name.
+
+A statement may read from another one, or from a definition in plans/sql/common, by name. `{{A for B: query}}` is the
+query with the definition A standing in wherever it, or anything that it builds on, reads B.
 """
 
 import re
 from collections.abc import Callable
 from functools import cache
 from importlib.resources import files
+from itertools import batched
+
+_SOURCE = re.compile(r"(?:(?<=FROM )|(?<=JOIN ))\w+")
+_SUBSTITUTION = re.compile(r"\{\{(\w+) for (\w+):(.*?)\}\}", re.DOTALL)
 
 
 def plain_sql(job: Callable) -> str | None:
     """The statement for a job over views named after the input tables, or None if SQL cannot state its result."""
-    source = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    source = files(job.__module__) / "sql" / f"{job.__name__}.sql"
     return expand(source.read_text("utf-8")) if source.is_file() else None
 
 
-def expand(statement: str) -> str:
-    """The statement with all common definitions that it uses, directly or not."""
-    definitions, used = _common_definitions(), {}
+def expand(statement: str, stand_in: str = "", replaced: str = "") -> str:
+    """The statement with all definitions that it uses, directly or not."""
+    definitions, used = _definitions(), {}
 
-    def visit(text: str) -> None:
-        for name in re.findall(r"(?:FROM|JOIN)\s+(\w+)", text):
+    def resolved(text: str, owner: str = "") -> str:
+        def source(found: re.Match) -> str:
+            name = stand_in if found[0] == replaced and owner != stand_in else found[0]
             if name in definitions and name not in used:
-                visit(definitions[name])
-                used[name] = f"{name} AS (\n{definitions[name]})"
+                used[name] = f"{name} AS (\n{resolved(definitions[name], name)})"
+            return name
+
+        return _SOURCE.sub(source, text)
 
-    visit(statement)
-    return "WITH {}\nSELECT * FROM (\n{})".format(",\n".join(used.values()), statement) if used else statement
+    first, *rest = _SUBSTITUTION.split(statement)
+    body = resolved(first)
+    for name, table, query, following in batched(rest, 4):
+        body += expand(query, name, table) + resolved(following)
+    return "WITH {}\nSELECT * FROM (\n{})".format(",\n".join(used.values()), body) if used else body
 
 
 @cache
-def _common_definitions() -> dict[str, str]:
-    folder = files("placeknot.plans") / "sql" / "common"
-    return {source.name.removesuffix(".sql"): source.read_text("utf-8") for source in folder.iterdir()}
+def _definitions() -> dict[str, str]:
+    folder = files("placeknot.plans") / "sql"
+    sources = (source for place in (folder, folder / "common") for source in place.iterdir() if source.is_file())
+    return {source.name.removesuffix(".sql"): source.read_text("utf-8") for source in sources}

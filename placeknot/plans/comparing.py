@@ -16,8 +16,8 @@ from placeknot.operators.joins import skew_join
 from placeknot.operators.lineage import materialize
 from placeknot.operators.parallel import use_all_cores
 from placeknot.operators.ranking import first_row
-from placeknot.operators.romanize import has_non_latin_letter, romanized, skeleton
-from placeknot.sources.inputs import read_places
+from placeknot.operators.romanize import has_non_latin_letter, romanized, romanizer, skeleton
+from placeknot.sources.inputs import read_places, read_table
 
 
 def fold_names(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -66,6 +66,20 @@ def name_points(spark: SparkSession, input_dir: str) -> DataFrame:
     return scored.selectExpr("fid", "entity", "best_similarity", "name_status", "in_aliases", "name_points AS points")
 
 
+def romanized_name_points(spark: SparkSession, input_dir: str) -> DataFrame:
+    """`name_points` with all texts spelt in Latin letters first, so that a name in another script earns points too.
+
+    `ru_similarity` compares the place's name with the Russian label of an entity that has no English one.
+    """
+    places, graph = read_places(spark, input_dir), Graph.read(spark, input_dir)
+    spell = romanizer(read_table(spark, input_dir, "spellings"))
+    pairs = described_pairs(places, graph, scoring.NAME_FIELDS, [alias_lookup(graph.aliases(), spell)], spell)
+    scored = scoring.compare(pairs, scoring.names()).withColumn("ru_similarity", scoring.rounded("ru_similarity"))
+    return scored.selectExpr(
+        "fid", "entity", "ru_similarity", "best_similarity", "name_status", "in_aliases", "name_points AS points"
+    )
+
+
 def evidence_points(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score country, pages, distance and ids for every place and entity within 50 km: the other half of the score."""
     places, graph = read_places(spark, input_dir), Graph.read(spark, input_dir)

@@ -1,7 +1,7 @@
 """Jobs that merge and rank the candidate rows that outside workers deliver."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,37 +9,44 @@ from pyspark.sql import functions as F
 from placeknot.conventions import EXT_ID_STEP, LAST_CLASS_STEP
 from placeknot.matching import views
 from placeknot.matching.deliveries import as_match_table, read_matches
-from placeknot.matching.matcher import ALWAYS_SEARCH_LABELS, CONVINCING_SCORE, gate_step
+from placeknot.matching.matcher import ALWAYS_SEARCH_LABELS, CONVINCING_SCORE, MATCH_COLUMNS, gate_step
 from placeknot.matching.ranking import best_matches, best_of, graded_matches, ranked_matches, top_candidates
 from placeknot.operators.joins import with_membership
 from placeknot.operators.parallel import concurrently
 from placeknot.operators.ranking import require_unique
-from placeknot.sources.files import subfolders
-from placeknot.sources.inputs import flagged_countries, read_checked, read_table
+from placeknot.sources.inputs import InputError, flagged_countries, read_checked, read_table
 from placeknot.sources.outputs import Outputs
 
 NO_SCORE = -1000
 
 
 def merge_shards(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, deliveries: Sequence[str] = ()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    deliveries: Sequence[str] = (),
+    shards: Sequence[int] = (),
 ) -> DataFrame:
     """Merge the workers' deliveries into the table `merged_matches`, in which reruns supersede earlier rows.
 
-    `deliveries` names one Parquet input per worker inside `input_dir`; each must exist and have the declared schema.
-    By default the rows of match_shards are filed by worker under `deliveries` in the output folder, and merged from
-    there.
+    `deliveries` names one Parquet input per worker inside `input_dir`. Each must exist and have the declared schema or
+    be a table that `match_places` wrote. Without them, the deliveries are the listed `shards` of match_shards, each of
+    which must be there, or else all that it holds.
     """
-    outputs = Outputs.at(spark, output_dir)
-    paths = [f"{input_dir}/{name}" for name in deliveries] or _file_by_worker(spark, input_dir, outputs)
-    merged = outputs.table("merged_matches", as_match_table(read_checked(spark, "match_shards", paths, exact=True)))
+    paths = [f"{input_dir}/{name}" for name in deliveries or ["match_shards.parquet"]]
+    delivered = read_checked(spark, "match_shards", paths, extras=MATCH_COLUMNS)
+    rows = delivered if deliveries else _shard_by_shard(delivered, shards)
+    merged = Outputs.at(spark, output_dir).table("merged_matches", as_match_table(rows))
     return merged.select("fid", "entity", "row_id", "shard", "place_key", "step", "distance_km", "score", "written_at")
 
 
-def _file_by_worker(spark: SparkSession, input_dir: str, outputs: Outputs) -> list[str]:
-    landed = read_checked(spark, "match_shards", [f"{input_dir}/match_shards.parquet"])
-    outputs.table("deliveries", landed.withColumn("worker", F.col("shard")), ["worker"])
-    return subfolders(spark, outputs.path("deliveries")) or landed.inputFiles()
+def _shard_by_shard(landed: DataFrame, shards: Sequence[int]) -> DataFrame:
+    """One scan per worker, whose filter skips the files of the others."""
+    present = {row.shard for row in landed.select("shard").distinct().collect()}
+    if absent := sorted(set(shards) - present):
+        raise InputError(f"match_shards lacks the shards {absent}")
+    scans = (landed.where(F.col("shard").eqNullSafe(shard)) for shard in set(shards) or present)
+    return reduce(DataFrame.union, scans, landed.limit(0))
 
 
 def rank_matches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeknot.functions.text import or_empty
+from placeknot.matching import reviews
 from placeknot.matching.deliveries import read_matches
 from placeknot.matching.grading import score_band
 from placeknot.matching.ranking import best_matches, ranked_matches
+from placeknot.matching.reviews import KNOWN_EXCEPTIONS
 from placeknot.matching.views import GOOD
-from placeknot.operators.joins import skew_join
 from placeknot.operators.lineage import materialize
 from placeknot.operators.parallel import concurrently
 from placeknot.operators.ranking import first_row, top_k
@@ -22,11 +22,8 @@ from placeknot.sources.review_list import accepted_lines, verdicts
 
 log = logging.getLogger(__name__)
 
-KNOWN_EXCEPTIONS = (1775,)
 SCORE_THRESHOLDS = (30, 60, 75, 90, 120, 150)
 
-_LINE_KEY = ["fid_text", "place_name"]
-
 
 def import_review_list(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the Markdown review list into the CSV file `accepted_links_csv` and the table `accepted_links`."""
@@ -41,10 +38,8 @@ def review_list_diffs(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, exceptions: Sequence[int] = KNOWN_EXCEPTIONS
 ) -> DataFrame:
     """Store `review_list_diffs`: lines that accept another entity than the plausible one that the matching chose."""
-    plausible = best_matches(read_matches(spark, input_dir)).where("score > 60 AND distance_km < 50")
-    best = _keyed_like_lines(plausible.where(~F.col("fid").isin(*exceptions)))
-    lines = accepted_lines(read_table(spark, input_dir, "review_lines")).withColumnRenamed("entity", "reviewed_entity")
-    differing = skew_join(lines, best, _LINE_KEY).where("reviewed_entity <> entity")
+    best, lines = best_matches(read_matches(spark, input_dir)), read_table(spark, input_dir, "review_lines")
+    differing = reviews.differing_lines(best, lines, exceptions)
     columns = ("line_id", "fid", "reviewed_entity", "entity", "score", "distance_km")
     details = ("place_name", "entity_label", "description", "entity_types", "page_en")
     stored = Outputs.at(spark, output_dir).table("review_list_diffs", differing.select(*columns, *details))
@@ -57,17 +52,12 @@ def apply_review_list(spark: SparkSession, input_dir: str, output_dir: str | Non
     Lines that name no place by its fid and present name go to `unmatched_lines`.
     """
     places = read_places(spark, input_dir)
-    lines = verdicts(read_table(spark, input_dir, "review_lines"))
-    placed = materialize(skew_join(lines, _keyed_like_lines(places.select("fid", "place_name")), _LINE_KEY, "left"))
-    winners = first_row(placed.where("fid IS NOT NULL"), ["fid"], [F.desc("line_id")])
-    reviewed = places.join(winners.select("fid", "line_id", "entity"), "fid", "left")
-
-    outputs = Outputs.at(spark, output_dir)
-    updated = reviewed.withColumn("link", F.coalesce("entity", "link")).select(*places.columns)
+    placed = materialize(reviews.placed_verdicts(places, read_table(spark, input_dir, "review_lines")))
+    reviewed, outputs = reviews.with_last_verdict(places, placed), Outputs.at(spark, output_dir)
     concurrently(
         spark,
-        partial(outputs.table, "reviewed_places", updated),
-        partial(outputs.table, "unmatched_lines", placed.where("fid IS NULL").select(*lines.columns)),
+        partial(outputs.table, "reviewed_places", reviews.reviewed_layer(reviewed)),
+        partial(outputs.table, "unmatched_lines", placed.where("fid IS NULL").drop("fid")),
     )
     links = reviewed.selectExpr("*", "coalesce(link, '') AS old_link", "coalesce(entity, link, '') AS new_link")
     return links.selectExpr("fid", "old_link", "new_link", "line_id", "old_link <> new_link AS changed")
@@ -77,7 +67,7 @@ def threshold_quality(spark: SparkSession, input_dir: str, thresholds: Sequence[
     """Measure precision and recall of the best matches against the editors' verdicts, at each score threshold."""
     lines = verdicts(read_table(spark, input_dir, "review_lines"))
     truths = first_row(lines, ["fid_text"], [F.desc("line_id")]).selectExpr("fid_text", "entity AS truth")
-    reviewed = _keyed_like_lines(best_matches(read_matches(spark, input_dir))).join(truths, "fid_text")
+    reviewed = reviews.keyed_like_lines(best_matches(read_matches(spark, input_dir))).join(truths, "fid_text")
     counts = ", ".join(
         f"struct({threshold} AS threshold, count(*) AS n_reviewed, count_if(score > {threshold}) AS n_proposed, "
         f"count_if(score > {threshold} AND entity = truth) AS n_right)"
@@ -107,7 +97,3 @@ def review_sample(spark: SparkSession, input_dir: str, per_band: int = 100, seed
     drawn = top_k(banded, ["score_band"], [F.xxhash64(F.lit(seed), "fid"), "fid"], per_band)
     sizes = banded.groupBy("score_band").agg(F.expr("count(*) AS stratum_size"))
     return drawn.join(sizes, "score_band").select(*banded.columns, "stratum_size")
-
-
-def _keyed_like_lines(features: DataFrame) -> DataFrame:
-    return features.withColumns({"fid_text": F.expr("STRING(fid)"), "place_name": or_empty("place_name")})

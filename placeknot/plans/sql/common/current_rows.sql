@@ -2,5 +2,4 @@
 SELECT *, coalesce(ext_id <> '' AND contains(entity_ext_ids, '#' || ext_id || '#'), false) AS agrees,
        row_number() OVER (PARTITION BY fid ORDER BY score DESC, length(entity), entity)::INT AS candidate_rank,
        score >= 0.8::DOUBLE * max(score) OVER (PARTITION BY fid) AS near_tie
-FROM (SELECT * FROM match_shards
-      QUALIFY row_number() OVER (PARTITION BY fid, entity ORDER BY written_at DESC, row_id DESC) = 1)
+FROM latest_rows

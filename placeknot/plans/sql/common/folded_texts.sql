@@ -1,15 +1,8 @@
 -- Every name that is ever compared, with its accent-free spelling.
-WITH texts(text) AS (
-    SELECT unnest([place_name, name_alt, ls_name, country, place_name || ',' || country, place_name || ',' || province])
-    FROM clean_places
-    UNION SELECT term FROM stated_terms
-    UNION SELECT unnest([entity_label, countries, '']) FROM entity_facts
-    UNION SELECT unnest([place_name, entity_label, '']) FROM match_shards
-    UNION SELECT unnest([entity_label, label_ru, country] || string_split(aliases, '#')) FROM reply_bindings),
-decomposed AS (
+WITH decomposed AS (
     SELECT text, array_to_string(
-        [IF(unicode(c) BETWEEN 192 AND 591, strip_accents(c), c) FOR c IN string_split(text, '')], '') AS bare
-    FROM texts),
+        [IF(unicode(c) BETWEEN 192 AND 591, strip_accents(c), c) FOR c IN string_split(unfolded, '')], '') AS bare
+    FROM compared_texts),
 spelt AS (
     SELECT text,
            translate(regexp_replace(bare, '[\x{300}-\x{36f}]', '', 'g'), 'øłđðıØŁĐÐ' || chr(160), 'olddiOLDD ') AS s

@@ -1,7 +1,7 @@
 -- The Jaro and Jaro-Winkler similarities of each pair. DuckDB compares bytes, so characters become single bytes first.
 WITH compared AS (
     SELECT origin, fid, entity,
-           unnest(['name', 'variant', 'variant', 'variant', 'variant', 'variant', 'country']) AS aspect,
+           unnest(['name', 'variant', 'variant', 'variant', 'variant', 'russian', 'country']) AS aspect,
            unnest([place_name, ls_name, name_alt, place_name || ',' || country, place_name || ',' || province,
                    place_name, country]) AS ours,
            unnest([entity_label, entity_label, entity_label, entity_label, entity_label,

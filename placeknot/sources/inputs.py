@@ -33,16 +33,17 @@ def input_version(spark: SparkSession, input_dir: str, names: Sequence[str]) ->
     return fingerprint(spark, [path for path in paths if exists(spark, path)])
 
 
-def read_checked(spark: SparkSession, name: str, paths: Sequence[str], exact: bool = False) -> DataFrame:
+def read_checked(spark: SparkSession, name: str, paths: Sequence[str], extras: Sequence[str] | None = None) -> DataFrame:
     """Parquet inputs with the schema of the table `name`, after checking that each exists and has those columns.
 
-    Spark alone would fill a missing column with nulls. With `exact`, further columns are refused too.
+    Spark alone would fill a missing column with nulls. If `extras` are named, any other further column is refused.
     """
     declared = {(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(SCHEMAS[name])}
 
     def check(path: str) -> None:
         found = set(spark.read.parquet(_existing(spark, path)).dtypes)
-        if wrong := (declared ^ found) if exact else (declared - found):
+        unknown = {field for field in found - declared if extras is not None and field[0] not in extras}
+        if wrong := (declared - found) | unknown:
             columns = ", ".join(sorted({column for column, _ in wrong}))
             raise InputError(f"{path} differs from the schema of {name} in: {columns}")
 

@@ -19,6 +19,7 @@ BAD_POINTS = [(None, 1.0), (1.0, None), (NAN, 0.0), (0.0, NAN), (181.0, 0.0), (0
 EDGE_POINTS = [(180.0, -16.0), (-180.0, -16.0), (5.0, 90.0), (-100.0, 90.0), (0.0, -90.0), (0.0, 0.0), (60.0, 30.0)]
 SCORES = [-1200, -500, -499, -10, -0.0, 0.0, 29, 30, 60, 75, 76, 80, 90, 100, 120, 125, 150, 200]
 DISTANCES = [-2.0, -1.0, 0.0, 4.9, 5.0, 10.0, 14.0, 15.0, 20.0, 30.0, 35.0, 50.0, 60.0, 100.0, 100.5]
+SPELLINGS = {**dict(zip("Алмеда", "Almeda")), "𠀀": "", "山": "ca", "川": "A a"}
 SITES = ["en", "de", "es", "fr", "pt", "ru", "zh", "ceb", "sv"]
 START = datetime(2025, 3, 3, tzinfo=UTC)
 
@@ -61,6 +62,7 @@ class OddWorld:
             "coords": self._redeliver([(entity, *self._point()) for entity in self._some(ENTITIES, 190) + ["Q8"] * 60]),
             "search_rules": SEARCH_RULES,
             "country_flags": [("Southia", "always_search_labels"), ("Union of Southia", "name_exempt")],
+            "spellings": [(glyph, latin, "any") for glyph, latin in SPELLINGS.items()],
             "review_lines": list(enumerate(self._review_lines(places))),
             "service_replies": self._redeliver([self._reply(request_id) for request_id in range(500)]),
             "match_shards": self._redeliver(self._delivered_rows(places)),
