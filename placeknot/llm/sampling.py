@@ -20,12 +20,14 @@ def bounded_sample(rows: DataFrame, limit: int, per: str | None = None) -> DataF
     Each stratum is first thinned to about twice the limit where its rows lie, so no task sees more than that.
     Repeated rows count once.
     """
-    columns = rows.columns
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)) / _LOTS
-    rows = rows.select(*columns, (F.xxhash64(per) if per else F.lit(0)).alias("stratum"), lot.alias("lot"))
-    sizes = materialize(rows.groupBy("stratum").agg(F.approx_count_distinct("doc_id").alias("size")))
-    thinned = id_join(sizes, "stratum")(rows).where(F.col("lot") * F.col("size") <= 2 * limit + 32).distinct()
-    draw = F.row_number().over(Window.partitionBy("stratum").orderBy("lot", *columns))
+    columns, wanted = rows.columns, 2 * limit + 32
+    lot, size = F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)) / _LOTS, F.approx_count_distinct("doc_id").alias("size")
+    if per is None:
+        thinned = rows.where(lot * rows.agg(size).first()[0] <= wanted).distinct()
+        return materialize(thinned.orderBy(lot, *columns).limit(limit))
+    sized = id_join(materialize(rows.groupBy(per).agg(size)), per)(rows)
+    thinned = sized.where(lot * F.col("size") <= wanted).distinct()
+    draw = F.row_number().over(Window.partitionBy(per).orderBy(lot, *columns))
     return materialize(thinned.withColumn("draw", draw).where(F.col("draw") <= limit).select(*columns))
 
 
