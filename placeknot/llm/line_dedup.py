@@ -19,6 +19,7 @@ from placeknot.operators.joins import id_join, probably_matching, skew_join
 from placeknot.operators.lineage import materialize
 
 _REFINEMENTS = 2
+_BLOCKS_WORTH_REFINING = 6
 _FINGERPRINT = "unhex(md5(line)) AS fingerprint"
 # Tells documents apart and orders them, also where ids are null or repeated.
 _DOCUMENT = "struct(CAST(doc_id AS LONG) AS doc_id, xxhash64(text) AS version) AS document"
@@ -149,23 +150,27 @@ def _cut(members: DataFrame, rules: LineRules, wanted: Column) -> DataFrame:
 
 
 def _in_tiles(members: DataFrame, rules: LineRules) -> DataFrame:
-    """The members with a `tile` of bounded size, such that any two with one key meet in some tile.
+    """The members with a `tile` of bounded size, such that each meets every indexed line of its key in some tile.
 
     Lines that crowd under one segment must also be close in what is left of them, so that rest is partitioned in turn.
-    Keys that are still crowded then are dealt into blocks, and every two blocks form a tile.
+    Keys that are still large then are dealt into blocks, the indexed lines into the first ones, and each of these
+    forms a tile with every block.
     """
     cost = F.greatest(F.octet_length("line") / rules.block_bytes, F.lit(1 / rules.block_lines))
-    spacious = []
+    sizes = F.ceil(F.sum(cost)).alias("blocks"), F.ceil(F.sum(cost * F.col("indexed").cast("int"))).alias("first_blocks")
+    too_crowded, settled = f"first_blocks > {_BLOCKS_WORTH_REFINING}", []
     for depth in range(_REFINEMENTS + 1):
         members = materialize(members)
-        crowded = materialize(members.groupBy("key").agg(F.ceil(F.sum(cost)).alias("blocks")).where("blocks > 1"))
-        members = id_join(crowded, "key", "left")(members).fillna(1, "blocks")
-        if depth == _REFINEMENTS or crowded.isEmpty():
+        large = materialize(members.groupBy("key").agg(*sizes).where("blocks > 1"))
+        members = id_join(large, "key", "left")(members).fillna(1, ["blocks", "first_blocks"]).where("first_blocks > 0")
+        if depth == _REFINEMENTS or large.where(too_crowded).isEmpty():
             break
-        spacious.append(members.where("blocks = 1"))
-        members = _cut(members.where("blocks > 1"), rules, F.lit(True))
-    seats = reduce(DataFrame.unionByName, spacious, members).selectExpr(
-        "*", "pmod(xxhash64(fingerprint), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"
+        settled.append(members.where(f"NOT {too_crowded}"))
+        members = _cut(members.where(too_crowded), rules, F.lit(True))
+    seats = reduce(DataFrame.unionByName, settled, members).selectExpr(
+        "*",
+        "pmod(xxhash64(fingerprint), IF(indexed, first_blocks, blocks)) AS own",
+        "explode(sequence(0, IF(indexed, blocks, first_blocks) - 1)) AS other",
     )
     return seats.withColumn("tile", F.expr("xxhash64(key, least(own, other), greatest(own, other))"))
 
