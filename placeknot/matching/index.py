@@ -5,10 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from placeknot.functions.ids import id_order
 from placeknot.graph.model import Graph
-from placeknot.operators.joins import salted_join, skew_join
+from placeknot.operators.joins import id_join, salted_join, skew_join
 from placeknot.operators.lineage import materialize
+from placeknot.operators.neighbours import nearest_candidates
 from placeknot.operators.radius import radius_join
+from placeknot.operators.ranking import first_row
 
 MANY = 32
 _SPRAWLING_CELL_KM = 300
@@ -62,6 +65,23 @@ class SearchIndex:
         also_found = radius_join(referred, self.sprawling_points, radius_km, ["entity"], _SPRAWLING_CELL_KM)
         return found.unionByName(also_found)
 
+    def nearest(self, centres: DataFrame, radius_km: float) -> DataFrame:
+        """A few rows of `entity` and `distance_km` per centre, among them its nearest entity with the same key."""
+
+        def search(asking: DataFrame, points: DataFrame, key: str, owner: str) -> DataFrame:
+            found = nearest_candidates(asking, points, owner, 1, by=[key], within_km=radius_km)
+            return found.select(*centres.drop("lon", "lat").columns, "entity", "distance_km")
+
+        asked_for = id_join(materialize(centres.select("search_key").distinct()), "search_key", "left_semi")
+        # Namesakes on the very same spot tie for every centre, so only the first in id order can win there.
+        points = materialize(first_row(asked_for(self.filed), ["search_key", "lon", "lat"], [id_order()]))
+        found = search(centres, points, "search_key", "entity")
+        if self.sprawling_keys is None or self.sprawling_keys.isEmpty():
+            return found
+        referred = salted_join(centres, self.sprawling_keys, ["search_key"])
+        own_points = self.sprawling_points.selectExpr("*", "entity AS owner")
+        return found.unionByName(search(referred, own_points, "entity", "owner"))
+
 
 def _frequent_entities(rows: DataFrame) -> DataFrame:
     return rows.groupBy("entity").count().where(f"count > {MANY}").select("entity")

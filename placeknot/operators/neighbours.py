@@ -1,34 +1,46 @@
 """Nearest and farthest neighbours, exact and without comparing all pairs. Points have `lon` and `lat`."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placeknot.functions.geo import chord_of
 from placeknot.operators.cell_tree import SLACK, CellTree, Effort, descend, level_for
 from placeknot.operators.joins import skew_join
 
 
 def nearest_candidates(
-    centres: DataFrame, points: DataFrame, owner: str, k: int, effort: Effort = Effort()
+    centres: DataFrame,
+    points: DataFrame,
+    owner: str,
+    k: int,
+    effort: Effort = Effort(),
+    by: Sequence[str] = (),
+    within_km: float = math.inf,
 ) -> DataFrame:
     """Pairs of centre and point, with `distance_km`, that include each centre's `k` nearest owners of points.
 
     An owner may have many distinct points. Only one of them counts towards the k, so k counted points are k owners.
+    Only points `within_km` that agree with the centre on the columns `by` are considered.
     """
-    anchors = points.groupBy(owner).agg(F.expr("min(struct(lon, lat)) AS anchor"))
-    marked = skew_join(points, anchors, owner).selectExpr(*points.columns, "struct(lon, lat) = anchor AS is_anchor")
-    outwards = Window.partitionBy("a_cell").orderBy("at_most")
+    anchors = points.groupBy(*by, owner).agg(F.expr("min(struct(lon, lat)) AS anchor"))
+    anchored = skew_join(points, anchors, [*by, owner])
+    marked = anchored.selectExpr(*points.columns, "struct(lon, lat) = anchor AS is_anchor")
+    outwards = Window.partitionBy(*by, "a_cell").orderBy("at_most")
     everything = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reach = F.lit(chord_of(within_km) + SLACK)
 
     def prune(pairs: DataFrame) -> DataFrame:
         return (
             pairs.withColumn("enough", F.when(F.sum("b_owners").over(outwards) >= k, F.col("at_most") + SLACK))
-            .withColumn("horizon", F.least("horizon", F.min("enough").over(everything)))
+            .withColumn("horizon", F.least("horizon", F.min("enough").over(everything), reach))
             .where("at_least <= horizon")
         )
 
-    return descend(CellTree(centres), CellTree(marked, owners="count_if(is_anchor)"), prune, 1, effort).point_pairs()
+    leaves = descend(CellTree(centres, by), CellTree(marked, by, owners="count_if(is_anchor)"), prune, 1, effort)
+    return leaves.point_pairs().where(F.col("distance_km") <= within_km)
 
 
 def closest_distance(

@@ -67,8 +67,23 @@ def flagged_countries(spark: SparkSession, input_dir: str, flag: str) -> DataFra
 def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that arrive in it."""
     _existing(spark, f"{input_dir}/{name}.parquet")
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = _stream_session(spark).readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a single file only when it is named by a pattern, hence the braces.
     return reader.parquet(f"{input_dir}/{{{name}.parquet}}")
+
+
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """On a single machine, a copy of the session with no more partitions than cores. A cluster's is used as it is.
+
+    Each partition has state stores of its own to commit with every batch, and adaptive execution cannot merge them.
+    """
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if not context.master.startswith("local") or int(spark.conf.get(partitions)) <= context.defaultParallelism:
+        return spark
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set(partitions, context.defaultParallelism)
+    return session

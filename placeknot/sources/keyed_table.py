@@ -6,16 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeknot.operators.joins import id_join
 from placeknot.operators.ranking import first_row
-from placeknot.sources.files import exists
+from placeknot.sources.files import exists, subfolders
 from placeknot.sources.outputs import Outputs
 
+_MERGE_FACTOR = 4
+_MAX_PUSHED_KEYS = 1_000
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table stored as numbered batches of changed rows, in which the latest batch wins for each key.
+    """A table stored as numbered batches of changed rows. For each key the row with the highest `version` counts.
 
-    A write costs as much as its batch, whatever the size of the table. Writing a batch number again replaces that
+    Every 4th batch takes in the three before it, every 16th the fifteen, and so on. So a reader opens a logarithmic
+    number of batches, and a row is rewritten a logarithmic number of times. Writing a batch number again replaces that
     batch, so a job that stopped midway can simply repeat it.
     """
 
@@ -23,17 +28,48 @@ class KeyedTable:
     name: str
     schema: str
     key: Sequence[str]
+    version: Sequence[str] = ("batch_no",)
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        """Store rows with distinct keys as one batch."""
-        rows.write.mode("overwrite").parquet(self.outputs.path(f"{self.name}/batch_no={batch_no}"))
-
-    def history(self) -> DataFrame:
-        """The rows of all batches, with `batch_no`."""
-        spark, path = self.outputs.spark, self.outputs.path(self.name)
-        schema = f"{self.schema}, batch_no BIGINT"
-        return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
-
-    def read(self) -> DataFrame:
-        """The latest row of each key."""
-        return first_row(self.history(), self.key, [F.desc("batch_no")]).drop("batch_no")
+        """Store rows with distinct keys as one batch, sorted so that a reader can skip to its keys."""
+        if absorbed := [number for number in self.live_batches(batch_no) if number > batch_no - _span(batch_no)]:
+            rows = self._newest(self._open(absorbed).unionByName(rows.withColumn("batch_no", F.lit(batch_no))))
+        rows.sortWithinPartitions(*self.key).write.mode("overwrite").parquet(self.outputs.path(self._batch(batch_no)))
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those for a materialized column of distinct `keys`. A few keys become a scan filter."""
+        rows = self._open(self.live_batches())
+        if keys is not None:
+            (column,), values = keys.columns, [value for (value,) in keys.take(_MAX_PUSHED_KEYS + 1)]
+            few = len(values) <= _MAX_PUSHED_KEYS
+            rows = rows.where(F.col(column).isin(values)) if few else id_join(keys, column, "left_semi")(rows)
+        return self._newest(rows)
+
+    def live_batches(self, before: float = float("inf")) -> list[int]:
+        """The numbers of the complete batches that no later one has taken in."""
+        spark, path, live = self.outputs.spark, self.outputs.path(self.name), []
+        folders = subfolders(spark, path) if exists(spark, path) else []
+        for number in sorted((int(folder.rpartition("=")[2]) for folder in folders), reverse=True):
+            if number < before and self.outputs.is_complete(self._batch(number)):
+                live.append(number)
+                before = number + 1 - _span(number)
+        return live
+
+    def _batch(self, number: int) -> str:
+        return f"{self.name}/batch_no={number}"
+
+    def _open(self, numbers: Sequence[int]) -> DataFrame:
+        reader = self.outputs.spark.read.schema(f"{self.schema}, batch_no BIGINT")
+        paths = [self.outputs.path(self._batch(number)) for number in numbers]
+        return reader.option("basePath", self.outputs.path(self.name)).parquet(*paths) if paths else reader.parquet()
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_row(rows, self.key, [F.desc(column) for column in self.version]).drop("batch_no")
+
+
+def _span(batch_no: int) -> int:
+    """How many batches the one with this number stands for, itself included."""
+    span = 1
+    while (batch_no + 1) % (span * _MERGE_FACTOR) == 0:
+        span *= _MERGE_FACTOR
+    return span

@@ -10,7 +10,6 @@ from placeknot.matching.deliveries import current_rows
 from placeknot.matching.index import SearchIndex
 from placeknot.matching.nearby import located, nearest_first
 from placeknot.matching.ranking import best_first
-from placeknot.operators.joins import id_join
 from placeknot.operators.lineage import materialize
 from placeknot.operators.parallel import concurrently
 from placeknot.operators.ranking import first_row, top_k
@@ -62,19 +61,19 @@ def stream_best_matches(
     """Keep every feature's best match in the table `winners` while workers deliver and redeliver rows.
 
     A rerun can lower a score and so bring back any former loser. All candidates are therefore kept, in the table
-    `candidate_versions` rather than in one state per feature, and each batch ranks the features it touches anew.
+    `candidate_versions` rather than in one state per feature, and each batch looks up the features it touches
+    and ranks them anew.
     """
     outputs = Outputs.at(spark, output_dir)
     delivered = stream_table(spark, input_dir, "match_shards", files_per_batch).select(*_VERSION_COLUMNS)
-    versions = KeyedTable(outputs, "candidate_versions", delivered.schema.toDDL(), ["fid", "entity"])
+    schema = delivered.schema.toDDL()
+    versions = KeyedTable(outputs, "candidate_versions", schema, ["fid", "entity"], version=["written_at", "row_id"])
     winners = KeyedTable(outputs, "winners", _WINNER_SCHEMA, ["fid"])
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        versions.upsert(current_rows(batch), batch_no)
-        history = versions.history()
-        touched = materialize(history.where(f"batch_no = {batch_no}").select("fid").distinct())
-        candidates = current_rows(id_join(touched, "fid", "left_semi")(history))
-        winners.upsert(_winners(candidates), batch_no)
+        arrived = materialize(current_rows(batch))
+        versions.upsert(arrived, batch_no)
+        winners.upsert(_winners(versions.read(materialize(arrived.select("fid").distinct()))), batch_no)
 
     drain(outputs, "winners", delivered, store)
     return winners.read()
@@ -103,7 +102,7 @@ def stream_place_suggestions(
     suggestions = KeyedTable(outputs, "suggestions", _SUGGESTION_SCHEMA, ["fid"])
 
     def store(places: DataFrame, batch_no: int) -> None:
-        namesakes = index.around(located(places, F.expr("place_name AS search_key")), SUGGESTION_KM)
+        namesakes = index.nearest(located(places, F.expr("place_name AS search_key")), SUGGESTION_KM)
         nearest = first_row(namesakes, ["fid"], [*nearest_first(), "distance_km"])
         suggested = places.select("fid", "link").join(nearest, "fid", "left")
         rows = suggested.selectExpr("fid", "entity", "distance_km", "(entity = link) IS TRUE AS agrees")
