@@ -6,13 +6,14 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from placeknot.operators.components import connected_components
 from placeknot.operators.joins import skew_join
 from placeknot.operators.lineage import materialize, materialize_pass
 from placeknot.operators.ranking import Order, first_row
 
 SWEEP_ROWS = 100_000
-_PASSES_BEFORE_SWEEP = 2
 _STALLED_SHARE = 0.9
 
 
@@ -21,15 +22,14 @@ def greedy_assignment(pairs: DataFrame, left: str, right: str, order: Order, swe
 
     A pair that comes first at both its ends is certain to be chosen, so a pass takes all such pairs at once and
     strikes out their rivals (Blelloch, Fineman and Shun, 2012). Chains of dependent choices would need a pass per
-    link; so when little is left, or the passes stall, the next `sweep_rows` pairs in order are settled in one go.
-    `pairs` is read several times and should be materialized.
+    link; so when the passes stall, each connected group of pairs has up to `sweep_rows` of its next pairs settled in
+    one go, all groups side by side. `pairs` is read several times and should be materialized.
     """
     remaining, chosen, size_before = pairs, [pairs.limit(0)], math.inf
     while size := remaining.count():
         pass_no = len(chosen)
-        stalled = size > _STALLED_SHARE * size_before and size_before - size < sweep_rows
-        if stalled or (size <= sweep_rows and pass_no > _PASSES_BEFORE_SWEEP):
-            winners = _sweep(remaining, left, right, order, sweep_rows)
+        if size > _STALLED_SHARE * size_before and size_before - size < sweep_rows:
+            winners = _sweep(remaining, left, right, order, math.ceil(size / sweep_rows))
         else:
             right_firsts = first_row(remaining, [right], order).select(left, right)
             winners = first_row(remaining, [left], order).join(right_firsts, [left, right], "left_semi")
@@ -41,7 +41,9 @@ def greedy_assignment(pairs: DataFrame, left: str, right: str, order: Order, swe
     return reduce(DataFrame.unionByName, chosen)
 
 
-def _sweep(pairs: DataFrame, left: str, right: str, order: Order, rows: int) -> DataFrame:
+def _sweep(pairs: DataFrame, left: str, right: str, order: Order, slices: int) -> DataFrame:
+    """Lay the groups end to end, cut them into equal slices, and let each slice settle the groups that begin in it."""
+
     def take_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         taken_left, taken_right = set(), set()
         for batch in batches:
@@ -53,5 +55,12 @@ def _sweep(pairs: DataFrame, left: str, right: str, order: Order, rows: int) ->
                     taken_right.add(other)
             yield batch.filter(pa.array(free, pa.bool_()))
 
-    next_pairs = pairs.orderBy(*order).limit(rows).coalesce(1).sortWithinPartitions(*order)
-    return next_pairs.mapInArrow(take_free, pairs.schema)
+    # A collision of hashes would only join two groups, which changes no choice.
+    ends = pairs.selectExpr("*", f"xxhash64(0, {left}) AS _left", f"xxhash64(1, {right}) AS _right")
+    groups = connected_components(ends.selectExpr("_left AS src", "_right AS dst")).toDF("_left", "_group")
+    tasks = max(slices, pairs.sparkSession.sparkContext.defaultParallelism)
+    laid_out = materialize(skew_join(ends, groups, "_left")).repartitionByRange(tasks, "_group", *order)
+    sliced = materialize(laid_out.withColumn("_slice", F.spark_partition_id()))
+    beginnings = sliced.groupBy("_group").agg(F.min("_slice").alias("_slice"))
+    next_pairs = skew_join(sliced, beginnings, ["_group", "_slice"]).repartition(tasks, "_slice")
+    return next_pairs.sortWithinPartitions(*order).select(*pairs.columns).mapInArrow(take_free, pairs.schema)

@@ -38,6 +38,23 @@ def reachable(roots: DataFrame, edges: DataFrame) -> DataFrame:
     return _flood(marks, materialize(edges.distinct()), ["root"]).select("root", "node")
 
 
+def subtree_sums(weights: DataFrame, parents: DataFrame) -> DataFrame:
+    """Each `node` of a forest with the summed `weight` of itself and all below it. `parents` is materialized.
+
+    In each pass a node hands what it has to the ancestor that it points to, and then points twice as far.
+    """
+    nodes = weights.groupBy("node").agg(F.sum("weight").alias("weight")).join(parents.toDF("node", "up"), "node", "full")
+    for pass_no in itertools.count(1):
+        nodes = materialize_pass(nodes, pass_no)
+        pointing = nodes.where("up IS NOT NULL")
+        if pointing.where("weight IS NOT NULL").isEmpty():
+            return nodes.where("weight IS NOT NULL").drop("up")
+        onward = skew_join(pointing, pointing.selectExpr("node AS up", "up AS further"), "up")
+        handed = pointing.selectExpr("up", "weight", "NULL").union(onward.selectExpr("node", "NULL", "further"))
+        gathered = nodes.selectExpr("node", "weight", "NULL AS up").union(handed).groupBy("node")
+        nodes = gathered.agg(F.sum("weight").alias("weight"), F.max("up").alias("up"))
+
+
 def cycle_groups(edges: DataFrame) -> DataFrame:
     """Each `node` on a cycle, and a number for its strongly connected `component`.
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeknot.graph.instances import instance_counts
 from placeknot.graph.model import Graph
 from placeknot.graph.rules import passed_rules, read_rules, root_classes
 from placeknot.operators.components import named_components
-from placeknot.operators.joins import id_join, skew_join
+from placeknot.operators.joins import skew_join
 from placeknot.operators.reachability import cycle_groups, transitive_closure
 from placeknot.sources.inputs import read_places
 
@@ -33,23 +34,8 @@ def class_members(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def class_instance_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count every class's instances without and with its subclasses, to see what a search rule would cost.
-
-    Entities with a single class, the great majority, cannot be counted twice, so their counts are simply summed up
-    the hierarchy. Only the others are expanded to their ancestors one by one.
-    """
-    graph = Graph.read(spark, input_dir)
-    join_ancestors = id_join(transitive_closure(graph.subclass_edges()).selectExpr("src AS obj", "dst"), "obj", "left")
-    instances = graph.statements("instance_of").select("entity", "obj").distinct()
-    versatile = instances.groupBy("entity").count().where("count > 1").selectExpr("entity", "entity AS individual")
-    weighted = skew_join(instances, versatile, "entity", "left").groupBy("individual", "obj").count()
-    return (
-        join_ancestors(weighted)
-        .groupBy(F.expr("coalesce(dst, obj) AS class_id"), "individual")
-        .agg(F.expr("sum(IF(dst <> obj, 0, count)) AS direct"), F.expr("sum(count) AS total"))
-        .groupBy("class_id")
-        .agg(F.expr("sum(direct) AS n_direct"), F.expr("sum(IF(individual IS NULL, total, 1)) AS n_total"))
-    )
+    """Count every class's instances without and with its subclasses, to see what a search rule would cost."""
+    return instance_counts(Graph.read(spark, input_dir))
 
 
 def step_entities(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,11 +4,14 @@ from collections import defaultdict
 import pytest
 
 from placeknot.operators import joins
+from placeknot.graph import instances
+from placeknot.graph.model import Graph
 from placeknot.operators.assignment import greedy_assignment
 from placeknot.operators.components import connected_components
 from placeknot.operators.reachability import cycle_groups, reachable, transitive_closure
 from placeknot.sources.literals import literal_table
 from tests import brute_force
+from tests.tables import write_tables
 
 
 def edge_table(spark, edges):
@@ -69,3 +72,14 @@ def test_greedy_assignment_equals_going_through_the_pairs(spark, sweep_rows):
     table = literal_table(spark, [(turn, *pair) for turn, pair in enumerate(pairs)], "turn INT, a INT, b INT")
     chosen = greedy_assignment(table, "a", "b", ["turn"], sweep_rows).select("a", "b").collect()
     assert sorted(chosen) == sorted(brute_force.greedy_assignment(pairs))
+
+
+def test_instances_on_a_long_chain_are_counted_without_the_closure(spark, tmp_path, monkeypatch):
+    depth, walks = 6000, []
+    monkeypatch.setattr(instances, "reachable", lambda *given: walks.append(reachable(*given)) or walks[0])
+    claims = [(f"C{n}", "subclass_of", f"C{n + 1}", "best") for n in range(depth - 1)]
+    claims += [(f"E{n}", "instance_of", f"C{n}", "normal") for n in range(depth)]
+    claims += [("E0", "instance_of", "C7", "best"), ("C3", "subclass_of", "C5", "best")]
+    counts = instances.instance_counts(Graph.read(spark, write_tables(tmp_path, claims=claims))).collect()
+    assert sorted(counts) == sorted((f"C{n}", 1 + (n == 7), n + 1) for n in range(depth))
+    assert walks[0].count() < 4 * depth

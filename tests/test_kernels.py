@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -53,3 +55,12 @@ def test_band_keys_agree_as_often_as_the_trigram_sets_overlap():
     keys = np.array(kernels.trigram_band_keys(pa.array([one, "abc", other + " bay", one]), 4000, 3).to_pylist())
     jaccard = len(sets[0] & sets[1]) / len(sets[0] | sets[1])
     assert (keys[0] == keys[1:]).mean(axis=1) == pytest.approx([0, jaccard**3, 1], abs=0.03)
+
+
+def test_a_long_label_in_a_full_batch_stays_within_a_fixed_budget():
+    pairs = [("abc", "abd" * 3000)] * 10_000
+    tracemalloc.start()
+    similarities = measure("jaro_winkler", pairs)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert set(similarities) == set(measure("jaro_winkler", pairs[:1])) and peak < 64 << 20
