@@ -25,13 +25,18 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def samples():
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder with sf0.01 and sf0.1.")
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def sample_dir(samples):
+    return os.path.join(samples, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples):
+    return os.path.join(samples, "sf0.1")
 
 
 @pytest.fixture(scope="session")
