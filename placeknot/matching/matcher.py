@@ -24,11 +24,11 @@ from placeknot.sources.inputs import flagged_countries
 CONVINCING_SCORE = 100
 ALWAYS_SEARCH_LABELS = "always_search_labels"
 
+_PLACE_TEXTS = ("place_name", "name_alt", "ls_name", "country", "province", "link")
 # The match table: the delivery that a row belongs to, place, entity, pair, name similarities and the time of the run.
 MATCH_COLUMNS = (
     "row_id", "shard",
-    "fid", "place_key", "place_name", "name_alt", "ls_name", "country", "province", "link", "ext_id",
-    "scale_rank", "label_rank", "nat_scale",
+    "fid", "place_key", *_PLACE_TEXTS, "ext_id", "scale_rank", "label_rank", "nat_scale",
     "entity", "entity_label", "name_ru", "description", "entity_country",
     "entity_types", "entity_ext_ids", "entity_aliases", "population", "has_sister_city",
     "page_en", "page_es", "page_ru", "page_zh", "page_ceb",
@@ -46,10 +46,11 @@ def gate_step(ext_id_column: str = "ext_id") -> Column:
 
 
 def stored_layout(scored: DataFrame) -> DataFrame:
-    """Scored pairs that hold the entity's whole profile, as rows of the match table."""
+    """Scored pairs that hold the entity's whole profile, as rows of the match table. Missing text is ''."""
     derived = {
         "row_id": F.xxhash64("fid", "entity", F.current_timestamp()),
         "shard": shard_of(),
+        **{column: F.coalesce(column, F.lit("")) for column in _PLACE_TEXTS},
         "place_key": place_key(),
         "scale_rank": F.col("scale_rank").cast("string"),
         "entity_country": F.col("countries"),

@@ -78,18 +78,22 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], block_rows
     """
     key_hash = _key_hash(left, right, on)
     left, right = left.withColumn("_hash", key_hash), right.withColumn("_hash", key_hash)
-    helper_keys = ["_hash"]
     hot_keys = materialize(_blocks_of_hot_keys(left, right, block_rows))
-    if block_pairs := hot_keys.selectExpr("sum(_left_blocks * _right_blocks)").first()[0]:
-        helper_keys += ["_left_salt", "_right_salt"]
-        join_blocks = id_join(hot_keys, "_hash", "left")
-        # A stated number of partitions is the only thing that keeps adaptive execution from merging the blocks again.
-        usual_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tasks = max(usual_tasks, min(block_pairs // _BLOCK_PAIRS_PER_TASK, _MAX_TASKS))
-        left = _salted(left, join_blocks, "left", "right").repartition(tasks, *helper_keys, *on)
-        right = _salted(right, join_blocks, "right", "left").repartition(tasks, *helper_keys, *on)
-    # The hint rules out a broadcast: size estimates ignore explode(), which usually feeds this join.
-    return left.join(right.hint("merge"), [*helper_keys, *on]).drop(*helper_keys)
+    block_pairs = hot_keys.selectExpr("sum(_left_blocks * _right_blocks)").first()[0]
+    # The hints rule out a broadcast: size estimates ignore explode(), which usually feeds this join.
+    if not block_pairs:
+        return left.join(right.hint("merge"), ["_hash", *on]).drop("_hash")
+
+    # Only a stated number of partitions keeps adaptive execution from merging the blocks again. The key columns travel
+    # as one, because Spark would take a constant one out of the join and then shuffle anew.
+    usual_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual_tasks, min(block_pairs // _BLOCK_PAIRS_PER_TASK, _MAX_TASKS))
+    keys, join_blocks = ["_hash", "_left_salt", "_right_salt", "_on"], id_join(hot_keys, "_hash", "left")
+    left, right = (
+        _salted(side, join_blocks, own, other).withColumn("_on", F.struct(*on)).drop(*on).repartition(tasks, *keys)
+        for side, own, other in ((left, "left", "right"), (right, "right", "left"))
+    )
+    return left.join(right.hint("merge"), keys).select("_on.*", "*").drop(*keys)
 
 
 def _blocks_of_hot_keys(left: DataFrame, right: DataFrame, block_rows: int) -> DataFrame:

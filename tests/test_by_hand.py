@@ -59,7 +59,7 @@ EXPECTED = {
     proposals.validated_name_diffs: ("place_name, entity_label", [("Almeda", "Álmeda")]),
     proposals.ext_id_disagreements: ("fid, ext_id", [(3, "7")]),
     proposals.disambiguation_suggestions: ("*", [(3, "Q50", "Q3", 121)]),
-    proposals.link_update_list: ("fid, reason", [(3, "DEL-disambiguation")]),
+    proposals.link_update_list: ("fid, reason", [(2, "DEL-no-page"), (3, "DEL-disambiguation")]),
     proposals.contested_entities: ("*", [("Q1", 2, 1, 150, 1)]),
     proposals.one_to_one_links: (
         "entity, is_first_choice", [("Q1", True), ("Q2", False), ("Q3", True), ("Q4", True), ("Q5", True)],
@@ -157,7 +157,9 @@ def test_link_updates_survive_a_stop_midway(spark, input_dir, tmp_path, monkeypa
         patch.setattr(KeyedTable, "upsert", stop_after_a_torn_update)
         proposals.apply_link_updates(spark, input_dir, str(tmp_path))
     changed = proposals.apply_link_updates(spark, input_dir, str(tmp_path)).where("outcome <> 'kept'")
-    assert sorted(changed.collect()) == [(3, "Q50", "Q3", "updated"), (4, None, "Q4", "inserted")]
+    assert sorted(changed.collect()) == [
+        (2, "Q2", "Q1", "updated"), (3, "Q50", "Q3", "updated"), (4, None, "Q4", "inserted"),
+    ]
 
 
 def test_exports_replace_those_of_an_earlier_run(spark, input_dir, tmp_path):
