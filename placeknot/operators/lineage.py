@@ -36,6 +36,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def compacted(materialized: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
+    """Read a checkpoint with no more tasks than its size calls for, however many partitions the shuffle before it had."""
+    cores = materialized.sparkSession.sparkContext.defaultParallelism
+    return materialized.coalesce(max(cores, materialized.coalesce(cores).count() // rows_per_task))
+
+
 def materialize_by(rows: DataFrame, part: Column) -> Callable[[int], DataFrame]:
     """Compute the rows once, and return a function that reads those with one value of `part` and no others."""
     path, parted = fresh_path(rows.sparkSession, "parts"), rows.withColumn("part_no", part)
