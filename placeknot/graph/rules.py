@@ -80,7 +80,8 @@ def passed_rules(graph: Graph, rules: DataFrame) -> DataFrame:
         f"{_FORBIDDEN} AS forbidden",
     )
     tested = conditions.selectExpr("explode(concat(array(trait), required, forbidden)) AS trait")
-    inherited = graph.classes_under(root_classes(rules)).selectExpr("'instance_of:' || class_id", "'under:' || root_class")
+    below_roots = graph.classes_under(root_classes(rules))
+    inherited = below_roots.selectExpr("'instance_of:' || class_id", "'under:' || root_class")
     meanings = materialize(tested.selectExpr("trait AS stated", "trait").distinct().union(inherited))
 
     from_claims = graph.statements().selectExpr("entity", f"explode({_CLAIM_TRAITS}) AS stated")

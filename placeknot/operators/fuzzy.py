@@ -64,8 +64,8 @@ def similar_trigram_sets(
 
     Each side is one column of distinct texts; `left` should be the smaller, and materialized. MinHash bands propose
     the pairs, and the true index is computed for each. A pair right at the threshold is missed with probability
-    `miss_rate`, a more similar one less often, equal texts never. Whether it is found depends on no other text. A larger
-    `band_size` gives fewer chance collisions, which pays for many millions of texts, and needs more bands.
+    `miss_rate`, a more similar one less often, equal texts never. Whether it is found depends on no other text. A
+    larger `band_size` gives fewer chance collisions, which pays for many millions of texts, and needs more bands.
     """
     (one,), (other,) = left.columns, right.columns
     band_miss = 1 - threshold**band_size

@@ -50,7 +50,8 @@ def id_join(ids: DataFrame, on: str | list[str], how: str = "inner") -> Callable
 def with_membership(rows: DataFrame, value: str, values: DataFrame, flag: str) -> DataFrame:
     """Add the column `flag`, never null: whether the expression `value` occurs in a table of one column."""
     listed = values.toDF("_value").distinct().withColumn(flag, F.lit(True))
-    return skew_join(rows.withColumn("_value", F.expr(value)), listed, "_value", "left").fillna(False, flag).drop("_value")
+    looked_up = skew_join(rows.withColumn("_value", F.expr(value)), listed, "_value", "left")
+    return looked_up.fillna(False, flag).drop("_value")
 
 
 def probably_matching(rows: DataFrame, others: DataFrame, key: str, other_keys: int) -> DataFrame:

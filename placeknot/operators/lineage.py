@@ -37,7 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def compacted(materialized: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
-    """Read a checkpoint with no more tasks than its size calls for, however many partitions the shuffle before it had."""
+    """Read a checkpoint with no more tasks than its size calls for, however many partitions it was written in."""
     cores = materialized.sparkSession.sparkContext.defaultParallelism
     return materialized.coalesce(max(cores, materialized.coalesce(cores).count() // rows_per_task))
 

@@ -43,7 +43,8 @@ def subtree_sums(weights: DataFrame, parents: DataFrame) -> DataFrame:
 
     In each pass a node hands what it has to the ancestor that it points to, and then points twice as far.
     """
-    nodes = weights.groupBy("node").agg(F.sum("weight").alias("weight")).join(parents.toDF("node", "up"), "node", "full")
+    own = weights.groupBy("node").agg(F.sum("weight").alias("weight"))
+    nodes = own.join(parents.toDF("node", "up"), "node", "full")
     for pass_no in itertools.count(1):
         nodes = materialize_pass(nodes, pass_no)
         pointing = nodes.where("up IS NOT NULL")

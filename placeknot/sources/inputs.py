@@ -33,7 +33,9 @@ def input_version(spark: SparkSession, input_dir: str, names: Sequence[str]) ->
     return fingerprint(spark, [path for path in paths if exists(spark, path)])
 
 
-def read_checked(spark: SparkSession, name: str, paths: Sequence[str], extras: Sequence[str] | None = None) -> DataFrame:
+def read_checked(
+    spark: SparkSession, name: str, paths: Sequence[str], extras: Sequence[str] | None = None
+) -> DataFrame:
     """Parquet inputs with the schema of the table `name`, after checking that each exists and has those columns.
 
     Spark alone would fill a missing column with nulls. If `extras` are named, any other further column is refused.

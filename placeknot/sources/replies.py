@@ -23,11 +23,12 @@ def with_bindings(replies: DataFrame) -> DataFrame:
     blanked = _bindings(r"regexp_replace(body, r'\\.', '_')")
     objects_only = f"""zip_with(_found, {blanked}, (text, plain) -> IF(contains(plain, '"'), text, NULL))"""
     opened = replies.withColumn("_found", computed_once(F.expr(f"IF(http_status = 200, {_bindings('body')}, NULL)")))
-    return opened.selectExpr(*replies.columns, rf"""IF(body RLIKE r'\\("|u0022)', {objects_only}, _found) AS bindings""")
+    has_escaped_quote = r"""body RLIKE r'\\("|u0022)'"""
+    return opened.selectExpr(*replies.columns, f"IF({has_escaped_quote}, {objects_only}, _found) AS bindings")
 
 
 def _bindings(body: str) -> str:
-    """Spark overlooks what follows a JSON value, so the body goes into a list whose second and last item is its hash."""
+    """Spark overlooks what follows a JSON value, so the body goes into a list of two that ends in its hash."""
     envelope = f"""concat('[', {body}, ',{{"seal":"', xxhash64(body), '"}}]')"""
     parsed = f"from_json({envelope}, '{_ENVELOPE_SCHEMA}', {_STRICT_JSON})"
     sealed = "size(items) = 2 AND get(items, 1).seal = STRING(xxhash64(body))"

@@ -36,7 +36,8 @@ EXPECTED = {
         "entity, near_ties, rival_entity, match_status",
         [
             ("Q1", 1, None, "F1_OK"), ("Q1", 2, None, "F2_GOOD"), ("Q3", 1, None, "F2_GOOD"),
-            ("Q4", 1, None, "F3_MEDIUM"), ("Q5", 1, "Q6", "F4_MAYBE"), ("Q7", 1, None, "F9_BAD"), ("Q8", 0, None, "F9_BAD"),
+            ("Q4", 1, None, "F3_MEDIUM"), ("Q5", 1, "Q6", "F4_MAYBE"),
+            ("Q7", 1, None, "F9_BAD"), ("Q8", 0, None, "F9_BAD"),
         ],
     ),
     ranking.band_matches: (

@@ -91,7 +91,7 @@ def test_every_match_holds_the_whole_lists_of_its_entity(spark, tmp_path):
 
 
 def test_only_candidates_are_profiled_and_no_pair_shuffles_their_lists(spark, odd_dir):
-    one_place = read_places(spark, odd_dir).where("lon BETWEEN 9 AND 11 AND lat BETWEEN 47 AND 49").orderBy("fid").limit(1)
+    one_place = read_places(spark, odd_dir).where("abs(lon - 10) <= 1 AND abs(lat - 48) <= 1").orderBy("fid").limit(1)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = Matcher.read(spark, odd_dir).candidates(one_place)
         above_last_join = final_plan(found.match_table()).partition("SortMergeJoin")[0]
