@@ -56,13 +56,15 @@ def structs(**fields) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def text_blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[bytes]]:
+def text_blocks(
+    texts: pa.Array | pa.ChunkedArray, max_bytes: int = BLOCK_BYTES, max_texts: int = BLOCK_TEXTS
+) -> Iterator[list[bytes]]:
     """The UTF-8 texts in order, in lists of bounded size. Null counts as empty; a text is never split."""
     block, size = [], 0
     for value in texts.cast(pa.large_binary()):
         block.append(value.as_py() or b"")
         size += len(block[-1])
-        if size >= BLOCK_BYTES or len(block) == BLOCK_TEXTS:
+        if size >= max_bytes or len(block) == max_texts:
             yield block
             block, size = [], 0
     if block:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from placeknot.llm.blocks import text_blocks
 from placeknot.llm.tokenizing import ID_TYPE, Tokenizer
 
 _PIECES = (
@@ -137,7 +136,7 @@ def _pack_pool(
     pool: int, doc_ids: Sequence[int | None], texts: Sequence[bytes], tokenizer: Tokenizer, plan: PackingPlan
 ) -> Iterator[tuple]:
     end, width, first_id = np.array([plan.end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize, pool << _POOL_SHIFT
-    encoded = [ids + end for block in text_blocks(pa.array(texts)) for ids in tokenizer.encode(block)]
+    encoded = [ids + end for ids in tokenizer.encode(pa.array(texts, pa.large_binary()))]
     lengths = [len(ids) // width for ids in encoded]
     steps = balance_steps(fill_windows(lengths, plan.tiers), plan)
     for sequence_id, (tier, step, rank, window) in enumerate(steps, first_id):

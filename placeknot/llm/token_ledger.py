@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placeknot.llm.blocks import per_text
 from placeknot.llm.tokenizing import ID_TYPE, Tokenizer
 from placeknot.operators.joins import id_join
 from placeknot.operators.lineage import materialize
@@ -23,10 +22,10 @@ _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens l
 def count_tokens(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """The changes that enter `documents` (`doc_id`, `text`, `source`, `lang`) into a ledger. A null text counts 0."""
 
-    def lengths(texts: list[bytes]) -> pa.Array:
+    def lengths(texts: pa.Array) -> pa.Array:
         return pa.array([len(ids) // ID_TYPE.itemsize for ids in tokenizer.encode(texts)], pa.int64())
 
-    return _versions(documents, tokenizer).withColumn("n_tokens", per_text(lengths, "long")).drop("text")
+    return _versions(documents, tokenizer).withColumn("n_tokens", F.arrow_udf(lengths, "long")("text")).drop("text")
 
 
 def _versions(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -2,20 +2,28 @@
 
 import hashlib
 import os
-from collections.abc import Sequence
+import string
+import struct
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import SparkSession
 
+from placeknot.llm.blocks import text_blocks
+
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 256
-_SPACING_PROBE = " One  word,\tthen\n\nit's 12 more. \r\n"
+_BLOCK_BYTES, _BLOCK_TEXTS = 6 << 20, 100_000
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 500_000, 32
+# Small Latin letters, which no normaliser that keeps accents changes.
+_PLAIN_LETTERS = string.ascii_lowercase + "".join(filter(str.isalpha, map(chr, range(0xDF, 0x100))))
+_PUNCTUATION_AFTER_WORD = f"([0-9{_PLAIN_LETTERS}])([[:punct:]])"
+_PROBE = f" One  word,\tTHEN\n\nit's 12.5 more... (in_all) {_PLAIN_LETTERS}\r\n"
 
 
 class Tokenizer:
@@ -28,44 +36,71 @@ class Tokenizer:
         self.version = f"{file.stem}@{hashlib.sha256(definition).hexdigest()[:8]}"
         self._definition = spark.sparkContext.broadcast(definition)
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text as little-endian 32-bit numbers, with no special tokens added."""
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as little-endian 32-bit numbers, with no special tokens added. Null counts as empty."""
         return _encoder(self._definition.value).encode(texts)
 
 
 class _Encoder:
-    """Encodes word by word, with a bounded memory of words, if the tokenizer drops white space; else whole texts."""
+    """Encodes each distinct word once if the tokenizer is blind to case and spacing; else it encodes whole texts."""
 
     def __init__(self, definition: bytes):
         self._tokenizer = tokenizers.Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        probe = [_SPACING_PROBE.encode()]
-        self.encode = self._by_words if self._by_words(probe) == self._whole(probe) else self._whole
-
-    def _whole(self, texts: Sequence[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def _by_words(self, texts: Sequence[bytes]) -> list[bytes]:
-        known, words = self._known, [text.split() for text in texts]
-        unknown = list(set(chain.from_iterable(words)).difference(known))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        encoded = [b"".join(map(known.__getitem__, own)) for own in words]
-        # Frequent words turn up early, so the newest ones are the first to be forgotten.
-        while len(known) > _REMEMBERED_WORDS:
-            known.popitem()
-        return encoded
-
-    def _learn(self, words: list[bytes]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(cuts.tolist()))))
+        self._known = _WordIds(self._tokenizer)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added_tokens = [token.content.encode().lower() for token in added]
+        probe = pa.array([_PROBE])
+        self.encode = self._by_words if [*self._by_words(probe)] == [*self._whole(probe)] else self._whole
+
+    def _whole(self, texts: pa.Array) -> Iterator[bytes]:
+        for block in text_blocks(texts):
+            decoded = [text.decode(errors="replace") for text in block]
+            for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+                yield np.array(encoding.ids, ID_TYPE).tobytes()
+
+    def _by_words(self, texts: pa.Array) -> Iterator[bytes]:
+        def without_punctuation(words: pa.Array) -> pa.Array:
+            return _piecewise(pc.replace_substring_regex(words, _PUNCTUATION_AFTER_WORD, r"\1 \2"), self._look_up)
+
+        for block in text_blocks(texts, _BLOCK_BYTES, _BLOCK_TEXTS):
+            lowered = pc.ascii_lower(pa.array(block, pa.binary()).view(pa.string()))
+            for text, ids in zip(block, _piecewise(lowered, without_punctuation).to_pylist()):
+                has_added_token = any(map(text.lower().__contains__, self._added_tokens))
+                yield from self._whole(pa.array([text])) if has_added_token else [ids]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        ids = list(map(self._known.__getitem__, words.view(pa.binary()).to_numpy(zero_copy_only=False)))
+        return pa.array(ids, pa.binary())
+
+
+class _WordIds(dict):
+    """The ids of single words. Frequent words turn up early, so once the memory is full newcomers are not kept."""
+
+    def __init__(self, tokenizer: tokenizers.Tokenizer):
+        self._tokenizer, self._merge, splitter = tokenizer, tokenizer.model.tokenize, tokenizer.pre_tokenizer
+        self._spellings = {ord(c): splitter.pre_tokenize_str(c)[0][0] if splitter else c for c in _PLAIN_LETTERS}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if text.strip(_PLAIN_LETTERS):
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            # A plain word needs neither normalising nor splitting, which would take three quarters of the time.
+            ids = [token.id for token in self._merge(text.translate(self._spellings))]
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_BYTES:
+            self[word] = packed
+        return packed
+
+
+def _piecewise(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Split the texts at white space, encode every distinct piece once, and join the ids again."""
+    pieces = pc.ascii_split_whitespace(texts)
+    numbered = pieces.flatten().dictionary_encode()
+    ids = encode(numbered.dictionary).take(numbered.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, ids), b"")
 
 
 _encoder = lru_cache(maxsize=2)(_Encoder)
