@@ -29,11 +29,12 @@ def greedy_assignment(pairs: DataFrame, left: str, right: str, order: Order, swe
     while size := remaining.count():
         pass_no = len(chosen)
         if size > _STALLED_SHARE * size_before and size_before - size < sweep_rows:
+            remaining = remaining if "_group" in remaining.columns else _with_groups(remaining, left, right)
             winners = _sweep(remaining, left, right, order, math.ceil(size / sweep_rows))
         else:
             right_firsts = first_row(remaining, [right], order).select(left, right)
             winners = first_row(remaining, [left], order).join(right_firsts, [left, right], "left_semi")
-        winners = materialize(winners)
+        winners = materialize(winners.select(*pairs.columns))
         chosen.append(winners)
         for end in (left, right):
             remaining = skew_join(remaining, winners.select(end), end, "left_anti")
@@ -41,6 +42,13 @@ def greedy_assignment(pairs: DataFrame, left: str, right: str, order: Order, swe
     return reduce(DataFrame.unionByName, chosen)
 
 
+def _with_groups(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """Number the connected groups of pairs. A collision of hashes would join two groups, which changes no choice."""
+    ends = pairs.selectExpr("*", f"xxhash64(0, {left}) AS _left", f"xxhash64(1, {right}) AS _right")
+    groups = connected_components(ends.selectExpr("_left AS src", "_right AS dst")).toDF("_left", "_group")
+    return materialize(skew_join(ends, groups, "_left").drop("_left", "_right"))
+
+
 def _sweep(pairs: DataFrame, left: str, right: str, order: Order, slices: int) -> DataFrame:
     """Lay the groups end to end, cut them into equal slices, and let each slice settle the groups that begin in it."""
 
@@ -55,12 +63,9 @@ def _sweep(pairs: DataFrame, left: str, right: str, order: Order, slices: int) -
                     taken_right.add(other)
             yield batch.filter(pa.array(free, pa.bool_()))
 
-    # A collision of hashes would only join two groups, which changes no choice.
-    ends = pairs.selectExpr("*", f"xxhash64(0, {left}) AS _left", f"xxhash64(1, {right}) AS _right")
-    groups = connected_components(ends.selectExpr("_left AS src", "_right AS dst")).toDF("_left", "_group")
-    tasks = max(slices, pairs.sparkSession.sparkContext.defaultParallelism)
-    laid_out = materialize(skew_join(ends, groups, "_left")).repartitionByRange(tasks, "_group", *order)
+    laid_out = pairs.repartitionByRange(slices, "_group", *order)
     sliced = materialize(laid_out.withColumn("_slice", F.spark_partition_id()))
     beginnings = sliced.groupBy("_group").agg(F.min("_slice").alias("_slice"))
-    next_pairs = skew_join(sliced, beginnings, ["_group", "_slice"]).repartition(tasks, "_slice")
-    return next_pairs.sortWithinPartitions(*order).select(*pairs.columns).mapInArrow(take_free, pairs.schema)
+    tasks = max(slices, pairs.sparkSession.sparkContext.defaultParallelism)
+    next_pairs = skew_join(sliced, beginnings, ["_group", "_slice"]).repartition(tasks, "_group")
+    return next_pairs.sortWithinPartitions(*order).mapInArrow(take_free, next_pairs.schema)
