@@ -6,9 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from placeknot.llm.blocks import Block, Words, buckets, mix, ranks_within, text_blocks
+from placeknot.llm.blocks import SPACE, Block, Words, buckets, mix, ranks_within, text_blocks
 
 _NO_DART = np.iinfo(np.uint64).max
 _OWNER_SHIFT = np.uint64(56)
@@ -33,12 +32,17 @@ class Shingles(NamedTuple):
 
     @classmethod
     def of_block(cls, texts: list[bytes], width: int) -> "Shingles":
-        """Runs of `width` words, regardless of case and punctuation. A shorter text is one shingle as a whole."""
-        words = Words(Block(texts))
+        """Runs of `width` words, as white space separates them, regardless of case. A shorter text is one shingle."""
+        block = Block(texts)
+        words = Words(block, block.kinds != SPACE)
         firsts, hashes = words.windows(width)
-        short = np.flatnonzero(np.bincount(words.owners, minlength=len(texts)) < width)
-        plain = (" ".join(texts[owner].decode(errors="replace").lower().split()) for owner in short)
-        hashes = np.append(hashes, np.array([xxhash.xxh3_64_intdigest(text.encode()) for text in plain], np.uint64))
+        lengths = np.bincount(words.owners, minlength=len(texts))
+        short, wholes = np.flatnonzero(lengths < width), np.zeros(len(texts), np.uint64)
+        for length in set(lengths[short]) - {0}:
+            starts, runs = words.windows(length)
+            is_whole = lengths[words.owners[starts]] == length
+            wholes[words.owners[starts[is_whole]]] = runs[is_whole]
+        hashes = np.append(hashes, wholes[short])
         owners, mask = np.append(words.owners[firsts], short).view(np.uint64), (np.uint64(1) << _OWNER_SHIFT) - 1
         keys, occurrences = np.unique(owners << _OWNER_SHIFT | hashes & mask, return_counts=True)
         return cls(len(texts), (keys >> _OWNER_SHIFT).view(np.int64), keys & mask, occurrences)
@@ -81,7 +85,8 @@ class Shingles(NamedTuple):
             cell_ranks = (ranks_within(ranks) + throw * ranks[strips]).view(np.uint64)
             cells = mix(seeds[strips] + cell_ranks)
             thrown = np.searchsorted(_POISSON_LIMITS, cells)
-            darts, strips = mix(np.repeat(cells, thrown) + ranks_within(thrown).view(np.uint64)), np.repeat(strips, thrown)
+            darts = mix(np.repeat(cells, thrown) + ranks_within(thrown).view(np.uint64))
+            strips = np.repeat(strips, thrown)
             dart_ranks = np.repeat(cell_ranks, thrown) << np.uint64(_RANK_BITS) | darts >> np.uint64(_HEIGHT_BITS)
             dart_ranks[(darts & np.uint64(2**_HEIGHT_BITS - 1)) >= heights[strips] * 2**_HEIGHT_BITS] = _NO_DART
             np.minimum.at(earliest.reshape(-1), owners[strips] * size + buckets(mix(darts), size), dart_ranks)

@@ -1,6 +1,5 @@
 import math
 import random
-import re
 from collections import Counter
 from itertools import combinations
 
@@ -18,7 +17,7 @@ from tests.llm.corpus import by_id, documents, prose
 
 
 def weights(text):
-    words = re.findall(r"\w+", text.lower())
+    words = text.lower().split()
     return {shingle: 1 + math.log(n) for shingle, n in Counter(zip(*(words[at:] for at in range(5)))).items()}
 
 
@@ -40,7 +39,7 @@ def smallest_of_component(links, ids):
 
 def test_signatures_agree_as_often_as_the_weighted_jaccard_index_says():
     rng, base = random.Random(0), prose(1, 300)
-    texts = [base, edited(rng, base, 3), edited(rng, base, 25), " ".join([base] * 3), base[:400], prose(2), base.upper()]
+    texts = [base, edited(rng, base, 3), edited(rng, base, 25), f"{base} " * 3, base[:400], prose(2), base.upper()]
     shingles = Shingles.of(pa.array(texts), 5)
     expected = np.array([[jaccard(weights(one), weights(other)) for other in texts] for one in texts])
     signatures = shingles.signatures(4096)
@@ -67,10 +66,10 @@ def test_classes_equal_comparing_all_pairs(spark, block_texts):
 
 def test_pages_that_only_share_a_passage_never_meet_across_blocks(spark, monkeypatch):
     across, seated = near_duplicates._tiles_across_blocks, []
-    monkeypatch.setattr(near_duplicates, "_tiles_across_blocks", lambda rows: seated.append(rows.count()) or across(rows))
+    monkeypatch.setattr(near_duplicates, "_tiles_across_blocks", lambda rows: seated.append(rows) or across(rows))
     texts = [f"{prose(0, 150)} {prose(n, 45, 'south')}" for n in range(300)]
     assert near_duplicate_classes(documents(spark, texts), Similarity(block_texts=16)).where("NOT kept").isEmpty()
-    assert seated == [0]
+    assert [rows.count() for rows in seated] == [0]
 
 
 def test_odd_rows_have_a_defined_result(spark):
