@@ -5,8 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeknot.operators.joins import skew_join
-from placeknot.operators.lineage import materialize, materialize_pass
+from placeknot.operators.joins import id_join
+from placeknot.operators.lineage import compacted, materialize, materialize_pass
 
 
 def linked_classes(links: DataFrame) -> DataFrame:
@@ -15,20 +15,18 @@ def linked_classes(links: DataFrame) -> DataFrame:
     In each pass every document hooks onto its smallest neighbour and all links move along these hooks (Liu and Tarjan,
     2019). The number of links never grows, chains halve, and links that are nearly stars settle in a pass or two.
     """
-    links = materialize(links.distinct())
+    links = compacted(materialize(links))
     for pass_no in count(1):
-        if _are_stars(links):
-            return links
-        hooks = links.groupBy("doc_id").agg(F.min("class_id"))
-        with_own = skew_join(links, hooks.toDF("doc_id", "own"), "doc_id")
-        moved = skew_join(with_own, hooks.toDF("class_id", "next"), "class_id", "left").selectExpr(
+        ends = links.selectExpr("stack(2, doc_id, class_id, class_id, NULL) AS (node, smaller)")
+        is_leaf = "count(smaller) = count(*) AND min(smaller) = max(smaller) AS is_leaf"
+        nodes = ends.groupBy("node").agg(F.min("smaller").alias("hook"), F.expr(is_leaf))
+        nodes = compacted(materialize(nodes.where("hook IS NOT NULL")))
+        hooks = nodes.select("node", "hook")
+        if nodes.where("NOT is_leaf").isEmpty():
+            return hooks.toDF("doc_id", "class_id")
+        hooked = id_join(hooks.toDF("doc_id", "own"), "doc_id")(links)
+        moved = id_join(hooks.toDF("class_id", "next"), "class_id", "left")(hooked).selectExpr(
             "IF(own = class_id, doc_id, own) AS one", "coalesce(next, class_id) AS other"
         )
         ordered = moved.where("one <> other").selectExpr("greatest(one, other) doc_id", "least(one, other) class_id")
-        links = materialize_pass(ordered.distinct(), pass_no)
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether each document that points to a class takes part in no other link."""
-    ends = links.selectExpr("posexplode(array(class_id, doc_id)) AS (points, node)")
-    return ends.groupBy("node").agg(F.expr("max(points) = 1 AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
+        links = materialize_pass(ordered, pass_no)

@@ -4,6 +4,7 @@ No pair of documents is ever a row. Candidates meet in tiles of bounded size, an
 connect what is similar in it.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,13 +14,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeknot.llm.blocks import mix, per_text, structs
+from placeknot.llm.blocks import mix, per_text, structs, text_blocks
 from placeknot.llm.components import linked_classes
 from placeknot.llm.darts import Shingles, shingle_weight
-from placeknot.operators.joins import id_join, probably_matching, skew_join
-from placeknot.operators.lineage import materialize
+from placeknot.operators.joins import id_join, skew_join
+from placeknot.operators.lineage import compacted, materialize
 
 _ROUNDING = 1e-9
+_SKETCHES_PER_TASK, _TEXTS_PER_TASK = 30_000, 10_000
 _SKETCH = "struct<fingerprint: binary, weight: double, bands: array<long>>"
 
 
@@ -48,15 +50,18 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     sketch = per_text(lambda texts: _sketch(texts, similarity), _SKETCH)
-    sketches = materialize(documents.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
+    cost = F.greatest(F.octet_length("text") / similarity.block_bytes, F.lit(1 / similarity.block_texts))
+    sketched = documents.select("doc_id", cost.alias("cost"), sketch.alias("sketch"))
+    sketches = materialize(sketched.select("doc_id", "cost", "sketch.*"))
 
     # Exact copies are settled by their fingerprint; only the first of each enters the search.
-    firsts = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    copies = materialize(skew_join(sketches.select("doc_id", "fingerprint"), firsts, "fingerprint"))
-    originals = sketches.join(copies.where("doc_id = first"), ["doc_id", "fingerprint"], "left_semi")
-    classes = _classes_of_originals(materialize(originals.drop("fingerprint")), documents, similarity)
+    alike = (F.first(column).alias(column) for column in ("weight", "bands"))
+    firsts = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.max("cost").alias("cost"), *alike)
+    originals = compacted(materialize(firsts), _SKETCHES_PER_TASK)
+    classes = _classes_of_originals(originals, documents, similarity)
 
-    members = skew_join(copies.drop("fingerprint"), classes.toDF("first", "class_id"), "first", "left")
+    named_originals = id_join(classes, "doc_id", "left")(originals).selectExpr("fingerprint", "doc_id first", "class_id")
+    members = skew_join(sketches.select("doc_id", "fingerprint"), named_originals, "fingerprint")
     named = members.groupBy("doc_id").agg(F.expr("min(coalesce(class_id, first)) AS class_id"))
     return named.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
@@ -79,43 +84,41 @@ def _sketch(texts: list[bytes], similarity: Similarity) -> pa.Array:
     return structs(fingerprint=fingerprints, weight=shingles.totals(), bands=list(bands))
 
 
+def _kept(rows: DataFrame) -> DataFrame:
+    return compacted(materialize(rows))
+
+
 def _classes_of_originals(originals: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
     """First within blocks, which settles small groups and nearly all of a large one; then across blocks, if need be."""
-    members = materialize(_candidate_groups(originals))
-    weights = originals.select("doc_id", "weight").join(members, "doc_id", "left_semi")
-    wanted = materialize(weights.groupBy("doc_id").agg(F.max("weight").alias("weight")))
-    texts = materialize(id_join(wanted, "doc_id")(documents).distinct())
-    cost = F.greatest(F.octet_length("text") / similarity.block_bytes, F.lit(1 / similarity.block_texts))
-    dealt = materialize(_dealt(members.join(texts.select("doc_id", "weight", cost.alias("cost")), "doc_id"), "group"))
+    members = _kept(_candidate_groups(originals))
+    texts = compacted(materialize(id_join(members, "doc_id", "left_semi")(documents).distinct()), _TEXTS_PER_TASK)
+    large_groups = _kept(members.groupBy("group").agg(F.ceil(F.sum("cost")).alias("blocks")).where("blocks > 1"))
+    sized = id_join(large_groups, "group", "left")(members).fillna(1, "blocks")
 
     # The document that a group is named after sits in each of its blocks and so ties them together.
-    own_blocks = dealt.selectExpr("group", "doc_id", "IF(doc_id = group, sequence(0, blocks - 1), array(block)) tiles")
-    classes = linked_classes(_links_in_tiles(own_blocks, texts, similarity))
-    unsettled = materialize(_unsettled(dealt.where("blocks > 1"), classes))
-    if unsettled.isEmpty():
+    tile = "explode(IF(doc_id = group, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id, group), blocks)))) AS tile"
+    classes = linked_classes(_links_in_tiles(sized.selectExpr("group", "doc_id", tile), texts, similarity))
+    if large_groups.isEmpty():
         return classes
-    tiles = _tiles_across_blocks(materialize(_able_to_link(unsettled, texts, similarity)))
-    return linked_classes(classes.unionByName(_links_in_tiles(tiles, texts, similarity)))
+    unsettled = _kept(_unsettled(sized.where("blocks > 1"), classes))
+    seats = _tiles_across_blocks(materialize(_able_to_link(unsettled, texts, similarity)))
+    further_links = _kept(_links_in_tiles(seats, texts, similarity))
+    return classes if further_links.isEmpty() else linked_classes(classes.unionByName(further_links))
 
 
 def _candidate_groups(originals: DataFrame) -> DataFrame:
     """Each `doc_id` that shares a band, once per `group`: the union of the buckets with the same smallest id."""
     banded = originals.select("doc_id", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("group"), F.max("doc_id").alias("last"))
-    shared = materialize(buckets.where("group < last").drop("last"))
-    likely = probably_matching(banded, shared, "bucket", shared.count())
-    return skew_join(likely, shared, "bucket").select("group", "doc_id").distinct()
-
-
-def _dealt(members: DataFrame, *keys: str) -> DataFrame:
-    """The members with the number of `blocks` that their key needs, and their own `block`."""
-    sizes = members.groupBy(*keys).agg(F.ceil(F.sum("cost")).alias("blocks"))
-    return skew_join(members, sizes, keys).withColumn("block", F.pmod(F.xxhash64("doc_id", "group"), F.col("blocks")))
+    shared = skew_join(banded, buckets.where("group < last"), "bucket")
+    grouped = shared.groupBy("doc_id").agg(F.collect_set("group").alias("groups"))
+    costs = originals.groupBy("doc_id").agg(F.sum("cost").alias("cost"))
+    return grouped.join(costs, "doc_id").select(F.explode("groups").alias("group"), "doc_id", "cost")
 
 
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The members of groups that hold several classes, regrouped by the largest class, and whether they are `inside`."""
-    members = members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    members = id_join(classes, "doc_id", "left")(members).withColumn("class_id", F.coalesce("class_id", "doc_id"))
     leading = (
         members.groupBy("group", "class_id")
         .count()
@@ -123,8 +126,8 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
         .agg(F.expr("min_by(class_id, (-count, class_id)) AS leading"), F.expr("count(*) > 1 AS mixed"))
         .where("mixed")
     )
-    regrouped = skew_join(members, leading, "group")
-    return regrouped.selectExpr("leading AS group", "doc_id", "weight", "cost", "class_id = leading AS inside").distinct()
+    regrouped = id_join(_kept(leading), "group")(members)
+    return regrouped.selectExpr("leading AS group", "doc_id", "cost", "class_id = leading AS inside").distinct()
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -133,46 +136,59 @@ def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity)
     A link needs an overlap of threshold / (1 + threshold) times the two weights together, and shingles that nobody else
     in the group has cannot be part of it.
     """
-
-    def count_users(block: pa.Table) -> pa.Table:
-        shingles = Shingles.of(block["text"], similarity.shingle_words)
-        hashes, first, users = np.unique(shingles.hashes.view(np.int64), return_index=True, return_counts=True)
-        owners = block.select(["group", "doc_id"]).take(shingles.owners[first])
-        columns = [*owners.columns, hashes, users, shingle_weight(shingles.occurrences[first])]
-        return pa.table(columns, ["group", "doc_id", "shingle", "users", "own"])
-
-    blocks = _dealt(members, "group").select("group", "block", "doc_id").join(texts.drop("weight"), "doc_id")
-    private = (
-        blocks.groupBy("group", "block")
-        .applyInArrow(count_users, "group long, doc_id long, shingle long, users long, own double")
-        .groupBy("group", "shingle")
-        .agg(F.sum("users").alias("users"), F.min("doc_id").alias("doc_id"), F.min("own").alias("own"))
-        .where("users = 1")
+    # A null shingle carries the whole weight of its document.
+    weights = (
+        _shingle_users(id_join(members.select("group", "doc_id"), "doc_id")(texts), similarity.shingle_words)
+        .groupBy("group", "shingle", F.expr("IF(shingle IS NULL, doc_id, NULL)"))
+        .agg(F.sum("users").alias("users"), F.min("doc_id").alias("doc_id"), F.min("weight").alias("weight"))
+        .where("users <= 1")
         .groupBy("group", "doc_id")
-        .agg(F.sum("own").alias("private"))
+        .agg(F.expr("sum(weight * (1 - users)) AS weight"), F.expr("sum(weight * users) AS private"))
     )
-    shared = F.col("weight") - F.coalesce("private", F.lit(0.0))
-    heaviest_partner = shared * (1 + 1 / similarity.threshold + _ROUNDING) - F.col("weight")
-    hopeful = members.join(private, ["group", "doc_id"], "left").withColumn("reach", heaviest_partner)
-    hopeful = materialize(hopeful.where(F.col("reach") >= similarity.threshold * F.col("weight")))
-    lightest = hopeful.groupBy("group").agg(F.min("weight").alias("lightest"))
-    return skew_join(hopeful, lightest, "group").where("reach >= lightest").select(*members.columns)
+    heaviest_partner = F.expr("weight - private") * (1 + 1 / similarity.threshold + _ROUNDING) - F.col("weight")
+    hopeful = _kept(weights.withColumn("reach", heaviest_partner).where(f"reach >= {similarity.threshold}D * weight"))
+    lightest = _kept(hopeful.groupBy("group").agg(F.min("weight").alias("lightest")))
+    able = id_join(lightest, "group")(hopeful).where("reach >= lightest").select("group", "doc_id")
+    return id_join(able, ["group", "doc_id"])(members)
+
+
+def _shingle_users(members: DataFrame, width: int) -> DataFrame:
+    """For each block of a group's texts, each `shingle` with its number of `users` and the first of them."""
+
+    def count_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = np.flatnonzero(np.diff(batch["group"])) + 1
+            for start, end in pairwise([0, *changes, len(batch)]):
+                for block in text_blocks(batch["text"][start:end]):
+                    shingles, no_users = Shingles.of_block(block, width), np.zeros(len(block), np.int64)
+                    hashes, first, users = np.unique(shingles.hashes, return_index=True, return_counts=True)
+                    users, owners = np.append(users, no_users), np.append(shingles.owners[first], range(len(block)))
+                    hashes = pa.array(np.append(hashes.view(np.int64), no_users), mask=users == 0)
+                    weights = np.append(shingle_weight(shingles.occurrences[first]), shingles.totals())
+                    keys = batch.select(["group", "doc_id"]).take(start + owners)
+                    yield pa.record_batch([*keys.columns, hashes, users, weights], list(columns))
+                    start += len(block)
+
+    columns = {"group": "long", "doc_id": "long", "shingle": "long", "users": "long", "weight": "double"}
+    return members.sortWithinPartitions("group").mapInArrow(count_users, ", ".join(map(" ".join, columns.items())))
 
 
 def _tiles_across_blocks(members: DataFrame) -> DataFrame:
-    """Tiles in which each block of outsiders meets every block of its group. Insiders need not meet each other."""
-    dealt = _dealt(members, "group", "inside")
-    counts = dealt.groupBy("group").agg(
-        F.expr("max(IF(inside, 0, blocks)) AS outer_blocks"), F.expr("max(IF(inside, blocks, 0)) AS inner_blocks")
+    """Seats such that each block of outsiders meets every block of its group. Insiders need not meet each other."""
+    blocks = members.groupBy("group").agg(
+        F.expr("ceil(sum(IF(inside, 0, cost))) AS outer_blocks"), F.expr("ceil(sum(IF(inside, cost, 0))) AS inner_blocks")
+    )
+    lot = "xxhash64(doc_id, group)"
+    dealt = id_join(_kept(blocks.where("outer_blocks > 0")), "group")(members).selectExpr(
+        "*",
+        f"IF(inside, outer_blocks + pmod({lot}, inner_blocks), pmod({lot}, outer_blocks)) AS own",
+        "explode(sequence(0, outer_blocks + IF(inside, 0, inner_blocks) - 1)) AS other",
     )
-    own = "block + IF(inside, outer_blocks, 0)"
-    others = "sequence(0, outer_blocks + IF(inside, 0, inner_blocks) - 1)"
-    tiles = f"transform({others}, other -> shiftleft(least({own}, other), 32) + greatest({own}, other)) AS tiles"
-    return skew_join(dealt, counts.where("outer_blocks > 0"), "group").selectExpr("group", "doc_id", tiles)
+    return dealt.selectExpr("group", "doc_id", "shiftleft(least(own, other), 32) + greatest(own, other) AS tile")
 
 
-def _links_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tie each document to the smallest id that it is connected with inside each of its `tiles`."""
+def _links_in_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tie each document to the smallest id that it is connected with inside each `tile` where it has a seat."""
 
     def link(tile: pa.Table) -> pa.Table:
         ids = tile["doc_id"].to_numpy()
@@ -182,5 +198,5 @@ def _links_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity
             names = smaller
         return pa.table({"doc_id": ids[names < ids], "class_id": names[names < ids]})
 
-    seats = members.join(texts, "doc_id").select("group", F.explode("tiles").alias("tile"), "doc_id", "text")
-    return seats.groupBy("group", "tile").applyInArrow(link, "doc_id long, class_id long")
+    tiles = id_join(seats, "doc_id")(texts).groupBy("group", "tile")
+    return tiles.applyInArrow(link, "doc_id long, class_id long")
