@@ -9,6 +9,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from placeknot.llm.workers import share_library
+
 BLOCK_BYTES = 1 << 17
 BLOCK_TEXTS = 128
 
@@ -77,6 +79,7 @@ def per_text(function: Callable[[list[bytes]], pa.Array], result_type: str, text
     def over_blocks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(block) for block in text_blocks(texts)])
 
+    share_library()
     return F.arrow_udf(over_blocks, result_type)(text)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from placeknot.llm.blocks import text_blocks
 from placeknot.llm.templates import LITERAL, NAME, Templates
+from placeknot.llm.workers import share_library
 from placeknot.operators.joins import id_join, skew_join
 from placeknot.operators.lineage import materialize
 
@@ -67,9 +68,12 @@ def _row_key(id_column: str) -> Column:
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """One row for each document (`owner`) and item that it leaks."""
+
+    def fits_item(width: int, item_words: np.ndarray, _hashes: np.ndarray) -> np.ndarray:
+        return np.minimum(item_words, rules.window) == width
+
     items = benchmark.select(_row_key("item_id"), "item_id", "text").distinct()
-    all_widths = range(rules.min_item_words, rules.window + 1)
-    templates = materialize(_windows(items, all_widths, rules, lambda width, n, _: np.minimum(n, rules.window) == width))
+    templates = materialize(_windows(items, range(rules.min_item_words, rules.window + 1), rules, fits_item))
     widths = [row[0] for row in templates.select(F.size("words")).distinct().collect()]
     found = _windows(documents.select(_row_key("doc_id"), "text"), widths, rules, _bloom_filter(templates))
 
@@ -89,7 +93,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
         alignments.where(_conflicts(F.col("slots")) <= rules.max_conflict_share * F.size("slots"))
         .select("owner", "item", "item_words", F.inline("words"))
         .groupBy("owner", "item", "item_words")
-        .agg(F.expr("size(collect_set(at)) AS n"), F.expr("size(collect_set(IF(found = expected, NULL, at))) AS changed"))
+        .agg(F.expr("size(collect_set(at)) n"), F.expr("size(collect_set(IF(found = expected, NULL, at))) changed"))
         .where(F.col("n") >= F.least("item_words", F.lit(rules.min_overlap)))
     )
     named = skew_join(covered, items.selectExpr("owner AS item", "item_id"), "item")
@@ -120,10 +124,13 @@ def _windows(texts: DataFrame, widths: Iterable[int], rules: LeakRules, wanted:
                             yield _window_rows(templates, keys, width, firsts[chosen], hashes[chosen])
                 keys = keys[len(block) :]
 
+    share_library()
     return texts.select("owner", "text").mapInArrow(scan, _WINDOWS)
 
 
-def _window_rows(texts: Templates, keys: np.ndarray, width: int, firsts: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+def _window_rows(
+    texts: Templates, keys: np.ndarray, width: int, firsts: np.ndarray, hashes: np.ndarray
+) -> pa.RecordBatch:
     owners, members = texts.words.owners[firsts], (firsts[:, None] + np.arange(width)).ravel()
     offsets = np.arange(0, len(members) + 1, width, dtype=np.int32)
     return pa.record_batch(

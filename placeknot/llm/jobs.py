@@ -12,9 +12,12 @@ from placeknot.llm.quality_classifier import QualityModel, fit_quality, score_qu
 from placeknot.llm.quality_rules import apply_quality_rules
 from placeknot.llm.sampling import in_fold
 from placeknot.llm.secret_scan import ENTROPY, KNOWN_FORMS, scan_secrets
+from placeknot.llm.token_ledger import TokenLedger
 from placeknot.llm.tokenizing import Tokenizer
 from placeknot.llm.toxicity import fit_tagger, spans_from_labels, tag_toxic_spans
+from placeknot.operators.lineage import fresh_path
 from placeknot.operators.parallel import use_all_cores
+from placeknot.sources.inputs import input_version
 
 # The number of folds and the one that each model never learns from, so that its accuracy can be measured there.
 LANGUAGE_TEST_FOLD = (5, 0)
@@ -74,6 +77,17 @@ def deduplicated_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     return dedup_lines(_spread(read_corpus_table(spark, input_dir)))
 
 
+def token_totals(
+    spark: SparkSession, input_dir: str, ledger_dir: str | None = None, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Total the tokens by source and language. With the ledger of an earlier run, only changes are counted."""
+    ledger = TokenLedger(spark, ledger_dir or fresh_path(spark, "ledger"))
+    tokenizer = Tokenizer(spark, tokenizer_path)
+    batch_id = f"{tokenizer.version} {input_version(spark, input_dir, ['documents'])}"
+    ledger.reconcile(batch_id, use_all_cores(read_corpus_table(spark, input_dir)), tokenizer)
+    return ledger.totals()
+
+
 def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Say of each document whether it holds a benchmark item, verbatim or with other numbers, units and names."""
     return find_leaks(_spread(read_corpus_table(spark, input_dir)), read_corpus_table(spark, input_dir, "benchmark"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeknot.llm.edit_distance import later_variants
+from placeknot.llm.workers import share_library
 from placeknot.operators.joins import id_join, probably_matching, skew_join
 from placeknot.operators.lineage import materialize
 
@@ -126,7 +127,7 @@ def _probes(edits: int) -> Column:
 
 
 def _candidates(index: DataFrame, lines: DataFrame, rules: LineRules) -> DataFrame:
-    """The distinct lines that meet a different line at a key, once for each such `key`, with the `cuts` leading there."""
+    """The distinct lines, once for each `key` at which they meet a different line, with the `cuts` leading there."""
     probes = index.select("fingerprint", F.posexplode("keys").alias("probe", "key"))
     met = f"min(xxhash64(fingerprint)) < max(xxhash64(fingerprint)) AND min(probe) <= {rules.max_edits} AS met"
     keys = materialize(probes.groupBy("key").agg(F.expr(met)).where("met").select("key"))
@@ -157,7 +158,8 @@ def _in_tiles(members: DataFrame, rules: LineRules) -> DataFrame:
     forms a tile with every block.
     """
     cost = F.greatest(F.octet_length("line") / rules.block_bytes, F.lit(1 / rules.block_lines))
-    sizes = F.ceil(F.sum(cost)).alias("blocks"), F.ceil(F.sum(cost * F.col("indexed").cast("int"))).alias("first_blocks")
+    indexed_cost = cost * F.col("indexed").cast("int")
+    sizes = F.ceil(F.sum(cost)).alias("blocks"), F.ceil(F.sum(indexed_cost)).alias("first_blocks")
     too_crowded, settled = f"first_blocks > {_BLOCKS_WORTH_REFINING}", []
     for depth in range(_REFINEMENTS + 1):
         members = materialize(members)
@@ -188,5 +190,6 @@ def _later_variants(members: DataFrame, rules: LineRules) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch({"fingerprint": found}) for found in batched(variants(batches), 10_000))
 
+    share_library()
     ordered = _in_tiles(members, rules).repartition("tile").sortWithinPartitions("tile", "place")
     return ordered.selectExpr("tile", "fingerprint", "indexed", "BINARY(line)").mapInArrow(verify, "fingerprint binary")

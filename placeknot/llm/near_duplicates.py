@@ -60,8 +60,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     originals = compacted(materialize(firsts), _SKETCHES_PER_TASK)
     classes = _classes_of_originals(originals, documents, similarity)
 
-    named_originals = id_join(classes, "doc_id", "left")(originals).selectExpr("fingerprint", "doc_id first", "class_id")
-    members = skew_join(sketches.select("doc_id", "fingerprint"), named_originals, "fingerprint")
+    classed = id_join(classes, "doc_id", "left")(originals).selectExpr("fingerprint", "doc_id AS first", "class_id")
+    members = skew_join(sketches.select("doc_id", "fingerprint"), classed, "fingerprint")
     named = members.groupBy("doc_id").agg(F.expr("min(coalesce(class_id, first)) AS class_id"))
     return named.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
@@ -117,7 +117,7 @@ def _candidate_groups(originals: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of groups that hold several classes, regrouped by the largest class, and whether they are `inside`."""
+    """The members of groups with several classes, regrouped by the largest class, and whether they are `inside` it."""
     members = id_join(classes, "doc_id", "left")(members).withColumn("class_id", F.coalesce("class_id", "doc_id"))
     leading = (
         members.groupBy("group", "class_id")
@@ -176,7 +176,8 @@ def _shingle_users(members: DataFrame, width: int) -> DataFrame:
 def _tiles_across_blocks(members: DataFrame) -> DataFrame:
     """Seats such that each block of outsiders meets every block of its group. Insiders need not meet each other."""
     blocks = members.groupBy("group").agg(
-        F.expr("ceil(sum(IF(inside, 0, cost))) AS outer_blocks"), F.expr("ceil(sum(IF(inside, cost, 0))) AS inner_blocks")
+        F.expr("ceil(sum(IF(inside, 0, cost))) AS outer_blocks"),
+        F.expr("ceil(sum(IF(inside, cost, 0))) AS inner_blocks"),
     )
     lot = "xxhash64(doc_id, group)"
     dealt = id_join(_kept(blocks.where("outer_blocks > 0")), "group")(members).selectExpr(

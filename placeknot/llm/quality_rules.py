@@ -46,7 +46,7 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
     """Measure every whole text and say whether to keep it. One row per input row, with no shuffle.
 
     Words are separated by ASCII white space. Beside `doc_id` the result holds `n_words`, `word_chars`, `n_symbols`,
-    `n_dup_lines` (lines with a word that equal an earlier line), `n_repeat_words` (words in a three-word run that occurs
+    `n_dup_lines` (lines with a word that equal an earlier line), `n_repeat_words` (words in a three-word run found
     twice or more), `base_failed` (too few words or too many repeated), `kept`, the `reason` for a rejection, the
     zstandard `ratio` of the whole text and `odd_chunk_share`, the share of its fixed chunks outside their band. The
     chunks catch a blob or a loop that the prose around it would hide.

@@ -52,8 +52,8 @@ def scan_secrets(documents: DataFrame, rules: EntropyRules = EntropyRules()) ->
 
     Offsets count code points from 0, and the end is exclusive. Each kind is searched on its own, leftmost first, so
     spans of different kinds may overlap; they are sorted by start and then in the order of KNOWN_FORMS, `entropy` last.
-    The allow list suppresses `entropy` spans only. A null text has no spans. Repeated rows and null ids are scanned like
-    any other row, and other columns are ignored.
+    The allow list suppresses `entropy` spans only. A null text has no spans. Repeated rows and null ids are scanned
+    like any other row, and other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     searches = [(kind, pattern, _has_length(pattern, *least)) for kind, (pattern, *least) in KNOWN_FORMS.items()]
@@ -84,7 +84,8 @@ def peak_entropy(candidate: Column, window: int) -> Column:
 
     def moves(slots: Column) -> Column:
         def move(slot: Column, position: Column) -> Column:
-            return F.struct(slot.alias("enters"), F.coalesce(F.get(slots, position - window), F.lit(-1)).alias("leaves"))
+            leaving = F.coalesce(F.get(slots, position - window), F.lit(-1))
+            return F.struct(slot.alias("enters"), leaving.alias("leaves"))
 
         return F.transform(slots, move)
 
@@ -137,6 +138,7 @@ def _running_sums(numbers: Column) -> Column:
     def summed(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, n: total + n))
         starts = F.slice(sums_from(F.lit(0), totals), 1, F.size(blocks))
-        return F.flatten(F.zip_with(starts, blocks, lambda start, block: F.slice(sums_from(start, block), 2, _SUM_BLOCK)))
+        sums = F.zip_with(starts, blocks, lambda start, block: F.slice(sums_from(start, block), 2, _SUM_BLOCK))
+        return F.flatten(sums)
 
     return _once(_once(numbers, cut), summed)

@@ -44,7 +44,8 @@ class Templates:
     """
 
     def __init__(self, texts: list[bytes]):
-        block = Block([unicodedata.normalize("NFKC", text.decode(errors="replace")).replace("ß", "ss") for text in texts])
+        normalized = (unicodedata.normalize("NFKC", text.decode(errors="replace")) for text in texts)
+        block = Block([text.replace("ß", "ss") for text in normalized])
         inside, is_digit = block.kinds >= DIGIT, block.kinds == DIGIT
         between_digits = np.flatnonzero(is_digit[:-2] & is_digit[2:]) + 1
         inside[between_digits] |= np.isin(block.folded[between_digits], [ord(mark) for mark in ".,:/"])
@@ -76,7 +77,8 @@ class Templates:
         for last_kind in (UNIT, NAME):
             is_slot = (self.slots != LITERAL) & (self.slots <= last_kind)
             if is_slot.any():
-                firsts, hashes = self.words.windows(width, np.where(is_slot, _PLACEHOLDERS[self.slots], self.words.hashes))
+                reading = np.where(is_slot, _PLACEHOLDERS[self.slots], self.words.hashes)
+                firsts, hashes = self.words.windows(width, reading)
                 running = np.concatenate([[0], np.cumsum(is_slot)])
                 replaced = (running[width:] - running[:-width])[firsts]
                 wanted = (replaced > replaced_before) & (replaced <= width - min_literals)

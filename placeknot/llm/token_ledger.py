@@ -78,11 +78,12 @@ class TokenLedger:
 
         deltas = entries.selectExpr(*_GROUP, "CAST(sign AS LONG) AS n_docs", "sign * n_tokens AS n_tokens")
         sums = [F.sum(name).alias(name) for name in ("n_docs", "n_tokens")]
-        self.totals().unionByName(deltas).groupBy(*_GROUP).agg(*sums).where("n_docs > 0").write.parquet(f"{path}/totals")
+        totals = self.totals().unionByName(deltas).groupBy(*_GROUP).agg(*sums)
+        totals.where("n_docs > 0").write.parquet(f"{path}/totals")
         return True
 
     def reconcile(self, batch_id: str, documents: DataFrame, tokenizer: Tokenizer) -> bool:
-        """Commit whatever makes the ledger describe exactly these documents. Only new and changed ones are tokenized."""
+        """Commit what makes the ledger describe exactly these documents. Only new and changed ones are tokenized."""
         batches = self._batches()
         if self._holds(batches, batch_id):
             return False

@@ -15,6 +15,7 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 from placeknot.llm.blocks import text_blocks
+from placeknot.llm.workers import share_library
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
@@ -35,6 +36,7 @@ class Tokenizer:
         definition = file.read_bytes()
         self.version = f"{file.stem}@{hashlib.sha256(definition).hexdigest()[:8]}"
         self._definition = spark.sparkContext.broadcast(definition)
+        share_library()
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit numbers, with no special tokens added. Null counts as empty."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from placeknot.llm.blocks import Block, Vocabulary, Words, lists_by_owner, mix, per_text, structs
 from placeknot.llm.crf import Chain, fit_chain
 from placeknot.llm.sampling import binary_labels, bounded_sample, with_texts
+from placeknot.llm.workers import share_library
 from placeknot.operators.lineage import materialize
 
 _STEM_LETTERS = 5
@@ -177,6 +178,7 @@ def _windows(examples: DataFrame, toxic_stems: Vocabulary) -> DataFrame:
             lists = [pa.ListArray.from_arrays(offsets, column) for column in columns]
             yield pa.record_batch([*lists, look_alike], ["words", "stems", "tags", "look_alike"])
 
+    share_library()
     schema = "words array<long>, stems array<long>, tags array<boolean>, look_alike boolean"
     return examples.select("text", "spans").mapInArrow(cut, schema)
 

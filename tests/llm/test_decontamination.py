@@ -7,7 +7,7 @@ from placeknot.llm.decontamination import drop_leaks, find_leaks
 from placeknot.sources.literals import literal_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
-TEMPLATE = "{0} walks {4} {6} to the market and meets {1} there, and {2} then asks how many {6} are left if {3} ran {5}?"
+TEMPLATE = "{0} walks {4} {6} to the market and meets {1} there, and {2} asks how many {6} are left if {3} ran {5}?"
 QUESTION = TEMPLATE.format("Alice", "Bob", "Alice", "Bob", 12, 5, "miles")
 PASSAGE = "Die Straße " + prose(1, 40, line_words=7)
 SHORT = "which river flows through the capital"
@@ -41,7 +41,8 @@ def test_copies_and_variants_are_found_and_look_alikes_are_not(spark, monkeypatc
         prose(9): None,
     }
     found = by_id(find_leaks(documents(spark, map(within_prose, cases)), benchmark(spark)))
-    verdicts = [(row.item_id, row.n_items, row.changed_slots) if row.contaminated else None for _, row in sorted(found.items())]
+    rows = [found[n] for n in range(len(cases))]
+    verdicts = [(row.item_id, row.n_items, row.changed_slots) if row.contaminated else None for row in rows]
     assert verdicts == list(cases.values())
     assert (found[1].coverage, found[6].coverage, found[7].coverage) == (1, pytest.approx(14 / 42), 1)
 

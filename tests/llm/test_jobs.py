@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
+from placeknot.llm import __main__ as command_line
 from placeknot.llm import jobs
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.llm.test_packing import plain_ids
@@ -51,6 +52,15 @@ def test_the_secret_report_lists_and_digests_the_spans(spark, sample_dir):
         assert row.n_assign + row.n_access + row.n_hex == len(listed) and set(listed) <= set(row.spans.split(","))
 
 
+def test_the_command_line_keeps_a_ledger_and_counts_an_unchanged_corpus_once(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    for result in ("first", "second"):
+        command_line.main(["token_totals", sample_dir, f"{tmp_path}/{result}", "--ledger-dir", f"{tmp_path}/ledger"])
+    texts = table(sample_dir, "documents.parquet").text
+    assert table(tmp_path, "second").n_tokens.sum() == sum(map(len, plain_ids(texts)))
+    assert len(list((tmp_path / "ledger").iterdir())) == 1
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path):
     pieces = corpus_pipeline.run(spark, sample_dir, str(tmp_path)).toPandas()
     raw = table(sample_dir, "documents.parquet")
@@ -69,7 +79,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path):
     assert (pieces.ids.map(zlib.crc32) == pieces.ids_crc32).all()
 
 
-@pytest.mark.parametrize("rows", [[], [*ODD_TEXTS, *[(None, prose(1)), (20, prose(2))] * 2]], ids=["no rows", "odd rows"])
+@pytest.mark.parametrize("rows", [[], [*ODD_TEXTS, *[(None, prose(1)), (20, prose(2))] * 2]], ids=["none", "odd"])
 def test_every_stage_takes_odd_tables(spark, sample_dir, rows):
     given = documents(spark, rows)
     for name, stage in corpus_pipeline.STAGES:

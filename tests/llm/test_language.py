@@ -25,7 +25,7 @@ def test_unseen_texts_get_their_language_and_a_foreign_one_is_rejected(spark, mo
     texts = [prose(100 + n, 5 + 10 * n, LANGUAGES[n % 2]) for n in range(30)]
     mostly_southern_end = prose(1, 3_000) + prose(2, 60_000, "south")
     found = by_id(identify_languages(documents(spark, [*texts, prose(7, language="east"), mostly_southern_end]), model))
-    assert [(found[n].lang_pred, found[n].rejected) for n in range(30)] == [(LANGUAGES[n % 2], False) for n in range(30)]
+    assert [(found[n].lang_pred, found[n].rejected) for n in range(30)] == [("north", False), ("south", False)] * 15
     assert found[30].rejected and found[30].lang_pred in LANGUAGES
     assert found[31].lang_pred == "south"
 
@@ -46,4 +46,5 @@ def test_a_sample_is_bounded_per_stratum_and_independent_of_the_layout(spark):
     rows = spark.range(3000).selectExpr("id AS doc_id", "IF(id < 5, 'rare', 'hot') AS label")
     sample = bounded_sample(rows, 20, per="label")
     assert dict(sample.groupBy("label").count().collect()) == {"rare": 5, "hot": 20}
-    assert sorted(bounded_sample(rows.union(rows).repartition(5), 20, per="label").collect()) == sorted(sample.collect())
+    doubled = rows.union(rows).repartition(5)
+    assert sorted(bounded_sample(doubled, 20, per="label").collect()) == sorted(sample.collect())

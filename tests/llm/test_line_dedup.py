@@ -27,7 +27,7 @@ def test_the_banded_test_equals_the_full_table(text, edits, limit, rng):
     assert within_edits(text, other, limit) == (brute_force.edit_distance(text, other) <= limit)
 
 
-@pytest.mark.parametrize("rules", [LineRules(), LineRules(max_edits=3, min_chars=4, block_lines=6)], ids=["usual", "crowded"])
+@pytest.mark.parametrize("rules", [LineRules(), LineRules(max_edits=3, min_chars=4, block_lines=6)])
 def test_the_result_equals_comparing_each_line_with_all_earlier_ones(spark, rules):
     rng = random.Random(0)
     originals = ["".join(rng.choices(ALPHABET, k=length)) for length in (3, 6, 19, 21, 31, 32, 33, 48, 63, 64, 65, 128)]

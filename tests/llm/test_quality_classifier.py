@@ -35,7 +35,8 @@ def test_scores_equal_a_plain_vote_of_the_nearest_examples(spark, model):
         nearest = sorted(zip(model.vectors @ vector / np.linalg.norm(vector), model.labels))[-9:]
         expected.append(np.average([label for _, label in nearest], weights=[c / (1.01 - c) for c, _ in nearest]))
     assert any(0 < score < 1 for score in expected)
-    assert [row.score for row in score_quality(documents(spark, texts), model).collect()] == pytest.approx(expected, abs=1e-3)
+    scores = [row.score for row in score_quality(documents(spark, texts), model).collect()]
+    assert scores == pytest.approx(expected, abs=1e-3)
 
 
 def test_examples_that_tie_all_vote(spark):
@@ -44,7 +45,8 @@ def test_examples_that_tie_all_vote(spark):
 
 
 def test_odd_rows_have_a_defined_result(spark, model):
-    scores = [row.score for row in score_quality(documents(spark, [*ODD_TEXTS, *[(None, prose(1))] * 2]), model).collect()]
+    given = documents(spark, [*ODD_TEXTS, *[(None, prose(1))] * 2])
+    scores = [row.score for row in score_quality(given, model).collect()]
     assert scores[:3] == [0, 0, 0] and scores[-2:] == [1, 1] and all(0 <= score <= 1 for score in scores)
     assert score_quality(documents(spark, []), model).isEmpty()
 

@@ -10,7 +10,8 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 def word_statistics(text):
     words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), text.split("\n")
     windows = Counter(tuple(words[at : at + 3]) for at in range(len(words) - 2))
-    repeated = {at + step for at in range(len(words) - 2) if windows[tuple(words[at : at + 3])] > 1 for step in range(3)}
+    starts = [at for at in range(len(words) - 2) if windows[tuple(words[at : at + 3])] > 1]
+    repeated = {start + step for start in starts for step in range(3)}
     return (
         len(words),
         sum(map(len, words)),

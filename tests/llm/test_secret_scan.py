@@ -53,7 +53,8 @@ def test_the_sliding_entropy_equals_counting_each_window(spark):
 
 
 def test_random_keys_are_found_and_harmless_strings_are_not(spark):
-    keys = ["q8Zr2LxV0bN5mK7wT3yH9cJd", "9f3b7c1e5a0d8246e1b7", "K7Q2M9X4B6T1Z8W3R5N0", "0" * 99 + "q8Zr2LxV0bN5mK7wT3yH9cJd"]
+    keys = ["q8Zr2LxV0bN5mK7wT3yH9cJd", "9f3b7c1e5a0d8246e1b7", "K7Q2M9X4B6T1Z8W3R5N0"]
+    keys.append("0" * 99 + keys[0])
     harmless = [
         "123e4567-e89b-42d3-a456-9f6614174c0b", "getQuickBrownFoxJumpsOverLazyDog2", "docs/v2/quick-start/2024/index",
         "sha256-q8Zr2LxV0bN5mK7wT3yH9cJd", "q8Zr2LxV0bN5mK7wT3yHEXAMPLE", "a1" * 12, "31415926535897932384626",

@@ -21,7 +21,7 @@ def totals(ledger):
 def test_inserts_revisions_and_deletes_move_the_totals_once(spark, tmp_path):
     ledger = TokenLedger(spark, str(tmp_path / "ledger"), snapshot_every=2)
     assert totals(ledger) == {}
-    first = changes(spark, (1, "v1", "web", 10), (1, "v1", "web", 10), (2, "v1", "web", 5), (3, "v1", None, 2), (1, "v2", "web", 8))
+    first = changes(spark, *[(1, "v1", "web", 10)] * 2, (2, "v1", "web", 5), (3, "v1", None, 2), (1, "v2", "web", 8))
     assert ledger.commit("first", first)
     assert totals(ledger) == {("web", "v1"): (2, 15), (None, "v1"): (1, 2), ("web", "v2"): (1, 8)}
 
@@ -56,7 +56,8 @@ def test_reconciling_equals_a_recount_and_enters_only_what_changed(spark, tmp_pa
         recount["ab"[n % 2 or n == 14]] += len(ids)
     assert {row.lang: row.n_tokens for row in ledger.totals().collect()} == recount
     entries = pq.read_table(max(tmp_path.iterdir()) / "entries").select(["doc_id", "sign"]).to_pylist()
-    assert sorted(tuple(entry.values()) for entry in entries) == [(12, -1), (13, -1), (13, 1), (14, -1), (14, 1), (77, 1)]
+    signs = sorted(tuple(entry.values()) for entry in entries)
+    assert signs == [(12, -1), (13, -1), (13, 1), (14, -1), (14, 1), (77, 1)]
 
     other = Tokenizer(spark, tokenizer_path("byte_bpe_50k.json"))
     ledger.reconcile("other tokenizer", documents(spark, ["two words"]), other)

@@ -36,7 +36,8 @@ def test_marginals_equal_summing_over_all_taggings():
     taggings = np.array(list(itertools.product([0, 1], repeat=10)))
     pairs = taggings * np.roll(taggings, 1, axis=1) * continues
     chances = np.exp(taggings @ (chain.bias + chain.weights[features].sum(axis=0)) + chain.coupling * pairs.sum(axis=1))
-    assert np.allclose(chain.marginals(features, continues), [chances @ each / chances.sum() for each in (taggings, pairs)])
+    expected = [chances @ each / chances.sum() for each in (taggings, pairs)]
+    assert np.allclose(chain.marginals(features, continues), expected)
 
 
 def test_unseen_texts_are_told_apart(spark, tagger):
