@@ -63,7 +63,7 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     reach it. Where both are the same, that node names a finished component. An edge whose ends learnt different
     things lies on no cycle. The rest is searched again. No more than two marks per node are ever held.
     """
-    edges = materialize(edges.distinct())
+    edges = _without_plain_chains(materialize(edges.distinct()))
     inner_nodes = edges.selectExpr("src AS node").intersect(edges.select("dst"))
     numbers = materialize(inner_nodes.withColumn("number", F.monotonically_increasing_id()))
     edges = materialize(_at_both_ends(edges, numbers).selectExpr("at_src AS src", "at_dst AS dst"))
@@ -88,6 +88,18 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
             return numbers.join(reduce(DataFrame.union, found).distinct(), "number").drop("number")
 
 
+def _without_plain_chains(edges: DataFrame) -> DataFrame:
+    """Drop the nodes whose only path leads to a dead end. Pointers double in length; a fork points to itself."""
+    pointers, size = edges.groupBy("src").agg(F.expr("IF(count(*) = 1, min(dst), src) AS dst")), None
+    for pass_no in itertools.count(1):
+        pointers = materialize_pass(pointers, pass_no)
+        size_before, size = size, pointers.count()
+        if size == size_before:
+            return materialize(skew_join(edges, pointers.select("src"), "src", "left_semi"))
+        for _ in range(2):
+            pointers = skew_join(pointers, pointers.toDF("dst", "next"), "dst").selectExpr("src", "next AS dst")
+
+
 def _at_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
     """Look up both ends of each edge in a table of node and value, giving `at_src` and `at_dst`."""
     return skew_join(skew_join(edges, values.toDF("src", "at_src"), "src"), values.toDF("dst", "at_dst"), "dst")
