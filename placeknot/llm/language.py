@@ -30,11 +30,13 @@ class LanguageModel:
     usual_similarity: np.ndarray
 
 
-def fit_languages(examples: DataFrame, texts_per_language: int = 1_000, centroids: int = 4) -> LanguageModel:
+def fit_languages(
+    examples: DataFrame, texts_per_language: int = 1_000, centroids: int = 4, max_centroids: int = 2_000
+) -> LanguageModel:
     """Learn from `doc_id`, `text` and `lang` of at most `texts_per_language` whole texts of each language.
 
-    Rows without id, language or letters teach nothing. Each language is clustered in a task of its own, and the model
-    takes 64 KB per centroid however large the corpus is.
+    Rows without id, language or letters teach nothing. Each language is clustered in a task of its own. The model
+    takes 64 KB per centroid and is broadcast, so labels that would need over `max_centroids` in all are refused.
     """
     labelled = examples.where("doc_id IS NOT NULL AND lang IS NOT NULL")
     chosen = bounded_sample(labelled.selectExpr("doc_id", "lang AS label"), texts_per_language, per="label")
@@ -50,7 +52,9 @@ def fit_languages(examples: DataFrame, texts_per_language: int = 1_000, centroid
         return pa.table({"lang": [texts["label"][0].as_py()] * rows, "centroid": list(found), "usual": [usual] * rows})
 
     clustered = sample.groupBy("label").applyInArrow(cluster, "lang string, centroid array<float>, usual array<double>")
-    found = clustered.toArrow().sort_by("lang")
+    found = clustered.orderBy("lang", "centroid").limit(max_centroids + 1).toArrow()
+    if found.num_rows > max_centroids:
+        raise ValueError(f"The values of lang need more than {max_centroids} centroids.")
     matrix, usual = (found[name].combine_chunks().flatten().to_numpy() for name in ("centroid", "usual"))
     languages = np.array(found["lang"].to_pylist(), object)
     return LanguageModel(idf, matrix.reshape(-1, DIMENSIONS), languages, usual.reshape(-1, len(_LOG_LENGTHS)))

@@ -42,6 +42,11 @@ def test_without_examples_every_text_is_undetermined(spark):
     assert found.collect() == [(0, "und", 0.0, True)]
 
 
+def test_a_model_too_large_to_broadcast_is_refused(spark):
+    with pytest.raises(ValueError, match="more than 2 centroids"):
+        fit_languages(documents(spark, ["ka", "ri", "to"], str), max_centroids=2)
+
+
 def test_a_sample_is_bounded_per_stratum_and_independent_of_the_layout(spark):
     rows = spark.range(3000).selectExpr("id AS doc_id", "IF(id < 5, 'rare', 'hot') AS label")
     sample = bounded_sample(rows, 20, per="label")
