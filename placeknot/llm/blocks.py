@@ -9,7 +9,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placeknot.llm.workers import share_library
+from placeknot.llm.workers import release_memory, share_library
 
 BLOCK_BYTES = 1 << 17
 BLOCK_TEXTS = 128
@@ -25,7 +25,8 @@ _KIND_PATTERNS = {
     IDEOGRAPH: r"(?V1)[\p{L}&&[\p{Han}\p{Hiragana}\p{Katakana}]]+",
 }
 _BASE = 0x9E3779B97F4A7C15
-_CACHED_POWERS = 4 * BLOCK_BYTES
+_CACHED_POWERS = 2 * BLOCK_BYTES
+_BYTES_WORTH_RELEASING = 1 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -62,6 +63,8 @@ def text_blocks(
     texts: pa.Array | pa.ChunkedArray, max_bytes: int = BLOCK_BYTES, max_texts: int = BLOCK_TEXTS
 ) -> Iterator[list[bytes]]:
     """The UTF-8 texts in order, in lists of bounded size. Null counts as empty; a text is never split."""
+    if texts.nbytes > _BYTES_WORTH_RELEASING:
+        release_memory()
     block, size = [], 0
     for value in texts.cast(pa.large_binary()):
         block.append(value.as_py() or b"")

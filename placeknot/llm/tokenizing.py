@@ -15,12 +15,12 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 from placeknot.llm.blocks import text_blocks
-from placeknot.llm.workers import share_library
+from placeknot.llm.workers import release_memory, share_library
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
-_BLOCK_BYTES, _BLOCK_TEXTS = 6 << 20, 100_000
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 500_000, 32
+_BLOCK_BYTES, _BLOCK_TEXTS = 5 << 19, 100_000
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 330_000, 32
 # Small Latin letters, which no normaliser that keeps accents changes.
 _PLAIN_LETTERS = string.ascii_lowercase + "".join(filter(str.isalpha, map(chr, range(0xDF, 0x100))))
 _PUNCTUATION_AFTER_WORD = f"([0-9{_PLAIN_LETTERS}])([[:punct:]])"
@@ -58,8 +58,8 @@ class _Encoder:
 
     def _whole(self, texts: pa.Array) -> Iterator[bytes]:
         for block in text_blocks(texts):
-            decoded = [text.decode(errors="replace") for text in block]
-            for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+            for text in block:
+                encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
                 yield np.array(encoding.ids, ID_TYPE).tobytes()
 
     def _by_words(self, texts: pa.Array) -> Iterator[bytes]:
@@ -71,6 +71,7 @@ class _Encoder:
             for text, ids in zip(block, _piecewise(lowered, without_punctuation).to_pylist()):
                 has_added_token = any(map(text.lower().__contains__, self._added_tokens))
                 yield from self._whole(pa.array([text])) if has_added_token else [ids]
+            release_memory()
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         ids = list(map(self._known.__getitem__, words.view(pa.binary()).to_numpy(zero_copy_only=False)))

@@ -1,8 +1,11 @@
-"""Letting Spark's Python workers import this library."""
+"""Looking after Spark's Python workers, which outlive tasks and share their executor's memory."""
 
+import ctypes
 import os
+import platform
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 import placeknot
@@ -14,3 +17,10 @@ def share_library() -> None:
     folders = context.environment.get("PYTHONPATH", "").split(os.pathsep)
     if context.master.startswith("local") and folder not in folders:
         context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [folder, *folders]))
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. The allocators would otherwise keep a worker at its highest mark."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
