@@ -40,11 +40,22 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
 def id_join(ids: DataFrame, on: str | list[str], how: str = "inner") -> Callable[[DataFrame], DataFrame]:
     """A function that joins rows to a materialized table of short ids.
 
-    The table is counted once. It is broadcast if it has at most BROADCAST_ROWS rows, and shuffled otherwise.
+    The table is counted once. It is broadcast if it has at most BROADCAST_ROWS rows, and shuffled otherwise. An
+    inner, semi or anti join then shuffles only the rows that pass a Bloom filter of the ids, as long as one fits into
+    MAX_FILTER_WORDS; to that end an anti join reads the rows twice.
     """
-    if ids.count() <= BROADCAST_ROWS:
+    size = ids.count()
+    if size <= BROADCAST_ROWS:
         return lambda rows: rows.join(F.broadcast(ids), on, how)
-    return lambda rows: skew_join(rows, ids, on, how)
+    if how not in ("inner", "left_semi", "left_anti") or _filter_words(size) > MAX_FILTER_WORDS:
+        return lambda rows: skew_join(rows, ids, on, how)
+    bloom, passes = _bloom_filter(ids, on if isinstance(on, str) else ", ".join(on), _filter_words(size))
+
+    def join_likely(rows: DataFrame) -> DataFrame:
+        joined = skew_join(rows.join(bloom, passes, "left_semi"), ids, on, how)
+        return joined.unionByName(rows.join(bloom, passes, "left_anti")) if how == "left_anti" else joined
+
+    return join_likely
 
 
 def with_membership(rows: DataFrame, value: str, values: DataFrame, flag: str) -> DataFrame:
@@ -60,13 +71,20 @@ def probably_matching(rows: DataFrame, others: DataFrame, key: str, other_keys:
     The keys, of which there are about `other_keys`, are broadcast as a Bloom filter of at most MAX_FILTER_WORDS
     longs. If there are too many for that, all rows are kept.
     """
-    words = other_keys // _KEYS_PER_FILTER_WORD + 1
-    if words > MAX_FILTER_WORDS:
-        return rows
+    words = _filter_words(other_keys)
+    return rows if words > MAX_FILTER_WORDS else rows.join(*_bloom_filter(others, key, words), "left_semi")
+
+
+def _filter_words(keys: int) -> int:
+    return keys // _KEYS_PER_FILTER_WORD + 1
+
+
+def _bloom_filter(members: DataFrame, key: str, words: int) -> tuple[DataFrame, Column]:
+    """The filter as a broadcast table, and the join condition under which a row's key passes it."""
     word = f"pmod(shiftright(xxhash64({key}), 24), {words})"
     bits = " | ".join(f"shiftleft(1L, INT(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (0, 6, 12, 18))
-    bloom = others.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+    bloom = members.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -70,6 +70,16 @@ def test_id_join_broadcasts_only_up_to_its_limit(spark, monkeypatch, limit, oper
         assert sorted(row.id for row in joined.collect()) == [5, 6, 7, 8, 9]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("filter_words", [0, joins.MAX_FILTER_WORDS])
+def test_id_join_of_many_ids_equals_a_plain_join(spark, monkeypatch, how, filter_words):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", filter_words)
+    rows = skewed(spark, "a", 3_000).selectExpr("a", "nullif(key, 7) AS key", "STRING(a % 2) AS kind")
+    ids, on = spark.range(0, 3_000, 7).selectExpr("nullif(id, 7) AS key", "'1' AS kind"), ["key", "kind"]
+    assert Counter(joins.id_join(ids, on, how)(rows).collect()) == Counter(rows.join(ids, on, how).collect())
+
+
 def test_probably_matching_keeps_every_match_and_few_others(spark):
     rows, others = spark.range(100_000), spark.range(0, 100_000, 20)
     kept = joins.probably_matching(rows, others, "id", 5_000)
