@@ -20,16 +20,22 @@ GRAPH_TABLES = ("claims", "entity_names", "sitelinks", "coords")
 class Graph:
     """The raw tables. They may repeat rows and hold rows without a value; the methods skip the latter."""
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], part_of: "Graph | None" = None):
         """`open_table` returns each of GRAPH_TABLES by name when it is first needed; `spark.table` will do."""
         self.spark = spark
         self.conventions = Conventions.of(spark)
         self._open_table = cache(open_table)
+        self._part_of = part_of
 
     @classmethod
     def read(cls, spark: SparkSession, input_dir: str) -> "Graph":
         return cls(spark, partial(read_table, spark, input_dir))
 
+    def about(self, entities: DataFrame) -> "Graph":
+        """The rows about a materialized table of entities, under the whole class hierarchy."""
+        chosen = id_join(entities, "entity", "left_semi")
+        return Graph(self.spark, lambda table: chosen(self._open_table(table)), part_of=self)
+
     def rows(self, table: str, condition: str = "true") -> DataFrame:
         """The rows of a table that meet an SQL condition."""
         # Joins infer this filter for some uses of a table only. Stating it for all lets them share their shuffles.
@@ -80,6 +86,8 @@ class Graph:
 
     def subclass_edges(self) -> DataFrame:
         """The class hierarchy, as edges from the child (`src`) to the parent (`dst`)."""
+        if self._part_of:
+            return self._part_of.subclass_edges()
         return self.statements("subclass_of", best=True).selectExpr("entity AS src", "obj AS dst")
 
     def classes_under(self, roots: Sequence[str] | DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from placeknot.matching import scoring
 from placeknot.matching.index import SearchIndex
 from placeknot.matching.lookups import LOOKUP_COLUMNS, alias_lookup, ext_id_lookup, with_lookups
 from placeknot.matching.nearby import with_both_sides
-from placeknot.matching.search import all_targets, search
+from placeknot.matching.search import all_targets, graph_in_reach, search
 from placeknot.operators.joins import skew_join, with_membership
 from placeknot.operators.lineage import materialize
 from placeknot.operators.ranking import first_row
@@ -23,6 +23,8 @@ from placeknot.sources.inputs import flagged_countries
 
 CONVINCING_SCORE = 100
 ALWAYS_SEARCH_LABELS = "always_search_labels"
+# More places than these reach so much of the graph that picking out their part of it saves nothing.
+FEW_PLACES = 100_000
 
 _PLACE_TEXTS = ("place_name", "name_alt", "ls_name", "country", "province", "link")
 # The match table: the delivery that a row belongs to, place, entity, pair, name similarities and the time of the run.
@@ -89,16 +91,23 @@ class Matcher:
     label_countries: DataFrame
 
     @classmethod
-    def prepare(cls, graph: Graph, rules: DataFrame, label_countries: DataFrame | None = None) -> "Matcher":
-        """Places in `label_countries`, a table of one column, are always searched by label."""
+    def prepare(
+        cls, graph: Graph, rules: DataFrame, label_countries: DataFrame | None = None, only_for: DataFrame | None = None
+    ) -> "Matcher":
+        """Places in `label_countries`, a table of one column, are always searched by label.
+
+        A matcher that is `only_for` some places indexes just what these can find, and must not be given others.
+        """
         if label_countries is None:
             label_countries = graph.spark.range(0).selectExpr("'' AS country")
-        return cls(graph, SearchIndex.build(graph, all_targets(graph, rules)), label_countries)
+        is_narrow = only_for is not None and only_for.count() <= FEW_PLACES
+        searched = graph_in_reach(graph, only_for) if is_narrow else graph
+        return cls(graph, SearchIndex.build(searched, all_targets(searched, rules)), label_countries)
 
     @classmethod
-    def read(cls, spark: SparkSession, input_dir: str) -> "Matcher":
+    def read(cls, spark: SparkSession, input_dir: str, only_for: DataFrame | None = None) -> "Matcher":
         label_countries = flagged_countries(spark, input_dir, ALWAYS_SEARCH_LABELS)
-        return cls.prepare(Graph.read(spark, input_dir), read_rules(spark, input_dir), label_countries)
+        return cls.prepare(Graph.read(spark, input_dir), read_rules(spark, input_dir), label_countries, only_for)
 
     def candidates(self, places: DataFrame) -> Candidates:
         """Search for the places, and profile just the entities that turn up."""

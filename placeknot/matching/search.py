@@ -17,6 +17,9 @@ from placeknot.functions.ids import NO_EXT_ID, ext_id
 from placeknot.graph.model import Graph
 from placeknot.graph.rules import passed_rules
 from placeknot.matching.index import SearchIndex
+from placeknot.operators.joins import id_join
+from placeknot.operators.lineage import materialize
+from placeknot.operators.radius import roughly_within
 
 # The languages whose labels step 9 compares with the place's name.
 LABEL_LANGUAGES = (
@@ -65,6 +68,22 @@ def all_targets(graph: Graph, rules: DataFrame) -> DataFrame:
     return class_targets(graph, rules).union(ext_id_targets(graph)).union(label_targets(graph).drop("n_langs"))
 
 
+def graph_in_reach(graph: Graph, places: DataFrame) -> Graph:
+    """A part of the graph that holds every entity which a step can find for these places.
+
+    The places' grid cells, names and ids filter the scans, so the rest of the graph is never shuffled.
+    """
+    places = places.where(valid_point()).withColumn("ext_id", ext_id())
+    class_radius_km = max(*graph.conventions.step_radii_km[:LAST_CLASS_STEP], graph.conventions.dense_radius_km)
+    near = roughly_within(places, graph.rows("coords").where(valid_point()), class_radius_km)
+
+    asked = places.selectExpr(f"stack(2, {_SEARCH_KEYS[Method.EXT_ID]}, {_SEARCH_KEYS[Method.LABEL]}) AS search_key")
+    ids = graph.statements("ext_id", best=True).selectExpr("entity", "obj AS search_key")
+    keys = ids.union(graph.terms(["label"], LABEL_LANGUAGES).select("entity", "term"))
+    named = id_join(materialize(asked.distinct()), "search_key", "left_semi")(keys)
+    return graph.about(materialize(near.select("entity").union(named.select("entity")).distinct()))
+
+
 def search(
     places: DataFrame, index: SearchIndex, methods: Sequence[Method] = tuple(Method), carried: Sequence[str] = ()
 ) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeknot.functions.geo import AXES, EARTH_RADIUS_KM, distance_km, squared_chord, unit_vector
-from placeknot.operators.joins import salted_join
+from placeknot.operators.joins import id_join, salted_join
+from placeknot.operators.lineage import materialize
 
 _KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 _CELL_RADII = 1.5
@@ -33,7 +34,7 @@ def radius_join(
     """
     if cell_km is None:
         cell_km = max(_CELL_RADII * radius_km, _SLACK_KM)
-    grid = _Grid(f"(DOUBLE({cell_km}) / {_KM_PER_DEGREE}D)")
+    grid = _Grid(cell_km)
     centres = centres.withColumns({**unit_vector(prefix="_centre_"), "_radius": F.expr(f"DOUBLE({radius_km})")})
     reach_km = f"(_radius + {_SLACK_KM}D)"
     pairs = salted_join(
@@ -48,11 +49,19 @@ def radius_join(
     return near.select(*(column for column in near.columns if column not in _HELPERS), distance.alias("distance_km"))
 
 
+def roughly_within(centres: DataFrame, points: DataFrame, radius_km: float) -> DataFrame:
+    """The points within `radius_km` of any centre and some beyond, less `lon` and `lat`. No pairs are formed."""
+    reach_km = radius_km + _SLACK_KM
+    grid = _Grid(reach_km)
+    cells = materialize(grid.cells_around(centres.select("lon", "lat"), f"{reach_km}D").distinct())
+    return id_join(cells, cells.columns, "left_semi")(grid.own_cell(points)).drop(*cells.columns)
+
+
 class _Grid:
-    """Latitude bands `height` degrees high, cut into fewer columns towards the poles."""
+    """Latitude bands `cell_km` high, cut into fewer columns towards the poles."""
 
-    def __init__(self, height: str):
-        self._height = height
+    def __init__(self, cell_km: float | str):
+        self._height = f"(DOUBLE({cell_km}) / {_KM_PER_DEGREE}D)"
 
     def own_cell(self, points: DataFrame) -> DataFrame:
         """The points with their `_band` and `_column` in place of `lon` and `lat`."""

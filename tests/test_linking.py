@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from placeknot.graph.model import Graph
 from placeknot.matching.matcher import Matcher
+from placeknot.matching.search import graph_in_reach, search
 from placeknot.plain_sql import plain_sql
 from placeknot.plans.auditing import describe_links
 from placeknot.plans.linking import Sharding, full_sharded_run, link_places, match_places
@@ -100,6 +102,28 @@ def test_only_candidates_are_profiled_and_no_pair_shuffles_their_lists(spark, od
     assert not {"aliases", "types", "ext_ids"} & set(found.pairs.columns) and "Exchange" not in above_last_join
 
 
+def test_a_matcher_for_a_few_places_indexes_their_surroundings_and_finds_the_same(spark, odd_dir):
+    places, whole = read_places(spark, odd_dir), Matcher.read(spark, odd_dir).index
+    few = places.where("abs(lon) > 179 OR abs(lat) > 89 OR fid % 29 = 0")
+    narrow = Matcher.read(spark, odd_dir, only_for=few).index
+    expected = search(few, whole).toArrow()
+    assert expected.num_rows > 0 and narrow.filed.count() < whole.filed.count()
+    assert_same_rows(search(few, narrow).toArrow(), expected)
+
+
+def test_the_graph_in_reach_holds_what_is_near_or_has_the_name_or_the_id(spark, tmp_path):
+    input_dir = write_tables(
+        tmp_path,
+        places=[place(1, lon=179.9, ext_id_raw="5.0")],
+        claims=[("Q2", "ext_id", "5", "best"), ("Q4", "ext_id", "6", "best"), ("Q11", "subclass_of", "Q10", "best")],
+        entity_names=[("Q3", "de", "label", "Almeda"), ("Q4", "en", "alt", "Almeda")],
+        coords=[("Q1", -178.8, 0.0), *((entity, 170.0, 0.0) for entity in ("Q2", "Q3", "Q4"))],
+    )
+    part = graph_in_reach(Graph.read(spark, input_dir), read_places(spark, input_dir))
+    assert sorted(row.entity for row in part.points().collect()) == ["Q1", "Q2", "Q3"]
+    assert part.subclass_edges().collect() == [("Q11", "Q10")]
+
+
 def test_a_description_lists_all_points_of_the_entity(spark, tmp_path):
     coords = [("Q1", 100.0, 0.5), ("Q1", 100.0, -0.5), ("Q1", 100.0, 0.5), ("Q1", 200.0, 0.0)]
     describe_links(spark, write_tables(tmp_path / "in", places=[place(1, link="Q1")], coords=coords), str(tmp_path))
