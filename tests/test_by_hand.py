@@ -49,6 +49,13 @@ EXPECTED = {
             (7, "S5", "CN", "D00-05", "Na", "Na"),
         ],
     ),
+    ranking.top_three_candidates: (
+        "fid, candidate_rank, entity, near_tie",
+        [
+            (1, 1, "Q1", True), (2, 1, "Q1", True), (2, 2, "Q2", True), (3, 1, "Q3", True), (4, 1, "Q4", True),
+            (5, 1, "Q5", True), (5, 2, "Q6", False), (6, 1, "Q7", True), (7, 1, "Q8", False), (7, 2, "Q10", False),
+        ],
+    ),
     ranking.best_same_ext_id: ("*", [(5, "Q6", -499, "Q5", True)]),
     ranking.label_step_gate: (
         "step_max, search_labels", [(-1000, True)] * 5 + [(-499, True), (100, False)],
