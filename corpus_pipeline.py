@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 the columns of the documents.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from placeknot.llm.near_duplicates import drop_near_duplicates
 from placeknot.llm.packing import pack_documents
 from placeknot.llm.quality_classifier import keep_good_documents
 from placeknot.llm.tokenizing import Tokenizer
+from placeknot.sources.inputs import input_version
 from placeknot.sources.outputs import Outputs
 
 
@@ -55,8 +58,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored under its stage's name and read back."""
+    """Apply all stages to the folder's documents. Each result is stored under its stage's name and read back.
+
+    Started again with the same output folder, the run keeps the stages that it has finished, unless an input file or
+    the tokenizer has changed. After a change to the stages themselves, use a new folder.
+    """
     outputs, docs = Outputs.at(spark, output_dir), read_corpus_table(spark, sf_dir)
+    inputs = input_version(spark, sf_dir, ["documents", "labels", "benchmark"]), Tokenizer(spark).version
+    digest = hashlib.sha256(repr(inputs).encode()).hexdigest()
     for name, stage in STAGES:
-        docs = outputs.table(name, stage(spark, docs, sf_dir))
+        # The seal lies inside the stage's table, so whatever replaces the table also breaks the seal.
+        seal = f"{name}/_made_from_{digest}"
+        if not outputs.is_complete(seal):
+            outputs.table(name, stage(spark, docs, sf_dir))
+            spark.range(0).write.parquet(outputs.path(seal))
+        docs = spark.read.parquet(outputs.path(name))
     return docs

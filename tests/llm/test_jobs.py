@@ -3,6 +3,8 @@
 import hashlib
 import shutil
 import zlib
+from collections import Counter
+from functools import partial
 
 import pandas as pd
 import pytest
@@ -10,6 +12,8 @@ import pytest
 import corpus_pipeline
 from placeknot.llm import __main__ as command_line
 from placeknot.llm import jobs
+from placeknot.operators import joins
+from placeknot.operators.parallel import concurrently
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.llm.test_packing import plain_ids
 from tests.llm.test_secret_scan import known_spans
@@ -61,10 +65,17 @@ def test_the_command_line_keeps_a_ledger_and_counts_an_unchanged_corpus_once(spa
     assert len(list((tmp_path / "ledger").iterdir())) == 1
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path):
-    pieces = corpus_pipeline.run(spark, sample_dir, str(tmp_path)).toPandas()
+@pytest.fixture(scope="module")
+def finished_run(spark, sample_dir, tmp_path_factory):
+    """The output folder and the result of the pipeline on the sample."""
+    folder = tmp_path_factory.mktemp("pipeline")
+    return folder, corpus_pipeline.run(spark, sample_dir, str(folder)).toPandas()
+
+
+def test_each_stage_of_the_pipeline_takes_effect(sample_dir, finished_run):
+    folder, pieces = finished_run
     raw = table(sample_dir, "documents.parquet")
-    good, unrepeated, distinct, clean, _ = (table(tmp_path, name) for name, _ in corpus_pipeline.STAGES)
+    good, unrepeated, distinct, clean, _ = (table(folder, name) for name, _ in corpus_pipeline.STAGES)
     for before, after in zip((raw, good, unrepeated, distinct), (good, unrepeated, distinct, clean)):
         assert set(after.doc_id) < set(before.doc_id) and len(after) > 0.8 * len(before)
         assert after.dtypes.equals(raw.dtypes) and (after.n_chars == after.text.str.len()).all()
@@ -79,6 +90,43 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path):
     assert (pieces.ids.map(zlib.crc32) == pieces.ids_crc32).all()
 
 
+@pytest.mark.parametrize("filter_words", [joins.MAX_FILTER_WORDS, pytest.param(0, marks=pytest.mark.slow)])
+def test_the_plans_for_a_large_corpus_give_the_same_rows(spark, sample_dir, finished_run, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", filter_words)
+    names, stages = zip(*corpus_pipeline.STAGES)
+    stored = [spark.read.parquet(str(finished_run[0] / name)) for name in names]
+
+    def agrees(stage, given, expected):
+        return Counter(stage(spark, given, sample_dir).collect()) == Counter(expected.collect())
+
+    cases = zip(stages, [jobs.read_corpus_table(spark, sample_dir), *stored], stored)
+    assert concurrently(spark, *(partial(agrees, *case) for case in cases)) == [True] * len(stages)
+
+
+def test_a_stopped_pipeline_resumes_unless_its_input_has_changed(spark, tmp_path, monkeypatch):
+    started = []
+
+    def drop_one(doc_id, _spark, docs, _input_dir):
+        started.append(doc_id)
+        if started == [0, 1]:
+            raise OSError("made-up failure")
+        return docs.where(f"doc_id <> {doc_id}")
+
+    def deliver(name, rows):
+        pd.DataFrame({"doc_id": range(rows)}).to_parquet(tmp_path / f"{name}.parquet")
+
+    for name in ("documents", "labels", "benchmark"):
+        deliver(name, 3)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"without_{n}", partial(drop_one, n)) for n in (0, 1)])
+    run = partial(corpus_pipeline.run, spark, str(tmp_path), str(tmp_path / "out"))
+    with pytest.raises(OSError, match="made-up"):
+        run()
+    assert run().collect() == run().collect() == [(2,)] and started == [0, 1, 1]
+    deliver("documents", 4)
+    assert run().count() == 2 and started == [0, 1, 1, 0, 1]
+
+
 @pytest.mark.parametrize("rows", [[], [*ODD_TEXTS, *[(None, prose(1)), (20, prose(2))] * 2]], ids=["none", "odd"])
 def test_every_stage_takes_odd_tables(spark, sample_dir, rows):
     given = documents(spark, rows)
