@@ -67,13 +67,15 @@ class TokenLedger:
         winner = F.max(F.struct(F.isnull("n_tokens").alias("deletes"), *typed.drop(*_KEY).columns)).alias("winner")
         changes = materialize(typed.groupBy(*_KEY).agg(winner).select(*_KEY, "winner.*").drop("deletes"))
 
-        outdated = _standing(id_join(changes.select(*_KEY), _KEY, "left_semi")(self._entries(batches)))
+        # The first batch holds the whole corpus, and there is nothing yet in which to look its ids up.
+        history = self._entries(batches)
+        outdated = _standing(id_join(changes.select(*_KEY), _KEY, "left_semi")(history) if batches else history)
         entered = changes.dropna(subset="n_tokens").withColumn("sign", F.lit(1))
         path = f"{self._folder}/{len(batches):010}-{_digest(batch_id)}-{uuid.uuid4().hex}"
         entered.unionByName(outdated.withColumn("sign", F.lit(-1))).write.parquet(f"{path}/entries")
         entries = self._read([f"{path}/entries"], f"{_COUNT}, sign int")
         if (len(batches) + 1) % self._snapshot_every == 0:
-            snapshot = _standing(self._entries(batches).unionByName(entries))
+            snapshot = _standing(history.unionByName(entries))
             snapshot.withColumn("sign", F.lit(1)).write.parquet(f"{path}/snapshot")
 
         deltas = entries.selectExpr(*_GROUP, "CAST(sign AS LONG) AS n_docs", "sign * n_tokens AS n_tokens")
