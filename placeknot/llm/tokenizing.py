@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 import string
 import struct
 from collections.abc import Callable, Iterator
@@ -24,6 +25,9 @@ _REMEMBERED_WORDS, _REMEMBERED_BYTES = 330_000, 32
 # Small Latin letters, which no normaliser that keeps accents changes.
 _PLAIN_LETTERS = string.ascii_lowercase + "".join(filter(str.isalpha, map(chr, range(0xDF, 0x100))))
 _PUNCTUATION_AFTER_WORD = f"([0-9{_PLAIN_LETTERS}])([[:punct:]])"
+# The first bytes of the combining accents in UTF-8.
+_ACCENT_LEADS = (b"\xcc", b"\xcd")
+_CAPITAL_BEFORE_NON_ASCII = re.compile(rb"[A-Z][\x80-\xff]")
 _PROBE = f" One  word,\tTHEN\n\nit's 12.5 more... (in_all) {_PLAIN_LETTERS}\r\n"
 
 
@@ -69,10 +73,14 @@ class _Encoder:
         for block in text_blocks(texts, _BLOCK_BYTES, _BLOCK_TEXTS):
             lowered = pc.ascii_lower(pa.array(block, pa.binary()).view(pa.string()))
             for text, ids in zip(block, _piecewise(lowered, without_punctuation).to_pylist()):
-                has_added_token = any(map(text.lower().__contains__, self._added_tokens))
-                yield from self._whole(pa.array([text])) if has_added_token else [ids]
+                yield from self._whole(pa.array([text])) if self._case_matters(text) else [ids]
             release_memory()
 
+    def _case_matters(self, text: bytes) -> bool:
+        """Added tokens match as written, and some accents compose with a small letter but not with its capital."""
+        accented_capital = any(map(text.__contains__, _ACCENT_LEADS)) and _CAPITAL_BEFORE_NON_ASCII.search(text)
+        return bool(accented_capital) or any(map(text.lower().__contains__, self._added_tokens))
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         ids = list(map(self._known.__getitem__, words.view(pa.binary()).to_numpy(zero_copy_only=False)))
         return pa.array(ids, pa.binary())

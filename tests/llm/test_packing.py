@@ -13,6 +13,8 @@ from placeknot.llm.tokenizing import DEFAULT_TOKENIZER, Tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 FRAGMENTS = [*"aZßÉéÿ09 \n\t\x0b\x1c\x85\xa0'.,!_<|İΣς̸́山😀", "'s", "'LL", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+# These have a composed form in lower case only.
+FRAGMENTS += ["J\u030c", "H\u0331", "T\u0344", "W\u05b0\u030a"]
 
 
 def tokenizer_path(name=DEFAULT_TOKENIZER):
