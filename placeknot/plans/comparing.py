@@ -12,11 +12,11 @@ from placeknot.matching import scoring
 from placeknot.matching.lookups import alias_lookup, ext_id_lookup
 from placeknot.matching.nearby import described_pairs, nearby_pairs, with_both_sides
 from placeknot.operators.fuzzy import similar_trigram_sets, within_two_edits
-from placeknot.operators.joins import skew_join
+from placeknot.operators.joins import salted_join, skew_join
 from placeknot.operators.lineage import materialize
 from placeknot.operators.parallel import use_all_cores
 from placeknot.operators.ranking import first_row
-from placeknot.operators.romanize import has_non_latin_letter, romanized, romanizer, skeleton
+from placeknot.operators.romanize import has_non_latin_letter, romanized, romanizer, skeleton, sounds
 from placeknot.sources.inputs import read_places, read_table
 
 
@@ -141,5 +141,30 @@ def transliterated_matches(spark: SparkSession, input_dir: str, min_similarity:
     return best.select("fid", "entity", "place_name", "lang", "label", "romanized", "similarity", "distance_km")
 
 
+def sound_alike_labels(spark: SparkSession, input_dir: str, min_similarity: float = 0.8) -> DataFrame:
+    """Match places to entities within 50 km whose name in `script_labels` sounds like theirs.
+
+    Those names were written by ear in another script, and `spellings` takes them back to Latin letters. Syllabic
+    scripts add vowels, so `similarity` is the mean of two subsequence ratios: of all sounds, and of the consonants
+    alone. A pair appears once, with the entity's most similar term. A name without a consonant matches nothing.
+    """
+    spell = romanizer(read_table(spark, input_dir, "spellings"))
+
+    def heard(rows: DataFrame, text: str, side: str) -> DataFrame:
+        spelt = rows.withColumn(f"{side}_latin", spell(text)).withColumn(f"{side}_sounds", sounds(f"{side}_latin"))
+        return materialize(spelt.withColumn(f"{side}_consonants", F.translate(f"{side}_sounds", "aeiouh", "")))
+
+    places = heard(read_places(spark, input_dir).select("fid", "place_name", "lon", "lat"), "place_name", "name")
+    terms = heard(read_table(spark, input_dir, "script_labels").where("term <> ''").distinct(), "term", "term")
+    points = skew_join(Graph.read(spark, input_dir).points(), terms.select("entity").distinct(), "entity", "left_semi")
+    nearby = nearby_pairs(places.where("name_consonants <> ''"), materialize(points))
+    pairs = salted_join(materialize(skew_join(nearby, places, "fid")), terms, ["entity"])
+
+    ratios = [similarity.subsequence_ratio(f"name_{part}", f"term_{part}") for part in ("sounds", "consonants")]
+    close = pairs.withColumn("similarity", sum(ratios) / len(ratios)).where(F.col("similarity") >= min_similarity)
+    best = first_row(close, ["fid", "entity"], [F.desc("similarity"), "lang", "term"])
+    return best.select("fid", "entity", "place_name", "lang", "term", "term_latin", "similarity", "distance_km")
+
+
 def _name_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     return described_pairs(read_places(spark, input_dir), Graph.read(spark, input_dir), ["entity_label"])

@@ -14,6 +14,7 @@ SCHEMAS = {
         rule_id BIGINT, step INT, direct_class STRING, root_classes ARRAY<STRING>, has_prop STRING,
         in_country STRING, label_lang STRING, not_classes ARRAY<STRING>, not_prop STRING""",
     "country_flags": "country STRING, flag STRING",
+    "script_labels": "entity STRING, lang STRING, term STRING",
     "spellings": "glyph STRING, latin STRING, script STRING",
     "review_lines": "line_id BIGINT, line_text STRING",
     "service_replies": """

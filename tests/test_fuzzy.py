@@ -3,7 +3,7 @@ import random
 import pytest
 
 from placeknot.operators.fuzzy import within_two_edits
-from placeknot.plans.comparing import similar_name_pairs, transliterated_matches
+from placeknot.plans.comparing import similar_name_pairs, sound_alike_labels, transliterated_matches
 from placeknot.sources.literals import literal_table
 from tests import brute_force
 from tests.compare import connect
@@ -71,3 +71,35 @@ def test_transliterated_matches_read_other_scripts(spark, tmp_path):
     input_dir = write_tables(tmp_path, places=[*places, nameless], entity_names=names, coords=coords)
     found = transliterated_matches(spark, input_dir).orderBy("fid").select("place_name", "entity").collect()
     assert found == [(name, name) for name in list(labels)[:6]]
+
+
+def test_sound_alike_labels_forgive_added_vowels_and_merged_letters(spark, tmp_path):
+    spellings = {"ベ": "be", "ル": "ru", "リ": "ri", "ン": "n", **dict(zip("Φίλο", ["Ph", "i", "l", "o"]))}
+    terms = [("Q1", "ベルリン"), ("Q1", "ベルリン"), ("Q1", "ベル"), ("Q1", None), ("Q2", "Φίλο"), ("Q2", "山")]
+    input_dir = write_tables(
+        tmp_path,
+        places=[
+            {"fid": fid, "place_name": name, "lon": 0.0, "lat": 0.0}
+            for fid, name in enumerate(["Berlin", "FILO", "Bern Mills", "?", None])
+        ],
+        script_labels=[(entity, "xx", term) for entity, term in [*terms, ("Q3", "ベルリン")]],
+        coords=[("Q1", 0.0, 0.1), ("Q2", 0.0, 0.4), ("Q3", 0.0, 0.5)],
+        spellings=[(glyph, latin, "any") for glyph, latin in spellings.items()],
+    )
+    found = sound_alike_labels(spark, input_dir).orderBy("fid").select("fid", "entity", "term_latin", "similarity")
+    assert found.collect() == [(0, "Q1", "berurin", pytest.approx((10 / 12 + 6 / 7) / 2)), (1, "Q2", "Philo", 1)]
+
+
+def test_sound_alike_labels_accept_linked_entities_and_reject_those_named_otherwise(spark, large_sample_dir):
+    """An entity that is not the link may still be a namesake, so its labels in the graph say whether it is wrong."""
+    tables = connect(large_sample_dir)
+    tables.register("pairs", sound_alike_labels(spark, large_sample_dir, min_similarity=0).toArrow())
+    linked = "entity = (SELECT link FROM places WHERE fid = pairs.fid)"
+    named_otherwise = """0.7 > (
+        SELECT max(jaro_winkler_similarity(lower(labels.term), lower(place_name))) FROM entity_names labels
+        WHERE labels.entity = pairs.entity AND kind = 'label' AND labels.lang = 'en')"""
+
+    def accepted_share(condition):
+        return tables.sql(f"SELECT avg((similarity >= 0.8)::INT) FROM pairs WHERE {condition}").fetchall()[0][0]
+
+    assert accepted_share(linked) > 0.7 and accepted_share(named_otherwise) < 0.1
