@@ -21,6 +21,7 @@ from placeknot.operators.lineage import materialize
 
 _REFINEMENTS = 2
 _BLOCKS_WORTH_REFINING = 6
+_WHITE_SPACE = " \t\v\f\r"
 _FINGERPRINT = "unhex(md5(line)) AS fingerprint"
 # Tells documents apart and orders them, also where ids are null or repeated.
 _DOCUMENT = "struct(CAST(doc_id AS LONG) AS doc_id, xxhash64(text) AS version) AS document"
@@ -28,8 +29,9 @@ _DOCUMENT = "struct(CAST(doc_id AS LONG) AS doc_id, xxhash64(text) AS version) A
 
 @dataclass(frozen=True)
 class LineRules:
-    """Lines of at least `min_chars` characters, outer blanks aside, repeat each other if within `max_edits` edits.
+    """Equal lines repeat each other, outer blanks aside, and so do long ones that are within `max_edits` edits.
 
+    A line is long from `min_chars` characters on; a few edits would turn a shorter one into an unrelated line.
     Lines that share a segment are compared in blocks of about `block_lines` lines or `block_bytes` at most.
     """
 
@@ -42,8 +44,8 @@ class LineRules:
 def dedup_lines(documents: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """`doc_id`, the `text` without its repeated lines, `n_lines` before and `n_removed`. One row per input row.
 
-    A line goes if any earlier line, by id and then by line number, is within `max_edits` of it, whether or not that one
-    stays. So the first of its kind survives, and no two survivors are that close. Shorter lines always stay.
+    A line goes if it repeats any earlier line, by id and then by line number, whether or not that one stays. So the
+    first of its kind survives, and no survivor repeats another. Lines of ASCII white space alone always stay.
 
     A null text stays null and has no lines. Null ids come first. Rows equal in id and text are one document and get the
     same result. Lines of any length are compared whole, and other columns are ignored.
@@ -58,7 +60,7 @@ def drop_repeated_lines(documents: DataFrame, rules: LineRules = LineRules()) ->
 
 
 def _rewritten(documents: DataFrame, rules: LineRules) -> DataFrame:
-    repeats = _repeated_lines(_lines(documents, rules), rules)
+    repeats = _repeated_lines(_lines(documents), rules)
     removals = materialize(repeats.groupBy("document").agg(F.collect_set("line_no").alias("removed")))
     rows = documents.selectExpr(_DOCUMENT, "struct(*) AS row")
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])"
@@ -74,18 +76,19 @@ def _rewritten(documents: DataFrame, rules: LineRules) -> DataFrame:
     )
 
 
-def _lines(documents: DataFrame, rules: LineRules) -> DataFrame:
-    """Each `line` that is long enough to count, with its `place` in the corpus."""
+def _lines(documents: DataFrame) -> DataFrame:
+    """Each `line` that is not blank, with its `place` in the corpus."""
     texts = documents.selectExpr(_DOCUMENT, "text")
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     trimmed = lines.selectExpr("struct(document, line_no) AS place", "trim(line) AS line")
-    return trimmed.where(F.substring("line", max(rules.min_chars, 1), 1) != "")
+    return trimmed.where(F.ltrim("line", F.lit(_WHITE_SPACE)) != "")
 
 
 def _repeated_lines(lines: DataFrame, rules: LineRules) -> DataFrame:
     """The `document` and `line_no` of the lines to remove. Only the text of lines that share a segment is shuffled."""
     measured = lines.selectExpr("place", _FINGERPRINT, "line AS rest", "length(line) AS chars", "0L AS key")
-    index = materialize(measured.select("place", "fingerprint", _probes(rules.max_edits)["key"].alias("keys")))
+    keys = F.when(F.col("chars") >= rules.min_chars, _probes(rules.max_edits)["key"])
+    index = materialize(measured.select("place", "fingerprint", keys.alias("keys")))
     variants = _later_variants(_candidates(index, lines, rules), rules)
 
     # A first place of null says that no occurrence stays.

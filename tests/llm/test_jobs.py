@@ -66,24 +66,37 @@ def test_the_command_line_keeps_a_ledger_and_counts_an_unchanged_corpus_once(spa
 
 
 @pytest.fixture(scope="module")
-def finished_run(spark, sample_dir, tmp_path_factory):
+def corpus_dir(sample_dir, tmp_path_factory):
+    """The sample and a made-up copy of a good text, wrapped anew so that removing repeated lines leaves it whole."""
+    folder = tmp_path_factory.mktemp("corpus")
+    for copied in ("labels", "benchmark"):
+        shutil.copyfile(f"{sample_dir}/{copied}.parquet", folder / f"{copied}.parquet")
+    raw, good = table(sample_dir, "documents.parquet"), table(sample_dir, "labels.parquet").query("quality == 1")
+    original = raw[raw.doc_id.isin(good.doc_id) & (raw.text.str.count("\n") > 5)].nsmallest(1, "doc_id")
+    copy = original.assign(doc_id=raw.doc_id.max() + 1, text=original.text.str.replace("\n", " "))
+    pd.concat([raw, copy], ignore_index=True).to_parquet(folder / "documents.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def finished_run(spark, corpus_dir, tmp_path_factory):
     """The output folder and the result of the pipeline on the sample."""
     folder = tmp_path_factory.mktemp("pipeline")
-    return folder, corpus_pipeline.run(spark, sample_dir, str(folder)).toPandas()
+    return folder, corpus_pipeline.run(spark, corpus_dir, str(folder)).toPandas()
 
 
-def test_each_stage_of_the_pipeline_takes_effect(sample_dir, finished_run):
+def test_each_stage_of_the_pipeline_takes_effect(corpus_dir, finished_run):
     folder, pieces = finished_run
-    raw = table(sample_dir, "documents.parquet")
+    raw = table(corpus_dir, "documents.parquet")
     good, unrepeated, distinct, clean, _ = (table(folder, name) for name, _ in corpus_pipeline.STAGES)
     for before, after in zip((raw, good, unrepeated, distinct), (good, unrepeated, distinct, clean)):
         assert set(after.doc_id) < set(before.doc_id) and len(after) > 0.8 * len(before)
         assert after.dtypes.equals(raw.dtypes) and (after.n_chars == after.text.str.len()).all()
 
-    assert good.merge(table(sample_dir, "labels.parquet")).quality.mean() > 0.99
+    assert good.merge(table(corpus_dir, "labels.parquet")).quality.mean() > 0.99
     lines = unrepeated.text.str.split("\n").explode()
-    assert lines[lines.str.len() >= 20].is_unique and distinct.text.is_unique
-    assert not any(item in text for item in table(sample_dir, "benchmark.parquet").text for text in clean.text)
+    assert lines[lines.str.strip() != ""].is_unique and distinct.text.is_unique
+    assert not any(item in text for item in table(corpus_dir, "benchmark.parquet").text for text in clean.text)
     assert pieces.groupby("doc_id").length.sum().to_dict() == {
         doc_id: len(ids) + 1 for doc_id, ids in zip(clean.doc_id, plain_ids(clean.text))
     }
@@ -91,16 +104,16 @@ def test_each_stage_of_the_pipeline_takes_effect(sample_dir, finished_run):
 
 
 @pytest.mark.parametrize("filter_words", [joins.MAX_FILTER_WORDS, pytest.param(0, marks=pytest.mark.slow)])
-def test_the_plans_for_a_large_corpus_give_the_same_rows(spark, sample_dir, finished_run, monkeypatch, filter_words):
+def test_the_plans_for_a_large_corpus_give_the_same_rows(spark, corpus_dir, finished_run, monkeypatch, filter_words):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "MAX_FILTER_WORDS", filter_words)
     names, stages = zip(*corpus_pipeline.STAGES)
     stored = [spark.read.parquet(str(finished_run[0] / name)) for name in names]
 
     def agrees(stage, given, expected):
-        return Counter(stage(spark, given, sample_dir).collect()) == Counter(expected.collect())
+        return Counter(stage(spark, given, corpus_dir).collect()) == Counter(expected.collect())
 
-    cases = zip(stages, [jobs.read_corpus_table(spark, sample_dir), *stored], stored)
+    cases = zip(stages, [jobs.read_corpus_table(spark, corpus_dir), *stored], stored)
     assert concurrently(spark, *(partial(agrees, *case) for case in cases)) == [True] * len(stages)
 
 

@@ -32,18 +32,25 @@ def test_the_result_equals_comparing_each_line_with_all_earlier_ones(spark, rule
     rng = random.Random(0)
     originals = ["".join(rng.choices(ALPHABET, k=length)) for length in (3, 6, 19, 21, 31, 32, 33, 48, 63, 64, 65, 128)]
     texts = [[misspelt(rng, rng.choice(originals), rng.randrange(6)) for _ in range(8)] for _ in range(60)]
-    earlier, expected = [], []
+    earlier, seen, expected = [], set(), []
     for lines in texts:
         expected.append([])
         for line in lines:
             counts = len(line) >= rules.min_chars
-            if not (counts and any(within_edits(line, other, rules.max_edits) for other in earlier)):
+            if not (line in seen or counts and any(within_edits(line, other, rules.max_edits) for other in earlier)):
                 expected[-1].append(line)
+            seen.add(line)
             earlier += [line] * counts
     found = by_id(dedup_lines(documents(spark, map("\n".join, texts)).repartition(3), rules))
     assert [tuple(found[n])[1:] for n in range(60)] == [("\n".join(kept), 8, 8 - len(kept)) for kept in expected]
 
 
+def test_short_lines_go_if_they_repeat_exactly_and_blank_lines_stay(spark):
+    texts = ["Share\n\n\r\n\t\nPage 1\n山", " Share \n\n\r\n\t\nPage 2\n山", "Share"]
+    found = sorted(dedup_lines(documents(spark, texts)).collect())
+    assert found == [(0, texts[0], 6, 0), (1, "\n\r\n\t\nPage 2", 6, 2), (2, "", 1, 1)]
+
+
 def test_lines_that_crowd_under_a_shared_beginning_are_told_apart_by_their_rest(spark, monkeypatch):
     in_tiles, seats = line_dedup._in_tiles, []
     monkeypatch.setattr(line_dedup, "_in_tiles", lambda *given: seats.append(in_tiles(*given)) or seats[0])
@@ -66,7 +73,8 @@ def test_odd_rows_have_a_defined_result(spark):
     given = documents(spark, rows)
     kept = drop_repeated_lines(given)
     assert kept.columns == given.columns and kept.where("row <> 'extra' OR removed <> 'extra'").isEmpty()
-    expected = [*rows[:4], (4, "Mine\nMine"), *[(6, "Only this document says so.")] * 2, rows[-3], rows[-1]]
+    shortened = [(3, f"Hi.\n\n{' ' * 30}\n{' ' * 30}\n"), (4, "Mine"), *[(6, "Only this document says so.")] * 2]
+    expected = [*rows[:2], rows[3], *shortened, rows[-3], rows[-1]]
     assert sorted(map(tuple, kept.select("doc_id", "text").collect()), key=str) == sorted(expected, key=str)
 
 
