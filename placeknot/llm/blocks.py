@@ -160,6 +160,15 @@ class Words:
         return firsts, mix(hashes[firsts])
 
 
+def run_hashes(values: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run `values[first:end]` that does not depend on where the run stands."""
+    size = len(values)
+    powers, inverses = _cached_powers(_CACHED_POWERS) if size <= _CACHED_POWERS else _powers(size)
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum(values * powers[:size], out=sums[1:])
+    return mix((sums[ends] - sums[firsts]) * inverses[firsts])
+
+
 class Vocabulary:
     """Numbers a set of hashes from 1. A small table turns away most other hashes before any search."""
 

@@ -1,5 +1,6 @@
 """Finding benchmark items in documents, also where their numbers, units and names were changed."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeknot.llm.blocks import text_blocks
+from placeknot.llm.blocks import ranks_within, text_blocks
 from placeknot.llm.templates import LITERAL, NAME, Templates
 from placeknot.llm.workers import share_library
 from placeknot.operators.joins import id_join, skew_join
@@ -18,17 +19,18 @@ _MAX_FILTER_WORDS = 1 << 21
 _FILTER_SHIFTS = (0, 6, 12, 18)
 _WINDOWS = "owner long, n_words long, window long, position long, words array<long>, slots array<byte>"
 
-WindowTest = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+WindowTest = Callable[[int, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """A document leaks an item if consistent windows cover `min_overlap` of the item's words, or all of a shorter one.
 
-    A window has `window` words, of which at least `min_literals` are not placeholders. An item shorter than a window is
-    one window, and one under `min_item_words` is too short to be told from chance. Windows that align item and document
-    in the same way are consistent if at most `max_conflict_share` of their slots conflict: one value of the item is
-    replaced in two ways, or two of its names become one.
+    A window has `window` words, or as many more as it takes to hold `min_literals` that are not placeholders. An item
+    shorter than a window is one window. One under `min_item_words` cannot be told from chance, and neither can a
+    template with fewer than `min_literals` words in all. Windows that align item and document in the same way are
+    consistent if at most `max_conflict_share` of their slots conflict: one value of the item is replaced in two ways,
+    or two of its names become one.
     """
 
     window: int = 8
@@ -69,13 +71,15 @@ def _row_key(id_column: str) -> Column:
 def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """One row for each document (`owner`) and item that it leaks."""
 
-    def fits_item(width: int, item_words: np.ndarray, _hashes: np.ndarray) -> np.ndarray:
+    def fits_item(width: int, item_words: np.ndarray, _sizes: np.ndarray, _hashes: np.ndarray) -> np.ndarray:
         return np.minimum(item_words, rules.window) == width
 
     items = benchmark.select(_row_key("item_id"), "item_id", "text").distinct()
-    templates = materialize(_windows(items, range(rules.min_item_words, rules.window + 1), rules, fits_item))
-    widths = [row[0] for row in templates.select(F.size("words")).distinct().collect()]
-    found = _windows(documents.select(_row_key("doc_id"), "text"), widths, rules, _bloom_filter(templates))
+    widths = range(rules.min_item_words, rules.window + 1)
+    templates = materialize(_windows(items, widths, rules, fits_item, ample=rules.min_overlap))
+    sizes = [row[0] for row in templates.select(F.size("words")).distinct().collect()]
+    widths = [width for width in widths if width in sizes]
+    found = _windows(documents.select(_row_key("doc_id"), "text"), widths, rules, _bloom_filter(templates, sizes))
 
     templates = templates.toDF("item", "item_words", "window", "item_position", "expected", "item_slots")
     aligned = (
@@ -109,8 +113,10 @@ def _conflicts(slots: Column) -> Column:
     return split_values + distinct(names, "expected", "found") - distinct(names, "found")
 
 
-def _windows(texts: DataFrame, widths: Iterable[int], rules: LeakRules, wanted: WindowTest) -> DataFrame:
-    """The windows of each `text` that pass `wanted`, a test on their width, their text's length and their hash."""
+def _windows(
+    texts: DataFrame, widths: Iterable[int], rules: LeakRules, wanted: WindowTest, ample: float = math.inf
+) -> DataFrame:
+    """The windows of each `text` that pass `wanted`, a test on their width, text length, widened size and hash."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,10 +124,10 @@ def _windows(texts: DataFrame, widths: Iterable[int], rules: LeakRules, wanted:
             for block in text_blocks(batch["text"]):
                 templates = Templates(block)
                 for width in widths:
-                    for firsts, hashes in templates.windows(width, rules.min_literals):
-                        chosen = wanted(width, templates.lengths[templates.words.owners[firsts]], hashes)
+                    for firsts, sizes, hashes in templates.windows(width, rules.min_literals, ample):
+                        chosen = wanted(width, templates.lengths[templates.words.owners[firsts]], sizes, hashes)
                         if chosen.any():
-                            yield _window_rows(templates, keys, width, firsts[chosen], hashes[chosen])
+                            yield _window_rows(templates, keys, firsts[chosen], sizes[chosen], hashes[chosen])
                 keys = keys[len(block) :]
 
     share_library()
@@ -129,10 +135,10 @@ def _windows(texts: DataFrame, widths: Iterable[int], rules: LeakRules, wanted:
 
 
 def _window_rows(
-    texts: Templates, keys: np.ndarray, width: int, firsts: np.ndarray, hashes: np.ndarray
+    texts: Templates, keys: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, hashes: np.ndarray
 ) -> pa.RecordBatch:
-    owners, members = texts.words.owners[firsts], (firsts[:, None] + np.arange(width)).ravel()
-    offsets = np.arange(0, len(members) + 1, width, dtype=np.int32)
+    owners, members = texts.words.owners[firsts], np.repeat(firsts, sizes) + ranks_within(sizes)
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
     return pa.record_batch(
         {
             "owner": keys[owners],
@@ -145,7 +151,7 @@ def _window_rows(
     )
 
 
-def _bloom_filter(templates: DataFrame) -> WindowTest:
+def _bloom_filter(templates: DataFrame, known_sizes: list[int]) -> WindowTest:
     """A test that passes all windows of the benchmark and few others, so that the corpus need not be shuffled.
 
     The filter takes 16 MB at most. A larger benchmark only lets more windows through to the join.
@@ -158,11 +164,13 @@ def _bloom_filter(templates: DataFrame) -> WindowTest:
     words[used["word"].to_numpy()] = used["bits"].to_numpy()
     shared = templates.sparkSession.sparkContext.broadcast(words.view(np.uint64))
 
-    def passes(_width: int, _lengths: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    def passes(_width: int, _lengths: np.ndarray, sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         held = shared.value[(hashes >> np.uint64(24)).view(np.int64) & size - 1]
         present = np.uint64(1)
         for shift in _FILTER_SHIFTS:
             present = present & held >> (hashes >> np.uint64(shift) & np.uint64(63))
-        return present > 0
+        passed = present > 0
+        passed[passed] = np.isin(sizes[passed], known_sizes)
+        return passed
 
     return passes

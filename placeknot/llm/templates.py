@@ -1,12 +1,13 @@
 """Windows of words in which numbers, units and names are replaced by typed placeholders."""
 
+import math
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 
-from placeknot.llm.blocks import DIGIT, UPPER, Block, Vocabulary, Words, mix
+from placeknot.llm.blocks import DIGIT, UPPER, Block, Vocabulary, Words, mix, run_hashes
 
 LITERAL, NUMBER, UNIT, NAME = range(4)
 
@@ -66,21 +67,50 @@ class Templates:
         """The place of each of these words within its text."""
         return words - (np.cumsum(self.lengths) - self.lengths)[self.words.owners[words]]
 
-    def windows(self, width: int, min_literals: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The first words and hashes of all windows as written, without quantities, and without names as well.
+    def windows(
+        self, width: int, min_literals: int, ample: float = math.inf
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The first words, sizes and hashes of all windows as written, without quantities, and without names as well.
 
-        The first two readings still match where a copy has changed the case and so hidden its names. A reading leaves
-        out the windows that it does not change, and those with fewer than `min_literals` words left.
+        The first two readings still match where a copy has changed the case and so hidden its names. A reading widens
+        the windows that have fewer than `min_literals` words left, and leaves out those that it does not change.
         """
-        yield self.words.windows(width)
-        replaced_before = 0
-        for last_kind in (UNIT, NAME):
-            is_slot = (self.slots != LITERAL) & (self.slots <= last_kind)
-            if is_slot.any():
+        plain, hashes = self.words.windows(width)
+        yield plain, np.full(len(plain), width), hashes
+        for kinds in ((NUMBER, UNIT), (NAME,)):
+            is_new = np.isin(self.slots, kinds)
+            if is_new.any():
+                is_slot = (self.slots != LITERAL) & (self.slots <= kinds[-1])
+                firsts, ends = self._widened(plain, width, ~is_slot, min_literals, ample)
+                new_before = np.concatenate([[0], np.cumsum(is_new)])
+                changed = new_before[ends] > new_before[firsts]
+                firsts, ends = firsts[changed], ends[changed]
                 reading = np.where(is_slot, _PLACEHOLDERS[self.slots], self.words.hashes)
-                firsts, hashes = self.words.windows(width, reading)
-                running = np.concatenate([[0], np.cumsum(is_slot)])
-                replaced = (running[width:] - running[:-width])[firsts]
-                wanted = (replaced > replaced_before) & (replaced <= width - min_literals)
-                yield firsts[wanted], hashes[wanted]
-                replaced_before = replaced
+                yield firsts, ends - firsts, run_hashes(reading, firsts, ends)
+
+    def _widened(
+        self, firsts: np.ndarray, width: int, is_literal: np.ndarray, min_literals: int, ample: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The first words and the ends of these windows, once each holds `min_literals` literal words.
+
+        A window with fewer grows to the right, and a second time to the left, wherever its text has enough of them.
+        A long run of slots would give a long window for each of its words; those of more than `ample` words are left
+        to the window from the edge of the run, which contains them.
+        """
+        literals, owners = np.flatnonzero(is_literal), np.append(self.words.owners, -1)
+        before = np.concatenate([[0], np.cumsum(is_literal)])
+        held = before[firsts + width] - before[firsts]
+        lacking = held < min_literals
+        enough, dense, held = firsts[~lacking], firsts[lacking], held[lacking]
+        starts, ends = [enough], [enough + width]
+        rightwards = before[dense] + min_literals - 1, dense - 1
+        leftwards = before[dense + width] - min_literals, dense + width
+        for rank, behind in (rightwards, leftwards):
+            exists = (rank >= 0) & (rank < len(literals))
+            at_edge = ((held > 0) | (owners[behind] != owners[dense]))[exists]
+            first, reached = dense[exists], literals[rank[exists]]
+            start, end = np.minimum(first, reached), np.maximum(first + width, reached + 1)
+            wanted = (owners[reached] == owners[first]) & (at_edge | (end - start <= ample))
+            starts.append(start[wanted])
+            ends.append(end[wanted])
+        return np.concatenate(starts), np.concatenate(ends)

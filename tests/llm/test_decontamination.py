@@ -47,6 +47,25 @@ def test_copies_and_variants_are_found_and_look_alikes_are_not(spark, monkeypatc
     assert (found[1].coverage, found[6].coverage, found[7].coverage) == (1, pytest.approx(14 / 42), 1)
 
 
+def test_questions_that_are_mostly_slots_are_found_with_other_names_and_numbers(spark):
+    money = "{0} has {4} dollars and {1} has {5} dollars. How many dollars do {2} and {3} have?"
+
+    def series(start):
+        numbers = " ".join(map(str, range(start, start + 3_000)))
+        return f"{numbers} is sorted {numbers} but not {numbers}"
+
+    items = [(1, money.format("Tom", "Mary", "Tom", "Mary", 5, 7)), (2, series(0))]
+    cases = {
+        money.format("Omar", "Mei", "Omar", "Mei", 12, 30): (1, 1.0),
+        money.format("Omar", "Mei", "Ravi", "Lena", 12, 30): (None, None),
+        money.format("Omar", "Mei", "Omar", "Mei", 12, 30).replace("has", "owes"): (None, None),
+        f"1 2 {series(5_000)} 3": (2, 1.0),
+        series(5_000).replace("sorted", "odd"): (None, None),
+    }
+    found = by_id(find_leaks(documents(spark, map(within_prose, cases)), benchmark(spark, items)))
+    assert [(found[n].item_id, found[n].coverage) for n in range(len(cases))] == list(cases.values())
+
+
 def test_odd_rows_have_a_defined_result(spark):
     leaking = [(50, f"{prose(2, 80_000)} {QUESTION}"), (51, QUESTION), (51, QUESTION), (None, PASSAGE * 200)]
     given = documents(spark, [*ODD_TEXTS, (None, prose(3)), (None, prose(3)), *leaking])
