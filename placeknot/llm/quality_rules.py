@@ -1,6 +1,7 @@
 """Quality rules: word statistics, and bands for how well prose of a given length compresses."""
 
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from placeknot.llm.blocks import per_text
+from placeknot.operators.lineage import materialize
 
 _SYMBOLS = b"#*$%&|<>"
 # White space, and the bytes that continue a UTF-8 character.
@@ -18,6 +20,14 @@ _NOT_COUNTED = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURES = ", ".join(f"{name} long" for name in _COUNTS) + ", n_bytes long, ratio double, chunk_ratios array<double>"
 _ZSTANDARD_LEVEL = 3
+# UTF-8 spends 1 to 4 bytes on a character, depending on the script, and that shifts the ratio.
+_CHAR_BYTES = "INT(round(octet_length(text) / greatest(length(text), 1))) AS char_bytes"
+_CLASSES_PER_OCTAVE = 2
+# Quartiles count as at least this far apart, so that a crowd of near copies cannot close a band. The second bound is
+# divided by the root of the length, as short texts vary more.
+_MIN_SPREAD, _CHANCE_SPREAD = 0.01, 0.6
+
+Bands = tuple[tuple[float, float, float], ...]
 
 
 @dataclass(frozen=True)
@@ -25,13 +35,17 @@ class QualityRules:
     """`bands` holds, by rising length in bytes, the lowest and highest ratio of compressed to original size of prose.
 
     Limits between two lengths are interpolated on a logarithmic scale; beyond the ends they stay level.
+
+    These outer limits suit any prose, and the corpus narrows them. Wherever `min_band_texts` distinct texts of about
+    one length and as many bytes a character pass the base rules, the band ends `fence` interquartile ranges beyond
+    the quartiles of their ratios. That takes most of these texts to be prose.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     chunk_bytes: int = 1_024
     max_odd_chunk_share: float = 0.3
-    bands: tuple[tuple[int, float, float], ...] = (
+    bands: Bands = (
         (128, 0.45, 1.10),
         (256, 0.38, 0.92),
         (1_024, 0.26, 0.75),
@@ -39,10 +53,12 @@ class QualityRules:
         (16_384, 0.14, 0.62),
         (65_536, 0.11, 0.58),
     )
+    fence: float = 3.0
+    min_band_texts: int = 20
 
 
 def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Measure every whole text and say whether to keep it. One row per input row, with no shuffle.
+    """Measure every whole text and say whether to keep it. One row per input row; no text is shuffled.
 
     Words are separated by ASCII white space. Beside `doc_id` the result holds `n_words`, `word_chars`, `n_symbols`,
     `n_dup_lines` (lines with a word that equal an earlier line), `n_repeat_words` (words in a three-word run found
@@ -61,11 +77,16 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
         rows = [(*_word_statistics(text), *_ratios(text, compressor, rules.chunk_bytes)) for text in texts]
         return pa.array(rows, arrow_type)
 
-    measured = documents.select("doc_id", per_text(measure, schema.simpleString()).alias("m")).select("doc_id", "m.*")
+    described = "doc_id", F.xxhash64("text").alias("version"), F.expr(_CHAR_BYTES)
+    measured = documents.select(*described, per_text(measure, schema.simpleString()).alias("m"))
+    measured = materialize(measured.select("doc_id", "version", "char_bytes", "m.*"))
     too_short = F.col("n_words") < rules.min_words
     too_repeated = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    lowest, highest = _band(F.col("n_bytes"), rules)
-    odd_chunks = F.filter("chunk_ratios", lambda ratio: ~ratio.between(*_band(F.lit(rules.chunk_bytes), rules)))
+    fitted = _fitted_bands(measured.where(~too_short & ~too_repeated), rules)
+    lengths = {"band": F.col("n_bytes"), "chunk_band": F.lit(rules.chunk_bytes)}
+    measured = measured.withColumns({name: _narrowed(length, fitted, rules) for name, length in lengths.items()})
+    lowest, highest, chunk_band = F.col("band.lowest"), F.col("band.highest"), F.col("chunk_band")
+    odd_chunks = F.filter("chunk_ratios", lambda ratio: ~ratio.between(chunk_band["lowest"], chunk_band["highest"]))
     odd_share = F.size(odd_chunks) / F.greatest(F.size("chunk_ratios"), F.lit(1))
     reason = (
         F.when(too_short, "too_short")
@@ -85,14 +106,42 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
     )
 
 
-def _band(n_bytes: Column, rules: QualityRules) -> tuple[Column, Column]:
+def _fitted_bands(measured: DataFrame, rules: QualityRules) -> dict[int, Bands]:
+    """Bands by `char_bytes`, from the quartiles of all distinct texts. Rounding the ratios keeps the state small."""
+    length = f"BIGINT(pow(2, round(log2(n_bytes) * {_CLASSES_PER_OCTAVE}) / {_CLASSES_PER_OCTAVE})) AS length"
+    texts = measured.where("n_bytes > 0").selectExpr("version", "char_bytes", length, "round(ratio, 3) AS ratio")
+    summary = F.expr("percentile(ratio, array(0.25, 0.75)) AS quartiles"), F.expr("count(*) AS n")
+    classes = texts.distinct().groupBy("char_bytes", "length").agg(*summary).where(F.col("n") >= rules.min_band_texts)
+    fences = defaultdict(list)
+    for char_bytes, n_bytes, (lower, upper), _ in sorted(classes.collect()):
+        margin = rules.fence * max(upper - lower, _MIN_SPREAD, _CHANCE_SPREAD / math.sqrt(n_bytes))
+        fences[char_bytes].append((n_bytes, lower - margin, upper + margin))
+
+    def opened(bands: list[tuple[int, float, float]]) -> Bands:
+        """Ratios fall with the length, so the upper limit gives way for shorter texts and the lower for longer ones."""
+        (shortest, low, _), (longest, _, high) = bands[0], bands[-1]
+        return (shortest / 4, low, rules.bands[0][2]), *bands, (longest * 16, rules.bands[-1][1], high)
+
+    return {char_bytes: opened(bands) for char_bytes, bands in fences.items()}
+
+
+def _narrowed(n_bytes: Column, fitted: dict[int, Bands], rules: QualityRules) -> Column:
+    """The `lowest` and `highest` ratio that both the outer limits and the fitted ones allow at a length."""
+    lowest, highest = _band(n_bytes, rules.bands)
+    for char_bytes, bands in fitted.items():
+        low, high = (F.when(F.col("char_bytes") == char_bytes, limit) for limit in _band(n_bytes, bands))
+        lowest, highest = F.greatest(lowest, low), F.least(highest, high)
+    return F.struct(lowest.alias("lowest"), highest.alias("highest"))
+
+
+def _band(n_bytes: Column, bands: Bands) -> tuple[Column, Column]:
     """The lowest and the highest ratio allowed at a length."""
-    _, lowest, highest = map(F.lit, rules.bands[0])
-    for (start, low, high), (end, next_low, next_high) in zip(rules.bands, rules.bands[1:]):
-        reached = F.least(F.greatest(n_bytes, F.lit(start)), F.lit(end))
-        progress = F.log(end / start, reached / start)
-        lowest, highest = lowest + progress * (next_low - low), highest + progress * (next_high - high)
-    return lowest, highest
+    lowest, highest = (F.when(n_bytes <= bands[0][0], limit) for limit in bands[0][1:])
+    for (start, low, high), (end, next_low, next_high) in zip(bands, bands[1:]):
+        progress = F.log(end / start, n_bytes / start)
+        lowest = lowest.when(n_bytes <= end, low + progress * (next_low - low))
+        highest = highest.when(n_bytes <= end, high + progress * (next_high - high))
+    return lowest.otherwise(bands[-1][1]), highest.otherwise(bands[-1][2])
 
 
 def _word_statistics(text: bytes) -> tuple[int, int, int, int, int]:

@@ -1,6 +1,7 @@
 import base64
 import random
 import re
+import string
 from collections import Counter
 
 from placeknot.llm.quality_rules import QualityRules, apply_quality_rules
@@ -42,6 +43,17 @@ def test_compression_bands_keep_prose_and_reject_loops_and_noise(spark):
     assert [(found[n].reason, found[n].kept) for n in range(8)] == [(reason, reason is None) for reason in reasons]
 
 
+def test_the_corpus_narrows_the_bands_until_random_words_go_and_prose_stays(spark):
+    # Deliberately corrupted texts, made up for this test.
+    rng = random.Random(2)
+    letters = " ".join("".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 9))) for _ in range(1_500))
+    hexadecimal = " ".join(rng.randbytes(rng.randint(2, 5)).hex() for _ in range(1_250))
+    good = [prose(n, int(60 * 1.01**n)) for n in range(400)]
+    good += [prose(0, 50), prose(1, 100_000), prose(2, 1_000, "east")]
+    found = by_id(apply_quality_rules(documents(spark, good + [letters, hexadecimal] * 100)))
+    assert [found[n].reason for n in range(len(found))] == [None] * len(good) + ["incompressible"] * 200
+
+
 def test_limits_depend_on_the_length(spark):
     rules = QualityRules(bands=((1_000, 0.0, 1.0), (10_000, 0.9, 1.0)))
     found = apply_quality_rules(documents(spark, [prose(1, 100), prose(1, 5_000)]), rules)
