@@ -5,13 +5,13 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeknot.operators.components import connected_components
 from placeknot.operators.joins import skew_join
 from placeknot.operators.lineage import materialize, materialize_pass
-from placeknot.operators.ranking import Order, first_row
+from placeknot.operators.ranking import Order, first_row, top_k
 
 SWEEP_ROWS = 100_000
 _STALLED_SHARE = 0.9
@@ -22,13 +22,18 @@ def greedy_assignment(pairs: DataFrame, left: str, right: str, order: Order, swe
 
     A pair that comes first at both its ends is certain to be chosen, so a pass takes all such pairs at once and
     strikes out their rivals (Blelloch, Fineman and Shun, 2012). Chains of dependent choices would need a pass per
-    link; so when the passes stall, each connected group of pairs has up to `sweep_rows` of its next pairs settled in
-    one go, all groups side by side. `pairs` is read several times and should be materialized.
+    link; so when the passes stall, plain chains are settled by joins that double their stride. If that stalls too,
+    each connected group of pairs has up to `sweep_rows` of its next pairs settled in one go, all groups side by side.
+    `pairs` is read several times and should be materialized.
     """
-    remaining, chosen, size_before = pairs, [pairs.limit(0)], math.inf
+    remaining, chosen, size_before, follow_chains = pairs, [pairs.limit(0)], math.inf, False
     while size := remaining.count():
         pass_no = len(chosen)
-        if size > _STALLED_SHARE * size_before and size_before - size < sweep_rows:
+        stalled = size > _STALLED_SHARE * size_before and size_before - size < sweep_rows
+        follow_chains = stalled and not follow_chains
+        if follow_chains:
+            winners = _chain_winners(remaining, left, right, order)
+        elif stalled:
             remaining = remaining if "_group" in remaining.columns else _with_groups(remaining, left, right)
             winners = _sweep(remaining, left, right, order, math.ceil(size / sweep_rows))
         else:
@@ -42,6 +47,36 @@ def greedy_assignment(pairs: DataFrame, left: str, right: str, order: Order, swe
     return reduce(DataFrame.unionByName, chosen)
 
 
+def _chain_winners(pairs: DataFrame, left: str, right: str, order: Order) -> DataFrame:
+    """The pairs with no earlier rival, and every second pair of the chains that hang on them.
+
+    A pair with one earlier rival wins just if that rival loses. So each such pair points `ahead` and knows whether it
+    is an `even` number of links from there. Pointers double until they pass a certain winner and become null; those
+    that reach a pair with several earlier rivals drop out.
+    """
+    pairs = materialize(first_row(pairs, [left, right], order).withColumn("_pair", F.struct(left, right)))
+
+    def leading(end: str) -> DataFrame:
+        rival = F.lag("_pair").over(Window.partitionBy(end).orderBy("_rank"))
+        return top_k(pairs, [end], order, 2, "_rank").select("_pair", rival.alias("ahead"))
+
+    links = materialize(
+        leading(left)
+        .union(leading(right))
+        .groupBy("_pair")
+        .agg(F.expr("max(ahead) AS ahead"), F.expr("count(*) = 2 AND count(ahead) < 2 AS plain"))
+        .where("plain")
+        .selectExpr("_pair", "ahead", "ahead IS NULL AS even")
+    )
+    pass_no = 0
+    while not (pointing := links.where("ahead IS NOT NULL")).isEmpty():
+        pass_no += 1
+        joined = pointing.join(links.toDF("ahead", "further", "even_further"), "ahead")
+        doubled = joined.selectExpr("_pair", "further AS ahead", "even = even_further AS even")
+        links = materialize_pass(links.where("ahead IS NULL").union(doubled).hint("rebalance"), pass_no)
+    return pairs.join(links.where("even").select("_pair"), "_pair", "left_semi")
+
+
 def _with_groups(pairs: DataFrame, left: str, right: str) -> DataFrame:
     """Number the connected groups of pairs. A collision of hashes would join two groups, which changes no choice."""
     ends = pairs.selectExpr("*", f"xxhash64(0, {left}) AS _left", f"xxhash64(1, {right}) AS _right")

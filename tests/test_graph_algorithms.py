@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from placeknot.operators import joins
+from placeknot.operators import assignment, joins
 from placeknot.graph import instances
 from placeknot.graph.model import Graph
 from placeknot.operators.assignment import greedy_assignment
@@ -74,6 +74,25 @@ def test_greedy_assignment_equals_going_through_the_pairs(spark, sweep_rows):
     assert sorted(chosen) == sorted(brute_force.greedy_assignment(pairs))
 
 
+def assert_greedy(spark, pairs, sweep_rows):
+    table = literal_table(spark, [(turn, *pair) for turn, pair in enumerate(pairs)], "turn INT, a INT, b INT")
+    chosen = greedy_assignment(table, "a", "b", ["turn"], sweep_rows).select("a", "b").collect()
+    assert sorted(chosen) == sorted(brute_force.greedy_assignment(pairs))
+
+
+def test_a_plain_chain_of_contested_pairs_is_settled_by_joins_alone(spark, monkeypatch):
+    monkeypatch.setattr(assignment, "_sweep", lambda *_: pytest.fail("The chain went through one task."))
+    row = [((turn + 1) // 2, turn // 2) for turn in range(1_000)]
+    assert_greedy(spark, [*row[:601], *reversed(row[601:]), row[300]], 50)
+
+
+def test_pairs_with_several_earlier_rivals_are_swept_in_slices(spark, monkeypatch):
+    sweep, slices = assignment._sweep, []
+    monkeypatch.setattr(assignment, "_sweep", lambda *given: slices.append(given[-1]) or sweep(*given))
+    assert_greedy(spark, [(a, a + step) for a in range(100) for step in (-1, 0, 1) if a + step >= 0], 150)
+    assert max(slices) > 1
+
+
 def test_instances_on_a_long_chain_are_counted_without_the_closure(spark, tmp_path, monkeypatch):
     depth, walks = 6000, []
     monkeypatch.setattr(instances, "reachable", lambda *given: walks.append(reachable(*given)) or walks[0])
