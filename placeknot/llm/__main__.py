@@ -18,6 +18,10 @@ JOBS = (
     jobs.quality_scores,
     jobs.benchmark_leaks,
     jobs.packing_manifest,
+    jobs.collapsed_texts,
+    jobs.token_file_checksums,
+    jobs.dataset_manifest,
+    jobs.verified_documents,
 )
 
 

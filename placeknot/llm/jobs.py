@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from placeknot.llm.decontamination import find_leaks
 from placeknot.llm.language import fit_languages, identify_languages
 from placeknot.llm.line_dedup import dedup_lines
+from placeknot.llm.manifest import build_manifest, verify_documents
 from placeknot.llm.near_duplicates import near_duplicate_classes
 from placeknot.llm.packing import pack_documents
+from placeknot.llm.periodic_runs import collapse_runs, strongest_run
 from placeknot.llm.quality_classifier import QualityModel, fit_quality, score_quality
 from placeknot.llm.quality_rules import apply_quality_rules
 from placeknot.llm.sampling import in_fold
 from placeknot.llm.secret_scan import ENTROPY, KNOWN_FORMS, scan_secrets
+from placeknot.llm.token_files import read_token_files, write_token_files
 from placeknot.llm.token_ledger import TokenLedger
 from placeknot.llm.tokenizing import Tokenizer
 from placeknot.llm.toxicity import fit_tagger, spans_from_labels, tag_toxic_spans
@@ -116,6 +119,32 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.select(*leading, F.crc32("ids").alias("ids_crc32"), *pieces.drop(*leading).columns)
 
 
+def collapsed_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the stretches in which a document repeats itself periodically, and rewrite it without the repetitions."""
+    return collapse_runs(_spread(read_corpus_table(spark, input_dir))).withColumn("strongest_run", strongest_run())
+
+
+def token_file_checksums(
+    spark: SparkSession, input_dir: str, files_dir: str | None = None, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Write the corpus as Arrow files of equal-length sequences, and list each document as read back from them."""
+    folder = files_dir or fresh_path(spark, "tokens")
+    write_token_files(read_corpus_table(spark, input_dir), Tokenizer(spark, tokenizer_path), folder)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def dataset_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Seal the corpus with one Merkle root, and give each document the proof that it belongs to it."""
+    return build_manifest(read_corpus_table(spark, input_dir))
+
+
+def verified_documents(spark: SparkSession, input_dir: str, manifest_dir: str | None = None) -> DataFrame:
+    """Say of each document whether it is still what a stored manifest, by default manifest.parquet, has sealed."""
+    manifest = spark.read.parquet(manifest_dir or f"{input_dir}/manifest.parquet")
+    checked = verify_documents(read_corpus_table(spark, input_dir), manifest)
+    return checked.select("doc_id", "root", "folded_root", "verified")
+
+
 def _spread(documents: DataFrame) -> DataFrame:
     return use_all_cores(documents.select("doc_id", "text"))
 

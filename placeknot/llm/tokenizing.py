@@ -6,7 +6,7 @@ import re
 import string
 import struct
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -46,6 +46,9 @@ class Tokenizer:
         """The ids of each text as little-endian 32-bit numbers, with no special tokens added. Null counts as empty."""
         return _encoder(self._definition.value).encode(texts)
 
+    def largest_id(self) -> int:
+        return _encoder(self._definition.value).largest_id
+
 
 class _Encoder:
     """Encodes each distinct word once if the tokenizer is blind to case and spacing; else it encodes whole texts."""
@@ -60,6 +63,10 @@ class _Encoder:
         probe = pa.array([_PROBE])
         self.encode = self._by_words if [*self._by_words(probe)] == [*self._whole(probe)] else self._whole
 
+    @cached_property
+    def largest_id(self) -> int:
+        return max(self._tokenizer.get_vocab().values())
+
     def _whole(self, texts: pa.Array) -> Iterator[bytes]:
         for block in text_blocks(texts):
             for text in block:
