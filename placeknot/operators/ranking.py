@@ -28,9 +28,10 @@ def first_row(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     return top_k(rows, by, order, 1, "_rank").drop("_rank")
 
 
-def require_unique(tables: Mapping[str, DataFrame], key: str) -> None:
-    """Raise DuplicateKeyError if any of the named tables holds a value of `key` twice."""
-    keys = reduce(DataFrame.union, (rows.select(F.lit(name).alias("table"), key) for name, rows in tables.items()))
-    repeated = keys.groupBy("table", key).count().where("count > 1").first()
+def require_unique(tables: Mapping[str, DataFrame], *key: str) -> None:
+    """Raise DuplicateKeyError if any of the named tables has two rows that agree in all columns of the `key`."""
+    keys = reduce(DataFrame.union, (rows.select(F.lit(name).alias("table"), *key) for name, rows in tables.items()))
+    repeated = keys.groupBy("table", *key).count().where("count > 1").first()
     if repeated:
-        raise DuplicateKeyError(f"{repeated['table']} holds {key} {repeated[key]} {repeated['count']} times")
+        values = " with ".join(f"{column} {repeated[column]}" for column in key)
+        raise DuplicateKeyError(f"{repeated['table']} holds {values} {repeated['count']} times")

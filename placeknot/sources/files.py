@@ -1,6 +1,8 @@
-"""Questions about paths on any file system that Spark can read, and the CSV dialect."""
+"""Paths and small files on any file system that Spark can read, and the CSV dialect."""
 
+import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -43,3 +45,31 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The paths of the folders directly inside a folder."""
     file_system, location = _locate(spark, path)
     return sorted(entry.getPath().toString() for entry in file_system.listStatus(location) if entry.isDirectory())
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders directly inside a folder; none if it is absent."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute one, with the scheme of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear whole or not at all. Returns False, and leaves it, if there is one already."""
+    (file_system, location), (_, draft) = _locate(spark, path), _locate(spark, f"{path}.{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    return not file_system.exists(location) and file_system.rename(draft, location)

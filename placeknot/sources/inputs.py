@@ -34,7 +34,7 @@ def input_version(spark: SparkSession, input_dir: str, names: Sequence[str]) ->
 
 
 def read_checked(
-    spark: SparkSession, name: str, paths: Sequence[str], extras: Sequence[str] | None = None
+    spark: SparkSession, name: str, paths: Sequence[str], extras: Sequence[str] | None = None, **options: str
 ) -> DataFrame:
     """Parquet inputs with the schema of the table `name`, after checking that each exists and has those columns.
 
@@ -43,14 +43,14 @@ def read_checked(
     declared = {(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(SCHEMAS[name])}
 
     def check(path: str) -> None:
-        found = set(spark.read.parquet(_existing(spark, path)).dtypes)
+        found = set(spark.read.options(**options).parquet(_existing(spark, path)).dtypes)
         unknown = {field for field in found - declared if extras is not None and field[0] not in extras}
         if wrong := (declared - found) | unknown:
             columns = ", ".join(sorted({column for column, _ in wrong}))
             raise InputError(f"{path} differs from the schema of {name} in: {columns}")
 
     concurrently(spark, *(partial(check, path) for path in paths))
-    return spark.read.schema(SCHEMAS[name]).parquet(*paths)
+    return spark.read.options(**options).schema(SCHEMAS[name]).parquet(*paths)
 
 
 def read_places(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
-"""Writing small input tables for a test."""
+"""Writing small input tables for a test, and reading what a job has stored."""
 
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
 
 from placeknot.sources.schemas import SCHEMAS
+from placeknot.sources.store import TableStore
 
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
@@ -36,3 +38,13 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
 def read_text(folder: Path) -> list[str]:
     """The lines of a text output, over all its part files."""
     return "".join(part.read_text("utf-8") for part in sorted(folder.glob("part-*"))).splitlines()
+
+
+def read_stored(spark: SparkSession, folder: Path, name: str) -> pa.Table:
+    """A table as the latest commit in an output folder has it."""
+    return TableStore(spark, str(folder)).read(name).toArrow()
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """All Parquet files of the store in a folder, with the time at which each was last written."""
+    return {file: file.stat().st_mtime_ns for file in (folder / "data").rglob("*.parquet")}
