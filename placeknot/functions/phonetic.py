@@ -5,6 +5,12 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CODE_LETTERS = 6
+# Codes whose lengths differ by more cannot be compared.
+LONGEST_OVERHANG = 2
+# The rating that two codes must reach if they have at most so many letters together.
+MINIMUM_RATINGS = {4: 5, 7: 4, 11: 3, 12: 2}
+
 
 def rating_code(folded_name: str) -> Column:
     """The code of an accent-free name: at most six letters, without doubled letters or inner vowels."""
@@ -27,11 +33,6 @@ def match_rating(code: str, other_code: str) -> Column:
 
 def minimum_rating(code: str, other_code: str) -> Column:
     """The rating that two codes must reach; null if they cannot be compared."""
-    total = f"length({code}) + length({other_code})"
-    return F.expr(f"""
-        CASE WHEN {code} = '' OR {other_code} = '' OR abs(length({code}) - length({other_code})) >= 3 THEN NULL
-             WHEN {total} <= 4 THEN 5
-             WHEN {total} <= 7 THEN 4
-             WHEN {total} <= 11 THEN 3
-             WHEN {total} > 11 THEN 2
-        END""")
+    total, overhang = f"length({code}) + length({other_code})", f"abs(length({code}) - length({other_code}))"
+    ladder = " ".join(f"WHEN {total} <= {letters} THEN {rating}" for letters, rating in MINIMUM_RATINGS.items())
+    return F.expr(f"CASE WHEN '' IN ({code}, {other_code}) OR {overhang} > {LONGEST_OVERHANG} THEN NULL {ladder} END")

@@ -12,6 +12,8 @@ from placeknot.operators.lineage import materialize, materialize_pass
 
 _HOPS_PER_PASS = 4
 _PASSES_BEFORE_SHORTCUTS = 4
+# A shortcut around a cycle would double in length for ever.
+_LONGER_THAN_ANY_PATH = 1 << 40
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -34,10 +36,16 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
 
 def reachable(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """Every `root` with every `node` that it reaches, itself included."""
-    marks = roots.selectExpr("root", "root AS node", "0 AS mark")
+    marks = roots.selectExpr("root", "root AS node", "0L AS mark")
     return _flood(marks, materialize(edges.distinct()), ["root"]).select("root", "node")
 
 
+def hops_from(roots: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every `root` with every `node` that it reaches, itself included, and the fewest `hops` between them."""
+    marks = roots.selectExpr("root", "root AS node", "0L AS mark")
+    return _flood(marks, materialize(edges.distinct()), ["root"], hop=1).selectExpr("root", "node", "mark AS hops")
+
+
 def subtree_sums(weights: DataFrame, parents: DataFrame) -> DataFrame:
     """Each `node` of a forest with the summed `weight` of itself and all below it. `parents` is materialized.
 
@@ -110,20 +118,21 @@ def _without_dead_ends(edges: DataFrame) -> DataFrame:
     return skew_join(skew_join(edges, entered, "src", "left_semi"), left, "dst", "left_semi")
 
 
-def _flood(marks: DataFrame, edges: DataFrame, by: Sequence[str]) -> DataFrame:
+def _flood(marks: DataFrame, edges: DataFrame, by: Sequence[str], hop: int = 0) -> DataFrame:
     """For each value of `by`, the smallest `mark` that reaches each `node` along some materialized edges.
 
-    A graph that outlasts the first passes gets one shortcut per node, which doubles in length with every further
-    pass. So a chain takes a logarithmic number of passes, while memory stays linear.
+    A mark grows by `hop` along each edge. A graph that outlasts the first passes gets one shortcut per node, which
+    doubles in length with every further pass. So a chain takes a logarithmic number of passes, while memory stays
+    linear.
     """
-    edges = edges.selectExpr("src AS node", "dst").where("node <> dst")
+    edges = edges.selectExpr("src AS node", "dst", f"{hop}L AS length").where("node <> dst")
     follow = id_join(edges, "node", "left")
-    shortcuts = edges.groupBy("dst").agg(F.expr("min_by(node, xxhash64(node, dst)) AS node"))
+    shortcuts = edges.groupBy("dst", "length").agg(F.expr("min_by(node, xxhash64(node, dst)) AS node"))
     for pass_no in itertools.count(1):
         for _ in range(_HOPS_PER_PASS):
             marks = (
                 follow(marks)
-                .selectExpr(*by, "mark", "stack(2, node, mark, dst, NULL) AS (node, former)")
+                .selectExpr(*by, "stack(2, node, mark, mark, dst, mark + length, NULL) AS (node, mark, former)")
                 .where("node IS NOT NULL")
                 .groupBy(*by, "node")
                 .agg(F.expr("min(mark) AS mark"), F.expr("min(former) AS former"))
@@ -132,6 +141,8 @@ def _flood(marks: DataFrame, edges: DataFrame, by: Sequence[str]) -> DataFrame:
         if marks.where("NOT mark <=> former").isEmpty():
             return marks.drop("former")
         if pass_no >= _PASSES_BEFORE_SHORTCUTS:
-            halves = shortcuts.selectExpr("node AS via", "dst"), shortcuts.selectExpr("node", "dst AS via")
-            shortcuts = materialize_pass(skew_join(*halves, "via").drop("via"), pass_no)
+            later = shortcuts.selectExpr("node AS via", "dst", "length AS rest")
+            doubled = skew_join(later, shortcuts.withColumnRenamed("dst", "via"), "via")
+            length = f"least(length + rest, {_LONGER_THAN_ANY_PATH}) AS length"
+            shortcuts = materialize_pass(doubled.selectExpr("node", "dst", length), pass_no)
             follow = id_join(edges.unionByName(shortcuts), "node", "left")
