@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from placeknot.jobs import all_jobs
+from placeknot.plans.storing import DELIVERY_CUTS
 from placeknot.session import build_session
 from placeknot.sources.inputs import InputError
 from placeknot.sources.outputs import Outputs
@@ -17,7 +18,9 @@ _SELECTION_OPTIONS = (*PlaceSelection.attributes(), "only_linked", "only_unlinke
 _JOB_OPTIONS = {
     "reuse_tables": {"action": "store_true", "help": "post-process the stored tables without searching again"},
     "edited_dir": {"help": "the folder that holds the edited places"},
-    "earlier_dir": {"help": "the output folder of the run to bring up to date"},
+    "romanize": {"action": "store_true", "help": "score names in other scripts in their Latin spelling"},
+    "catalog": {"metavar": "NAME", "help": "the database that the run's tables and views become"},
+    "cuts": {"nargs": "*", "default": DELIVERY_CUTS, "metavar": "TIME", "help": "when each further delivery begins"},
     "deliveries": {"nargs": "+", "default": (), "metavar": "PATH", "help": "one input per worker, inside input_dir"},
 }
 

@@ -27,6 +27,12 @@ DELETION_FIELDS = ("is_disambiguation", "is_located", *_HUMAN_PAGES)
 TRIAGE_FIELDS = (*DELETION_FIELDS, "countries")
 BOT_PAGE_FIELDS = ("page_en", "page_es", "page_ru", "page_ceb")
 
+DELETION_REASON = f"""
+    CASE WHEN is_disambiguation THEN 'DEL-disambiguation'
+         WHEN concat({", ".join(_HUMAN_PAGES)}) = '' THEN 'DEL-no-page'
+         WHEN NOT is_located THEN 'DEL-no-location'
+    END"""
+SOUND_BUT_ABROAD = "link <> '' AND triage = '' AND countries <> coalesce(country, '')"
 MUST_GO = "startswith(triage, 'DEL-')"
 ONLY_BOT_PAGE = "page_ceb <> '' AND concat(page_en, page_es, page_ru) = ''"
 
@@ -82,11 +88,7 @@ def description_table(places: DataFrame, graph: Graph) -> DataFrame:
 
 def deletion_reason() -> Column:
     """Why the linked entity cannot stand for any place, or null."""
-    return F.expr(f"""
-        CASE WHEN is_disambiguation THEN 'DEL-disambiguation'
-             WHEN concat({", ".join(_HUMAN_PAGES)}) = '' THEN 'DEL-no-page'
-             WHEN NOT is_located THEN 'DEL-no-location'
-        END""")
+    return F.expr(DELETION_REASON)
 
 
 def replacements(best: DataFrame, graph: Graph) -> DataFrame:
@@ -100,22 +102,27 @@ def replacements_by_profile(best: DataFrame, profiles: DataFrame) -> DataFrame:
     return with_link_profile(best.where(f"{GOOD} AND link <> ''"), doomed).select(*best.columns, "reason")
 
 
+def triage_verdict(is_exempt: str) -> str:
+    """The verdict on a described link, in SQL. `is_exempt` tests whether its countries are known by other names."""
+    return f"""
+        CASE WHEN link = '' THEN ''
+             WHEN {DELETION_REASON} IS NOT NULL THEN {DELETION_REASON}
+             WHEN distance_km <= {SUSPICIOUS_KM} THEN ''
+             WHEN countries <> coalesce(country, '') AND NOT ({is_exempt}) THEN 'DEL/WARN-country'
+             WHEN distance_km > 500 THEN 'DEL/WARN-500'
+             WHEN distance_km > 100 THEN 'DEL/WARN-100'
+             ELSE 'WARN-50'
+        END"""
+
+
 def with_triage(links: DataFrame, exempt_countries: DataFrame | None = None) -> DataFrame:
     """Add the verdict `triage`, which is '' for a sound link or none, and `link_address`.
 
     `exempt_countries` are names in the graph that are known to differ from the gazetteer's.
     """
-    distance, abroad = F.col("distance_km"), F.expr("countries <> coalesce(country, '')")
     if exempt_countries is not None:
-        links, abroad = with_membership(links, "countries", exempt_countries, "_exempt"), abroad & ~F.col("_exempt")
-    warning = (
-        F.when(distance <= SUSPICIOUS_KM, "")
-        .when(abroad, "DEL/WARN-country")
-        .when(distance > 500, "DEL/WARN-500")
-        .when(distance > 100, "DEL/WARN-100")
-        .otherwise("WARN-50")
-    )
-    verdict = F.when(F.expr("link = ''"), "").otherwise(F.coalesce(deletion_reason(), warning))
+        links = with_membership(links, "countries", exempt_countries, "_exempt")
+    verdict = F.expr(triage_verdict("false" if exempt_countries is None else "_exempt"))
     address = entity_address("link", Conventions.of(links.sparkSession).address_prefix)
     return links.withColumns({"triage": verdict, "link_address": address}).drop("_exempt")
 
@@ -128,8 +135,7 @@ def triaged_places(places: DataFrame, graph: Graph, exempt_countries: DataFrame
 
 def country_name_counts(triaged: DataFrame) -> DataFrame:
     """How often each pair of differing country names occurs among the sound links."""
-    differing = triaged.where("link <> '' AND triage = '' AND countries <> coalesce(country, '')")
-    return differing.groupBy(or_empty("country"), "countries").agg(F.expr("count(*) AS n"))
+    return triaged.where(SOUND_BUT_ABROAD).groupBy(or_empty("country"), "countries").agg(F.expr("count(*) AS n"))
 
 
 def audit_views(triaged: DataFrame, ranked: DataFrame) -> dict[str, DataFrame]:

@@ -4,14 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeknot.functions.ids import place_key
+from placeknot.matching.ranking import ranked_matches
 from placeknot.matching.scoring import ext_id_status, link_status
+from placeknot.operators.joins import id_join
+from placeknot.operators.lineage import materialize
 from placeknot.operators.ranking import first_row
 from placeknot.sources.inputs import read_table
+from placeknot.sources.store import Layout, Snapshot, TableStore
+
+PAIR = ["fid", "entity"]
 
 
 def current_rows(delivered: DataFrame) -> DataFrame:
     """The latest row of each feature and entity."""
-    return first_row(delivered, ["fid", "entity"], [F.desc("written_at"), F.desc("row_id")])
+    return first_row(delivered, PAIR, [F.desc("written_at"), F.desc("row_id")])
 
 
 def with_statuses(matches: DataFrame) -> DataFrame:
@@ -29,3 +35,26 @@ def as_match_table(delivered: DataFrame) -> DataFrame:
 def read_matches(spark: SparkSession, input_dir: str) -> DataFrame:
     """The match table that the rows of match_shards amount to."""
     return as_match_table(read_table(spark, input_dir, "match_shards"))
+
+
+def commit_delivery(store: TableStore, delivered: DataFrame, bucket_count: int) -> Snapshot:
+    """Take a delivery into the store's `matches` and `ranked`, which get `bucket_count` buckets if they are new.
+
+    A row counts if its pair is new or it is later than the stored one, whatever its score. Only the features of such
+    rows are ranked again and only their buckets rewritten, so a delivery that comes twice or too late writes nothing.
+    Both tables are published together, and not at all if they would hold a pair or a feature twice.
+    """
+    commit, offered = store.begin(), as_match_table(delivered)
+    if "matches" not in commit.base.tables:
+        matches = commit.stage("matches", lambda: offered, Layout("fid", bucket_count, PAIR))
+        commit.stage("ranked", lambda: ranked_matches(matches), Layout("fid", bucket_count, ["fid"]))
+        return commit.publish()
+
+    version = "struct(written_at, row_id)"
+    stored = commit.base.read("matches", commit.base.buckets_of("matches", delivered))
+    compared = offered.join(stored.selectExpr(*PAIR, f"{version} AS stored"), PAIR, "left")
+    news = materialize(compared.where(f"stored IS NULL OR stored < {version}").drop("stored"))
+    features = materialize(news.select("fid").distinct())
+    matches = commit.replace_rows("matches", news.select(*PAIR), lambda: news)
+    commit.replace_rows("ranked", features, lambda: ranked_matches(id_join(features, "fid", "left_semi")(matches)))
+    return commit.publish()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placeknot.conventions import EXT_ID_STEP, LABEL_STEP, LAST_CLASS_STEP
 from placeknot.functions.ids import NO_EXT_ID, place_key, shard_of
-from placeknot.functions.text import wrap_list
+from placeknot.functions.text import Spelling, fold, wrap_list
 from placeknot.graph.model import Graph
 from placeknot.graph.profiles import LIST_FIELDS, profile_entities
 from placeknot.graph.rules import read_rules
@@ -50,7 +50,7 @@ def gate_step(ext_id_column: str = "ext_id") -> Column:
 def stored_layout(scored: DataFrame) -> DataFrame:
     """Scored pairs that hold the entity's whole profile, as rows of the match table. Missing text is ''."""
     derived = {
-        "row_id": F.xxhash64("fid", "entity", F.current_timestamp()),
+        "row_id": F.xxhash64("fid", "entity"),
         "shard": shard_of(),
         **{column: F.coalesce(column, F.lit("")) for column in _PLACE_TEXTS},
         "place_key": place_key(),
@@ -84,11 +84,12 @@ class Candidates:
 
 @dataclass(frozen=True)
 class Matcher:
-    """The graph, indexed once for matching any number of sets of places."""
+    """The graph, indexed once for matching any number of sets of places. Names are scored as `spell` has them."""
 
     graph: Graph
     index: SearchIndex
     label_countries: DataFrame
+    spell: Spelling = fold
 
     @classmethod
     def prepare(
@@ -116,11 +117,11 @@ class Matcher:
         entities = materialize(pairs.select("entity").distinct())
         profiles = materialize(profile_entities(self.graph, entities, (*_SCORED_FIELDS, *_DETAIL_FIELDS), counted=True))
         lookups = [
-            alias_lookup(profiles.select("entity", F.explode("aliases"))),
+            alias_lookup(profiles.select("entity", F.explode("aliases")), self.spell),
             ext_id_lookup(profiles.select("entity", F.explode("ext_ids"))),
         ]
         flagged = with_membership(places, "country", self.label_countries, "always_by_label")
-        sides = scoring.with_spellings(flagged), scoring.with_spellings(profiles.drop(*_DETAIL_FIELDS))
+        sides = (scoring.with_spellings(side, self.spell) for side in (flagged, profiles.drop(*_DETAIL_FIELDS)))
         return Candidates(with_both_sides(with_lookups(pairs, lookups), *sides), profiles.drop(*_SCORED_FIELDS))
 
     def match_table(self, places: DataFrame) -> DataFrame:

@@ -45,9 +45,9 @@ _CELL_KM = {Method.CLASS: 150, Method.EXT_ID: 2400, Method.LABEL: 300}
 
 
 def class_targets(graph: Graph, rules: DataFrame) -> DataFrame:
-    """The entities that steps 1 to 7 look for, each under the lowest step that wants it."""
-    passed = passed_rules(graph, rules)
-    return passed.selectExpr("entity", f"{Method.CLASS:d} AS method", "'' AS search_key", "rules[0].step AS step")
+    """The entities that steps 1 to 7 look for, each under the lowest step that wants it and its first `rule_id`."""
+    first = passed_rules(graph, rules).selectExpr("entity", "rules[0].step AS step", "rules[0].rule_id AS rule_id")
+    return first.selectExpr("entity", f"{Method.CLASS:d} AS method", "'' AS search_key", "step", "rule_id")
 
 
 def ext_id_targets(graph: Graph) -> DataFrame:
@@ -65,7 +65,8 @@ def label_targets(graph: Graph) -> DataFrame:
 
 def all_targets(graph: Graph, rules: DataFrame) -> DataFrame:
     """The targets of all nine steps."""
-    return class_targets(graph, rules).union(ext_id_targets(graph)).union(label_targets(graph).drop("n_langs"))
+    by_class, by_label = class_targets(graph, rules).drop("rule_id"), label_targets(graph).drop("n_langs")
+    return by_class.union(ext_id_targets(graph)).union(by_label)
 
 
 def graph_in_reach(graph: Graph, places: DataFrame) -> Graph:

@@ -16,7 +16,7 @@ NEW_LINK = f"{GOOD} AND link_status = 'Na' AND near_ties = 1 AND rival_entity IS
 
 MIN_PROBLEMS = 3
 
-_RANKED_VIEWS = {
+RANKED_VIEWS = {
     "all_matches": "true",
     "f1_ok": "match_status = 'F1_OK'",
     "f2_good": "match_status = 'F2_GOOD'",
@@ -45,7 +45,7 @@ def problem_counts(best: DataFrame) -> DataFrame:
 
 def ranked_views(ranked: DataFrame) -> dict[str, DataFrame]:
     """The views of a ranked table, by name."""
-    views = {name: ranked.where(condition) for name, condition in _RANKED_VIEWS.items()}
+    views = {name: ranked.where(condition) for name, condition in RANKED_VIEWS.items()}
     return {**views, "name_diffs": accent_differences(ranked)}
 
 

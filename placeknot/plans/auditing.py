@@ -30,7 +30,9 @@ def describe_links(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, selection: PlaceSelection = ALL_PLACES
 ) -> DataFrame:
     """Store the table `descriptions`: beside every place, what the graph says about the entity it is linked to."""
-    return Run(spark, input_dir, output_dir, selection).store_descriptions().select(
+    run = Run(spark, input_dir, output_dir, selection)
+    run.stage_descriptions()
+    return run.publish().read("descriptions").select(
         "fid", "link", "entity_label", "description", "types", "countries", "ext_ids", "aliases", "population",
         "distance_km", "is_disambiguation", "ext_id_status", "page_en",
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placeknot.conventions import EXT_ID_STEP, LAST_CLASS_STEP
@@ -13,9 +13,10 @@ from placeknot.matching.matcher import ALWAYS_SEARCH_LABELS, CONVINCING_SCORE, M
 from placeknot.matching.ranking import best_matches, best_of, graded_matches, ranked_matches, top_candidates
 from placeknot.operators.joins import with_membership
 from placeknot.operators.parallel import concurrently
-from placeknot.operators.ranking import require_unique
+from placeknot.sources.files import names_in
 from placeknot.sources.inputs import InputError, flagged_countries, read_checked, read_table
 from placeknot.sources.outputs import Outputs
+from placeknot.sources.store import Layout, TableStore
 
 NO_SCORE = -1000
 
@@ -29,41 +30,56 @@ def merge_shards(
 ) -> DataFrame:
     """Merge the workers' deliveries into the table `merged_matches`, in which reruns supersede earlier rows.
 
-    `deliveries` names one Parquet input per worker inside `input_dir`. Each must exist and have the declared schema or
-    be a table that `match_places` wrote. Without them, the deliveries are the listed `shards` of match_shards, each of
-    which must be there, or else all that it holds.
+    `deliveries` names one input per worker inside `input_dir`: Parquet with the declared schema, or the output folder
+    of a run. Without them, the deliveries are the listed `shards` of match_shards, or all that it holds; each is read
+    from its own folder `shard=N` if there are such, and else in one common scan. Every row is read once. If an input is
+    absent or the merge stops, the earlier table stays.
     """
-    paths = [f"{input_dir}/{name}" for name in deliveries or ["match_shards.parquet"]]
-    delivered = read_checked(spark, "match_shards", paths, extras=MATCH_COLUMNS)
-    rows = delivered if deliveries else _shard_by_shard(delivered, shards)
-    merged = Outputs.at(spark, output_dir).table("merged_matches", as_match_table(rows))
+    commit, seen = TableStore(spark, Outputs.at(spark, output_dir).folder).begin(), Observation()
+    if deliveries:
+        rows = _read_deliveries(spark, [f"{input_dir}/{name}" for name in deliveries])
+    else:
+        rows = _read_landed(spark, f"{input_dir}/match_shards.parquet", shards)
+    if shards:
+        rows = rows.where(F.col("shard").isin(*shards)).observe(seen, F.collect_set("shard").alias("shards"))
+    merged = commit.stage("merged_matches", partial(as_match_table, rows))
+    if shards and (absent := set(shards).difference([] if merged.isEmpty() else seen.get["shards"])):
+        raise InputError(f"match_shards lacks the shards {sorted(absent)}")
+    commit.publish()
     return merged.select("fid", "entity", "row_id", "shard", "place_key", "step", "distance_km", "score", "written_at")
 
 
-def _shard_by_shard(landed: DataFrame, shards: Sequence[int]) -> DataFrame:
-    """One scan per worker, whose filter skips the files of the others."""
-    present = {row.shard for row in landed.select("shard").distinct().collect()}
-    if absent := sorted(set(shards) - present):
-        raise InputError(f"match_shards lacks the shards {absent}")
-    scans = (landed.where(F.col("shard").eqNullSafe(shard)) for shard in set(shards) or present)
-    return reduce(DataFrame.union, scans, landed.limit(0))
+def _read_deliveries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    states = {path: TableStore(spark, path).snapshot() for path in paths}
+    plain = [path for path, state in states.items() if not state.commit_no]
+    rows = read_checked(spark, "match_shards", plain, MATCH_COLUMNS)
+    runs = (state.read("matches").select(*rows.columns) for state in states.values() if state.commit_no)
+    return reduce(DataFrame.union, runs, rows)
+
+
+def _read_landed(spark: SparkSession, path: str, shards: Sequence[int]) -> DataFrame:
+    if present := [name for name in names_in(spark, path) if name.startswith("shard=")]:
+        folders = [f"{path}/{name}" for name in {f"shard={shard}" for shard in shards} or present]
+        return read_checked(spark, "match_shards", folders, MATCH_COLUMNS, basePath=path)
+    return read_checked(spark, "match_shards", [path], MATCH_COLUMNS)
 
 
 def rank_matches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reduce the delivered pairs to one graded best match per feature, with runners-up and near ties.
 
-    Stores the tables `ranked`, `best_matches`, `same_ext_id` and `top_three`, and publishes the views of the first.
+    Stores the tables `ranked`, `best_matches`, `same_ext_id` and `top_three` in one commit, unless one of them holds a
+    feature twice, and publishes the views of the first.
     """
-    outputs = Outputs.at(spark, output_dir)
+    commit, layout = TableStore(spark, Outputs.at(spark, output_dir).folder).begin(), Layout(unique=["fid"])
     matches = read_matches(spark, input_dir)
-    ranked = outputs.table("ranked", ranked_matches(matches))
+    ranked = commit.stage("ranked", partial(ranked_matches, matches), layout)
     extracts = {
-        "best_matches": ranked.select(*matches.columns),
-        "same_ext_id": _same_ext_id(ranked),
-        "top_three": ranked.select("fid", "n_top", "near_ties", "top_entities", "top_scores"),
+        "best_matches": partial(ranked.select, *matches.columns),
+        "same_ext_id": partial(_same_ext_id, ranked),
+        "top_three": partial(ranked.select, "fid", "n_top", "near_ties", "top_entities", "top_scores"),
     }
-    stored = concurrently(spark, *(partial(outputs.table, name, rows) for name, rows in extracts.items()))
-    require_unique({"ranked": ranked, **dict(zip(extracts, stored))}, "fid")
+    concurrently(spark, *(partial(commit.stage, name, build, layout) for name, build in extracts.items()))
+    commit.publish()
     views.publish(views.ranked_views(ranked))
     return ranked.select(
         "fid", "entity", "score", "distance_km", "top_entities", "near_ties", "rival_entity", "match_status"

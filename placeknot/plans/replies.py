@@ -13,9 +13,17 @@ from placeknot.matching.scoring import with_score, with_spellings
 from placeknot.operators.joins import skew_join
 from placeknot.operators.lineage import materialize
 from placeknot.operators.parallel import use_all_cores
+from placeknot.operators.ranking import first_row
 from placeknot.sources.inputs import read_places, read_table
 from placeknot.sources.outputs import Outputs
-from placeknot.sources.replies import binding_rows, first_findings, unusable_replies, with_bindings
+from placeknot.sources.replies import (
+    PLAIN_DECIMAL,
+    binding_rows,
+    first_findings,
+    unusable_replies,
+    variable_rows,
+    with_bindings,
+)
 
 _TEXT_VARIABLES = ("label", "description", "country", "aliases", "ext_ids", "page_en")
 _ALL_VARIABLES = (
@@ -37,6 +45,29 @@ def parse_replies(spark: SparkSession, input_dir: str, output_dir: str | None =
     )
 
 
+def reply_variables(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Discover which variables the service returns in each search step, unknown ones included, and of which types.
+
+    Counts the bindings that hold each, those where it is empty or a plain number, and their share of all bindings of
+    the step. A reply that was delivered twice counts once.
+    """
+    answered = read_table(spark, input_dir, "service_replies").where("http_status = 200")
+    once = first_row(answered.select("request_id", "step", "http_status", "body"), ["request_id"], ["step"])
+    counts = materialize(
+        variable_rows(with_bindings(once))
+        .groupBy("step", "variable", "value_type")
+        .agg(
+            F.expr("count(*) AS n_bindings"),
+            F.expr("count_if(value = '') AS n_empty"),
+            F.expr(f"count_if(value RLIKE {PLAIN_DECIMAL}) AS n_numeric"),
+            F.expr("count_if(variable_no = 0) AS n_first"),
+        )
+    )
+    totals = counts.groupBy("step").agg(F.expr("sum(n_first) AS n_all"))
+    shares = skew_join(counts.where("variable IS NOT NULL"), totals, "step")
+    return shares.selectExpr("* EXCEPT (n_first, n_all)", "n_bindings / n_all AS coverage")
+
+
 def reply_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Collapse the answers of all search steps, so that the first step to find an entity for a place keeps it."""
     findings = first_findings(_read_replies(spark, input_dir))

@@ -5,17 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeknot.functions.geo import valid_point
 from placeknot.functions.ids import id_order
-from placeknot.functions.text import fold, join_list
+from placeknot.functions.text import fold, join_list, or_empty
+from placeknot.graph.chains import class_chains, class_depths, named_classes
 from placeknot.graph.model import Graph
 from placeknot.graph.profiles import profile_entities
 from placeknot.graph.rules import read_rules
+from placeknot.matching.by_sound import candidates_by_sound, coded_entities, coded_places
 from placeknot.matching.index import SearchIndex
 from placeknot.matching.nearby import NEARBY_KM, located, nearby_pairs, nearest_first
 from placeknot.matching.search import Method, class_targets, ext_id_targets, label_targets, search
 from placeknot.operators.joins import skew_join
 from placeknot.operators.lineage import materialize
 from placeknot.operators.neighbours import nearest_candidates
+from placeknot.operators.parallel import concurrently
 from placeknot.operators.range_count import count_within
 from placeknot.operators.ranking import top_k
 from placeknot.sources.inputs import read_places
@@ -49,12 +53,32 @@ def radius_pairs(spark: SparkSession, input_dir: str, radius_km: float = NEARBY_
 
 def class_step_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Search steps 1 to 7: find the entities that pass a search rule around each place, by step and region."""
-    graph = Graph.read(spark, input_dir)
-    index = SearchIndex.build(graph, class_targets(graph, read_rules(spark, input_dir)))
-    found = search(read_places(spark, input_dir), index, [Method.CLASS])
+    found = _found_by_class(read_places(spark, input_dir), Graph.read(spark, input_dir), read_rules(spark, input_dir))
     return found.select("fid", "entity", "step", "radius_km", "distance_km")
 
 
+def candidate_class_chains(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show why the class search found each candidate: its rule, and the shortest chain of classes that admits it.
+
+    There is a row for each `class_id` that the rule names. Its `chain` leads there from a class of the entity, joined
+    by '>'. A rule that names no class gives one row with '' in both and null `hops`.
+    """
+    graph, rules = Graph.read(spark, input_dir), read_rules(spark, input_dir)
+    found, depths = concurrently(
+        spark,
+        lambda: materialize(_found_by_class(read_places(spark, input_dir), graph, rules)),
+        lambda: class_depths(graph, named_classes(rules).select("class_id")),
+    )
+    wanted = skew_join(found.select("entity", "rule_id").distinct(), named_classes(rules), "rule_id")
+    return skew_join(found, class_chains(graph, wanted, depths), "entity", "left").select(
+        "fid", "entity", or_empty("class_id"), "step", "rule_id", F.concat_ws(">", "chain").alias("chain"), "hops"
+    )
+
+
+def _found_by_class(places: DataFrame, graph: Graph, rules: DataFrame) -> DataFrame:
+    return search(places, SearchIndex.build(graph, class_targets(graph, rules)), [Method.CLASS])
+
+
 def ext_id_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Search step 8: find the entities within 1200 km that carry the place's external id."""
     graph = Graph.read(spark, input_dir)
@@ -84,6 +108,17 @@ def alias_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def phonetic_block(spark: SparkSession, input_dir: str, k: int = 3) -> DataFrame:
+    """Search the whole graph by sound for each place's best candidates, which serves places with a wrong point or none.
+
+    Candidates are the located entities whose English label the match rating approach accepts. Those with the place's
+    own code always come first; of the others, a rare one with a code two letters longer or shorter may be passed over.
+    """
+    places = coded_places(read_places(spark, input_dir)).withColumn("has_point", valid_point().eqNullSafe(True))
+    found = candidates_by_sound(places, coded_entities(Graph.read(spark, input_dir)), k)
+    return found.select("fid", "entity", "place_code", "entity_code", "rating", "has_point")
+
+
 def nearest_settlements(spark: SparkSession, input_dir: str, k: int = 3) -> DataFrame:
     """Find each place's nearest settlements, however far away, for the places that fixed radii serve badly."""
     graph = Graph.read(spark, input_dir)

@@ -9,6 +9,8 @@ from placeknot.functions.evaluation import computed_once
 from placeknot.functions.ids import entity_of_address
 from placeknot.operators.ranking import first_row
 
+PLAIN_DECIMAL = r"r'\A-?[0-9]+(\.[0-9]+)?\z'"
+
 _ENVELOPE_SCHEMA = "ARRAY<STRUCT<results: STRUCT<bindings: ARRAY<STRING>>, seal: STRING>>"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -46,7 +48,7 @@ def binding_rows(parsed: DataFrame, variables: Sequence[str] = ()) -> DataFrame:
     Absent text reads as ''. `distance_km` is null unless the distance is a plain decimal number.
     """
     schema = ", ".join(f"{name} STRUCT<value: STRING>" for name in ("place", "distance", *variables))
-    plain_distance = r"nullif(regexp_extract(_binding.distance.value, r'\A-?[0-9]+(\.[0-9]+)?\z', 0), '')"
+    plain_distance = f"nullif(regexp_extract(_binding.distance.value, {PLAIN_DECIMAL}, 0), '')"
     return (
         parsed.selectExpr("*", "posexplode(bindings) AS (binding_no, _text)")
         .withColumn("_binding", computed_once(F.from_json("_text", schema)))
@@ -60,6 +62,32 @@ def binding_rows(parsed: DataFrame, variables: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def variable_rows(parsed: DataFrame) -> DataFrame:
+    """One row per binding and `variable`, whatever its name, with its `value_type` and `value`; absent text is ''.
+
+    Bindings are read as VARIANT, so no schema is needed. `variable_no` counts from 0 within a binding. A binding that
+    has no variables, or is not an object, keeps one row whose variable is null.
+    """
+    # VARIANT refuses an object that has a key twice. Such a binding is written anew with the last of each key.
+    entries = "reverse(map_entries(from_json(_text, 'MAP<STRING, STRUCT<type: STRING, value: STRING>>')))"
+    last_ones = "filter(entries, (entry, at) -> array_position(entries.key, entry.key) = at + 1)"
+    rewritten = f"to_json(map_from_entries(transform(array({entries}), entries -> {last_ones})[0]))"
+    binding = f"IF(startswith(_text, '{{'), coalesce(try_parse_json(_text), try_parse_json({rewritten})), NULL)"
+    kept = [*parsed.drop("body", "bindings").columns, "binding_no"]
+    return (
+        parsed.selectExpr("*", "posexplode(bindings) AS (binding_no, _text)")
+        .selectExpr(*kept, f"{binding} AS _binding")
+        .lateralJoin(parsed.sparkSession.tvf.variant_explode_outer(F.col("_binding").outer()))
+        .selectExpr(
+            *kept,
+            "coalesce(pos, 0) AS variable_no",
+            "key AS variable",
+            "coalesce(try_variant_get(value, '$.type', 'STRING'), '') AS value_type",
+            "coalesce(try_variant_get(value, '$.value', 'STRING'), '') AS value",
+        )
+    )
+
+
 def first_findings(replies: DataFrame, variables: Sequence[str] = ()) -> DataFrame:
     """One binding per place and entity: the first of the lowest step, in each step's latest usable reply.
 

@@ -8,15 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from placeknot.graph.model import Graph
+from placeknot.matching import run
 from placeknot.matching.matcher import Matcher
 from placeknot.matching.search import graph_in_reach, search
+from placeknot.operators.ranking import DuplicateKeyError
 from placeknot.plain_sql import plain_sql
 from placeknot.plans.auditing import describe_links
-from placeknot.plans.linking import Sharding, full_sharded_run, link_places, match_places
+from placeknot.plans.linking import Sharding, full_sharded_run, link_across_scripts, link_places, match_places
 from placeknot.plans.searching import label_candidates
 from placeknot.sources.inputs import input_version, read_places
 from placeknot.sources.selection import PlaceSelection
 from placeknot.sources.sharded_table import ShardedTable
+from placeknot.sources.store import TableStore
 from tests.compare import assert_same_rows, connect
 from tests.plans import final_plan, settings
 from tests.tables import arrow_table, read_text, write_tables
@@ -60,7 +63,7 @@ def test_link_places_scores_gates_and_replaces_its_tables(spark, town_dir, tmp_p
     assert best[1].score == 100 + 10 + 58 + 72 + 0 + 40 + 8 + 15 + 10 + 40 + 15
     assert (best[1].entity, best[1].match_status, sorted(best)) == ("Q1", "F1_OK", [1, 2, 3])
 
-    matches = spark.read.parquet(str(output / "matches"))
+    matches = TableStore(spark, str(output)).read("matches")
     assert sorted(matches.select("fid", "entity", "step", "radius_km").collect()) == [
         (1, "Q1", 1, 150), (1, "Q2", 9, 100), (1, "Q3", 9, 100),
         (2, "Q1", 1, 150), (2, "Q2", 8, 1200),
@@ -72,10 +75,38 @@ def test_link_places_scores_gates_and_replaces_its_tables(spark, town_dir, tmp_p
     assert [row.fid for row in spark.table("validated").collect()] == [1]
 
     assert link_places(spark, town_dir, str(output), PlaceSelection(fid="2")).collect() == [best[2]]
-    assert spark.read.parquet(str(output / "matches")).count() == 2
+    assert TableStore(spark, str(output)).read("matches").count() == 2
     assert read_text(output / "reports/by_score_band")[-1] == "S0|1|"
 
 
+def test_a_run_whose_ranked_table_holds_a_place_twice_leaves_the_earlier_run(spark, town_dir, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path / "out"))
+    link_places(spark, town_dir, store.folder, PlaceSelection(fid="2"))
+    monkeypatch.setattr(run, "ranked_matches", lambda matches: matches)
+    with pytest.raises(DuplicateKeyError):
+        link_places(spark, town_dir, store.folder)
+    assert [store.read(table).count() for table in ("matches", "ranked")] == [2, 1]
+
+
+def test_an_entity_labelled_only_in_russian_wins_across_scripts(spark, tmp_path):
+    input_dir = write_tables(
+        tmp_path / "in",
+        places=[place(1, place_name="Tomsk", country="Rus", ext_id_raw="5.0")],
+        claims=[("Q1", "ext_id", "5", "best"), ("Q1", "country", "Q70", "best")],
+        entity_names=[
+            ("Q1", "ru", "label", "Томск"), ("Q70", "en", "label", "Русь"), ("Q2", "en", "label", "Tomsk"),
+        ],
+        sitelinks=[(entity, "en", f"https://en.example/{entity}") for entity in ("Q1", "Q2")],
+        coords=[(entity, 100.0, 0.01) for entity in ("Q1", "Q2")],
+        spellings=[(glyph, latin, "cyrillic") for glyph, latin in zip("ТомскРуь", [*"TomskRu", ""])],
+    )
+    (best,) = link_across_scripts(spark, input_dir, str(tmp_path / "out")).collect()
+    assert (best.entity, best.step, best.name_status, best.score) == ("Q1", 8, "R41", 50 + 10 + 0 + 40 + 10 + 40)
+    stored = TableStore(spark, str(tmp_path / "out")).read("matches")
+    assert stored.select("name_ru", "entity_country").collect() == [("Томск", "Русь")]
+    assert link_places(spark, input_dir).first().entity == "Q2"
+
+
 def test_every_match_holds_the_whole_lists_of_its_entity(spark, tmp_path):
     aliases = [f"Alias {number}" for number in range(2000)] + ["Almeda"]
     input_dir = write_tables(
@@ -87,7 +118,7 @@ def test_every_match_holds_the_whole_lists_of_its_entity(spark, tmp_path):
         search_rules=[CITY_RULE],
     )
     match_places(spark, input_dir, str(tmp_path / "out"))
-    stored = spark.read.parquet(str(tmp_path / "out/matches"))
+    stored = TableStore(spark, str(tmp_path / "out")).read("matches")
     rows = stored.select("entity_aliases", "entity_types", "entity_ext_ids", "in_aliases", "ext_id_status").collect()
     assert rows == [(f"#{'#'.join(sorted(aliases))}#", "#city#", "#5#", True, "EQ")] * 2
 
@@ -127,7 +158,8 @@ def test_the_graph_in_reach_holds_what_is_near_or_has_the_name_or_the_id(spark,
 def test_a_description_lists_all_points_of_the_entity(spark, tmp_path):
     coords = [("Q1", 100.0, 0.5), ("Q1", 100.0, -0.5), ("Q1", 100.0, 0.5), ("Q1", 200.0, 0.0)]
     describe_links(spark, write_tables(tmp_path / "in", places=[place(1, link="Q1")], coords=coords), str(tmp_path))
-    assert pq.read_table(tmp_path / "descriptions")["location"].to_pylist() == ["POINT(100.0 -0.5)#POINT(100.0 0.5)"]
+    stored = TableStore(spark, str(tmp_path)).read("descriptions")
+    assert [row.location for row in stored.collect()] == ["POINT(100.0 -0.5)#POINT(100.0 0.5)"]
 
 
 def test_an_entity_with_many_labels_and_many_points_is_found(spark, tmp_path):
@@ -144,10 +176,10 @@ def test_an_entity_with_many_labels_and_many_points_is_found(spark, tmp_path):
 def test_describe_links_stores_the_selected_places_in_full(spark, town_dir, tmp_path, caplog):
     with caplog.at_level("INFO", "placeknot"):
         describe_links(spark, town_dir, str(tmp_path / "out"), PlaceSelection(only_linked=True))
-    (stored,) = spark.read.parquet(str(tmp_path / "out/descriptions")).collect()
+    (stored,) = TableStore(spark, str(tmp_path / "out")).read("descriptions").collect()
     assert (stored.place_name, stored.name_en, stored.page_de) == ("Almeda", "Almeda", "")
     assert stored.location == "POINT(100.0 0.01)"
-    assert "Wrote 1 link descriptions" in caplog.messages
+    assert "Wrote 1 rows of descriptions" in caplog.messages
 
 
 def test_a_failure_costs_only_the_output_that_failed(spark, town_dir, tmp_path, monkeypatch):
@@ -167,7 +199,7 @@ def test_a_failure_costs_only_the_output_that_failed(spark, town_dir, tmp_path,
     with pytest.raises(OSError, match="made-up"):
         full_sharded_run(spark, town_dir, output, sharding=sharding)
     assert written == [("matches", 0), ("descriptions", 0), ("matches", 1)]
-    assert not any(Path(output, table).exists() for table in ("matches", "descriptions", "ranked"))
+    assert not TableStore(spark, output).snapshot().tables
 
     failing.clear()
     expected = connect(town_dir).sql(plain_sql(full_sharded_run)).to_arrow_table()

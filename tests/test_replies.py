@@ -61,3 +61,19 @@ def test_scored_replies_are_stored_as_a_match_table(spark, input_dir, tmp_path):
     replies.score_replies(spark, input_dir, str(tmp_path))
     (stored,) = pq.read_table(tmp_path / "reply_matches").to_pylist()
     assert (stored["place_key"], stored["score"]) == ("1#Almeda###", 100 + 10 - 20 - 120 + 10)
+
+
+def test_variables_are_discovered_without_a_schema(spark, tmp_path):
+    bindings = r"""[
+        {"h\u00f6he": {"type": "literal", "value": "-12.5"}, "a.b c": {"value": "1e3"}, "": {"type": null}},
+        {"höhe": {"type": "literal", "value": "12\n"}, "Höhe": "bare"},
+        {"höhe": {"type": "literal", "value": "overruled"}, "höhe": {"type": "uri", "value": ""}},
+        {}, null, [{"höhe": {}}], "text", 7]"""
+    body = f'{{"results": {{"bindings": {bindings}}}}}'
+    sent = [(1, 3, 200, body), (1, 3, 200, body), (2, 3, 500, body), (3, 3, 200, body[:-1]), (4, 4, 200, GOOD)]
+    rows = [dict(zip(("request_id", "step", "http_status", "body"), reply)) for reply in sent]
+    found = replies.reply_variables(spark, write_tables(tmp_path, service_replies=rows))
+    assert sorted(found.where("step = 3 OR variable = 'distance'").collect()) == [
+        (3, "", "", 1, 1, 0, 0.125), (3, "Höhe", "", 1, 1, 0, 0.125), (3, "a.b c", "", 1, 0, 0, 0.125),
+        (3, "höhe", "literal", 2, 0, 1, 0.25), (3, "höhe", "uri", 1, 1, 0, 0.125), (4, "distance", "", 1, 0, 1, 1.0),
+    ]

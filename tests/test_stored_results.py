@@ -12,7 +12,8 @@ from placeknot.plain_sql import plain_sql
 from placeknot.plans import gazetteer, proposals, ranking, reports, review
 from placeknot.sources.inputs import InputError
 from tests.compare import assert_same_rows, connect
-from tests.tables import read_text, write_tables
+from tests.plans import final_plan
+from tests.tables import read_stored, read_text, write_tables
 
 
 def test_load_places_quarantines_bad_points(spark, odd_dir, tmp_path):
@@ -38,14 +39,28 @@ def test_merge_takes_deliveries_in_any_order_and_refuses_faulty_ones(spark, odd_
         merge("worker0", "worker3")
     with pytest.raises(InputError, match="extra"):
         merge("worker0", "widened")
-    merged = pq.read_table(tmp_path / "out/merged_matches")
+    merged = read_stored(spark, tmp_path / "out", "merged_matches")
     assert merged.num_rows == expected.num_rows and set(delivered.column_names) <= set(merged.column_names)
 
 
+@pytest.mark.parametrize("partition_cols", [None, ["shard"]])
+def test_merge_scans_the_landed_shards_once(spark, odd_dir, tmp_path, monkeypatch, partition_cols):
+    delivered, merging, as_match_table = pq.read_table(f"{odd_dir}/match_shards.parquet"), [], ranking.as_match_table
+    pq.write_to_dataset(delivered, tmp_path / "match_shards.parquet", partition_cols)
+    monkeypatch.setattr(ranking, "as_match_table", lambda rows: merging.append(rows) or as_match_table(rows))
+    expected = connect(odd_dir).sql(plain_sql(ranking.merge_shards)).to_arrow_table()
+    assert_same_rows(ranking.merge_shards(spark, str(tmp_path), str(tmp_path / "out")).toArrow(), expected)
+    assert final_plan(merging[0]).count("FileScan") == 1
+
+    with pytest.raises(InputError, match="7"):
+        ranking.merge_shards(spark, str(tmp_path), str(tmp_path / "out"), shards=[0, 7])
+    assert read_stored(spark, tmp_path / "out", "merged_matches").num_rows == expected.num_rows
+
+
 def test_rank_matches_stores_its_tables_and_publishes_views(spark, odd_dir, tmp_path):
     first = ranking.rank_matches(spark, odd_dir, str(tmp_path)).toArrow()
     assert_same_rows(ranking.rank_matches(spark, odd_dir, str(tmp_path)).toArrow(), first)
-    assert {pq.read_table(tmp_path / name).num_rows for name in ("ranked", "best_matches", "top_three")} == {len(first)}
+    assert {len(read_stored(spark, tmp_path, name)) for name in ("ranked", "best_matches", "top_three")} == {len(first)}
     for status in ("F1_OK", "F2_GOOD", "F3_MEDIUM"):
         assert spark.table(status.lower()).count() == first["match_status"].to_pylist().count(status)
     for row in spark.table("all_matches").collect():
