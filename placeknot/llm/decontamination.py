@@ -1,6 +1,5 @@
 """Finding benchmark items in documents, also where their numbers, units and names were changed."""
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -9,57 +8,64 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeknot.llm.blocks import ranks_within, text_blocks
-from placeknot.llm.templates import LITERAL, NAME, Templates
+from placeknot.functions.evaluation import computed_once
+from placeknot.llm.blocks import lists_by_owner, ranks_within, run_hashes, structs, text_blocks
+from placeknot.llm.templates import LITERAL, NAME, Reading, Stretches, Templates
 from placeknot.llm.workers import share_library
-from placeknot.operators.joins import id_join, skew_join
-from placeknot.operators.lineage import materialize
+from placeknot.operators.joins import id_join, salted_join, skew_join
+from placeknot.operators.lineage import compacted, materialize
+from placeknot.operators.ranking import top_k
 
 _MAX_FILTER_WORDS = 1 << 21
 _FILTER_SHIFTS = (0, 6, 12, 18)
-_WINDOWS = "owner long, n_words long, window long, position long, words array<long>, slots array<byte>"
+# A window has `size` tokens, which are the words of its text from `first` to before `end`.
+_WINDOWS = """owner long, window long, position long, slots array<struct<at: long, kind: byte, value: long>>,
+              n_words long, first long, end long, size long, n_literals long"""
 
-WindowTest = Callable[[int, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+WindowTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """A document leaks an item if consistent windows cover `min_overlap` of the item's words, or all of a shorter one.
 
-    A window has `window` words, or as many more as it takes to hold `min_literals` that are not placeholders. An item
-    shorter than a window is one window. One under `min_item_words` cannot be told from chance, and neither can a
-    template with fewer than `min_literals` words in all. Windows that align item and document in the same way are
-    consistent if at most `max_conflict_share` of their slots conflict: one value of the item is replaced in two ways,
-    or two of its names become one.
+    A window has `window` words or placeholders, or as many more as it takes to hold `min_literals` words. An item that
+    is too short for that, or has too few words left, is one window, provided it has any. A leak is *weak* if none of
+    its windows holds `min_literals` words, since it may then be chance. Windows that align item and document in the
+    same way are consistent if at most `max_conflict_share` of their slots conflict: one value of the item is replaced
+    in two ways, or two of its names become one.
     """
 
     window: int = 8
     min_literals: int = 4
     min_overlap: int = 13
-    min_item_words: int = 5
     max_conflict_share: float = 0.15
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """For each row of `documents`: `doc_id`, whether it is `contaminated`, and by how many items, `n_items`.
 
-    For the item (`item_id`, `text`) that is covered best, the smallest id on a tie, the result also holds `item_id`,
-    the `coverage` of its words and the number of `changed_slots`, which is 0 for a verbatim copy.
+    For the item (`item_id`, `text`) that is covered best, the result also holds `item_id`, the `coverage` of its words,
+    the number of `changed_slots`, which is 0 for a verbatim copy, and whether the leak is `weak`. Weak leaks rank last,
+    and the smallest id wins a tie.
 
     Texts are searched whole. Null and empty texts match nothing, on either side, and an empty benchmark leaves all
     documents clean. Repeated items count once. Repeated documents and null ids are judged like any other row, and other
-    columns are ignored.
+    columns are ignored. No documents give no rows.
     """
     leaks = _leaks(documents, benchmark, rules)
-    best = F.expr("min_by(struct(item_id, coverage, changed_slots), (-coverage, item_id, changed_slots)) AS best")
-    summaries = leaks.groupBy("owner").agg(F.count("*").alias("n_items"), best)
+    best = F.expr("min_by(struct(item_id, coverage, changed_slots, weak), (weak, -coverage, item_id, changed_slots))")
+    summaries = leaks.groupBy("owner").agg(F.count("*").alias("n_items"), best.alias("best"))
     judged = skew_join(documents.select("doc_id", _row_key("doc_id")), summaries, "owner", "left")
     return judged.selectExpr("doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) n_items", "best.*")
 
 
-def drop_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The documents, with all their columns, that `find_leaks` calls clean."""
-    leaking = materialize(_leaks(documents, benchmark, rules).select("owner").distinct())
+def drop_leaks(
+    documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), drop_weak: bool = False
+) -> DataFrame:
+    """The documents, with all their columns, that leak nothing or, unless `drop_weak`, only weakly."""
+    leaks = _leaks(documents, benchmark, rules).where(~F.col("weak") | drop_weak)
+    leaking = materialize(leaks.select("owner").distinct())
     rows = documents.select(_row_key("doc_id"), F.struct("*").alias("row"))
     return id_join(leaking, "owner", "left_anti")(rows).select("row.*")
 
@@ -70,64 +76,100 @@ def _row_key(id_column: str) -> Column:
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """One row for each document (`owner`) and item that it leaks."""
+    shape = rules.window, rules.min_literals
+
+    def of_item(reading: Reading) -> Iterable[Stretches]:
+        return reading.windows(*shape, ample=rules.min_overlap), reading.texts_without_windows(*shape)
 
-    def fits_item(width: int, item_words: np.ndarray, _sizes: np.ndarray, _hashes: np.ndarray) -> np.ndarray:
-        return np.minimum(item_words, rules.window) == width
+    def of_document(reading: Reading) -> Iterable[Stretches]:
+        yield reading.windows(*shape)
+        yield from (reading.runs(size) for size, is_whole in sizes if is_whole)
 
     items = benchmark.select(_row_key("item_id"), "item_id", "text").distinct()
-    widths = range(rules.min_item_words, rules.window + 1)
-    templates = materialize(_windows(items, widths, rules, fits_item, ample=rules.min_overlap))
-    sizes = [row[0] for row in templates.select(F.size("words")).distinct().collect()]
-    widths = [width for width in widths if width in sizes]
-    found = _windows(documents.select(_row_key("doc_id"), "text"), widths, rules, _bloom_filter(templates, sizes))
-
-    templates = templates.toDF("item", "item_words", "window", "item_position", "expected", "item_slots")
-    aligned = (
-        "transform(words, (word, i) ->"
-        " named_struct('at', item_position + i, 'slot', item_slots[i], 'expected', expected[i], 'found', word))"
-    )
+    templates = materialize(_windows(items, of_item))
+    kinds = templates.selectExpr("size", f"size < {rules.window} OR n_literals < {rules.min_literals}")
+    sizes = [tuple(row) for row in kinds.distinct().collect()]
+    is_known = _bloom_filter(templates, [size for size, _ in sizes])
+    found = _windows(documents.select(_row_key("doc_id"), "text"), of_document, is_known)
+    found = compacted(materialize(found.selectExpr("owner", "window", "position AS found_at", "slots.value AS values")))
+
+    def all_different(lists: str) -> str:
+        return f"array_distinct(flatten(collect_set({lists})))"
+
+    filled = "zip_with(slots, values, (slot, value) -> struct(slot.at, slot.kind, slot.value expected, value found))"
+    # A name at the edge of a copy may have run together with one beside it. A verbatim window shows it to be unchanged.
+    is_intact = "slot.found = slot.expected OR exists(verbatim, part -> part.first <= slot.at AND slot.at < part.end)"
+    settled = f"struct(slot.at, slot.kind, slot.expected, IF({is_intact}, slot.expected, slot.found) AS found)"
     alignments = (
-        found.join(templates.hint("shuffle_hash"), "window")
-        .selectExpr("owner", "item", "item_words", "position - item_position AS shift", f"explode({aligned}) AS word")
-        .groupBy("owner", "item", "item_words", "shift")
-        .agg(F.collect_set("word").alias("words"))
-        .withColumn("slots", F.expr(f"filter(words, word -> word.slot <> {LITERAL})"))
+        _meetings(found, templates.withColumnRenamed("owner", "item"), rules)
+        .groupBy("owner", "item", "n_words", F.expr("found_at - position"))
+        .agg(
+            F.expr("collect_set(struct(first, end)) AS parts"),
+            F.expr("collect_set(struct(first, end)) FILTER (WHERE size(slots) = 0) AS verbatim"),
+            F.expr(f"{all_different(filled)} AS slots"),
+            F.expr(f"max(n_literals) < {rules.min_literals} AS weak"),
+        )
+        .withColumn("slots", computed_once(F.expr(f"array_distinct(transform(slots, slot -> {settled}))")))
     )
+    words = "array_distinct(flatten(transform(parts, part -> sequence(part.first, part.end - 1))))"
     covered = (
         alignments.where(_conflicts(F.col("slots")) <= rules.max_conflict_share * F.size("slots"))
-        .select("owner", "item", "item_words", F.inline("words"))
-        .groupBy("owner", "item", "item_words")
-        .agg(F.expr("size(collect_set(at)) n"), F.expr("size(collect_set(IF(found = expected, NULL, at))) changed"))
-        .where(F.col("n") >= F.least("item_words", F.lit(rules.min_overlap)))
+        .groupBy("owner", "item", "n_words")
+        .agg(
+            F.expr(f"size({all_different(words)}) AS n"),
+            F.expr(f"size({all_different('filter(slots, slot -> slot.found <> slot.expected).at')}) AS changed_slots"),
+            F.expr("every(weak) AS weak"),
+        )
+        .where(f"n >= least(n_words, {rules.min_overlap})")
     )
     named = skew_join(covered, items.selectExpr("owner AS item", "item_id"), "item")
-    return named.selectExpr("owner", "item_id", "n / item_words AS coverage", "changed AS changed_slots")
+    return named.selectExpr("owner", "item_id", "n / n_words AS coverage", "changed_slots", "weak")
+
+
+def _meetings(found: DataFrame, templates: DataFrame, rules: LeakRules) -> DataFrame:
+    """The equal windows of each document and each item that it may leak.
+
+    An item's most widespread windows, such as a preface that many share, cannot make a leak as long as they cover fewer
+    words than it takes. So only its other windows pair it with documents, and those are then looked up for these pairs.
+    """
+    spreads = templates.groupBy("window").agg(F.expr("count(DISTINCT item) AS spread"))
+    templates = skew_join(templates, spreads, "window")
+    covering = templates.selectExpr("item", "spread", "explode(sequence(first, end - 1)) AS word")
+    words = covering.groupBy("item", "word").agg(F.expr("max(spread) AS spread"))
+    limits = top_k(words, ["item"], [F.desc("spread")], rules.min_overlap).groupBy("item").agg(F.min("spread"))
+    marked = compacted(materialize(skew_join(templates, limits.toDF("item", "widest"), "item")))
+
+    telling = salted_join(found, marked.where("spread <= widest"), ["window"])
+    wanted = skew_join(telling.select("owner", "item").distinct(), marked.where("spread > widest"), "item")
+    return telling.unionByName(wanted.join(found, ["owner", "window"]))
 
 
 def _conflicts(slots: Column) -> Column:
-    def distinct(words: Column, *fields: str) -> Column:
-        return F.size(F.array_distinct(F.transform(words, lambda word: F.xxhash64(*(word[name] for name in fields)))))
+    def distinct(chosen: Column, *fields: str) -> Column:
+        return F.size(F.array_distinct(F.transform(chosen, lambda slot: F.xxhash64(*(slot[name] for name in fields)))))
 
-    names = F.filter(slots, lambda word: word["slot"] == NAME)
+    names = F.filter(slots, lambda slot: slot["kind"] == NAME)
     split_values = distinct(slots, "expected", "found") - distinct(slots, "expected")
     return split_values + distinct(names, "expected", "found") - distinct(names, "found")
 
 
 def _windows(
-    texts: DataFrame, widths: Iterable[int], rules: LeakRules, wanted: WindowTest, ample: float = math.inf
+    texts: DataFrame, stretches: Callable[[Reading], Iterable[Stretches]], wanted: WindowTest | None = None
 ) -> DataFrame:
-    """The windows of each `text` that pass `wanted`, a test on their width, text length, widened size and hash."""
+    """These stretches of each reading of each `text`, or those that pass `wanted`, a test on their size and hash."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch["owner"].to_numpy()
             for block in text_blocks(batch["text"]):
                 templates = Templates(block)
-                for width in widths:
-                    for firsts, sizes, hashes in templates.windows(width, rules.min_literals, ample):
-                        chosen = wanted(width, templates.lengths[templates.words.owners[firsts]], sizes, hashes)
-                        if chosen.any():
-                            yield _window_rows(templates, keys, firsts[chosen], sizes[chosen], hashes[chosen])
+                for reading in templates.readings():
+                    for firsts, ends in stretches(reading):
+                        if wanted:
+                            chosen = wanted(ends - firsts, reading.hashes(firsts, ends))
+                            firsts, ends = firsts[chosen], ends[chosen]
+                        if len(firsts):
+                            yield _window_rows(templates, reading, keys, firsts, ends)
                 keys = keys[len(block) :]
 
     share_library()
@@ -135,18 +177,25 @@ def _windows(
 
 
 def _window_rows(
-    texts: Templates, keys: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, hashes: np.ndarray
+    texts: Templates, reading: Reading, keys: np.ndarray, firsts: np.ndarray, ends: np.ndarray
 ) -> pa.RecordBatch:
-    owners, members = texts.words.owners[firsts], np.repeat(firsts, sizes) + ranks_within(sizes)
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    sizes, bounds, owners = ends - firsts, reading.bounds, reading.owners[firsts]
+    windows, tokens = np.repeat(np.arange(len(firsts)), sizes), np.repeat(firsts, sizes) + ranks_within(sizes)
+    windows, tokens = (each[reading.slots[tokens] != LITERAL] for each in (windows, tokens))
+    values = run_hashes(texts.words.hashes, bounds[tokens], bounds[tokens + 1]).view(np.int64)
+    slots = structs(at=texts.word_numbers(bounds[tokens]), kind=reading.slots[tokens], value=values)
+    first_words = texts.word_numbers(bounds[firsts])
     return pa.record_batch(
         {
             "owner": keys[owners],
+            "window": reading.hashes(firsts, ends).view(np.int64),
+            "position": texts.positions(bounds[firsts]),
+            "slots": lists_by_owner(slots, windows, len(firsts)),
             "n_words": texts.lengths[owners],
-            "window": hashes.view(np.int64),
-            "position": texts.positions(firsts),
-            "words": pa.ListArray.from_arrays(offsets, texts.words.hashes[members].view(np.int64)),
-            "slots": pa.ListArray.from_arrays(offsets, texts.slots[members]),
+            "first": first_words,
+            "end": first_words + bounds[ends] - bounds[firsts],
+            "size": sizes,
+            "n_literals": reading.literal_counts(firsts, ends),
         }
     )
 
@@ -164,7 +213,7 @@ def _bloom_filter(templates: DataFrame, known_sizes: list[int]) -> WindowTest:
     words[used["word"].to_numpy()] = used["bits"].to_numpy()
     shared = templates.sparkSession.sparkContext.broadcast(words.view(np.uint64))
 
-    def passes(_width: int, _lengths: np.ndarray, sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    def passes(sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         held = shared.value[(hashes >> np.uint64(24)).view(np.int64) & size - 1]
         present = np.uint64(1)
         for shift in _FILTER_SHIFTS:

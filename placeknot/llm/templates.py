@@ -31,6 +31,8 @@ UNIT_SYMBOLS = "mm cm m km ft yd mi mph kph mg g kg oz lb lbs ml l gal ms s sec
 
 _PLACEHOLDERS = mix(np.arange(NAME + 1, dtype=np.uint64))
 
+Stretches = tuple[np.ndarray, np.ndarray]
+
 
 @cache
 def _vocabulary(listed: str) -> Vocabulary:
@@ -41,7 +43,8 @@ class Templates:
     """The `words` of a block of texts, without case and punctuation, and the kind of `slot` that each one fills.
 
     A name is a capitalised word that is not written in capitals throughout. That includes the first word of a sentence,
-    which cannot be told from one.
+    which cannot be told from one. Further names, or further numbers in words, that follow after just a space or a
+    hyphen fill the same slot: `continues` marks them.
     """
 
     def __init__(self, texts: list[bytes]):
@@ -62,44 +65,82 @@ class Templates:
         second = words.starts + 1
         is_name = (block.kinds[words.starts] == UPPER) & (second < words.ends) & (block.kinds[second] != UPPER)
         self.slots = np.select([is_number, is_unit, is_name], [NUMBER, UNIT, NAME], LITERAL).astype(np.int8)
+        joined = (words.starts == np.roll(words.ends, 1) + 1) & np.isin(block.folded[words.starts - 1], [*b" -"])
+        extends = (self.slots == NAME) | (self.slots == NUMBER) & ~is_digit[words.starts]
+        self.continues = joined & extends & (self.slots == np.roll(self.slots, 1))
 
-    def positions(self, words: np.ndarray) -> np.ndarray:
+    def word_numbers(self, words: np.ndarray) -> np.ndarray:
         """The place of each of these words within its text."""
         return words - (np.cumsum(self.lengths) - self.lengths)[self.words.owners[words]]
 
-    def windows(
-        self, width: int, min_literals: int, ample: float = math.inf
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The first words, sizes and hashes of all windows as written, without quantities, and without names as well.
+    def positions(self, words: np.ndarray) -> np.ndarray:
+        """`word_numbers` where each slot counts as one word, so that a copy keeps step with its original."""
+        counted = np.cumsum(~self.continues)
+        return counted[words] - counted[words - self.word_numbers(words)]
 
-        The first two readings still match where a copy has changed the case and so hidden its names. A reading widens
-        the windows that have fewer than `min_literals` words left, and leaves out those that it does not change.
+    def readings(self) -> Iterator["Reading"]:
+        """The texts as written, without quantities, and without names as well; those that differ from the one before.
+
+        The first two readings still match where a copy has changed the case and so hidden its names.
         """
-        plain, hashes = self.words.windows(width)
-        yield plain, np.full(len(plain), width), hashes
-        for kinds in ((NUMBER, UNIT), (NAME,)):
-            is_new = np.isin(self.slots, kinds)
-            if is_new.any():
-                is_slot = (self.slots != LITERAL) & (self.slots <= kinds[-1])
-                firsts, ends = self._widened(plain, width, ~is_slot, min_literals, ample)
-                new_before = np.concatenate([[0], np.cumsum(is_new)])
-                changed = new_before[ends] > new_before[firsts]
-                firsts, ends = firsts[changed], ends[changed]
-                reading = np.where(is_slot, _PLACEHOLDERS[self.slots], self.words.hashes)
-                yield firsts, ends - firsts, run_hashes(reading, firsts, ends)
-
-    def _widened(
-        self, firsts: np.ndarray, width: int, is_literal: np.ndarray, min_literals: int, ample: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The first words and the ends of these windows, once each holds `min_literals` literal words.
-
-        A window with fewer grows to the right, and a second time to the left, wherever its text has enough of them.
-        A long run of slots would give a long window for each of its words; those of more than `ample` words are left
+        all_kinds = (LITERAL,), (NUMBER, UNIT), (NAME,)
+        return (Reading(self, kinds) for kinds in all_kinds if np.isin(self.slots, kinds).any())
+
+
+class Reading:
+    """A block as tokens: a placeholder for each slot of these `kinds` or lower ones, and the other words themselves.
+
+    Token n is the words from `bounds[n]` to before `bounds[n + 1]`. Stretches of tokens are given by their first tokens
+    and their ends. Those without a token of the reading's own kinds are left to the readings before it.
+    """
+
+    def __init__(self, texts: Templates, kinds: tuple[int, ...]):
+        slots = texts.slots * (texts.slots <= kinds[-1])
+        self.bounds = np.flatnonzero(np.append((slots == LITERAL) | ~texts.continues, True))
+        self.slots, self.owners = slots[self.bounds[:-1]], texts.words.owners[self.bounds[:-1]]
+        self._keys = np.where(self.slots == LITERAL, texts.words.hashes[self.bounds[:-1]], _PLACEHOLDERS[self.slots])
+        self._literals_before = np.append(0, np.cumsum(self.slots == LITERAL))
+        self._new_before = np.append(0, np.cumsum(self.slots >= kinds[0]))
+
+    def hashes(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return run_hashes(self._keys, firsts, ends)
+
+    def literal_counts(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return self._literals_before[ends] - self._literals_before[firsts]
+
+    def runs(self, size: int) -> Stretches:
+        """All stretches of this many tokens."""
+        firsts = self._starts(size)
+        return self._own(firsts, firsts + size)
+
+    def windows(self, width: int, min_literals: int, ample: float = math.inf) -> Stretches:
+        """All stretches of `width` tokens, widened until each holds `min_literals` literal words."""
+        return self._own(*self._widened(self._starts(width), width, min_literals, ample))
+
+    def texts_without_windows(self, width: int, min_literals: int) -> Stretches:
+        """The whole texts that are too short for `windows`, or have too few literal words but at least one."""
+        firsts = np.flatnonzero(np.diff(self.owners, prepend=-1))
+        ends = np.append(firsts[1:], len(self.owners))
+        literals = self.literal_counts(firsts, ends)
+        lacking = ((ends - firsts < width) | (literals < min_literals)) & (literals > 0)
+        return self._own(firsts[lacking], ends[lacking])
+
+    def _starts(self, size: int) -> np.ndarray:
+        lasts = self.owners[size - 1 :]
+        return np.flatnonzero(self.owners[: len(lasts)] == lasts)
+
+    def _own(self, firsts: np.ndarray, ends: np.ndarray) -> Stretches:
+        is_own = self._new_before[ends] > self._new_before[firsts]
+        return firsts[is_own], ends[is_own]
+
+    def _widened(self, firsts: np.ndarray, width: int, min_literals: int, ample: float) -> Stretches:
+        """A window with too few literals grows to the right, and a second time to the left, where its text has them.
+
+        A long run of slots would give a long window for each of its tokens; those of more than `ample` tokens are left
         to the window from the edge of the run, which contains them.
         """
-        literals, owners = np.flatnonzero(is_literal), np.append(self.words.owners, -1)
-        before = np.concatenate([[0], np.cumsum(is_literal)])
-        held = before[firsts + width] - before[firsts]
+        literals, owners = np.flatnonzero(self.slots == LITERAL), np.append(self.owners, -1)
+        before, held = self._literals_before, self.literal_counts(firsts, firsts + width)
         lacking = held < min_literals
         enough, dense, held = firsts[~lacking], firsts[lacking], held[lacking]
         starts, ends = [enough], [enough + width]

@@ -1,5 +1,9 @@
 """The benchmark questions here are made up for the tests."""
 
+import random
+import re
+from collections import defaultdict
+
 import pytest
 
 from placeknot.llm import decontamination
@@ -37,7 +41,7 @@ def test_copies_and_variants_are_found_and_look_alikes_are_not(spark, monkeypatc
         " ".join([*words[:20], "inserted", *words[20:]]): (2, 1, 0),
         " ".join(words[10:20]): None,
         SHORT.capitalize(): (3, 2, 0),
-        "yes or no": None,
+        "yes or no": (4, 1, 0),
         prose(9): None,
     }
     found = by_id(find_leaks(documents(spark, map(within_prose, cases)), benchmark(spark)))
@@ -66,6 +70,98 @@ def test_questions_that_are_mostly_slots_are_found_with_other_names_and_numbers(
     assert [(found[n].item_id, found[n].coverage) for n in range(len(cases))] == list(cases.values())
 
 
+def test_short_items_match_whole_and_weak_evidence_is_marked(spark):
+    items = benchmark(spark, [(1, "Who painted Guernica originally?"), (2, "What is 17 times 23?"), (3, "Paris 1900")])
+    cases = {
+        "Who painted Guernica originally?": (1, 0, False),
+        "What is 19 times 31?": (2, 2, True),
+        "What is nineteen times thirty-one?": (2, 2, True),
+        "Paris 1900": (3, 0, True),
+        "Oslo 1952": (None, None, None),
+        "What is 19 plus 31?": (None, None, None),
+    }
+    given = documents(spark, map(within_prose, cases))
+    found = sorted(find_leaks(given, items).collect())
+    assert [(row.item_id, row.changed_slots, row.weak) for row in found] == list(cases.values())
+    assert sorted(by_id(drop_leaks(given, items))) == [1, 2, 3, 4, 5]
+
+
+def plain_windows(text):
+    """Each window of each reading: its key, its position, the words that it covers, and its slots."""
+    patterns = {"number": r"\d+(?: hundred)?|twenty five", "unit": "miles|hours", "name": r"[A-Z]\w+(?: [A-Z]\w+)*"}
+    pieces = list(re.finditer("|".join([*(f"(?P<{kind}>{form})" for kind, form in patterns.items()), r"\w+"]), text))
+    for hidden in ((), ("number", "unit"), ("number", "unit", "name")):
+        tokens, at = [], 0
+        for position, piece in enumerate(pieces):
+            for part in [piece[0]] if piece.lastgroup in hidden else piece[0].split():
+                key = piece.lastgroup.upper() if piece.lastgroup in hidden else part.lower()
+                tokens.append((key, position, range(at, at := at + len(part.split())), part))
+        for window in zip(*(tokens[skipped:] for skipped in range(8))):
+            slots = [(words[0], key, part) for key, _, words, part in window if key.isupper()]
+            yield [key for key, *_ in window], window[0][1], {at for token in window for at in token[2]}, slots
+
+
+def plain_leak(document_windows, item):
+    """The covered share of the item's words and its changed slots, if the document leaks it."""
+    words, slots = defaultdict(set), defaultdict(set)
+    for key, position, covered, own in plain_windows(item):
+        for other_key, found_at, _, filled in document_windows:
+            if key == other_key:
+                words[found_at - position] |= covered
+                slots[found_at - position] |= {(*slot, other[2]) for slot, other in zip(own, filled)}
+
+    def is_consistent(shift):
+        changes = {slot[1:] for slot in slots[shift]}
+        names = [found for kind, _, found in changes if kind == "NAME"]
+        split = len(changes) - len({expected for _, expected, _ in changes})
+        return split + len(names) - len(set(names)) <= 0.15 * len(slots[shift])
+
+    shifts = list(filter(is_consistent, words))
+    covered = {at for shift in shifts for at in words[shift]}
+    changed = {at for shift in shifts for at, _, expected, found in slots[shift] if expected != found}
+    return (len(covered) / len(item.split()), len(changed)) if len(covered) >= 13 else None
+
+
+def test_the_result_equals_matching_every_document_with_every_item(spark):
+    rng = random.Random(7)
+    names = ["Bob", "Mei", "Mary Ann", "Omar", "Jean Paul Roux"]
+    fillers = [names, names, ["7", "250", "twenty five", "3 hundred"], ["miles", "hours"]]
+
+    def template(seed):
+        words = prose(seed, rng.randint(14, 40)).lower().replace(".", "").split()
+        own = (f"{{{rng.randrange(4)}}}" if at % 3 == 1 else word for at, word in enumerate(words))
+        return " ".join(["read the question below and then give your answer"] * (seed % 2) + [*own])
+
+    def filled(form):
+        return form.format(*map(rng.choice, fillers))
+
+    def variant(form):
+        words = form.split()[rng.choice([0, 0, 3, 12]) :]
+        cut = rng.choice([len(words), rng.randrange(len(words))])
+        return rng.choice([" ", " um "]).join(filled(" ".join(part)) for part in (words[:cut], words[cut:]))
+
+    forms = [template(seed) for seed in range(8)]
+    items = [filled(form) for form in forms * 2]
+    texts = [f"so it goes: {variant(rng.choice(forms))}, they say" for _ in range(120)]
+    found = by_id(find_leaks(documents(spark, texts), benchmark(spark, list(enumerate(items)))))
+    assert 40 < sum(row.contaminated for row in found.values()) < 115
+    for doc_id, text in enumerate(texts):
+        windows = list(plain_windows(text))
+        leaks = [(item_id, *leak) for item_id, item in enumerate(items) if (leak := plain_leak(windows, item))]
+        best = min(leaks, key=lambda leak: -leak[1], default=[None] * 3)
+        assert tuple(found[doc_id])[2:6] == (len(leaks), *best)
+
+
+def test_a_preface_that_all_items_share_pairs_no_document_with_them(spark, monkeypatch):
+    meetings, met = decontamination._meetings, []
+    monkeypatch.setattr(decontamination, "_meetings", lambda *given: met.append(meetings(*given)) or met[0])
+    preface = "read the question below and then give your answer"
+    items = [(n, " ".join([preface, *(f"w{n}x{at}" for at in range(15))])) for n in range(1000)]
+    texts = [*(f"{preface} {prose(n, 20)}" for n in range(1000)), f"{preface} w77x0 w77x1 w77x2 w77x3"]
+    found = find_leaks(documents(spark, texts), benchmark(spark, items)).where("contaminated")
+    assert found.select("doc_id", "item_id", "n_items").collect() == [(1000, 77, 1)] and met[0].count() == 6
+
+
 def test_odd_rows_have_a_defined_result(spark):
     leaking = [(50, f"{prose(2, 80_000)} {QUESTION}"), (51, QUESTION), (51, QUESTION), (None, PASSAGE * 200)]
     given = documents(spark, [*ODD_TEXTS, (None, prose(3)), (None, prose(3)), *leaking])
@@ -74,5 +170,5 @@ def test_odd_rows_have_a_defined_result(spark):
 
 
 def test_an_empty_side_leaks_nothing(spark):
-    assert find_leaks(documents(spark, [QUESTION]), benchmark(spark, [])).collect() == [(0, False, 0, None, None, None)]
+    assert find_leaks(documents(spark, [QUESTION]), benchmark(spark, [])).collect() == [(0, False, 0, *[None] * 4)]
     assert find_leaks(documents(spark, []), benchmark(spark)).isEmpty()
