@@ -49,17 +49,20 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     return True
 
 
-def later_variants(lines: Sequence[str], indexed: Sequence[bool], limit: int) -> Iterator[int]:
-    """The positions of the lines within `limit` edits of a different, earlier one, one of the two being indexed."""
+def later_variants(lines: Sequence[str], indexed: Sequence[bool], max_edits: int, chars_per_edit: int) -> Iterator[int]:
+    """The positions of the lines within reach of a different, earlier one, one of the two being indexed.
+
+    The reach is one edit for every `chars_per_edit` characters of the shorter line, and `max_edits` at most.
+    """
     sketches = np.array([_sketch(line) for line in lines]) if len(lines) > _LINES_WORTH_SKETCHING else None
     for position, line in enumerate(lines):
-        earlier = range(position)
+        earlier, limit = range(position), min(len(line) // chars_per_edit, max_edits)
         if sketches is not None:
             differences = np.bitwise_count(sketches[:position] ^ sketches[position])
             earlier = np.flatnonzero(differences <= 4 * limit)
             earlier = earlier[np.argsort(differences[earlier])]
         partners = (lines[other] for other in earlier if indexed[other] or indexed[position])
-        if any(partner != line and within_edits(partner, line, limit) for partner in partners):
+        if any(each != line and within_edits(each, line, min(len(each) // chars_per_edit, limit)) for each in partners):
             yield position
 
 

@@ -29,14 +29,15 @@ _DOCUMENT = "struct(CAST(doc_id AS LONG) AS doc_id, xxhash64(text) AS version) A
 
 @dataclass(frozen=True)
 class LineRules:
-    """Equal lines repeat each other, outer blanks aside, and so do long ones that are within `max_edits` edits.
+    """Two lines repeat each other if, outer white space aside, few enough edits turn one into the other.
 
-    A line is long from `min_chars` characters on; a few edits would turn a shorter one into an unrelated line.
-    Lines that share a segment are compared in blocks of about `block_lines` lines or `block_bytes` at most.
+    One edit is allowed for every `chars_per_edit` characters of the shorter line, up to `max_edits`; so the shortest
+    lines must be equal. Lines that share a segment are compared in blocks of about `block_lines` lines or `block_bytes`
+    at most.
     """
 
     max_edits: int = 2
-    min_chars: int = 20
+    chars_per_edit: int = 10
     block_lines: int = 500
     block_bytes: int = 4 << 20
 
@@ -48,7 +49,7 @@ def dedup_lines(documents: DataFrame, rules: LineRules = LineRules()) -> DataFra
     first of its kind survives, and no survivor repeats another. Lines of ASCII white space alone always stay.
 
     A null text stays null and has no lines. Null ids come first. Rows equal in id and text are one document and get the
-    same result. Lines of any length are compared whole, and other columns are ignored.
+    same result. Lines of any length are compared whole, and other columns are ignored. No rows give no rows.
     """
     return _rewritten(documents.select("doc_id", "text"), rules).select("row.doc_id", "text", "n_lines", "n_removed")
 
@@ -59,6 +60,19 @@ def drop_repeated_lines(documents: DataFrame, rules: LineRules = LineRules()) ->
     return rewritten.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+def texts_before_removal(shortened: DataFrame, originals: DataFrame) -> DataFrame:
+    """The `doc_id` and `text` among the `originals` of each document that has lost lines since.
+
+    An original has the document's id and another text, and holds the one of its lines that sorts last.
+    """
+    witnesses = shortened.selectExpr(
+        "BIGINT(doc_id) AS doc_id", "xxhash64(text) AS version", r"xxhash64(array_max(split(text, '\n'))) AS kept_line"
+    )
+    compared = id_join(materialize(witnesses.distinct()), "doc_id")(originals.selectExpr("BIGINT(doc_id)", "text"))
+    has_line = r"exists(split(text, '\n'), line -> xxhash64(line) = kept_line)"
+    return compared.where(f"xxhash64(text) <> version AND {has_line}").select("doc_id", "text")
+
+
 def _rewritten(documents: DataFrame, rules: LineRules) -> DataFrame:
     repeats = _repeated_lines(_lines(documents), rules)
     removals = materialize(repeats.groupBy("document").agg(F.collect_set("line_no").alias("removed")))
@@ -80,14 +94,14 @@ def _lines(documents: DataFrame) -> DataFrame:
     """Each `line` that is not blank, with its `place` in the corpus."""
     texts = documents.selectExpr(_DOCUMENT, "text")
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    trimmed = lines.selectExpr("struct(document, line_no) AS place", "trim(line) AS line")
-    return trimmed.where(F.ltrim("line", F.lit(_WHITE_SPACE)) != "")
+    trimmed = F.btrim("line", F.lit(_WHITE_SPACE)).alias("line")
+    return lines.select(F.struct("document", "line_no").alias("place"), trimmed).where("line <> ''")
 
 
 def _repeated_lines(lines: DataFrame, rules: LineRules) -> DataFrame:
     """The `document` and `line_no` of the lines to remove. Only the text of lines that share a segment is shuffled."""
     measured = lines.selectExpr("place", _FINGERPRINT, "line AS rest", "length(line) AS chars", "0L AS key")
-    keys = F.when(F.col("chars") >= rules.min_chars, _probes(rules.max_edits)["key"])
+    keys = F.when(F.col("chars") >= rules.chars_per_edit, _probes(rules.max_edits)["key"])
     index = materialize(measured.select("place", "fingerprint", keys.alias("keys")))
     variants = _later_variants(_candidates(index, lines, rules), rules)
 
@@ -188,7 +202,8 @@ def _later_variants(members: DataFrame, rules: LineRules) -> DataFrame:
         for _, tile in groupby(rows, itemgetter(0)):
             _, fingerprints, indexed, lines = zip(*tile)
             texts = [line.decode(errors="replace") for line in lines]
-            yield from (fingerprints[position] for position in later_variants(texts, indexed, rules.max_edits))
+            for position in later_variants(texts, indexed, rules.max_edits, rules.chars_per_edit):
+                yield fingerprints[position]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch({"fingerprint": found}) for found in batched(variants(batches), 10_000))

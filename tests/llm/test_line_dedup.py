@@ -27,20 +27,22 @@ def test_the_banded_test_equals_the_full_table(text, edits, limit, rng):
     assert within_edits(text, other, limit) == (brute_force.edit_distance(text, other) <= limit)
 
 
-@pytest.mark.parametrize("rules", [LineRules(), LineRules(max_edits=3, min_chars=4, block_lines=6)])
+@pytest.mark.parametrize("rules", [LineRules(), LineRules(max_edits=3, chars_per_edit=2, block_lines=6)])
 def test_the_result_equals_comparing_each_line_with_all_earlier_ones(spark, rules):
-    rng = random.Random(0)
-    originals = ["".join(rng.choices(ALPHABET, k=length)) for length in (3, 6, 19, 21, 31, 32, 33, 48, 63, 64, 65, 128)]
+    rng, lengths = random.Random(0), (3, 6, 10, 13, 19, 21, 31, 32, 33, 48, 63, 64, 65, 128)
+    originals = ["".join(rng.choices(ALPHABET, k=length)) for length in lengths]
     texts = [[misspelt(rng, rng.choice(originals), rng.randrange(6)) for _ in range(8)] for _ in range(60)]
-    earlier, seen, expected = [], set(), []
+
+    def repeats(line, other):
+        return within_edits(line, other, min(min(len(line), len(other)) // rules.chars_per_edit, rules.max_edits))
+
+    earlier, expected = [], []
     for lines in texts:
         expected.append([])
         for line in lines:
-            counts = len(line) >= rules.min_chars
-            if not (line in seen or counts and any(within_edits(line, other, rules.max_edits) for other in earlier)):
+            if not (line and any(repeats(line, other) for other in earlier)):
                 expected[-1].append(line)
-            seen.add(line)
-            earlier += [line] * counts
+            earlier.append(line)
     found = by_id(dedup_lines(documents(spark, map("\n".join, texts)).repartition(3), rules))
     assert [tuple(found[n])[1:] for n in range(60)] == [("\n".join(kept), 8, 8 - len(kept)) for kept in expected]
 
@@ -51,6 +53,11 @@ def test_short_lines_go_if_they_repeat_exactly_and_blank_lines_stay(spark):
     assert found == [(0, texts[0], 6, 0), (1, "\n\r\n\t\nPage 2", 6, 2), (2, "", 1, 1)]
 
 
+def test_edits_are_allowed_by_length_and_outer_white_space_does_not_count(spark):
+    texts = ["All rights reserved.\nShare\nRead more now", "All rights reserved\n\tShare\r\nRead less now"]
+    assert by_id(dedup_lines(documents(spark, texts)))[1].text == "Read less now"
+
+
 def test_lines_that_crowd_under_a_shared_beginning_are_told_apart_by_their_rest(spark, monkeypatch):
     in_tiles, seats = line_dedup._in_tiles, []
     monkeypatch.setattr(line_dedup, "_in_tiles", lambda *given: seats.append(in_tiles(*given)) or seats[0])
