@@ -62,6 +62,36 @@ class TokenLedger:
         batches = self._batches()
         if self._holds(batches, batch_id):
             return False
+        self._append(batches, batch_id, changes)
+        return True
+
+    def reconcile(self, batch_id: str, documents: DataFrame, tokenizer: Tokenizer) -> bool:
+        """Commit what makes the ledger describe exactly these documents, unless its latest batch has this id.
+
+        Only new and changed documents are tokenized. The id of an older batch leads back to that state of the corpus.
+        """
+        batches = self._batches()
+        if self._holds(batches[-1:], batch_id):
+            return False
+        self._append(batches, batch_id, self._differences(batches, documents, tokenizer))
+        return True
+
+    def _differences(self, batches: list[str], documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+        entries = self._entries(batches).where(F.col("tokenizer") == tokenizer.version)
+        if entries.isEmpty():
+            return count_tokens(documents, tokenizer)
+
+        version = F.xxhash64("text_hash", F.isnull("source"), "source", "lang")
+        present = _versions(documents, tokenizer).groupBy("doc_id").agg(F.min(version), F.max(version))
+        held = _standing(entries).withColumn("held", version)
+        compared = held.join(present.toDF("doc_id", "low", "high"), "doc_id", "full")
+        differing = materialize(compared.where("NOT (held <=> low AND held <=> high)"))
+        to_count = id_join(differing.where("low IS NOT NULL").select("doc_id"), "doc_id", "left_semi")
+        counted = count_tokens(to_count(_versions(documents, tokenizer)), tokenizer)
+        deleted = differing.where("low IS NULL").select(*_KEY)
+        return counted.unionByName(deleted, allowMissingColumns=True)
+
+    def _append(self, batches: list[str], batch_id: str, changes: DataFrame) -> None:
         fields = StructType.fromDDL(_COUNT)
         typed = changes.select(*(F.col(field.name).cast(field.dataType) for field in fields)).dropna(subset=_KEY)
         winner = F.max(F.struct(F.isnull("n_tokens").alias("deletes"), *typed.drop(*_KEY).columns)).alias("winner")
@@ -82,26 +112,6 @@ class TokenLedger:
         sums = [F.sum(name).alias(name) for name in ("n_docs", "n_tokens")]
         totals = self.totals().unionByName(deltas).groupBy(*_GROUP).agg(*sums)
         totals.where("n_docs > 0").write.parquet(f"{path}/totals")
-        return True
-
-    def reconcile(self, batch_id: str, documents: DataFrame, tokenizer: Tokenizer) -> bool:
-        """Commit what makes the ledger describe exactly these documents. Only new and changed ones are tokenized."""
-        batches = self._batches()
-        if self._holds(batches, batch_id):
-            return False
-        entries = self._entries(batches).where(F.col("tokenizer") == tokenizer.version)
-        if entries.isEmpty():
-            return self.commit(batch_id, count_tokens(documents, tokenizer))
-
-        version = F.xxhash64("text_hash", F.isnull("source"), "source", "lang")
-        present = _versions(documents, tokenizer).groupBy("doc_id").agg(F.min(version), F.max(version))
-        held = _standing(entries).withColumn("held", version)
-        compared = held.join(present.toDF("doc_id", "low", "high"), "doc_id", "full")
-        differing = materialize(compared.where("NOT (held <=> low AND held <=> high)"))
-        to_count = id_join(differing.where("low IS NOT NULL").select("doc_id"), "doc_id", "left_semi")
-        counted = count_tokens(to_count(_versions(documents, tokenizer)), tokenizer)
-        deleted = differing.where("low IS NULL").select(*_KEY)
-        return self.commit(batch_id, counted.unionByName(deleted, allowMissingColumns=True))
 
     def _batches(self) -> list[str]:
         attempts = subfolders(self._spark, self._folder) if exists(self._spark, self._folder) else []

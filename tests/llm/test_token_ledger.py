@@ -63,3 +63,10 @@ def test_reconciling_equals_a_recount_and_enters_only_what_changed(spark, tmp_pa
     ledger.reconcile("other tokenizer", documents(spark, ["two words"]), other)
     ledger.reconcile("emptied", documents(spark, []), tokenizer)
     assert totals(ledger) == {(None, other.version): (1, 2)}
+
+
+def test_returning_to_an_earlier_corpus_returns_to_its_totals(spark, tmp_path):
+    ledger, tokenizer = TokenLedger(spark, str(tmp_path)), Tokenizer(spark)
+    corpora = {"small": documents(spark, ["two words"]), "large": documents(spark, ["now three words", "more"])}
+    applied = [ledger.reconcile(name, corpora[name], tokenizer) for name in ("small", "large", "small", "small")]
+    assert applied == [True, True, True, False] and totals(ledger) == {(None, tokenizer.version): (1, 2)}
