@@ -84,20 +84,18 @@ def fit_tagger(examples: DataFrame, max_windows: int = 15_000, max_texts: int =
     return replace(tagger, pooling=_fit_pooling(tagger, examples, max_texts))
 
 
-def spans_from_labels(
-    documents: DataFrame, labels: DataFrame, texts_per_label: int = 3_000, max_cues: int = 100_000
-) -> DataFrame:
+def spans_from_labels(documents: DataFrame, labels: DataFrame, texts_per_label: int = 3_000) -> DataFrame:
     """Examples for `fit_tagger` where only whole documents are labelled (`doc_id`, `label`: 1 toxic, 0 clean).
 
     Of at most `texts_per_label` documents of each label, the toxic ones get a span on every word that, or whose stem,
-    is significantly and almost exclusively theirs; the `max_cues` clearest of these are collected. Null ids, labels and
-    texts teach nothing.
+    is significantly and almost exclusively theirs. The sample bounds how many such words are collected. Null ids,
+    labels and texts teach nothing.
     """
     chosen = bounded_sample(binary_labels(labels, documents), texts_per_label, per="label")
     # Copies of one toxic text would make all its rare words look offending, so each family of copies speaks once.
     families = with_texts(chosen, documents).withColumn("family", per_text(_families, "long"))
     sample = materialize(families.groupBy("family", "label").agg(F.min("text").alias("text")))
-    cues = _offending_cues(sample, max_cues)
+    cues = _offending_cues(sample)
 
     def mark(texts: list[bytes]) -> pa.Array:
         words = Words(Block(texts))
@@ -125,7 +123,7 @@ def _fit_pooling(tagger: Tagger, examples: DataFrame, limit: int) -> tuple[float
     return tuple(weights)
 
 
-def _offending_cues(sample: DataFrame, limit: int) -> Vocabulary:
+def _offending_cues(sample: DataFrame) -> Vocabulary:
     """The hashes of words and stems that pass a likelihood-ratio test, counting each once per distinct context."""
 
     def uses(texts: list[bytes]) -> pa.Array:
@@ -151,7 +149,7 @@ def _offending_cues(sample: DataFrame, limit: int) -> Vocabulary:
     evidence = sum(n * F.log((n + 1e-9) / (toxic + clean) / p) for n, p in ((toxic, share), (clean, 1 - share)))
     exclusive = toxic / all_toxic >= _LEAST_LIFT * clean / all_clean
     offending = counts.where(F.col("spread") & exclusive & (evidence >= math.log(cues) + 2))
-    return Vocabulary(offending.orderBy(evidence.desc(), "cue").limit(limit).select("cue").toArrow()["cue"].to_numpy())
+    return Vocabulary(offending.select("cue").toArrow()["cue"].to_numpy())
 
 
 def _families(texts: list[bytes]) -> pa.Array:

@@ -1,13 +1,16 @@
 """The insults here are invented words, scattered into made-up texts."""
 
 import itertools
+import math
 import random
+import re
 
 import numpy as np
 import pytest
 
+from placeknot.llm.blocks import Block, Words
 from placeknot.llm.crf import Chain
-from placeknot.llm.toxicity import fit_tagger, spans_from_labels, tag_toxic_spans
+from placeknot.llm.toxicity import _STEM_LETTERS, fit_tagger, spans_from_labels, tag_toxic_spans
 from placeknot.sources.literals import literal_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, labels, prose
 
@@ -40,6 +43,31 @@ def test_marginals_equal_summing_over_all_taggings():
     assert np.allclose(chain.marginals(features, continues), expected)
 
 
+def test_scores_and_spans_equal_summing_over_all_taggings_of_a_text(spark, tagger):
+    def hashed(word):
+        return Words(Block([word])).hashes
+
+    def expected(text):
+        found, (weights, bias, coupling) = list(re.finditer(r"\w+", text)), tagger.chain
+        known = [0, *(tagger.words.numbers(hashed(word[0]))[0] for word in found), 0]
+        stems = [tagger.stems.numbers(~hashed(word[0][:_STEM_LETTERS]))[0] for word in found]
+        features = zip(known[1:], stems, known, known[2:])
+        own = [bias + sum(weights[4 * number + kind] for kind, number in enumerate(each)) for each in features]
+        taggings = np.array(list(itertools.product([0, 1], repeat=len(found))))
+        chances = np.exp(taggings @ own + coupling * (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1))
+        marginals = chances @ taggings / chances.sum()
+        runs = re.finditer("1+", "".join(str(int(marginal >= 0.5)) for marginal in marginals))
+        summary = 1, marginals.max(), math.log1p(marginals.sum()), math.log1p(len(found))
+        score = 1 / (1 + math.exp(-np.dot(summary, tagger.pooling)))
+        spans = [(found[run.start()].start(), found[run.end() - 1].end()) for run in runs]
+        return pytest.approx(score, abs=1e-6), spans
+
+    rng = random.Random(3)
+    texts = ["😀 " + ", ".join(rng.choices([*INSULTS, "Snarfles", *prose(0, 12).split()], k=9)) for _ in range(40)]
+    found = sorted(tag_toxic_spans(documents(spark, texts), tagger).collect())
+    assert [(row.score, row.spans) for row in found] == list(map(expected, texts))
+
+
 def test_unseen_texts_are_told_apart(spark, tagger):
     texts = [insulting(n) if n % 2 else prose(n) for n in range(500, 560)]
     found = by_id(tag_toxic_spans(documents(spark, texts), tagger))
