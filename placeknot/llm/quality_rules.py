@@ -24,8 +24,8 @@ _ZSTANDARD_LEVEL = 3
 _CHAR_BYTES = "INT(round(octet_length(text) / greatest(length(text), 1))) AS char_bytes"
 _CLASSES_PER_OCTAVE = 2
 # Quartiles count as at least this far apart, so that a crowd of near copies cannot close a band. The second bound is
-# divided by the root of the length, as short texts vary more.
-_MIN_SPREAD, _CHANCE_SPREAD = 0.01, 0.6
+# divided by the root of the length, as short texts vary more, and the third by the number of texts in the class.
+_MIN_SPREAD, _CHANCE_SPREAD, _PRIOR_SPREAD = 0.01, 0.6, 0.2
 
 Bands = tuple[tuple[float, float, float], ...]
 
@@ -36,9 +36,9 @@ class QualityRules:
 
     Limits between two lengths are interpolated on a logarithmic scale; beyond the ends they stay level.
 
-    These outer limits suit any prose, and the corpus narrows them. Wherever `min_band_texts` distinct texts of about
-    one length and as many bytes a character pass the base rules, the band ends `fence` interquartile ranges beyond
-    the quartiles of their ratios. That takes most of these texts to be prose.
+    These outer limits suit any prose, and a corpus narrows them. Among its distinct texts of about one length and as
+    many bytes a character that pass the base rules, the band ends `fence` interquartile ranges beyond the quartiles of
+    their ratios. It closes in gradually as such texts accrue, and takes most of them to be prose.
     """
 
     min_words: int = 50
@@ -54,35 +54,31 @@ class QualityRules:
         (65_536, 0.11, 0.58),
     )
     fence: float = 3.0
-    min_band_texts: int = 20
 
 
-def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def fit_bands(documents: DataFrame, rules: QualityRules = QualityRules()) -> dict[int, Bands]:
+    """The bands of a corpus by bytes a character, with which `apply_quality_rules` can judge any other batch."""
+    return _fitted_bands(_measured(documents, rules), rules)
+
+
+def apply_quality_rules(
+    documents: DataFrame, rules: QualityRules = QualityRules(), fitted: dict[int, Bands] | None = None
+) -> DataFrame:
     """Measure every whole text and say whether to keep it. One row per input row; no text is shuffled.
 
     Words are separated by ASCII white space. Beside `doc_id` the result holds `n_words`, `word_chars`, `n_symbols`,
     `n_dup_lines` (lines with a word that equal an earlier line), `n_repeat_words` (words in a three-word run found
     twice or more), `base_failed` (too few words or too many repeated), `kept`, the `reason` for a rejection, the
     zstandard `ratio` of the whole text and `odd_chunk_share`, the share of its fixed chunks outside their band. The
-    chunks catch a blob or a loop that the prose around it would hide.
+    chunks catch a blob or a loop that the prose around it would hide. The bands are fitted to the documents, unless
+    `fitted` ones are given; then a verdict depends on its own text alone.
 
     A null text counts as empty: all counts are 0, the ratio is null and it fails. Repeated rows and null ids are
-    measured like any other row, and other columns are ignored.
+    measured like any other row, and other columns are ignored. No rows give no rows.
     """
-    schema = StructType.fromDDL(_MEASURES)
-    arrow_type = to_arrow_type(schema)
-
-    def measure(texts: list[bytes]) -> pa.Array:
-        compressor = zstandard.ZstdCompressor(level=_ZSTANDARD_LEVEL)
-        rows = [(*_word_statistics(text), *_ratios(text, compressor, rules.chunk_bytes)) for text in texts]
-        return pa.array(rows, arrow_type)
-
-    described = "doc_id", F.xxhash64("text").alias("version"), F.expr(_CHAR_BYTES)
-    measured = documents.select(*described, per_text(measure, schema.simpleString()).alias("m"))
-    measured = materialize(measured.select("doc_id", "version", "char_bytes", "m.*"))
-    too_short = F.col("n_words") < rules.min_words
-    too_repeated = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    fitted = _fitted_bands(measured.where(~too_short & ~too_repeated), rules)
+    measured = _measured(documents, rules)
+    fitted = _fitted_bands(measured, rules) if fitted is None else fitted
+    too_short, too_repeated = F.col("too_short"), F.col("too_repeated")
     lengths = {"band": F.col("n_bytes"), "chunk_band": F.lit(rules.chunk_bytes)}
     measured = measured.withColumns({name: _narrowed(length, fitted, rules) for name, length in lengths.items()})
     lowest, highest, chunk_band = F.col("band.lowest"), F.col("band.highest"), F.col("chunk_band")
@@ -106,15 +102,33 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
     )
 
 
+def _measured(documents: DataFrame, rules: QualityRules) -> DataFrame:
+    schema = StructType.fromDDL(_MEASURES)
+    arrow_type = to_arrow_type(schema)
+
+    def measure(texts: list[bytes]) -> pa.Array:
+        compressor = zstandard.ZstdCompressor(level=_ZSTANDARD_LEVEL)
+        rows = [(*_word_statistics(text), *_ratios(text, compressor, rules.chunk_bytes)) for text in texts]
+        return pa.array(rows, arrow_type)
+
+    described = "doc_id", F.xxhash64("text").alias("version"), F.expr(_CHAR_BYTES)
+    measured = documents.select(*described, per_text(measure, schema.simpleString()).alias("m"))
+    return materialize(measured.select("doc_id", "version", "char_bytes", "m.*")).withColumns({
+        "too_short": F.col("n_words") < rules.min_words,
+        "too_repeated": 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"),
+    })
+
+
 def _fitted_bands(measured: DataFrame, rules: QualityRules) -> dict[int, Bands]:
     """Bands by `char_bytes`, from the quartiles of all distinct texts. Rounding the ratios keeps the state small."""
     length = f"BIGINT(pow(2, round(log2(n_bytes) * {_CLASSES_PER_OCTAVE}) / {_CLASSES_PER_OCTAVE})) AS length"
-    texts = measured.where("n_bytes > 0").selectExpr("version", "char_bytes", length, "round(ratio, 3) AS ratio")
+    passing = measured.where("n_bytes > 0 AND NOT too_short AND NOT too_repeated")
+    texts = passing.selectExpr("version", "char_bytes", length, "round(ratio, 3) AS ratio")
     summary = F.expr("percentile(ratio, array(0.25, 0.75)) AS quartiles"), F.expr("count(*) AS n")
-    classes = texts.distinct().groupBy("char_bytes", "length").agg(*summary).where(F.col("n") >= rules.min_band_texts)
+    classes = texts.distinct().groupBy("char_bytes", "length").agg(*summary)
     fences = defaultdict(list)
-    for char_bytes, n_bytes, (lower, upper), _ in sorted(classes.collect()):
-        margin = rules.fence * max(upper - lower, _MIN_SPREAD, _CHANCE_SPREAD / math.sqrt(n_bytes))
+    for char_bytes, n_bytes, (lower, upper), n in sorted(classes.collect()):
+        margin = rules.fence * max(upper - lower, _MIN_SPREAD, _CHANCE_SPREAD / math.sqrt(n_bytes), _PRIOR_SPREAD / n)
         fences[char_bytes].append((n_bytes, lower - margin, upper + margin))
 
     def opened(bands: list[tuple[int, float, float]]) -> Bands:

@@ -4,7 +4,10 @@ import re
 import string
 from collections import Counter
 
-from placeknot.llm.quality_rules import QualityRules, apply_quality_rules
+import numpy as np
+import zstandard
+
+from placeknot.llm.quality_rules import QualityRules, apply_quality_rules, fit_bands
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 
@@ -54,6 +57,41 @@ def test_the_corpus_narrows_the_bands_until_random_words_go_and_prose_stays(spar
     assert [found[n].reason for n in range(len(found))] == [None] * len(good) + ["incompressible"] * 200
 
 
+def test_one_text_more_or_less_changes_no_verdict_and_fitted_bands_judge_any_batch(spark):
+    # A deliberately corrupted text, made up for this test.
+    rng = random.Random(3)
+    junk = " ".join("".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 9))) for _ in range(1_250))
+    good = [prose(n, 1_250) for n in range(20)]
+    for count in (18, 19, 20):
+        assert list(by_id(apply_quality_rules(documents(spark, [junk, *good[:count]])).where("NOT kept"))) == [0]
+    alone = apply_quality_rules(documents(spark, [junk]), fitted=fit_bands(documents(spark, good)))
+    assert alone.first().reason == "incompressible"
+
+
+def test_ratios_and_verdicts_equal_a_plain_computation(spark):
+    def limits(size, bands):
+        lengths, *sides = zip(*bands)
+        return [np.interp(np.log(size), np.log(lengths), side) for side in sides]
+
+    def ratio_and_fit(data):
+        ratio = len(zstandard.compress(data, 3)) / len(data)
+        return ratio, all(low <= ratio <= high for low, high in (limits(len(data), each) for each in (outer, fitted)))
+
+    def expected(text):
+        data = text.encode()
+        chunks = [data[: at + 1024][-1024:] for at in range(0, len(data), 1024)] if len(data) > 1024 else []
+        odd = sum(not ratio_and_fit(chunk)[1] for chunk in chunks) / max(len(chunks), 1)
+        ratio, fits = ratio_and_fit(data)
+        return ratio, odd, fits and odd <= 0.3
+
+    rng, outer, fitted = random.Random(4), QualityRules().bands, ((300, 0.3, 0.55), (5_000, 0.25, 0.4))
+    tails = [rng.choice(["_" * size, rng.randbytes(size).hex()]) for size in range(0, 1200, 20)]
+    texts = [prose(n, rng.randint(50, 900)) + tail for n, tail in enumerate(tails)]
+    found = sorted(apply_quality_rules(documents(spark, texts), fitted={1: fitted}).collect())
+    assert [(row.ratio, row.odd_chunk_share, row.kept) for row in found] == list(map(expected, texts))
+    assert 5 < sum(row.kept for row in found) < 55
+
+
 def test_limits_depend_on_the_length(spark):
     rules = QualityRules(bands=((1_000, 0.0, 1.0), (10_000, 0.9, 1.0)))
     found = apply_quality_rules(documents(spark, [prose(1, 100), prose(1, 5_000)]), rules)
