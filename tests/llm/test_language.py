@@ -1,7 +1,10 @@
+import re
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
-from placeknot.llm.language import fit_languages, identify_languages
+from placeknot.llm.language import DIMENSIONS, fit_languages, identify_languages
 from placeknot.llm.sampling import bounded_sample
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
@@ -30,6 +33,40 @@ def test_unseen_texts_get_their_language_and_a_foreign_one_is_rejected(spark, mo
     assert found[31].lang_pred == "south"
 
 
+def plain_counts(text):
+    """The hashed counts of each letter alone, with the one before it, and with both its neighbours."""
+    counts = np.zeros(DIMENSIONS)
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        codes = [0, *map(ord, word), 0]
+        for before, letter, after in zip(codes, codes[1:], codes[2:]):
+            gram = 0
+            for code in (letter, before, after):
+                gram = (gram ^ gram >> 15 ^ code) * 0x9E3779B1 % 2**32
+                counts[gram * DIMENSIONS >> 32] += 1
+    return counts
+
+
+def test_scores_equal_plain_cosines_to_the_examples(spark):
+    names = ["north", "south", "east"]
+    examples = [prose(n, 60, names[n % 3]) for n in range(6)]
+    texts = [f"{prose(n, 1 + n, names[n % 3])} {prose(n, 9, names[n % 2])}" for n in range(30)]
+    idf = 1 + np.log(7 / (1 + sum(plain_counts(text) > 0 for text in examples)))
+    vectors = np.array([np.sqrt(plain_counts(text)) * idf for text in examples + texts])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = vectors[6:] @ vectors[:6].T
+
+    # With fewer examples than centroids, each example is a centroid.
+    fitted = fit_languages(documents(spark, examples, lambda n: names[n % 3]))
+    found = sorted(identify_languages(documents(spark, texts), fitted).collect())
+    assert [row.lang_pred for row in found] == [names[nearest % 3] for nearest in cosines.argmax(axis=1)]
+    assert [row.score for row in found] == pytest.approx(cosines.max(axis=1), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    tied = replace(model, centroids=np.broadcast_to(model.centroids[-1], model.centroids.shape).copy())
+    assert identify_languages(documents(spark, [prose(1, language="south")]), tied).first().lang_pred == "north"
+
+
 def test_odd_rows_have_a_defined_result(spark, model):
     rows = identify_languages(documents(spark, [*ODD_TEXTS, (None, "kari"), (None, "kari")]), model).collect()
     assert [tuple(row)[1:] for row in rows[:6]] == [("und", 0.0, True)] * 6
