@@ -66,9 +66,16 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     return named.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The first document of each class, with all its columns. Rows without an id stay."""
-    later = materialize(near_duplicate_classes(documents, similarity).where("NOT kept").select("doc_id"))
+def drop_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), earlier_texts: DataFrame | None = None
+) -> DataFrame:
+    """The first document of each class, with all its columns. Rows without an id stay.
+
+    `earlier_texts` may give, by `doc_id`, what some of the documents said before they were edited. These link them too.
+    """
+    texts = documents.select("doc_id", "text")
+    texts = texts.unionByName(earlier_texts.select("doc_id", "text")) if earlier_texts else texts
+    later = materialize(near_duplicate_classes(texts, similarity).where("NOT kept").select("doc_id"))
     rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     return id_join(later, "doc_id", "left_anti")(rows).select("row.*")
 

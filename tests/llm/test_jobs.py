@@ -12,6 +12,7 @@ import pytest
 import corpus_pipeline
 from placeknot.llm import __main__ as command_line
 from placeknot.llm import jobs
+from placeknot.llm.near_duplicates import near_duplicate_classes
 from placeknot.operators import joins
 from placeknot.operators.parallel import concurrently
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -85,7 +86,7 @@ def finished_run(spark, corpus_dir, tmp_path_factory):
     return folder, corpus_pipeline.run(spark, corpus_dir, str(folder)).toPandas()
 
 
-def test_each_stage_of_the_pipeline_takes_effect(corpus_dir, finished_run):
+def test_each_stage_of_the_pipeline_takes_effect(spark, corpus_dir, finished_run):
     folder, pieces = finished_run
     raw = table(corpus_dir, "documents.parquet")
     good, unrepeated, distinct, clean, _ = (table(folder, name) for name, _ in corpus_pipeline.STAGES)
@@ -96,6 +97,8 @@ def test_each_stage_of_the_pipeline_takes_effect(corpus_dir, finished_run):
     assert good.merge(table(corpus_dir, "labels.parquet")).quality.mean() > 0.99
     lines = unrepeated.text.str.split("\n").explode()
     assert lines[lines.str.strip() != ""].is_unique and distinct.text.is_unique
+    classes = near_duplicate_classes(jobs.read_corpus_table(spark, corpus_dir)).toPandas()
+    assert distinct.merge(classes).class_id.is_unique
     assert not any(item in text for item in table(corpus_dir, "benchmark.parquet").text for text in clean.text)
     assert pieces.groupby("doc_id").length.sum().to_dict() == {
         doc_id: len(ids) + 1 for doc_id, ids in zip(clean.doc_id, plain_ids(clean.text))
