@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter by quality, deduplicate, decontaminate and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder. All but the last return
-the columns of the documents.
+the columns of the documents. Every stage reads texts of any length whole, settles ties by the smaller id, and gives no
+rows for no rows.
 """
 
 import hashlib
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from placeknot.llm.decontamination import drop_leaks
 from placeknot.llm.jobs import quality_model, read_corpus_table, with_checksums
-from placeknot.llm.line_dedup import drop_repeated_lines
+from placeknot.llm.line_dedup import drop_repeated_lines, texts_before_removal
 from placeknot.llm.near_duplicates import drop_near_duplicates
 from placeknot.llm.packing import pack_documents
 from placeknot.llm.quality_classifier import keep_good_documents
@@ -26,7 +27,10 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier one, drop documents that this leaves blank, and update `n_chars`."""
+    """Remove lines that nearly repeat an earlier one, drop documents that this leaves blank, and update `n_chars`.
+
+    Null and blank texts stay as they are.
+    """
     cleaned = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -34,12 +38,16 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies. Rows with one id stay or go together."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each class of near copies. Rows with one id stay or go together.
+
+    Removing lines takes from a copy just what it shares with its original. So a document that has lost lines is also
+    compared as the input folder has it.
+    """
+    return drop_near_duplicates(docs, earlier_texts=texts_before_removal(docs, read_corpus_table(spark, sf_dir)))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts hold none."""
+    """Drop documents that hold an item of the folder's benchmark, unless weakly. Null and empty texts hold none."""
     return drop_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
