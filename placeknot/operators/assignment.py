@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -15,6 +16,13 @@ from placeknot.operators.ranking import Order, first_row, top_k
 
 SWEEP_ROWS = 100_000
 _STALLED_SHARE = 0.9
+# A state says in one bit each whether the ends that cross a border are taken. A set of states is a number with one bit
+# per state; these are all states, and those in which each crossing end is taken.
+_CROSSING_ENDS = 8
+_STATES = 1 << _CROSSING_ENDS
+_ALL_STATES = (1 << _STATES) - 1
+_TAKEN_IN = [sum(1 << state for state in range(_STATES) if state >> bit & 1) for bit in range(_CROSSING_ENDS)]
+_AT = ["_group", "_slice", "_state"]
 
 
 def greedy_assignment(pairs: DataFrame, left: str, right: str, order: Order, sweep_rows: int = SWEEP_ROWS) -> DataFrame:
@@ -23,8 +31,8 @@ def greedy_assignment(pairs: DataFrame, left: str, right: str, order: Order, swe
     A pair that comes first at both its ends is certain to be chosen, so a pass takes all such pairs at once and
     strikes out their rivals (Blelloch, Fineman and Shun, 2012). Chains of dependent choices would need a pass per
     link; so when the passes stall, plain chains are settled by joins that double their stride. If that stalls too,
-    each connected group of pairs has up to `sweep_rows` of its next pairs settled in one go, all groups side by side.
-    `pairs` is read several times and should be materialized.
+    the pairs are swept in slices of up to `sweep_rows`, which settles a group at once if it is narrow all along, and
+    else at least its next slice. `pairs` is read several times and should be materialized.
     """
     remaining, chosen, size_before, follow_chains = pairs, [pairs.limit(0)], math.inf, False
     while size := remaining.count():
@@ -34,8 +42,12 @@ def greedy_assignment(pairs: DataFrame, left: str, right: str, order: Order, swe
         if follow_chains:
             winners = _chain_winners(remaining, left, right, order)
         elif stalled:
-            remaining = remaining if "_group" in remaining.columns else _with_groups(remaining, left, right)
-            winners = _sweep(remaining, left, right, order, math.ceil(size / sweep_rows))
+            slices = math.ceil(size / sweep_rows)
+            if "_group" not in remaining.columns:
+                # What outlasts the first sweep is wide, and gets on fastest in slices of full size.
+                slices = max(slices, pairs.sparkSession.sparkContext.defaultParallelism)
+                remaining = _with_groups(remaining, left, right)
+            winners = _sweep(remaining, left, right, order, slices)
         else:
             right_firsts = first_row(remaining, [right], order).select(left, right)
             winners = first_row(remaining, [left], order).join(right_firsts, [left, right], "left_semi")
@@ -85,22 +97,71 @@ def _with_groups(pairs: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _sweep(pairs: DataFrame, left: str, right: str, order: Order, slices: int) -> DataFrame:
-    """Lay the groups end to end, cut them into equal slices, and let each slice settle the groups that begin in it."""
-
-    def take_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken_left, taken_right = set(), set()
-        for batch in batches:
-            free = []
-            for one, other in zip(batch[left].to_pylist(), batch[right].to_pylist()):
-                free.append(one not in taken_left and other not in taken_right)
-                if free[-1]:
-                    taken_left.add(one)
-                    taken_right.add(other)
-            yield batch.filter(pa.array(free, pa.bool_()))
+    """Lay the groups end to end, cut them into equal slices, and go through all slices side by side.
 
+    What a slice decides for a group depends only on which of the ends that cross its border were taken before. Where
+    these are few, it plays through all such states at once. Each state leads to one at the next border, and following
+    these moves from the beginning of the group shows which play was the real one.
+    """
     laid_out = pairs.repartitionByRange(slices, "_group", *order)
     sliced = materialize(laid_out.withColumn("_slice", F.spark_partition_id()))
-    beginnings = sliced.groupBy("_group").agg(F.min("_slice").alias("_slice"))
-    tasks = max(slices, pairs.sparkSession.sparkContext.defaultParallelism)
-    next_pairs = skew_join(sliced, beginnings, ["_group", "_slice"]).repartition(tasks, "_group")
-    return next_pairs.sortWithinPartitions(*order).mapInArrow(take_free, next_pairs.schema)
+    crossing = materialize(_narrow_crossings(sliced, left, right))
+    beginnings = materialize(sliced.groupBy("_group").agg(F.expr("min(_slice) AS _slice")))
+    borders = crossing.select("_group", "_slice").distinct()
+
+    playable = skew_join(sliced, beginnings.union(borders), ["_group", "_slice"], "left_semi")
+    for side, end in enumerate((left, right)):
+        marks = crossing.where(f"_end.side = {side}").selectExpr(f"_end.{end}", f"struct(_slice, bit) AS _cross{side}")
+        playable = skew_join(playable, marks, end, "left")
+    in_turn = playable.repartitionById(slices, "_slice").sortWithinPartitions("_slice", *order)
+    played = materialize(_with_wins(in_turn, left, right))
+
+    wins = "bit_get(_wins[INT(_state DIV 32)], _state % 32) = 1"
+    states = f"explode(sequence(0, {_STATES - 1})) AS _state"
+    leaving = played.selectExpr("*", "explode(array(_cross0, _cross1)) AS mark").where("mark._slice > _slice")
+    taken = leaving.selectExpr("*", states).where(wins).selectExpr(*_AT, "shiftleft(1, mark.bit)")
+    moves = borders.selectExpr("_group", "_slice - 1 AS _slice", states, "0 AS bits").union(taken)
+    moves = moves.groupBy(*_AT).agg(F.expr("struct(_slice + 1 AS _slice, bit_or(bits) AS _state) AS next"))
+    real = _reached(beginnings.withColumn("_state", F.lit(0)), moves)
+    return skew_join(played, real, ["_group", "_slice"]).where(wins)
+
+
+def _narrow_crossings(sliced: DataFrame, left: str, right: str) -> DataFrame:
+    """Each `_end` that enters a `_slice` of its group, with its `bit`, if only few do and none goes on any further."""
+    ends = f"struct(0 AS side, {left}, NULL AS {right}), struct(1 AS side, NULL AS {left}, {right})"
+    spans = sliced.selectExpr("_group", "_slice", f"explode(array({ends})) AS _end").groupBy("_group", "_end")
+    crossing = spans.agg(F.expr("min(_slice) + 1 AS _slice"), F.expr("max(_slice) AS last")).where("_slice <= last")
+    firsts = top_k(crossing, ["_group", "_slice"], [F.desc("last"), "_end"], _CROSSING_ENDS + 1)
+    is_narrow = F.expr(f"every(rank <= {_CROSSING_ENDS} AND last = _slice) OVER (PARTITION BY _group, _slice)")
+    return firsts.withColumn("is_narrow", is_narrow).where("is_narrow").withColumn("bit", F.col("rank") - 1)
+
+
+def _with_wins(in_turn: DataFrame, left: str, right: str) -> DataFrame:
+    """Add `_wins`: the entering states of its slice in which a pair is chosen, 32 to an element."""
+
+    def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = {}
+        for batch in batches:
+            outcomes = []
+            for row in batch.select([left, right, "_slice", "_cross0", "_cross1"]).to_pylist():
+                ends, wins = ((0, row[left]), (1, row[right])), _ALL_STATES
+                for end, mark in zip(ends, (row["_cross0"], row["_cross1"])):
+                    enters = mark and mark["_slice"] == row["_slice"]
+                    wins &= ~taken.setdefault(end, _TAKEN_IN[mark["bit"]] if enters else 0)
+                for end in ends:
+                    taken[end] |= wins
+                outcomes.append([wins >> shift & 0xFFFFFFFF for shift in range(0, _STATES, 32)])
+            yield batch.append_column("_wins", pa.array(outcomes, pa.list_(pa.int64())))
+
+    return in_turn.mapInArrow(play, in_turn.withColumn("_wins", F.lit(None).cast("array<bigint>")).schema)
+
+
+def _reached(starts: DataFrame, moves: DataFrame) -> DataFrame:
+    """The starts and all states that their moves lead to. The moves double in length with each pass."""
+    for pass_no in count(1):
+        moves = materialize_pass(moves, pass_no)
+        if moves.isEmpty():
+            return starts
+        starts = materialize(starts.union(moves.join(starts, _AT).select("_group", "next.*")).hint("rebalance"))
+        onward = moves.selectExpr("_group", "struct(_slice, _state) AS next", "next AS further")
+        moves = moves.join(onward, ["_group", "next"]).selectExpr(*_AT, "further AS next")

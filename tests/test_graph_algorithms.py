@@ -2,10 +2,11 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from placeknot.operators import assignment, joins
 from placeknot.graph import instances
 from placeknot.graph.model import Graph
+from placeknot.operators import assignment, joins
 from placeknot.operators.assignment import greedy_assignment
 from placeknot.operators.components import connected_components
 from placeknot.operators.reachability import cycle_groups, reachable, transitive_closure
@@ -93,6 +94,17 @@ def test_pairs_with_several_earlier_rivals_are_swept_in_slices(spark, monkeypatc
     assert max(slices) > 1
 
 
+def test_a_chain_of_three_candidates_each_is_settled_in_one_sweep_by_many_tasks(spark, monkeypatch):
+    with_wins, played = assignment._with_wins, []
+    monkeypatch.setattr(assignment, "_with_wins", lambda *given: played.append(given[0]) or with_wins(*given))
+    rng = random.Random(6)
+    pairs = [(a, a + step) for a in range(3000) for step in (-1, 0, 1) if a + step >= 0]
+    knot = rng.sample([(a, b) for a in range(5000, 5040) for b in range(5000, 5040)], 1500)
+    assert_greedy(spark, pairs + sorted(knot), 1000)
+    sizes = [row["count"] for row in played[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < len(pairs) / 4 and all(later.where("a < 5000").isEmpty() for later in played[1:])
+
+
 def test_instances_on_a_long_chain_are_counted_without_the_closure(spark, tmp_path, monkeypatch):
     depth, walks = 6000, []
     monkeypatch.setattr(instances, "reachable", lambda *given: walks.append(reachable(*given)) or walks[0])
