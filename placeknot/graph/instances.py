@@ -15,7 +15,7 @@ def instance_counts(graph: Graph) -> DataFrame:
 
     Each cycle of classes first becomes one node. An entity of one node, as most are, cannot be counted twice while it
     climbs single parents, so such counts are simply summed up to the next fork. Ancestors are listed only for forks
-    and for the nodes of entities that have several.
+    and for the nodes of entities that have several. A parent that is a grandparent too makes no fork.
     """
     cycles = materialize(named_components(cycle_groups(graph.subclass_edges())).selectExpr("node AS member", "name"))
     join_cycles = id_join(cycles, "member", "left")
@@ -26,7 +26,7 @@ def instance_counts(graph: Graph) -> DataFrame:
 
     edges = materialize(collapsed(collapsed(graph.subclass_edges(), "src"), "dst").where("src <> dst").distinct())
     instances = graph.statements("instance_of").selectExpr("entity", "obj AS node").distinct()
-    totals = _totals(materialize(collapsed(instances, "node").distinct()), edges)
+    totals = _totals(materialize(collapsed(instances, "node").distinct()), _without_skips(edges))
 
     by_class = skew_join(cycles.toDF("member", "node"), totals, "node", "right")
     direct = instances.groupBy(F.expr("node AS class_id")).agg(F.expr("count(*) AS n_direct"))
@@ -34,6 +34,12 @@ def instance_counts(graph: Graph) -> DataFrame:
     return counted.select("class_id", "n_direct", "n_total").fillna(0)
 
 
+def _without_skips(edges: DataFrame) -> DataFrame:
+    """The edges of a hierarchy without cycles, less those that two others add up to. All ancestors stay the same."""
+    two_steps = salted_join(edges.toDF("src", "via"), edges.toDF("via", "dst"), ["via"])
+    return materialize(edges.join(two_steps, ["src", "dst"], "left_anti"))
+
+
 def _totals(instances: DataFrame, edges: DataFrame) -> DataFrame:
     """`n_total` for each `node` of a hierarchy without cycles."""
     versatile = instances.groupBy("entity").count().where("count > 1").selectExpr("entity", "entity AS individual")

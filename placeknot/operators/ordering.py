@@ -18,8 +18,10 @@ from placeknot.operators.ranking import Order
 def numbered(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Add each row's `position` in its group, from 0, and the `total` of rows there. The rows are computed twice."""
     in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    sliced = in_order.withColumns({"_slice": F.spark_partition_id(), "_count": F.monotonically_increasing_id()})
-    return _across_slices(materialize(sliced), by, "count(*)")
+    counters = {"_slice": F.spark_partition_id(), "_count": F.monotonically_increasing_id()}
+    sliced = materialize(in_order.withColumns(counters))
+    parts = sliced.groupBy("_slice", *by).agg(F.expr("count(*) AS size"), F.expr("min(_count) AS first"))
+    return _across_slices(sliced, by, parts)
 
 
 def sorted_neighbours(probes: DataFrame, targets: DataFrame, by: Sequence[str], key: str, k: int) -> DataFrame:
@@ -36,7 +38,8 @@ def sorted_neighbours(probes: DataFrame, targets: DataFrame, by: Sequence[str],
 
     earlier = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     counted = sliced.withColumn("_count", F.count_if("_is_target").over(earlier))
-    placed = _across_slices(counted, by, "count_if(_is_target)", sliced.withColumn("_count", F.lit(0)))
+    parts = sliced.groupBy("_slice", *by).agg(F.expr("count_if(_is_target) AS size"), F.expr("0 AS first"))
+    placed = _across_slices(counted, by, parts)
 
     window = f"sequence(greatest(position - {k}, 0), least(position + {k}, total) - 1)"
     asking = placed.where("NOT _is_target AND total > 0").selectExpr(*probes.columns, f"explode({window}) AS position")
@@ -44,9 +47,8 @@ def sorted_neighbours(probes: DataFrame, targets: DataFrame, by: Sequence[str],
     return skew_join(asking, offered, [*by, "position"]).drop("position")
 
 
-def _across_slices(sliced: DataFrame, by: Sequence[str], size: str, measured: DataFrame | None = None) -> DataFrame:
-    """Turn `_count`, which runs within a slice, into `position`. The subtotals may be taken from a cheaper table."""
-    parts = (measured or sliced).groupBy("_slice", *by).agg(F.expr(f"{size} AS size"), F.min("_count").alias("first"))
+def _across_slices(sliced: DataFrame, by: Sequence[str], parts: DataFrame) -> DataFrame:
+    """Turn `_count`, which runs within a slice, into `position`. Each group's part there has a `size` and a `first`."""
     group = Window.partitionBy(*by)
     shifts = parts.select(
         "_slice", *by,

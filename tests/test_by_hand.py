@@ -9,7 +9,7 @@ from placeknot.plans import auditing, classes, comparing, proposals, ranking, re
 from placeknot.sources.inputs import InputError
 from placeknot.sources.keyed_table import KeyedTable
 from tests.odd_world import START
-from tests.tables import read_text, write_tables
+from tests.tables import read_stored, read_text, write_tables
 
 
 def candidate(fid, entity, score, **attributes):
@@ -144,7 +144,7 @@ def test_the_side_tables_are_stored(spark, input_dir, tmp_path):
     assert sorted(pq.read_table(tmp_path / "accepted_links")["entity"].to_pylist()) == ["Q2", "Q4"]
     assert read_text(tmp_path / "accepted_links_csv")[1:] == ["1,2,A,1,Q2", "2,4,A,1,Q4"]
     assert pq.read_table(tmp_path / "review_list_diffs")["reviewed_entity"].to_pylist() == ["Q2"]
-    assert pq.read_table(tmp_path / "same_ext_id")["entity"].to_pylist() == ["Q6"]
+    assert read_stored(spark, tmp_path, "same_ext_id")["entity"].to_pylist() == ["Q6"]
 
 
 def test_a_listed_shard_must_have_been_delivered(spark, input_dir):

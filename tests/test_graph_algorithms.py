@@ -114,3 +114,9 @@ def test_instances_on_a_long_chain_are_counted_without_the_closure(spark, tmp_pa
     counts = instances.instance_counts(Graph.read(spark, write_tables(tmp_path, claims=claims))).collect()
     assert sorted(counts) == sorted((f"C{n}", 1 + (n == 7), n + 1) for n in range(depth))
     assert walks[0].count() < 4 * depth
+
+
+def test_a_chain_whose_classes_also_name_their_grandparents_has_no_forks(spark):
+    steps, diamond = chain(0, 6000), [(-1, -2), (-1, -3), (-2, -4), (-3, -4)]
+    edges = edge_table(spark, [*steps, *((n, n + 2) for n in range(5999)), *diamond])
+    assert sorted(instances._without_skips(edges).collect()) == sorted(steps + diamond)
