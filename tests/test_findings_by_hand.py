@@ -79,4 +79,4 @@ def test_frequent_claims_and_column_profiles(spark, tmp_path):
     values = [*["Q5"] * 5, *["Q6"] * 3, "Q7", "Q800", "", None, None]
     input_dir = write_tables(tmp_path, claims=[(f"Q{n}", "topic", obj, "normal") for n, obj in enumerate(values)])
     assert sorted(frequent_claims(spark, input_dir, 0.3).collect()) == [("topic", "Q5", 5), ("topic", "Q6", 3)]
-    assert ("claims", "obj", 13, 2, 1, 4) in profile_tables(spark, input_dir).collect()
+    assert ("claims", "obj", 3, 13, 2, 1, 4) in profile_tables(spark, input_dir).collect()
