@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from placeknot.graph.model import Graph
 from placeknot.operators.components import named_components
-from placeknot.operators.joins import id_join, salted_join, skew_join
+from placeknot.operators.intervals import ReachIndex
+from placeknot.operators.joins import id_join, skew_join
 from placeknot.operators.lineage import materialize
-from placeknot.operators.reachability import cycle_groups, reachable, subtree_sums
+from placeknot.operators.reachability import cycle_groups
 
 
 def instance_counts(graph: Graph) -> DataFrame:
     """Each `class_id` with its distinct instances, `n_direct` of itself and `n_total` of all classes under it.
 
-    Each cycle of classes first becomes one node. An entity of one node, as most are, cannot be counted twice while it
-    climbs single parents, so such counts are simply summed up to the next fork. Ancestors are listed only for forks
-    and for the nodes of entities that have several. A parent that is a grandparent too makes no fork.
+    Each cycle of classes first becomes one node. The ancestors of a node are then a few intervals, to which its
+    instances are added by range. Entities of one node, as most are, travel as one count; the intervals of an entity
+    with several nodes are merged first, so that it counts once.
     """
     cycles = materialize(named_components(cycle_groups(graph.subclass_edges())).selectExpr("node AS member", "name"))
     join_cycles = id_join(cycles, "member", "left")
@@ -26,7 +27,7 @@ def instance_counts(graph: Graph) -> DataFrame:
 
     edges = materialize(collapsed(collapsed(graph.subclass_edges(), "src"), "dst").where("src <> dst").distinct())
     instances = graph.statements("instance_of").selectExpr("entity", "obj AS node").distinct()
-    totals = _totals(materialize(collapsed(instances, "node").distinct()), _without_skips(edges))
+    totals = _totals(materialize(collapsed(instances, "node").distinct()), edges)
 
     by_class = skew_join(cycles.toDF("member", "node"), totals, "node", "right")
     direct = instances.groupBy(F.expr("node AS class_id")).agg(F.expr("count(*) AS n_direct"))
@@ -34,28 +35,9 @@ def instance_counts(graph: Graph) -> DataFrame:
     return counted.select("class_id", "n_direct", "n_total").fillna(0)
 
 
-def _without_skips(edges: DataFrame) -> DataFrame:
-    """The edges of a hierarchy without cycles, less those that two others add up to. All ancestors stay the same."""
-    two_steps = salted_join(edges.toDF("src", "via"), edges.toDF("via", "dst"), ["via"])
-    return materialize(edges.join(two_steps, ["src", "dst"], "left_anti"))
-
-
 def _totals(instances: DataFrame, edges: DataFrame) -> DataFrame:
     """`n_total` for each `node` of a hierarchy without cycles."""
-    versatile = instances.groupBy("entity").count().where("count > 1").selectExpr("entity", "entity AS individual")
-    grouped = skew_join(instances, versatile, "entity", "left").groupBy("individual", "node")
-    weighted = materialize(grouped.agg(F.expr("count(*) AS weight")))
-
-    parents = materialize(edges.groupBy("src").agg(F.expr("min(dst) AS dst"), F.expr("count(*) > 1 AS forks")))
-    climbed = subtree_sums(weighted.where("individual IS NULL"), parents.where("NOT forks").drop("forks"))
-    at_forks = climbed.join(parents.where("forks").selectExpr("src AS node"), "node")
-    starts = materialize(weighted.where("individual IS NOT NULL").unionByName(at_forks, allowMissingColumns=True))
-
-    starts = starts.withColumnRenamed("node", "root")
-    arrived = (
-        salted_join(starts, reachable(starts.select("root").distinct(), edges), ["root"])
-        .where("individual IS NOT NULL OR node <> root")
-        .groupBy("node", "individual")
-        .agg(F.expr("IF(individual IS NULL, sum(weight), 1) AS weight"))
-    )
-    return arrived.drop("individual").unionByName(climbed).groupBy("node").agg(F.expr("sum(weight) AS n_total"))
+    versatile = instances.groupBy("entity").count().where("count > 1").selectExpr("entity", "entity AS owner")
+    grouped = skew_join(instances, versatile, "entity", "left").groupBy("owner", "node")
+    weights = materialize(grouped.agg(F.expr("count(*) AS weight")))
+    return ReachIndex.build(weights.select("node"), edges).totals(weights).withColumnRenamed("total", "n_total")

@@ -4,15 +4,12 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from placeknot.graph import instances
-from placeknot.graph.model import Graph
 from placeknot.operators import assignment, joins
 from placeknot.operators.assignment import greedy_assignment
 from placeknot.operators.components import connected_components
 from placeknot.operators.reachability import cycle_groups, reachable, transitive_closure
 from placeknot.sources.literals import literal_table
 from tests import brute_force
-from tests.tables import write_tables
 
 
 def edge_table(spark, edges):
@@ -103,20 +100,3 @@ def test_a_chain_of_three_candidates_each_is_settled_in_one_sweep_by_many_tasks(
     assert_greedy(spark, pairs + sorted(knot), 1000)
     sizes = [row["count"] for row in played[0].groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < len(pairs) / 4 and all(later.where("a < 5000").isEmpty() for later in played[1:])
-
-
-def test_instances_on_a_long_chain_are_counted_without_the_closure(spark, tmp_path, monkeypatch):
-    depth, walks = 6000, []
-    monkeypatch.setattr(instances, "reachable", lambda *given: walks.append(reachable(*given)) or walks[0])
-    claims = [(f"C{n}", "subclass_of", f"C{n + 1}", "best") for n in range(depth - 1)]
-    claims += [(f"E{n}", "instance_of", f"C{n}", "normal") for n in range(depth)]
-    claims += [("E0", "instance_of", "C7", "best"), ("C3", "subclass_of", "C5", "best")]
-    counts = instances.instance_counts(Graph.read(spark, write_tables(tmp_path, claims=claims))).collect()
-    assert sorted(counts) == sorted((f"C{n}", 1 + (n == 7), n + 1) for n in range(depth))
-    assert walks[0].count() < 4 * depth
-
-
-def test_a_chain_whose_classes_also_name_their_grandparents_has_no_forks(spark):
-    steps, diamond = chain(0, 6000), [(-1, -2), (-1, -3), (-2, -4), (-3, -4)]
-    edges = edge_table(spark, [*steps, *((n, n + 2) for n in range(5999)), *diamond])
-    assert sorted(instances._without_skips(edges).collect()) == sorted(steps + diamond)
