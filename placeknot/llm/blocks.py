@@ -1,5 +1,9 @@
-"""Texts as flat numpy arrays, a block at a time. Memory follows the block size or the longest text, never the input."""
+"""Texts as flat numpy arrays, a block at a time.
 
+A long text is read in pieces. Of all its characters only a few numbers per word are held at once.
+"""
+
+import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache, cached_property
 
@@ -13,6 +17,11 @@ from placeknot.llm.workers import release_memory, share_library
 
 BLOCK_BYTES = 1 << 17
 BLOCK_TEXTS = 128
+# The bytes, characters or words of one text that are worked on at once.
+PIECE_SIZE = 1 << 17
+WHITE_SPACE = re.compile(rb"\s")
+# White space, or the UTF-8 bytes of a common Han character: no word goes on into either.
+_WORD_BREAK = re.compile(rb"\s|[\xe5-\xe9][\x80-\xbf]{2}")
 
 # Kinds of characters. Those from DIGIT on form words; those from LOWER on are letters.
 SPACE, SYMBOL, DIGIT, MARK, LOWER, UPPER, IDEOGRAPH = range(7)
@@ -76,6 +85,20 @@ def text_blocks(
         yield block
 
 
+def pieces(text: bytes, breaks: re.Pattern = _WORD_BREAK) -> Iterator[bytes]:
+    """The whole text, cut before the first of the `breaks` after every PIECE_SIZE bytes."""
+    start = 0
+    while cut := breaks.search(text, start + PIECE_SIZE):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
+def slices(count: int, overlap: int = 0) -> Iterator[slice]:
+    """At least one slice of PIECE_SIZE, to cover `count` items. Each reaches `overlap` items into the next."""
+    return (slice(start, start + PIECE_SIZE + overlap) for start in range(0, max(count - overlap, 1), PIECE_SIZE))
+
+
 def per_text(function: Callable[[list[bytes]], pa.Array], result_type: str, text: Column | str = "text") -> Column:
     """A column computed by a function that takes a block of texts and returns one value for each."""
 
@@ -109,11 +132,14 @@ _cached_powers = cache(_powers)
 
 
 class Block:
-    """Several texts as one array of code points, with a line break before and after each."""
+    """Several texts as one array of code points, with a line break before and after each.
+
+    The first may go on from an earlier block, which held `skipped` of its characters.
+    """
 
-    def __init__(self, texts: Sequence[bytes | str]):
+    def __init__(self, texts: Sequence[bytes | str], skipped: int = 0):
         texts = [text.decode(errors="replace") if isinstance(text, bytes) else text for text in texts]
-        self.count = len(texts)
+        self.count, self.skipped = len(texts), skipped
         self.starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
         codes = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), "<u4").astype(np.intp)
         self.kinds, self.folded = (table.take(codes) for table in _character_tables())
@@ -148,16 +174,55 @@ class Words:
         self.owners = block.owners(self.starts)
         self.hashes = block.span_hashes(self.starts, self.ends)
 
-    def windows(self, width: int, values: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the hash of every run of `width` words in one text, over `values` or the word hashes."""
-        values = self.hashes if values is None else values
-        count = max(len(values) - width + 1, 0)
-        hashes = values[:count].copy()
-        for step in range(1, width):
-            hashes *= np.uint64(_BASE)
-            hashes += values[step : step + count]
-        firsts = np.flatnonzero(self.owners[:count] == self.owners[width - 1 :])
-        return firsts, mix(hashes[firsts])
+    def offsets(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word starts and ends within its whole text."""
+        origins = self.block.starts[self.owners] - self.block.skipped * (self.owners == 0)
+        return (self.starts - origins).astype(np.int32), (self.ends - origins).astype(np.int32)
+
+
+def word_columns(
+    texts: list[bytes], describe: Callable[[Words], Sequence[np.ndarray]], least_kind: int = DIGIT
+) -> list[np.ndarray]:
+    """The number of the text that owns each word, and then the columns that `describe` gives, a piece at a time.
+
+    Characters from `least_kind` on form words.
+    """
+    parts = []
+    for first_owner, block in _blocks_of_pieces(texts):
+        words = Words(block, block.kinds >= least_kind)
+        parts.append([(words.owners + first_owner).astype(np.int32), *describe(words)])
+    return [np.concatenate([part.pop(0) for part in parts]) for _ in range(len(parts[0]))]
+
+
+def _blocks_of_pieces(texts: list[bytes]) -> Iterator[tuple[int, Block]]:
+    """Blocks that end wherever a text is cut, each after the number of its first text."""
+    first, skipped, held = 0, 0, []
+    for number, text in enumerate(texts):
+        for piece_no, piece in enumerate(pieces(text)):
+            if piece_no:
+                block = Block(held, skipped)
+                yield first, block
+                skipped = skipped * (first == number) + int(block.starts[-1] - block.starts[-2]) - 1
+                first, held = number, []
+            held.append(piece)
+    yield first, Block(held, skipped)
+
+
+def word_windows(owners: np.ndarray, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of every run of `width` words in one text."""
+    sums = window_sums(hashes, width)
+    firsts = np.flatnonzero(owners[: len(sums)] == owners[width - 1 :])
+    return firsts, mix(sums[firsts])
+
+
+def window_sums(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial sum of every `width` hashes in a row."""
+    count = max(len(hashes) - width + 1, 0)
+    sums = hashes[:count].copy()
+    for step in range(1, width):
+        sums *= np.uint64(_BASE)
+        sums += hashes[step : step + count]
+    return sums
 
 
 def run_hashes(values: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """A linear-chain conditional random field with the tags 0 and 1, over many sequences laid end to end."""
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,15 @@ class Chain(NamedTuple):
         both = before * bond * after
         return single / (1 + single), both / (1 + before + after + both)
 
+    def reach(self) -> int:
+        """The distance in tokens beyond which a token's influence lies below the precision of the marginals.
+
+        It changes the log odds of its neighbour by at most the coupling, and each further step shrinks that by a factor
+        of tanh(coupling / 4) or less, which is Birkhoff's contraction coefficient.
+        """
+        strength = abs(self.coupling) + _PRECISION
+        return math.ceil(math.log(_PRECISION / strength) / math.log(math.tanh(strength / 4)))
+
 
 def fit_chain(features: np.ndarray, continues: np.ndarray, tags: np.ndarray, variances: np.ndarray) -> Chain:
     """The chain of highest likelihood under Gaussian priors on the weights, found by resilient gradient steps."""

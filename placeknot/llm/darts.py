@@ -1,16 +1,18 @@
 """Weighted word shingles, their DartMinHash signatures (Christiani, 2020) and their exact overlaps."""
 
 import math
+from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from placeknot.llm.blocks import SPACE, Block, Words, buckets, mix, ranks_within, text_blocks
+from placeknot.llm.blocks import SYMBOL, buckets, mix, ranks_within, slices, text_blocks, word_columns, word_windows
 
 _NO_DART = np.iinfo(np.uint64).max
 _OWNER_SHIFT = np.uint64(56)
+_HASH_MASK = (np.uint64(1) << _OWNER_SHIFT) - 1
 _RANK_BITS, _HEIGHT_BITS = 44, 20
 _COLUMNS_PER_PRODUCT = 2_048
 # A 64-bit hash below the n-th of these limits stands for at most n darts: the Poisson distribution with mean 1.
@@ -22,6 +24,25 @@ def shingle_weight(occurrences: np.ndarray) -> np.ndarray:
     return (occurrences > 0) + np.log(occurrences.clip(1))
 
 
+def _shingle_keys(texts: list[bytes], width: int) -> np.ndarray:
+    """Every occurrence of a shingle as one number: its owner, and then its hash."""
+
+    def keyed(owners: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+        return owners.astype(np.uint64) << _OWNER_SHIFT | shingles & _HASH_MASK
+
+    def windows(chosen: slice | np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        firsts, shingles = word_windows(owners[chosen], hashes[chosen], size)
+        return owners[chosen][firsts], shingles
+
+    owners, hashes = word_columns(texts, lambda words: [words.hashes], SYMBOL)
+    lengths, wholes = np.bincount(owners, minlength=len(texts)), np.zeros(len(texts), np.uint64)
+    short = np.flatnonzero(lengths < width)
+    for length in set(lengths[short]) - {0}:
+        wholes.put(*windows((lengths == length)[owners], length))
+    full = [keyed(*windows(some, width)) for some in slices(len(hashes), overlap=width - 1)]
+    return np.concatenate([*full, keyed(short, wholes[short])])
+
+
 class Shingles(NamedTuple):
     """The distinct shingles of `texts` texts, sorted by the text that owns them and then by hash."""
 
@@ -33,19 +54,8 @@ class Shingles(NamedTuple):
     @classmethod
     def of_block(cls, texts: list[bytes], width: int) -> "Shingles":
         """Runs of `width` words, as white space separates them, regardless of case. A shorter text is one shingle."""
-        block = Block(texts)
-        words = Words(block, block.kinds != SPACE)
-        firsts, hashes = words.windows(width)
-        lengths = np.bincount(words.owners, minlength=len(texts))
-        short, wholes = np.flatnonzero(lengths < width), np.zeros(len(texts), np.uint64)
-        for length in set(lengths[short]) - {0}:
-            starts, runs = words.windows(length)
-            is_whole = lengths[words.owners[starts]] == length
-            wholes[words.owners[starts[is_whole]]] = runs[is_whole]
-        hashes = np.append(hashes, wholes[short])
-        owners, mask = np.append(words.owners[firsts], short).view(np.uint64), (np.uint64(1) << _OWNER_SHIFT) - 1
-        keys, occurrences = np.unique(owners << _OWNER_SHIFT | hashes & mask, return_counts=True)
-        return cls(len(texts), (keys >> _OWNER_SHIFT).view(np.int64), keys & mask, occurrences)
+        keys, occurrences = np.unique(_shingle_keys(texts, width), return_counts=True)
+        return cls(len(texts), (keys >> _OWNER_SHIFT).view(np.int64), keys & _HASH_MASK, occurrences)
 
     @classmethod
     def of(cls, texts: pa.Array | pa.ChunkedArray, width: int) -> "Shingles":
@@ -59,7 +69,7 @@ class Shingles(NamedTuple):
 
     def totals(self) -> np.ndarray:
         """The weight of each text."""
-        return np.bincount(self.owners, shingle_weight(self.occurrences), self.texts)
+        return sum(np.bincount(part.owners, shingle_weight(part.occurrences), self.texts) for part in self._parts())
 
     def signatures(self, size: int) -> np.ndarray:
         """`size` numbers per text, each of which two texts share with the probability of their weighted Jaccard index.
@@ -69,27 +79,38 @@ class Shingles(NamedTuple):
         Only the first ranks need visiting, so the work is the number of shingles plus size * log(size), not their
         product. Weights are at least 1, so unit cells do without the doubling regions that tiny weights would need.
         """
+        ranks_per_throw = np.ceil(size * (math.log(size) + 2) / self.totals()).astype(np.int64)
+        earliest = np.full((self.texts, size), _NO_DART)
+        for throw in count():
+            ranks = ranks_per_throw * (earliest == _NO_DART).any(axis=1)
+            if not ranks.any():
+                return earliest
+            for part in self._parts():
+                owners, darts, dart_ranks = part._darts(throw, ranks)
+                np.minimum.at(earliest.reshape(-1), owners * size + buckets(mix(darts), size), dart_ranks)
+
+    def _parts(self) -> Iterator["Shingles"]:
+        for some in slices(len(self.hashes)):
+            yield Shingles(self.texts, self.owners[some], self.hashes[some], self.occurrences[some])
+
+    def _darts(self, throw: int, ranks_by_text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The owner, hash and rank of each dart in the next ranks of each text. A dart that misses has no rank."""
         weights = shingle_weight(self.occurrences)
-        layers = np.ceil(weights).astype(np.int64)
+        layers = np.ceil(weights).astype(np.int64) * (ranks_by_text[self.owners] > 0)
         layer = ranks_within(layers)
         owners, heights = np.repeat(self.owners, layers), np.repeat(weights, layers) - layer
         seeds = mix(np.repeat(self.hashes, layers) | layer.view(np.uint64) << _OWNER_SHIFT)
-        ranks_per_throw = np.ceil(size * (math.log(size) + 2) / self.totals()).astype(np.int64)[owners]
 
-        earliest = np.full((self.texts, size), _NO_DART)
-        for throw in count():
-            ranks = ranks_per_throw * (earliest == _NO_DART).any(axis=1)[owners]
-            if not ranks.any():
-                return earliest
-            strips = np.repeat(np.arange(len(ranks)), ranks)
-            cell_ranks = (ranks_within(ranks) + throw * ranks[strips]).view(np.uint64)
-            cells = mix(seeds[strips] + cell_ranks)
-            thrown = np.searchsorted(_POISSON_LIMITS, cells)
-            darts = mix(np.repeat(cells, thrown) + ranks_within(thrown).view(np.uint64))
-            strips = np.repeat(strips, thrown)
-            dart_ranks = np.repeat(cell_ranks, thrown) << np.uint64(_RANK_BITS) | darts >> np.uint64(_HEIGHT_BITS)
-            dart_ranks[(darts & np.uint64(2**_HEIGHT_BITS - 1)) >= heights[strips] * 2**_HEIGHT_BITS] = _NO_DART
-            np.minimum.at(earliest.reshape(-1), owners[strips] * size + buckets(mix(darts), size), dart_ranks)
+        ranks = ranks_by_text[owners]
+        strips = np.repeat(np.arange(len(ranks)), ranks)
+        cell_ranks = (ranks_within(ranks) + throw * ranks[strips]).view(np.uint64)
+        cells = mix(seeds[strips] + cell_ranks)
+        thrown = np.searchsorted(_POISSON_LIMITS, cells)
+        darts = mix(np.repeat(cells, thrown) + ranks_within(thrown).view(np.uint64))
+        strips = np.repeat(strips, thrown)
+        dart_ranks = np.repeat(cell_ranks, thrown) << np.uint64(_RANK_BITS) | darts >> np.uint64(_HEIGHT_BITS)
+        dart_ranks[(darts & np.uint64(2**_HEIGHT_BITS - 1)) >= heights[strips] * 2**_HEIGHT_BITS] = _NO_DART
+        return owners[strips], darts, dart_ranks
 
     def similarities(self) -> np.ndarray:
         """The exact weighted Jaccard index of every two texts.

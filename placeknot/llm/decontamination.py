@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeknot.functions.evaluation import computed_once
-from placeknot.llm.blocks import lists_by_owner, ranks_within, run_hashes, structs, text_blocks
+from placeknot.llm.blocks import BLOCK_BYTES, lists_by_owner, ranks_within, run_hashes, structs, text_blocks
 from placeknot.llm.templates import LITERAL, NAME, Reading, Stretches, Templates
 from placeknot.llm.workers import share_library
 from placeknot.operators.joins import id_join, salted_join, skew_join
@@ -51,7 +51,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
 
     Texts are searched whole. Null and empty texts match nothing, on either side, and an empty benchmark leaves all
     documents clean. Repeated items count once. Repeated documents and null ids are judged like any other row, and other
-    columns are ignored. No documents give no rows.
+    columns are ignored. Long documents are read in overlapping parts. No documents give no rows.
     """
     leaks = _leaks(documents, benchmark, rules)
     best = F.expr("min_by(struct(item_id, coverage, changed_slots, weak), (weak, -coverage, item_id, changed_slots))")
@@ -90,7 +90,8 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
     kinds = templates.selectExpr("size", f"size < {rules.window} OR n_literals < {rules.min_literals}")
     sizes = [tuple(row) for row in kinds.distinct().collect()]
     is_known = _bloom_filter(templates, [size for size, _ in sizes])
-    found = _windows(documents.select(_row_key("doc_id"), "text"), of_document, is_known)
+    context = 1 + max(*shape, *(size for size, is_whole in sizes if is_whole))
+    found = _windows(documents.select(_row_key("doc_id"), "text"), of_document, is_known, context)
     found = compacted(materialize(found.selectExpr("owner", "window", "position AS found_at", "slots.value AS values")))
 
     def all_different(lists: str) -> str:
@@ -154,28 +155,42 @@ def _conflicts(slots: Column) -> Column:
 
 
 def _windows(
-    texts: DataFrame, stretches: Callable[[Reading], Iterable[Stretches]], wanted: WindowTest | None = None
+    texts: DataFrame,
+    stretches: Callable[[Reading], Iterable[Stretches]],
+    wanted: WindowTest | None = None,
+    context: int | None = None,
 ) -> DataFrame:
-    """These stretches of each reading of each `text`, or those that pass `wanted`, a test on their size and hash."""
+    """These stretches of each reading of each `text`, or those that pass `wanted`, a test on their size and hash.
+
+    Given a `context` of more literal words than any stretch holds, long texts are read in parts. A window's `position`
+    still counts from the start of its text, but its word numbers then count within the part.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch["owner"].to_numpy()
-            for block in text_blocks(batch["text"]):
-                templates = Templates(block)
-                for reading in templates.readings():
-                    for firsts, ends in stretches(reading):
-                        if wanted:
-                            chosen = wanted(ends - firsts, reading.hashes(firsts, ends))
-                            firsts, ends = firsts[chosen], ends[chosen]
-                        if len(firsts):
-                            yield _window_rows(templates, reading, keys, firsts, ends)
-                keys = keys[len(block) :]
+        for keys, templates in (each for batch in batches for each in _keyed_templates(batch, context)):
+            for reading in templates.readings():
+                for firsts, ends in stretches(reading):
+                    chosen = templates.own[reading.bounds[firsts]]
+                    if wanted:
+                        chosen &= wanted(ends - firsts, reading.hashes(firsts, ends))
+                    if chosen.any():
+                        yield _window_rows(templates, reading, keys, firsts[chosen], ends[chosen])
 
     share_library()
     return texts.select("owner", "text").mapInArrow(scan, _WINDOWS)
 
 
+def _keyed_templates(batch: pa.RecordBatch, context: int | None) -> Iterator[tuple[np.ndarray, Templates]]:
+    """Each block or part of the batch's texts, after their keys. Only the last text of a block can be a long one."""
+    keys = batch["owner"].to_numpy()
+    for block in text_blocks(batch["text"]):
+        block_keys, keys = keys[: len(block)], keys[len(block) :]
+        if context and len(block[-1]) > BLOCK_BYTES:
+            yield from ((block_keys[-1:], part) for part in Templates.in_parts(block.pop(), context))
+        if block:
+            yield block_keys, Templates.of(block)
+
+
 def _window_rows(
     texts: Templates, reading: Reading, keys: np.ndarray, firsts: np.ndarray, ends: np.ndarray
 ) -> pa.RecordBatch:

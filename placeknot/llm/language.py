@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeknot.llm.blocks import LOWER, MARK, Block, lists_by_owner, per_text, structs, text_blocks
+from placeknot.llm.blocks import LOWER, MARK, Block, lists_by_owner, per_text, slices, structs, text_blocks
 from placeknot.llm.sampling import bounded_sample, with_texts
 from placeknot.operators.lineage import materialize
 
@@ -66,7 +66,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, tolerance: fl
     `lang_pred` is the language of the nearest centroid (the first by name on a tie) and `score` the cosine to it. A
     text is `rejected`, as being in none of the known languages, if that cosine is below `tolerance` times what is usual
     for texts of its length. Null texts, texts without letters and all texts under an empty model get `und`, score 0
-    and are rejected. Whole texts are read; other columns are ignored.
+    and are rejected. Whole texts are read, long ones in pieces. Other columns are ignored; no rows give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     verdict = per_text(lambda texts: _classify(texts, shared.value, tolerance), _VERDICT)
@@ -87,9 +87,23 @@ def _classify(texts: list[bytes], model: LanguageModel, tolerance: float) -> pa.
 
 def _gram_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed counts of the 1-, 2- and 3-grams inside words, word edges included, and each text's number of letters."""
-    block = Block(texts)
-    codes = block.folded * (block.kinds >= MARK)
-    positions = np.flatnonzero(block.kinds >= LOWER)
+    framed = (f" {text.decode(errors='replace')} " for text in texts)
+    pieces = [map(text.__getitem__, slices(len(text), overlap=2)) for text in framed]
+    counts, letters = _inner_gram_counts([next(of_text) for of_text in pieces])
+    for owner, later in enumerate(pieces):
+        for piece in later:
+            more_counts, more_letters = _inner_gram_counts([piece])
+            counts[owner] += more_counts[0]
+            letters[owner] += more_letters[0]
+    return counts, letters
+
+
+def _inner_gram_counts(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """`_gram_counts` where the first and the last character of each piece only serve as neighbours."""
+    block = Block(pieces)
+    codes, counted = block.folded * (block.kinds >= MARK), block.kinds >= LOWER
+    counted[block.starts[:-1]] = counted[block.starts[1:] - 2] = False
+    positions = np.flatnonzero(counted)
     owners = block.owners(positions)
     rows, grams, cells = owners * DIMENSIONS, np.zeros(len(positions), np.uint32), []
     for neighbour in (0, -1, 1):

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from placeknot.llm.blocks import SPACE, SYMBOL, Block, Words, buckets, mix, per_text
+from placeknot.llm.blocks import SYMBOL, Words, buckets, mix, per_text, slices, window_sums, word_columns
 from placeknot.llm.sampling import binary_labels, bounded_sample, with_texts
 
 # A word adds three terms: itself, its shape, and how far back the word pair that it starts last occurred.
@@ -62,7 +62,10 @@ def quality_score(documents: DataFrame, model: QualityModel, neighbours: int = 9
 
 
 def score_quality(documents: DataFrame, model: QualityModel, neighbours: int = 9) -> DataFrame:
-    """`doc_id` and `score` (see `quality_score`) for every row, repeated ones and null ids included."""
+    """`doc_id` and `score` (see `quality_score`) for every row, repeated ones and null ids included.
+
+    Whole texts are read, long ones in pieces. Other columns are ignored; no rows give no rows.
+    """
     return documents.select("doc_id", quality_score(documents, model, neighbours).alias("score"))
 
 
@@ -95,15 +98,17 @@ def _embed(weights: np.ndarray, projection: np.ndarray) -> np.ndarray:
 
 def _term_weights(texts: list[bytes]) -> np.ndarray:
     """The square roots of the term counts, one row per text."""
-    block = Block(texts)
-    words = Words(block, block.kinds != SPACE)
-    terms = (
-        buckets(words.hashes, _WORD_TERMS),
-        _WORD_TERMS + buckets(_shapes(words), _SHAPE_TERMS),
-        _WORD_TERMS + _SHAPE_TERMS + _echoes(words),
-    )
-    cells = np.concatenate([words.owners * TERMS + term for term in terms])
-    return np.sqrt(np.bincount(cells, minlength=block.count * TERMS).astype(np.float32)).reshape(-1, TERMS)
+    owners, hashes, *terms = word_columns(texts, _word_terms, SYMBOL)
+    terms.append(_WORD_TERMS + _SHAPE_TERMS + _echoes(owners, hashes))
+    cells = (np.concatenate([owners[some] * TERMS + term[some] for term in terms]) for some in slices(len(owners)))
+    counts = sum(np.bincount(some, minlength=len(texts) * TERMS) for some in cells)
+    return np.sqrt(counts.astype(np.float32)).reshape(-1, TERMS)
+
+
+def _word_terms(words: Words) -> tuple[np.ndarray, ...]:
+    """Each word's hash, its own term and that of its shape."""
+    terms = buckets(words.hashes, _WORD_TERMS), _WORD_TERMS + buckets(_shapes(words), _SHAPE_TERMS)
+    return words.hashes, *(term.astype(np.int16) for term in terms)
 
 
 def _shapes(words: Words) -> np.ndarray:
@@ -114,12 +119,13 @@ def _shapes(words: Words) -> np.ndarray:
     return mix(shape.view(np.uint64))
 
 
-def _echoes(words: Words) -> np.ndarray:
+def _echoes(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """0 for a word that starts a new pair; else the bit length of the distance to that pair's previous occurrence."""
-    firsts, pairs = words.windows(2)
+    pairs = window_sums(hashes, 2)
     order = np.argsort(pairs, kind="stable")
-    earlier, later = firsts[order[:-1]], firsts[order[1:]]
-    repeated = (pairs[order[:-1]] == pairs[order[1:]]) & (words.owners[earlier] == words.owners[later])
-    echoes = np.zeros(len(words.hashes), np.int64)
-    echoes[later[repeated]] = np.frexp((later - earlier)[repeated])[1].clip(max=_ECHO_TERMS - 1)
+    echoes = np.zeros(len(hashes), np.int16)
+    for some in slices(len(order), overlap=1):
+        earlier, later = order[some][:-1], order[some][1:]
+        repeated = (pairs[earlier] == pairs[later]) & (owners[earlier] == owners[later + 1])
+        echoes[later[repeated]] = np.frexp((later - earlier)[repeated])[1].clip(max=_ECHO_TERMS - 1)
     return echoes

@@ -1,9 +1,12 @@
 """Quality rules: word statistics, and bands for how well prose of a given length compresses."""
 
+import io
+import itertools
 import math
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from placeknot.llm.blocks import per_text
+from placeknot.llm.blocks import WHITE_SPACE, per_text, pieces
 from placeknot.operators.lineage import materialize
 
 _SYMBOLS = b"#*$%&|<>"
@@ -74,7 +77,7 @@ def apply_quality_rules(
     `fitted` ones are given; then a verdict depends on its own text alone.
 
     A null text counts as empty: all counts are 0, the ratio is null and it fails. Repeated rows and null ids are
-    measured like any other row, and other columns are ignored. No rows give no rows.
+    measured like any other row, and other columns are ignored. Long texts are read in pieces. No rows give no rows.
     """
     measured = _measured(documents, rules)
     fitted = _fitted_bands(measured, rules) if fitted is None else fitted
@@ -159,20 +162,34 @@ def _band(n_bytes: Column, bands: Bands) -> tuple[Column, Column]:
 
 
 def _word_statistics(text: bytes) -> tuple[int, int, int, int, int]:
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    runs = list(zip(words, words[1:], words[2:]))
-    counts = Counter(runs)
-    repeated = [start for start, run in enumerate(runs) if counts[run] > 1] if len(counts) < len(runs) else []
+    numbers = defaultdict(itertools.count().__next__)
+    written = itertools.chain.from_iterable(map(bytes.split, pieces(text, WHITE_SPACE)))
+    words = np.fromiter(map(numbers.__getitem__, written), np.int32)
+    numbers.clear()
     return (
         len(words),
         len(text.translate(None, _NOT_COUNTED)),
         len(text) - len(text.translate(None, _SYMBOLS)),
-        len(lines) - len(set(lines)),
-        sum(min(start - previous, 3) for previous, start in zip([-3, *repeated], repeated)),
+        _repeated_lines(text),
+        _repeated_words(words),
     )
 
 
+def _repeated_lines(text: bytes) -> int:
+    lines = Counter(line.removesuffix(b"\n") for line in io.BytesIO(text) if not line.isspace())
+    return lines.total() - len(lines)
+
+
+def _repeated_words(words: np.ndarray) -> int:
+    """How many of the numbered words lie in a run of three that occurs twice or more."""
+    runs = words[:-2], words[1:-1], words[2:]
+    order = np.lexsort(runs)
+    same = np.logical_and.reduce([in_order[1:] == in_order[:-1] for in_order in (column[order] for column in runs)])
+    starts = np.zeros(len(words) + 2, bool)
+    starts[2:][order[1:][same]] = starts[2:][order[:-1][same]] = True
+    return np.count_nonzero(starts[2:] | starts[1:-1] | starts[:-2])
+
+
 def _ratios(text: bytes, compressor: zstandard.ZstdCompressor, chunk: int) -> tuple[int, float | None, list[float]]:
     """Size, ratio and chunk ratios. The last chunk overlaps the one before it, so that all have the same size."""
     size = len(text)

@@ -7,7 +7,7 @@ from functools import cache
 
 import numpy as np
 
-from placeknot.llm.blocks import DIGIT, UPPER, Block, Vocabulary, Words, mix, run_hashes
+from placeknot.llm.blocks import DIGIT, UPPER, Block, Vocabulary, Words, mix, pieces, run_hashes
 
 LITERAL, NUMBER, UNIT, NAME = range(4)
 
@@ -39,17 +39,22 @@ def _vocabulary(listed: str) -> Vocabulary:
     return Vocabulary(Words(Block([listed])).hashes)
 
 
+def _normalized(text: bytes) -> str:
+    return unicodedata.normalize("NFKC", text.decode(errors="replace")).replace("ß", "ss")
+
+
 class Templates:
     """The `words` of a block of texts, without case and punctuation, and the kind of `slot` that each one fills.
 
     A name is a capitalised word that is not written in capitals throughout. That includes the first word of a sentence,
     which cannot be told from one. Further names, or further numbers in words, that follow after just a space or a
     hyphen fill the same slot: `continues` marks them.
+
+    A part of a long text answers for the stretches that start at its `own` words, and comes after `skipped` positions.
     """
 
-    def __init__(self, texts: list[bytes]):
-        normalized = (unicodedata.normalize("NFKC", text.decode(errors="replace")) for text in texts)
-        block = Block([text.replace("ß", "ss") for text in normalized])
+    def __init__(self, normalized: list[str], skipped: int = 0):
+        block = Block(normalized)
         inside, is_digit = block.kinds >= DIGIT, block.kinds == DIGIT
         between_digits = np.flatnonzero(is_digit[:-2] & is_digit[2:]) + 1
         inside[between_digits] |= np.isin(block.folded[between_digits], [ord(mark) for mark in ".,:/"])
@@ -68,6 +73,31 @@ class Templates:
         joined = (words.starts == np.roll(words.ends, 1) + 1) & np.isin(block.folded[words.starts - 1], [*b" -"])
         extends = (self.slots == NAME) | (self.slots == NUMBER) & ~is_digit[words.starts]
         self.continues = joined & extends & (self.slots == np.roll(self.slots, 1))
+        self.own, self.skipped = np.ones(len(self.slots), bool), skipped
+
+    @classmethod
+    def of(cls, texts: list[bytes]) -> "Templates":
+        return cls([_normalized(text) for text in texts])
+
+    @classmethod
+    def in_parts(cls, text: bytes, context: int) -> Iterator["Templates"]:
+        """One text in overlapping parts, whose own words have `context` literal words or an end on each side."""
+        held, first_own, skipped, needed = "", 0, 0, 0
+        for piece in pieces(text):
+            if len(held) > needed:
+                part = cls([held], skipped)
+                literals = np.flatnonzero(part.slots == LITERAL)
+                if len(literals) > 2 * context:
+                    restart, end = literals[-2 * context], literals[-context]
+                    part.own[:first_own] = part.own[end:] = False
+                    yield part
+                    held = held[part.words.starts[restart] - 1 :]
+                    first_own, skipped = end - restart, part.positions(restart)
+                needed = 2 * len(held)
+            held += _normalized(piece)
+        part = cls([held], skipped)
+        part.own[:first_own] = False
+        yield part
 
     def word_numbers(self, words: np.ndarray) -> np.ndarray:
         """The place of each of these words within its text."""
@@ -76,7 +106,7 @@ class Templates:
     def positions(self, words: np.ndarray) -> np.ndarray:
         """`word_numbers` where each slot counts as one word, so that a copy keeps step with its original."""
         counted = np.cumsum(~self.continues)
-        return counted[words] - counted[words - self.word_numbers(words)]
+        return self.skipped + counted[words] - counted[words - self.word_numbers(words)]
 
     def readings(self) -> Iterator["Reading"]:
         """The texts as written, without quantities, and without names as well; those that differ from the one before.

@@ -3,13 +3,24 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeknot.llm.blocks import Block, Vocabulary, Words, lists_by_owner, mix, per_text, structs
+from placeknot.llm.blocks import (
+    Vocabulary,
+    Words,
+    lists_by_owner,
+    mix,
+    per_text,
+    slices,
+    structs,
+    word_columns,
+    word_windows,
+)
 from placeknot.llm.crf import Chain, fit_chain
 from placeknot.llm.sampling import binary_labels, bounded_sample, with_texts
 from placeknot.llm.workers import share_library
@@ -25,6 +36,25 @@ _NEWTON_STEPS = 30
 _SPANS = "array<struct<start: long, end: long>>"
 
 
+class Tokens(NamedTuple):
+    """The words of `texts` texts: the owner of each, its offsets there, its hash and the hash of its stem."""
+
+    texts: int
+    owners: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    stems: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[bytes]) -> "Tokens":
+        def describe(words: Words) -> tuple[np.ndarray, ...]:
+            stem_ends = np.minimum(words.ends, words.starts + _STEM_LETTERS)
+            return *words.offsets(), words.hashes, ~words.block.span_hashes(words.starts, stem_ends)
+
+        return cls(len(texts), *word_columns(texts, describe))
+
+
 @dataclass(frozen=True)
 class Tagger:
     """The words and stems that carry weights, the chain over them, and the weights of a text's `_summaries`."""
@@ -34,11 +64,16 @@ class Tagger:
     chain: Chain
     pooling: tuple[float, ...] = (-20.0, 0.0, 0.0, 0.0)
 
-    def marginals(self, words: Words) -> np.ndarray:
-        """The probability that each word is toxic."""
-        continues = _continues(words.owners)
-        features = _features(self.words.numbers(words.hashes), self.stems.numbers(_stems(words)), continues)
-        return self.chain.marginals(features, continues)[0]
+    def marginals(self, words: Tokens) -> np.ndarray:
+        """The probability that each word is toxic. Words are taken in slices, with all that can sway them around."""
+        marginals, margin = np.empty(len(words.owners)), self.chain.reach() + 2
+        for some in slices(len(marginals)):
+            around = slice(max(some.start - margin, 0), some.stop + margin)
+            continues = _continues(words.owners[around])
+            numbers = self.words.numbers(words.hashes[around]), self.stems.numbers(words.stems[around])
+            found, _ = self.chain.marginals(_features(*numbers, continues), continues)
+            marginals[some] = found[some.start - around.start : some.stop - around.start]
+        return marginals
 
 
 def tag_toxic_spans(documents: DataFrame, tagger: Tagger) -> DataFrame:
@@ -47,7 +82,7 @@ def tag_toxic_spans(documents: DataFrame, tagger: Tagger) -> DataFrame:
     A span is a run of words whose marginal probability of being toxic is at least one half; its offsets count code
     points, end exclusive. The score is a logistic function of the sum and the peak of the marginals and of the text's
     length, so one doubtful word in a long text weighs little. Null and wordless texts score 0. Repeated rows and null
-    ids are tagged like any other row, and other columns are ignored.
+    ids are tagged like any other row, and other columns are ignored. Long texts are read in pieces; no rows give none.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tagger)
     tagged = per_text(lambda texts: _tag(texts, shared.value), f"struct<score: double, spans: {_SPANS}>")
@@ -98,8 +133,8 @@ def spans_from_labels(documents: DataFrame, labels: DataFrame, texts_per_label:
     cues = _offending_cues(sample)
 
     def mark(texts: list[bytes]) -> pa.Array:
-        words = Words(Block(texts))
-        return _spans(words, cues.numbers(words.hashes) + cues.numbers(_stems(words)) > 0)
+        words = Tokens.of(texts)
+        return _spans(words, cues.numbers(words.hashes) + cues.numbers(words.stems) > 0)
 
     return materialize(sample.select("text", F.when(F.col("label") == 1, per_text(mark, _SPANS)).alias("spans")))
 
@@ -108,7 +143,7 @@ def _fit_pooling(tagger: Tagger, examples: DataFrame, limit: int) -> tuple[float
     """Logistic regression with a weak ridge, by Newton's method."""
 
     def summarize(texts: list[bytes]) -> pa.Array:
-        words = Words(Block(texts))
+        words = Tokens.of(texts)
         return pa.array(list(_summaries(words, tagger.marginals(words))))
 
     toxic, lot = F.expr("(size(spans) > 0) IS TRUE AS toxic"), F.xxhash64("text").alias("lot")
@@ -127,10 +162,10 @@ def _offending_cues(sample: DataFrame) -> Vocabulary:
     """The hashes of words and stems that pass a likelihood-ratio test, counting each once per distinct context."""
 
     def uses(texts: list[bytes]) -> pa.Array:
-        words = Words(Block(texts))
+        words = Tokens.of(texts)
         continues = _continues(words.owners)
         contexts = mix(np.roll(words.hashes, 1) * continues) + np.roll(words.hashes * continues, -1)
-        fields = {"word": words.hashes, "stem": _stems(words), "context": contexts}
+        fields = {"word": words.hashes, "stem": words.stems, "context": contexts}
         return lists_by_owner(structs(**{k: v.view(np.int64) for k, v in fields.items()}), words.owners, len(texts))
 
     found = per_text(uses, "array<struct<word: long, stem: long, context: long>>")
@@ -154,10 +189,10 @@ def _offending_cues(sample: DataFrame) -> Vocabulary:
 
 def _families(texts: list[bytes]) -> pa.Array:
     """The smallest hash of five words in a row, which near copies mostly share."""
-    words = Words(Block(texts))
+    words = Tokens.of(texts)
     whole = np.zeros(len(texts), np.uint64)
     np.add.at(whole, words.owners, words.hashes)
-    firsts, shingles = words.windows(5)
+    firsts, shingles = word_windows(words.owners, words.hashes, 5)
     families = (whole >> np.uint64(2)).view(np.int64) | 1 << 62
     np.minimum.at(families, words.owners[firsts], (shingles >> np.uint64(2)).view(np.int64))
     return pa.array(families)
@@ -166,15 +201,15 @@ def _families(texts: list[bytes]) -> pa.Array:
 def _windows(examples: DataFrame, toxic_stems: Vocabulary) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, spans in (row for batch in batches for row in zip(batch["text"], batch["spans"])):
-            words = Words(Block([text.as_py() or ""]))
+            words = Tokens.of([(text.as_py() or "").encode()])
             if not len(words.hashes):
                 continue
-            marked = np.zeros(len(words.block.kinds), bool)
+            marked = np.zeros(words.ends[-1], bool)
             for span in spans.as_py() or ():
                 marked[span["start"] : span["end"]] = True
-            stems, firsts = _stems(words), np.arange(0, len(words.hashes), _WINDOW_WORDS)
+            stems, firsts = words.stems, np.arange(0, len(words.hashes), _WINDOW_WORDS)
             offsets = np.append(firsts, len(stems)).astype(np.int32)
-            columns = words.hashes.view(np.int64), stems.view(np.int64), marked[words.starts - 1]
+            columns = words.hashes.view(np.int64), stems.view(np.int64), marked[words.starts]
             look_alike = np.logical_or.reduceat(toxic_stems.numbers(stems) > 0, firsts)
             lists = [pa.ListArray.from_arrays(offsets, column) for column in columns]
             yield pa.record_batch([*lists, look_alike], ["words", "stems", "tags", "look_alike"])
@@ -185,16 +220,16 @@ def _windows(examples: DataFrame, toxic_stems: Vocabulary) -> DataFrame:
 
 
 def _tag(texts: list[bytes], tagger: Tagger) -> pa.Array:
-    words = Words(Block(texts))
+    words = Tokens.of(texts)
     marginals = tagger.marginals(words)
     summaries = _summaries(words, marginals)
     scores = _logistic((summaries * tagger.pooling).sum(axis=1)) * (summaries[:, -1] > 0)
     return structs(score=scores, spans=_spans(words, marginals >= 0.5))
 
 
-def _summaries(words: Words, marginals: np.ndarray) -> np.ndarray:
+def _summaries(words: Tokens, marginals: np.ndarray) -> np.ndarray:
     """For each text: 1, its highest marginal, and the logarithms of its expected toxic words and of all its words."""
-    count = words.block.count
+    count = words.texts
     peaks = np.zeros(count)
     np.maximum.at(peaks, words.owners, marginals)
     expected, lengths = np.bincount(words.owners, marginals, count), np.bincount(words.owners, minlength=count)
@@ -211,21 +246,16 @@ def _features(words: np.ndarray, stems: np.ndarray, continues: np.ndarray) -> np
     return numbers * len(numbers) + np.arange(len(numbers))[:, None]
 
 
-def _stems(words: Words) -> np.ndarray:
-    return ~words.block.span_hashes(words.starts, np.minimum(words.ends, words.starts + _STEM_LETTERS))
-
-
 def _continues(owners: np.ndarray) -> np.ndarray:
     return np.diff(owners, prepend=-1) == 0
 
 
-def _spans(words: Words, toxic: np.ndarray) -> pa.Array:
+def _spans(words: Tokens, toxic: np.ndarray) -> pa.Array:
     """For each text, the offsets of its runs of toxic words."""
     joined = toxic & np.roll(toxic, 1) & _continues(words.owners)
     firsts, lasts = np.flatnonzero(toxic & ~joined), np.flatnonzero(toxic & ~np.roll(joined, -1))
-    origins = words.block.starts[words.owners[firsts]]
-    spans = structs(start=words.starts[firsts] - origins, end=words.ends[lasts] - origins)
-    return lists_by_owner(spans, words.owners[firsts], words.block.count)
+    spans = structs(start=words.starts[firsts].astype(np.int64), end=words.ends[lasts].astype(np.int64))
+    return lists_by_owner(spans, words.owners[firsts], words.texts)
 
 
 def _flat(table: pa.Table, column: str) -> np.ndarray:
