@@ -1,6 +1,7 @@
 """Token ids from a `tokenizers` file, at the speed of a dictionary lookup for words that a worker has seen before."""
 
 import hashlib
+import json
 import os
 import re
 import string
@@ -28,7 +29,17 @@ _PUNCTUATION_AFTER_WORD = f"([0-9{_PLAIN_LETTERS}])([[:punct:]])"
 # The first bytes of the combining accents in UTF-8.
 _ACCENT_LEADS = (b"\xcc", b"\xcd")
 _CAPITAL_BEFORE_NON_ASCII = re.compile(rb"[A-Z][\x80-\xff]")
-_PROBE = f" One  word,\tTHEN\n\nit's 12.5 more... (in_all) {_PLAIN_LETTERS}\r\n"
+# The declared steps of a tokenizer under which a word's ids depend neither on its case nor on the words around it.
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 class Tokenizer:
@@ -60,8 +71,7 @@ class _Encoder:
         self._known = _WordIds(self._tokenizer)
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added_tokens = [token.content.encode().lower() for token in added]
-        probe = pa.array([_PROBE])
-        self.encode = self._by_words if [*self._by_words(probe)] == [*self._whole(probe)] else self._whole
+        self.encode = self._by_words if _encodes_word_by_word(self._tokenizer) else self._whole
 
     @cached_property
     def largest_id(self) -> int:
@@ -113,6 +123,16 @@ class _WordIds(dict):
         return packed
 
 
+def _encodes_word_by_word(tokenizer: tokenizers.Tokenizer) -> bool:
+    """Whether the tokenizer declares just the steps that are known to allow it, and merges without chance."""
+
+    def steps(stage: object, key: str) -> list[dict] | None:
+        return None if stage is None else json.loads(stage.__getstate__()).get(key)
+
+    declared = steps(tokenizer.normalizer, "normalizers"), steps(tokenizer.pre_tokenizer, "pretokenizers")
+    return declared == (_WORD_NORMALIZERS, _WORD_SPLITTERS) and not getattr(tokenizer.model, "dropout", None)
+
+
 def _piecewise(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """Split the texts at white space, encode every distinct piece once, and join the ids again."""
     pieces = pc.ascii_split_whitespace(texts)

@@ -1,6 +1,8 @@
+import json
 import os
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,16 @@ def test_ids_equal_those_of_the_plain_tokenizer(spark, monkeypatch, name):
     assert list(map(as_ids, Tokenizer(spark, tokenizer_path(name)).encode(pa.array(texts)))) == plain_ids(texts, name)
 
 
+def test_words_are_encoded_apart_only_if_the_declared_steps_allow_it(spark, tmp_path):
+    assert tokenizing._encodes_word_by_word(tokenizers.Tokenizer.from_file(tokenizer_path()))
+    definition, path, text = json.loads(Path(tokenizer_path()).read_bytes()), tmp_path / "phrases.json", "in New York"
+    across_words = {"type": "Replace", "pattern": {"String": "new york"}, "content": "ny"}
+    definition["normalizer"]["normalizers"].append(across_words)
+    path.write_text(json.dumps(definition))
+    found = [as_ids(ids) for ids in Tokenizer(spark, str(path)).encode(pa.array([text]))]
+    assert found == plain_ids([text], str(path)) != plain_ids([text])
+
+
 def test_pieces_give_back_every_document_and_fill_their_sequences(spark):
     texts = [*ODD_TEXTS, prose(0, 20_000), *(prose(n, n * 7 % 900) for n in range(200))]
     given, plan = documents(spark, [*texts, (3, texts[3]), (None, "kari")]), PackingPlan(pool_bytes=400_000)
@@ -67,6 +79,28 @@ def test_short_documents_fill_the_gaps_of_long_windows():
     }
 
 
+def plain_first_fit(lengths, size):
+    """The padding and the number of pieces of first-fit-decreasing packing into sequences of one size."""
+    pieces, gaps = [min(size, length - start) for length in lengths for start in range(0, length, size)], []
+    for piece in sorted(pieces, reverse=True):
+        fitting = next((number for number, gap in enumerate(gaps) if gap >= piece), None)
+        if fitting is None:
+            gaps.append(size - piece)
+        else:
+            gaps[fitting] -= piece
+    return sum(gaps), len(pieces)
+
+
+@pytest.mark.parametrize("typical_log_length", [3, 6, 7.5])
+def test_padding_is_below_that_of_a_plain_packer_for_one_cut_a_sequence(typical_log_length):
+    rng, tiers = random.Random(2), PackingPlan().tiers
+    lengths = [int(rng.lognormvariate(typical_log_length, 1)) + 1 for _ in range(2_000)]
+    sequences = [(tier, window) for tier, windows in fill_windows(lengths, tiers).items() for window in windows]
+    plain_padding, plain_pieces = plain_first_fit(lengths, tiers[-1])
+    assert 0 <= sum(tier for tier, _ in sequences) - sum(lengths) <= plain_padding
+    assert sum(len(window) for _, window in sequences) <= plain_pieces + len(sequences)
+
+
 def test_the_ranks_of_a_step_get_equal_tokens_and_similar_attention_cost():
     plan, rng, steps = PackingPlan(), random.Random(1), defaultdict(lambda: np.zeros((8, 2)))
     windows = fill_windows([int(rng.lognormvariate(6, 1)) + 1 for _ in range(20_000)], plan.tiers)
