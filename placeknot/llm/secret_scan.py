@@ -64,23 +64,28 @@ def scan_secrets(documents: DataFrame, rules: EntropyRules = EntropyRules()) ->
     return documents.select("doc_id", tidy.alias("spans"))
 
 
-def peak_entropy(candidate: Column, window: int) -> Column:
+def peak_entropy(candidate: Column, window: int, enough: Column | float = math.inf) -> Column:
     """The highest Shannon entropy, in bits per character, of any `window` consecutive key characters.
 
     The entropy is log2(window) - sum(c * log2(c)) / window over the character counts c. Each step of the window changes
-    two counts, and the sum is updated by their two terms instead of being computed anew.
+    two counts, and the sum is updated by their two terms instead of being computed anew. The first window that has
+    `enough` bits ends the search and gives the result.
     """
     growth = F.lit([0.0, *((c + 1) * math.log2(c + 1) - c * math.log2(c) for c in range(1, window + 1))])
 
     def state(counts: Column, total: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
 
+    def peak(reached: Column) -> Column:
+        return math.log2(window) - reached["least"] / window
+
     def slide(before: Column, move: Column) -> Column:
         enters, leaves, counts = move["enters"], move["leaves"], before["counts"]
         loss = F.when(leaves >= 0, growth[counts[leaves] - 1]).otherwise(0.0)
         total = before["total"] + F.when(enters != leaves, growth[counts[enters]] - loss).otherwise(0.0)
         counts = F.transform(counts, lambda n, slot: n + (slot == enters).cast("int") - (slot == leaves).cast("int"))
-        return state(counts, total, F.when(leaves >= 0, F.least(before["least"], total)).otherwise(total))
+        after = state(counts, total, F.when(leaves >= 0, F.least(before["least"], total)).otherwise(total))
+        return F.when((leaves >= 0) & (peak(before) >= enough), before).otherwise(after)
 
     def moves(slots: Column) -> Column:
         def move(slot: Column, position: Column) -> Column:
@@ -91,7 +96,7 @@ def peak_entropy(candidate: Column, window: int) -> Column:
 
     slots = F.transform(F.split(candidate, ""), lambda character: F.position(character, F.lit(_ALPHABET)) - 1)
     start = state(F.array_repeat(F.lit(0), len(_ALPHABET)), F.lit(0.0), F.lit(0.0))
-    return math.log2(window) - F.aggregate(_once(slots, moves), start, slide)["least"] / window
+    return peak(F.aggregate(_once(slots, moves), start, slide))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -106,7 +111,7 @@ def _has_length(pattern: str, group: int, least: int) -> Callable[[Column], Colu
 def _looks_random(candidate: Column, rules: EntropyRules) -> Column:
     allowed = candidate.rlike("|".join(f"(?:{pattern})" for pattern in rules.allow_list) or "(?!)")
     needed = F.coalesce(*(F.when(~candidate.rlike(f"[^{members}]"), bits) for members, bits in rules.classes))
-    return ~allowed & (peak_entropy(candidate, rules.window) >= needed - 1e-9)
+    return ~allowed & _once(needed - 1e-9, lambda bits: peak_entropy(candidate, rules.window, bits) >= bits)
 
 
 def _spans(text: Column, rank: int, kind: str, pattern: str, counts: Callable[[Column], Column]) -> Column:

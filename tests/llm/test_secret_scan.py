@@ -41,14 +41,16 @@ def test_known_forms_equal_a_plain_search(spark):
     assert [[span for span in found[n].spans if span.kind != "entropy"] for n in range(len(texts))] == expected
 
 
-def test_the_sliding_entropy_equals_counting_each_window(spark):
+@pytest.mark.parametrize("enough", [math.inf, 3.1, 0.1])
+def test_the_sliding_entropy_equals_counting_each_window_until_one_has_enough(spark, enough):
     def entropy(window):
         return -sum(n / 20 * math.log2(n / 20) for n in Counter(window).values())
 
     rng = random.Random(1)
     texts = ["".join(rng.choices((string.ascii_letters + "+/_-09")[-k:], k=rng.randint(20, 90))) for k in range(1, 58)]
-    found = documents(spark, texts).select(peak_entropy(F.col("text"), 20)).collect()
-    expected = [max(entropy(text[at : at + 20]) for at in range(len(text) - 19)) for text in texts]
+    found = documents(spark, texts).select(peak_entropy(F.col("text"), 20, enough)).collect()
+    by_window = [[entropy(text[at : at + 20]) for at in range(len(text) - 19)] for text in texts]
+    expected = [next((bits for bits in of_text if bits >= enough), max(of_text)) for of_text in by_window]
     assert [row[0] for row in found] == pytest.approx(expected)
 
 
