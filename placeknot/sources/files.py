@@ -1,8 +1,9 @@
 """Paths and small files on any file system that Spark can read, and the CSV dialect."""
 
+import os
 import uuid
 from collections.abc import Sequence
-from contextlib import closing
+from contextlib import closing, suppress
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -68,8 +69,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_new(spark: SparkSession, path: str, text: str) -> bool:
-    """Make a small file appear whole or not at all. Returns False, and leaves it, if there is one already."""
+    """Make a small file appear whole or not at all. Returns False, and leaves it, if there is one already.
+
+    Of writers that come at the same instant just one succeeds, on HDFS and on mounted folders that have hard links.
+    Elsewhere, as on most object stores, writers must take turns.
+    """
     (file_system, location), (_, draft) = _locate(spark, path), _locate(spark, f"{path}.{uuid.uuid4().hex}")
     with closing(file_system.create(draft)) as stream:
         stream.write(text.encode())
+    if file_system.getUri().getScheme() == "file":
+        # Renaming would replace a file that has just appeared; linking refuses to.
+        with suppress(OSError):
+            os.link(*(file_system.makeQualified(each).toUri().getPath() for each in (draft, location)))
+            return True
     return not file_system.exists(location) and file_system.rename(draft, location)
