@@ -40,16 +40,20 @@ def top_candidates(matches: DataFrame) -> DataFrame:
 
 def graded_matches(matches: DataFrame) -> DataFrame:
     """The best row of each feature with its grades and `top`, an array of its best three entities and scores."""
-    return _grade(top_k(matches, ["fid"], best_first(), SHORTLIST)).drop("shortlist")
+    return _grade(_best_with_shortlist(top_k(matches, ["fid"], best_first(), SHORTLIST))).drop("shortlist")
 
 
 def ranked_matches(matches: DataFrame) -> DataFrame:
     """The ranked table: `graded_matches` in flat columns, with the feature's rival and the entities' addresses.
 
     The rival is the best candidate that shares the feature's external id, if another one won all the same.
+
+    Only the best rows are shuffled whole; runners-up and rivals are ranked on four columns. To that end `matches` is
+    read twice, so materialize it if it is costly to compute. `fid` must not be null.
     """
-    marked = matches.withColumn("same_ext_id", F.expr("ext_id_status = 'EQ'"))
-    shortlist = top_k(marked, ["fid", "same_ext_id"], best_first(), SHORTLIST).drop("same_ext_id")
+    marked = matches.selectExpr("fid", "entity", "score", "ext_id_status", "ext_id_status = 'EQ' AS same_ext_id")
+    shortlists = _best_with_shortlist(top_k(marked, ["fid", "same_ext_id"], best_first(), SHORTLIST), "ext_id_status")
+    best = best_matches(matches).join(shortlists.select("fid", "shortlist").hint("merge"), "fid")
     prefix = Conventions.of(matches.sparkSession).address_prefix
     addressed = {
         "link": "link",
@@ -59,7 +63,7 @@ def ranked_matches(matches: DataFrame) -> DataFrame:
         "rival": "rival_entity",
     }
     return (
-        _grade(shortlist, "ext_id_status")
+        _grade(best.select(*matches.columns, "shortlist"))
         .selectExpr("*", "get(filter(shortlist, row -> row.ext_id_status = 'EQ'), 0) AS same_id")
         .selectExpr(
             "*",
@@ -79,13 +83,16 @@ def _whole_feature() -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _grade(shortlist: DataFrame, *kept: str) -> DataFrame:
+def _best_with_shortlist(shortlist: DataFrame, *kept: str) -> DataFrame:
     in_order = Window.partitionBy("fid").orderBy(*best_first())
     rows = F.collect_list(F.struct("entity", "score", *kept)).over(_whole_feature())
+    numbered = shortlist.withColumns({"rank": F.row_number().over(in_order), "shortlist": rows})
+    return numbered.where("rank = 1").drop("rank")
+
+
+def _grade(best: DataFrame) -> DataFrame:
     return (
-        shortlist.withColumns({"rank": F.row_number().over(in_order), "shortlist": rows})
-        .where("rank = 1")
-        .selectExpr("* EXCEPT (rank)", f"slice(shortlist, 1, {SHORTLIST}) AS top")
+        best.selectExpr("*", f"slice(shortlist, 1, {SHORTLIST}) AS top")
         .selectExpr(
             "*",
             "size(top) AS n_top",
