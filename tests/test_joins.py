@@ -97,3 +97,10 @@ def test_require_unique_names_the_table_and_the_key(spark):
     require_unique({"sound": skewed(spark, "a", 3)}, "key")
     with pytest.raises(DuplicateKeyError, match="faulty holds key 0 2 times"):
         require_unique({"sound": skewed(spark, "a", 3), "faulty": skewed(spark, "a", 4)}, "key")
+
+
+def test_salted_join_shuffles_once_although_a_key_is_nullable_on_one_side_only(spark):
+    left, right = skewed(spark, "a", 900), skewed(spark, "b", 600).withColumn("key", F.expr("nullif(key, 1)"))
+    salted = joins.salted_join(left, right, ["key"], block_rows=40, min_tasks=11)
+    assert "ENSURE_REQUIREMENTS" not in final_plan(salted) and salted.rdd.getNumPartitions() == 11
+    assert Counter(salted.collect()) == Counter(left.join(right, "key").collect())
