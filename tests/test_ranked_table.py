@@ -42,3 +42,9 @@ def test_only_the_search_for_winners_reads_the_wide_columns(spark, matches, tmp_
         plan = final_plan(ranked_matches(spark.read.parquet(str(tmp_path / "matches"))))
     assert sorted("description" in line for line in plan.splitlines() if "FileScan" in line) == [False, True]
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_winners_of_a_bulky_table_are_picked_before_whole_rows_are_sorted(matches):
+    ranked = ranked_matches(matches, bulky=True)
+    assert "LeftSemi" in final_plan(ranked).rpartition("WindowGroupLimit")[2]
+    assert sorted(ranked.collect()) == sorted(ranked_matches(matches).collect())
