@@ -1,6 +1,7 @@
 """Pairs of a place and the entities around it."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,12 @@ from placeknot.functions.ids import ext_id
 from placeknot.functions.text import Spelling, fold
 from placeknot.graph.model import Graph
 from placeknot.graph.profiles import profile_entities
-from placeknot.matching.lookups import LOOKUP_COLUMNS, ListLookup, with_lookups
+from placeknot.matching.index import frequent_entities
+from placeknot.matching.lookups import LOOKUP_COLUMNS, ListLookup, with_findings, with_lists, with_lookups, with_wanted
 from placeknot.matching.scoring import with_spellings
 from placeknot.operators.joins import skew_join
-from placeknot.operators.radius import radius_join
+from placeknot.operators.lineage import materialize
+from placeknot.operators.radius import owner_join, radius_join, with_other_points
 
 NEARBY_KM = 50
 
@@ -55,10 +58,37 @@ def with_both_sides(pairs: DataFrame, places: DataFrame, profiles: DataFrame) ->
     return skew_join(skew_join(pairs, profiles, "entity"), places.withColumn("ext_id", ext_id()), "fid")
 
 
+def pairs_of_sides(
+    places: DataFrame, points: DataFrame, profiles: DataFrame, lookups: Sequence[ListLookup] = ()
+) -> DataFrame:
+    """Each place with the profile of each entity in reach, `distance_km`, `nearest_km` and the lookups' findings.
+
+    Both sides are completed before they meet, so the pairs are not shuffled. The exception is an entity with many
+    points or list items, whose copies would be large: its pairs are formed narrow and completed by joins.
+    """
+    places = materialize(with_wanted(places.where("fid IS NOT NULL").withColumn("ext_id", ext_id()), lookups))
+    parts = (rows.select("entity") for rows in (points, *(lookup.items for lookup in lookups)))
+    large = materialize(frequent_entities(reduce(DataFrame.union, parts)))
+    if any_large := not large.isEmpty():
+        profiles = materialize(profiles)
+
+    def of_small(rows: DataFrame) -> DataFrame:
+        return skew_join(rows, large, "entity", "left_anti") if any_large else rows
+
+    listed = with_lists(profiles, [lookup._replace(items=of_small(lookup.items)) for lookup in lookups])
+    described = materialize(with_other_points(of_small(points)).join(listed.hint("merge"), "entity"))
+    pairs = with_findings(owner_join(places.where(valid_point()), described, NEARBY_KM), lookups)
+    if not any_large:
+        return pairs
+    large_points = materialize(skew_join(points, large, "entity", "left_semi"))
+    narrow = with_lookups(nearby_pairs(places, large_points, carried=LOOKUP_COLUMNS if lookups else ()), lookups)
+    completed = with_both_sides(narrow, places, skew_join(profiles, large, "entity", "left_semi"))
+    return pairs.union(completed.select(*pairs.columns))
+
+
 def described_pairs(
     places: DataFrame, graph: Graph, fields: Sequence[str], lookups: Sequence[ListLookup] = (), spell: Spelling = fold
 ) -> DataFrame:
-    """`nearby_pairs` with the place, these fields of the entity, the spellings of both and the lookups' findings."""
-    pairs = with_lookups(nearby_pairs(places, graph.points(), carried=LOOKUP_COLUMNS if lookups else ()), lookups)
+    """`pairs_of_sides` for these fields of the graph's entities, with the spellings of both sides."""
     profiles = profile_entities(graph, graph.located_entities(), fields)
-    return with_both_sides(pairs, with_spellings(places, spell), with_spellings(profiles, spell))
+    return pairs_of_sides(with_spellings(places, spell), graph.points(), with_spellings(profiles, spell), lookups)

@@ -11,7 +11,7 @@ from placeknot.graph.model import Graph
 from placeknot.matching import scoring
 from placeknot.matching.by_sound import coded_entities, coded_places
 from placeknot.matching.lookups import alias_lookup, ext_id_lookup
-from placeknot.matching.nearby import described_pairs, nearby_pairs, with_both_sides
+from placeknot.matching.nearby import described_pairs, nearby_pairs, pairs_of_sides, with_both_sides
 from placeknot.operators.fuzzy import similar_trigram_sets, within_two_edits
 from placeknot.operators.joins import salted_join, skew_join
 from placeknot.operators.lineage import materialize
@@ -44,7 +44,7 @@ def typo_distances(spark: SparkSession, input_dir: str) -> DataFrame:
 def phonetic_matches(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the entities within 50 km whose English label sounds like the place's name."""
     places, graph = read_places(spark, input_dir), Graph.read(spark, input_dir)
-    pairs = with_both_sides(nearby_pairs(places, graph.points()), coded_places(places), coded_entities(graph))
+    pairs = pairs_of_sides(coded_places(places), graph.points(), coded_entities(graph))
     codes = "place_code", "entity_code"
     rated = pairs.select("fid", "entity", *codes, computed_once(phonetic.match_rating(*codes)).alias("rating"))
     return rated.where(F.col("rating") >= phonetic.minimum_rating(*codes))
