@@ -14,7 +14,7 @@ from placeknot.learning.score_fitting import calibration, fitted_weights
 from placeknot.matching.deliveries import read_matches
 from placeknot.matching.ranking import best_of
 from placeknot.operators.joins import salted_join
-from placeknot.operators.lineage import materialize
+from placeknot.operators.lineage import materialize_columns
 from placeknot.sources.inputs import read_places
 from placeknot.sources.outputs import Outputs
 
@@ -27,7 +27,7 @@ def learn_link_model(spark: SparkSession, input_dir: str, output_dir: str | None
     Every fifth place is held out to measure the model, which is stored as `link_model`.
     """
     compared = compared_pairs(read_places(spark, input_dir), Graph.read(spark, input_dir))
-    examples = materialize(link_model.labelled_examples(compared))
+    examples = materialize_columns(link_model.labelled_examples(compared))
     training = examples.where("in_training")
     if training.isEmpty():
         log.warning("No linked place has an entity nearby, so there is nothing to learn from")
