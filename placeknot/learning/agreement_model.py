@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeknot.operators.lineage import materialize
+from placeknot.operators.lineage import materialize_columns
 from placeknot.sources.literals import literal_table
 
 # For each comparison, its tests from the weakest to the strongest agreement. Level 0 is meeting none.
@@ -38,7 +38,7 @@ def with_match_probability(compared: DataFrame) -> DataFrame:
         for name, tests in COMPARISONS.items()
     )
     names = list(COMPARISONS)
-    pairs = materialize(compared.selectExpr("fid", "entity", *levels))
+    pairs = materialize_columns(compared.selectExpr("fid", "entity", *levels))
     counted = np.array(sorted(pairs.groupBy(names).count().collect()), np.int64).reshape(-1, len(names) + 1)
     patterns = counted[:, :-1]
     weights, probabilities = fit_mixture(patterns, counted[:, -1])

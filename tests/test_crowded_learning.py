@@ -6,7 +6,7 @@ from placeknot.plans import training
 from tests.crowded_town import ENTITIES, PLACES, write_town
 
 
-@pytest.mark.parametrize("job", [training.learn_link_model])
+@pytest.mark.parametrize("job", [training.learn_link_model, training.learn_unlabelled_match_model])
 def test_pairs_are_not_kept_row_by_row(spark, tmp_path, monkeypatch, job):
     frame, kept = type(spark.range(0)), []
     checkpoint = frame.checkpoint
