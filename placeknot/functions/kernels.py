@@ -167,14 +167,27 @@ def _running_minimum(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def trigram_band_keys(texts: pa.Array, bands: int, band_size: int) -> pa.Array:
-    """MinHash band keys over the character trigrams of texts that have at least three characters."""
+def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The trigrams of all texts end to end, each as one number, and where those of each text begin."""
     points, lengths = _code_points(texts)
     points = points.astype(np.uint64)
     counts = lengths - 2
     firsts = np.cumsum(counts) - counts
     at = np.arange(counts.sum()) + np.repeat(2 * np.arange(len(texts)), counts)
-    trigrams = points[at] << 42 | points[at + 1] << 21 | points[at + 2]
+    return points[at] << 42 | points[at + 1] << 21 | points[at + 2], firsts
+
+
+def trigram_bits(texts: pa.Array) -> pa.Array:
+    """For texts that have at least three characters, a word in which each of their trigrams sets one bit."""
+    trigrams, firsts = _trigrams(texts)
+    for multiplier in np.random.PCG64(1).random_raw(2) | 1:
+        trigrams = (trigrams ^ trigrams >> 31) * multiplier
+    return pa.array(np.bitwise_or.reduceat(np.uint64(1) << (trigrams >> 58), firsts).view(np.int64))
+
+
+def trigram_band_keys(texts: pa.Array, bands: int, band_size: int) -> pa.Array:
+    """MinHash band keys over the character trigrams of texts that have at least three characters."""
+    trigrams, firsts = _trigrams(texts)
     multipliers = np.random.PCG64(0).random_raw((bands + 1, band_size)) | 1
     for multiplier in multipliers[-1]:
         trigrams = (trigrams ^ trigrams >> 31) * multiplier

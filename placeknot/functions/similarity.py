@@ -51,6 +51,15 @@ def trigrams(text: str) -> Column:
     return F.expr(f"array_distinct(transform(sequence(1, length({text}) - 2), at -> substring({text}, at, 3)))")
 
 
+def trigram_bits(text: str) -> Column:
+    """A word with one bit set per trigram. Two texts differ in at least as many trigrams as their words do in bits."""
+
+    def bits(texts: pa.Array) -> pa.Array:
+        return kernels.trigram_bits(texts)
+
+    return F.arrow_udf(bits, LongType())(F.expr(text))
+
+
 def trigram_band_keys(text: str, bands: int, band_size: int) -> Column:
     """MinHash keys; two texts share each with probability (Jaccard index of their trigrams) ** band_size."""
 

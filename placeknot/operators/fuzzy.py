@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeknot.functions.evaluation import computed_once
-from placeknot.functions.similarity import trigram_band_keys, trigrams
+from placeknot.functions.similarity import trigram_band_keys, trigram_bits, trigrams
 from placeknot.operators.joins import probably_matching, salted_join
 from placeknot.operators.lineage import materialize
 
 _SEGMENTS = 6
+_SLACK = 1e-9
 
 
 def within_two_edits(texts: DataFrame, dictionary: DataFrame, segments: int = _SEGMENTS) -> DataFrame:
@@ -66,18 +67,25 @@ def similar_trigram_sets(
     the pairs, and the true index is computed for each. A pair right at the threshold is missed with probability
     `miss_rate`, a more similar one less often, equal texts never. Whether it is found depends on no other text. A
     larger `band_size` gives fewer chance collisions, which pays for many millions of texts, and needs more bands.
+
+    Chance collisions grow with the product of both sides. A bound from one word of bits per text, which no wanted pair
+    fails, drops nearly all of them inside the join, so they are neither shuffled nor measured.
     """
     (one,), (other,) = left.columns, right.columns
     band_miss = 1 - threshold**band_size
     bands = math.ceil(math.log(miss_rate, band_miss)) if band_miss else 1
 
     def keyed(texts: DataFrame, column: str) -> DataFrame:
-        keys = trigram_band_keys(column, bands, band_size)
-        return texts.where(f"length({column}) >= 3").select(column, F.explode_outer(keys).alias("key"))
+        sketch = {f"{column}_bits": trigram_bits(column), f"{column}_size": F.length(column) - 2}
+        keys = {"keys": trigram_band_keys(column, bands, band_size)}
+        sketched = texts.where(f"length({column}) >= 3").withColumns(sketch | keys)
+        return sketched.select(column, *sketch, F.explode_outer("keys").alias("key"))
 
     left_keys = materialize(keyed(left, one))
     right_keys = materialize(probably_matching(keyed(right, other), left_keys, "key", left.count() * bands))
-    proposed = salted_join(left_keys, right_keys, ["key"]).select(one, other).distinct()
+    most_unshared = f"({one}_size + {other}_size) * {(1 - threshold) / (1 + threshold) + _SLACK}D"
+    colliding = salted_join(left_keys, right_keys, ["key"])
+    proposed = colliding.where(f"bit_count({one}_bits ^ {other}_bits) <= {most_unshared}").select(one, other).distinct()
     sets = proposed.withColumns({"ones": trigrams(one), "others": trigrams(other)})
     jaccard = F.expr("size(array_intersect(ones, others)) / size(array_union(ones, others))")
     return sets.select(one, other, computed_once(jaccard).alias("jaccard")).where(F.col("jaccard") >= threshold)

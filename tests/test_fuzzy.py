@@ -1,8 +1,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from placeknot.operators.fuzzy import within_two_edits
+from placeknot.operators import fuzzy
+from placeknot.operators.fuzzy import similar_trigram_sets, within_two_edits
 from placeknot.plans.comparing import similar_name_pairs, sound_alike_labels, transliterated_matches
 from placeknot.sources.literals import literal_table
 from tests import brute_force
@@ -103,3 +105,20 @@ def test_sound_alike_labels_accept_linked_entities_and_reject_those_named_otherw
         return tables.sql(f"SELECT avg((similarity >= 0.8)::INT) FROM pairs WHERE {condition}").fetchall()[0][0]
 
     assert accepted_share(linked) > 0.7 and accepted_share(named_otherwise) < 0.1
+
+
+def test_names_that_share_only_a_common_word_are_dropped_before_they_are_measured(spark, monkeypatch):
+    rng, measured = random.Random(3), spark.sparkContext.accumulator(0)
+    names = sorted({"".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) + " heights" for _ in range(200)})
+    terms = [name[number % 5 :] for number, name in enumerate(names)]
+
+    def counted_trigrams(text):
+        measured.add(1)
+        return list({text[at : at + 3] for at in range(len(text) - 2)})
+
+    monkeypatch.setattr(fuzzy, "trigrams", F.udf(counted_trigrams, "array<string>"))
+    left, right = literal_table(spark, [*zip(names)], "one STRING"), literal_table(spark, [*zip({*terms})], "b STRING")
+    found = {(one, other) for one, other, _ in similar_trigram_sets(left, right, 0.7, 4).collect()}
+    sets = {text: brute_force.trigrams(text) for text in names + terms}
+    assert found == {(a, b) for a in names for b in terms if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.7}
+    assert measured.value < 10 * len(found)
