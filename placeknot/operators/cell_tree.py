@@ -46,6 +46,9 @@ class CellTree:
     """Points with `lon` and `lat` in nested cubes, one tree for each value of the columns `by`.
 
     `measures` are SQL aggregates by name, which every cube gets besides its `box` and its `size`.
+
+    Cubes and members grow with the points, but Spark estimates their size from the compressed input and ignores
+    explode(). Both carry a hint, so that no join collects them on the driver for a broadcast.
     """
 
     def __init__(self, points: DataFrame, by: Sequence[str] = (), **measures: str):
@@ -68,13 +71,13 @@ class CellTree:
         measures = (F.expr(f"{aggregate} AS {side}_{name}") for name, aggregate in self._measures.items())
         grouped = self._points.groupBy(*self.by, F.expr(f"{self._cell(level)} AS {side}_cell"))
         cubes = grouped.agg(bounding_box().alias(f"{side}_box"), *measures)
-        return cubes.selectExpr("*", f"shiftright({side}_cell, {_LEVEL_BITS}) AS {side}_parent")
+        return cubes.selectExpr("*", f"shiftright({side}_cell, {_LEVEL_BITS}) AS {side}_parent").hint("merge")
 
     def members(self, levels: Iterable[int], side: str) -> DataFrame:
         """Each point once for its cube on each of the levels; `cell` and its unit vector are prefixed with `side`."""
         others = [column for column in self._points.columns if column not in (*AXES, "_path")]
         cells = f"explode(array({', '.join(map(self._cell, levels))})) AS {side}_cell"
-        return self._points.selectExpr(*others, *(f"{axis} AS {side}_{axis}" for axis in AXES), cells)
+        return self._points.selectExpr(*others, *(f"{axis} AS {side}_{axis}" for axis in AXES), cells).hint("merge")
 
     @staticmethod
     def _cell(level: int) -> str:

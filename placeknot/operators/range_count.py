@@ -74,7 +74,7 @@ def count_within(
         .select("owner", "anchor.*", box_span("box", "box").alias("reach"))
     )
     is_compact = F.col("reach") <= _COMPACT_SHARE_OF_RADIUS * chord_of(min(radii_km))
-    scattered_points = skew_join(points, owners.where(~is_compact), "owner", "left_semi")
+    scattered_points = skew_join(points, owners.where(~is_compact).hint("merge"), "owner", "left_semi")
     centre_tree, circles = CellTree(centres), _Circles(radii_km)
     compact, scattered = concurrently(
         centres.sparkSession,

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from placeknot.operators.cell_tree import Effort
+from placeknot.operators.cell_tree import CellTree, Effort
 from placeknot.operators.neighbours import closest_distance, farthest_distance, nearest_candidates
 from placeknot.operators.proximity import proximity_edges
 from placeknot.operators.radius import radius_join
@@ -12,6 +12,7 @@ from placeknot.operators.range_count import count_within
 from placeknot.plans.searching import nearest_settlements
 from placeknot.sources.literals import literal_table
 from tests.brute_force import components, haversine_km
+from tests.plans import final_plan
 from tests.tables import write_tables
 
 ALWAYS_SPLIT = Effort(leaf_pairs=16, pass_pairs=0)
@@ -114,3 +115,10 @@ def test_proximity_edges_connect_like_all_near_pairs(spark, effort):
     near = [(a[0], b[0]) for a, b in namesakes if haversine_km(a[1:3], b[1:3]) <= 5]
     assert components(edges) == components(near)
     assert len(edges) < len(near) / 10
+
+
+def test_the_cubes_and_members_of_a_tree_are_never_broadcast(spark):
+    tree = CellTree(spark.range(500).selectExpr("id", "id / 10 AS lon", "id / 20 AS lat"))
+    cells = spark.range(64, 128).toDF("a_cell")
+    for rows in (tree.cubes(1, "a"), tree.members([1, 2], "a")):
+        assert "Broadcast" not in final_plan(rows.join(cells, "a_cell"))
