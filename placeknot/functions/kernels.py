@@ -132,6 +132,22 @@ def hamming(short: Texts, long: Texts) -> np.ndarray:
     return long.lengths - np.bitwise_count(_to_bits(short.points == long.points)).astype(int)
 
 
+def unmatched_letters(short: Texts, long: Texts) -> np.ndarray:
+    """What is left of the longer text after striking out equal letters from the left, and then from the right."""
+    used = max(long.lengths.max(), 1)
+    differing = short.points[:, :used] != long.points[:, :used]
+
+    def from_right(texts: Texts, padding: int) -> np.ndarray:
+        points = texts.points[:, :used]
+        left_over = differing & (points >= 0)
+        remainders = np.full(points.shape, padding, np.int32)
+        remainders[np.arange(used) < left_over.sum(axis=1)[:, None]] = points[:, ::-1][left_over[:, ::-1]]
+        return remainders
+
+    ones, others = from_right(short, -1), from_right(long, -2)
+    return ((others >= 0) & (ones != others)).sum(axis=1)
+
+
 def damerau(short: Texts, long: Texts) -> np.ndarray:
     """Unrestricted Damerau-Levenshtein distance in linear space (Zhao and Sahni, 2019).
 

@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from placeknot.functions.similarity import unmatched_letters
+
 CODE_LETTERS = 6
 # Codes whose lengths differ by more cannot be compared.
 LONGEST_OVERHANG = 2
@@ -23,12 +25,8 @@ def rating_code(folded_name: str) -> Column:
 
 def match_rating(code: str, other_code: str) -> Column:
     """Six minus the letters left after striking out equal ones, first from the left and then from the right."""
-
-    def remainder_from_right(own: str, other: str) -> str:
-        return f"reverse(filter(split({own}, ''), (letter, at) -> letter <> substring({other}, at + 1, 1)))"
-
-    remainders = f"{remainder_from_right(code, other_code)}, {remainder_from_right(other_code, code)}"
-    return F.expr(f"6 - size(array_remove(zip_with({remainders}, (one, other) -> one <=> other), true))")
+    both_given = F.expr(f"{code} IS NOT NULL AND {other_code} IS NOT NULL")
+    return F.when(both_given, CODE_LETTERS - unmatched_letters(code, other_code))
 
 
 def minimum_rating(code: str, other_code: str) -> Column:

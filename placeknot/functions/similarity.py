@@ -46,6 +46,11 @@ def hamming(first: str, second: str) -> Column:
     return _pair_measure(kernels.hamming, np.int32, first, second)
 
 
+def unmatched_letters(first: str, second: str) -> Column:
+    """The letters of the longer text that face no equal one, neither from the left nor afterwards from the right."""
+    return _pair_measure(kernels.unmatched_letters, np.int32, first, second)
+
+
 def trigrams(text: str) -> Column:
     """The distinct runs of three code points in a text that has at least three."""
     return F.expr(f"array_distinct(transform(sequence(1, length({text}) - 2), at -> substring({text}, at, 3)))")

@@ -14,6 +14,8 @@ from placeknot.operators.joins import id_join, skew_join
 from placeknot.operators.lineage import materialize
 from placeknot.operators.ranking import Order
 
+_POSITIONS_PER_STRETCH = 16
+
 
 def numbered(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Add each row's `position` in its group, from 0, and the `total` of rows there. The rows are computed twice."""
@@ -34,17 +36,25 @@ def sorted_neighbours(probes: DataFrame, targets: DataFrame, by: Sequence[str],
     both = probes.withColumn("_is_target", F.lit(False))
     both = both.unionByName(targets.withColumn("_is_target", F.lit(True)), allowMissingColumns=True)
     order = [key, "_is_target", *both.drop(*by, key, "_is_target").columns]
-    sliced = materialize(both.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    in_order = both.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    row_no = F.monotonically_increasing_id() % (1 << 33)
+    sliced = materialize(in_order.withColumns({"_slice": F.spark_partition_id(), "_row": row_no}))
 
-    earlier = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    counted = sliced.withColumn("_count", F.count_if("_is_target").over(earlier))
-    parts = sliced.groupBy("_slice", *by).agg(F.expr("count_if(_is_target) AS size"), F.expr("0 AS first"))
+    # The targets before a probe are the rows before it less the probes before it, so counting needs no second sort.
+    counted = sliced.where("_is_target").withColumn("_count", row_no)
+    counted = counted.union(sliced.where("NOT _is_target").withColumn("_count", F.col("_row") - row_no))
+    parts = counted.groupBy("_slice", *by).agg(F.expr("count_if(_is_target) AS size"), F.expr("min(_count) AS first"))
     placed = _across_slices(counted, by, parts)
 
-    window = f"sequence(greatest(position - {k}, 0), least(position + {k}, total) - 1)"
-    asking = placed.where("NOT _is_target AND total > 0").selectExpr(*probes.columns, f"explode({window}) AS position")
-    offered = placed.where("_is_target").select(*targets.drop(key).columns, "position")
-    return skew_join(asking, offered, [*by, "position"]).drop("position")
+    # A probe visits the stretches that its window touches, mostly one, instead of each position in it.
+    first, last = f"greatest(position - {k}, 0)", f"least(position + {k}, total) - 1"
+    stretches = f"explode(sequence({first} DIV {_POSITIONS_PER_STRETCH}, ({last}) DIV {_POSITIONS_PER_STRETCH}))"
+    window = f"{first} AS _first", f"{last} AS _last", f"{stretches} AS _stretch"
+    asking = placed.where("NOT _is_target AND total > 0").selectExpr(*probes.columns, *window)
+    own_stretch = f"position DIV {_POSITIONS_PER_STRETCH} AS _stretch"
+    offered = placed.where("_is_target").selectExpr(*targets.drop(key).columns, "position", own_stretch)
+    near = skew_join(asking, offered.hint("merge"), [*by, "_stretch"]).where("position BETWEEN _first AND _last")
+    return near.drop("position", "_first", "_last", "_stretch")
 
 
 def _across_slices(sliced: DataFrame, by: Sequence[str], parts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from placeknot.operators.ordering import numbered, sorted_neighbours
 from placeknot.sources.literals import literal_table
-from tests.plans import settings
+from tests.plans import final_plan, settings
 
 
 @pytest.fixture(autouse=True)
@@ -47,3 +47,11 @@ def test_neighbours_are_found_across_slices_that_hold_no_target(spark):
     places = ((number, keys[name], bisect_left(keys[name], key)) for name, key, number in probes)
     expected = [(number, target) for number, listed, at in places for target in listed[max(at - 2, 0) : at + 2]]
     assert sorted(found.select("probe", "target").collect()) == expected
+
+
+def test_neighbours_are_counted_off_without_sorting_the_slices_again(spark):
+    probes = spark.range(0, 200, 2).selectExpr("0 AS part", "id AS key", "id AS probe")
+    targets = spark.range(1, 200, 2).selectExpr("0 AS part", "id AS key", "id AS target")
+    found = sorted_neighbours(probes, targets, ["part"], "key", 3).select("probe", "target")
+    assert "Window" not in final_plan(found)
+    assert sorted(found.collect()) == [(a, b) for a in range(0, 200, 2) for b in range(1, 200, 2) if abs(a - b) <= 5]

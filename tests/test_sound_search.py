@@ -2,14 +2,16 @@
 
 import random
 from collections import defaultdict
-from itertools import zip_longest
+from itertools import product, zip_longest
 
+from placeknot.functions import phonetic
 from placeknot.graph.model import Graph
 from placeknot.matching.by_sound import coded_entities, coded_places
 from placeknot.operators.sound_index import alignments, likest_codes, passes
 from placeknot.plans.searching import phonetic_block
 from placeknot.sources.inputs import read_places
 from placeknot.sources.literals import literal_table
+from tests.plans import final_plan
 from tests.tables import write_tables
 
 
@@ -77,3 +79,12 @@ def test_recall_on_the_sample_with_and_without_a_point(spark, sample_dir):
         found[row.fid].append(row.rating)
     assert max(map(len, found.values())) == 3
     assert recall(found, wanted) > 0.99 and recall(found, {fid: wanted[fid] for fid in unlocated}) > 0.99
+
+
+def test_codes_are_rated_a_batch_at_a_time_and_as_by_hand(spark):
+    codes = ["".join(letters) for size in range(1, 7) for letters in product("AB", repeat=size)]
+    pairs = literal_table(spark, [*zip(codes)], "a STRING").crossJoin(literal_table(spark, [*zip(codes)], "b STRING"))
+    rated = pairs.select("a", "b", phonetic.match_rating("a", "b"), phonetic.minimum_rating("a", "b"))
+    assert "lambdafunction" not in final_plan(rated)
+    for one, other, points, least in rated.collect():
+        assert (points if least and points >= least else 0) == rating(one, other)
