@@ -1,11 +1,17 @@
 """Matching where pairs far outnumber places and entities."""
 
+import pytest
+
+from placeknot.matching.index import SearchIndex
 from placeknot.matching.matcher import Matcher
+from placeknot.matching.search import search
+from placeknot.operators import radius
 from placeknot.plain_sql import plain_sql
 from placeknot.plans.linking import match_places
 from placeknot.sources.inputs import read_places
 from tests.compare import assert_same_rows, connect
 from tests.crowded_town import is_shuffled_after_pairing, write_town
+from tests.plans import settings
 
 
 def test_pairs_are_neither_kept_nor_shuffled_on_their_way_to_the_match_table(spark, tmp_path, monkeypatch):
@@ -23,3 +29,21 @@ def test_an_entity_with_many_points_is_matched_like_the_others(spark, tmp_path):
     input_dir = write_town(tmp_path, many=60)
     expected = connect(input_dir).sql(plain_sql(match_places)).to_arrow_table()
     assert_same_rows(match_places(spark, input_dir).toArrow(), expected)
+
+
+@pytest.mark.parametrize("radii", [{}, {"spark.placeknot.step_radii_km": "600,600,600,600,600,600,600,1200,400"}])
+def test_a_place_is_shuffled_to_few_cells_whatever_the_radii(spark, monkeypatch, radii):
+    places = spark.range(500).selectExpr(
+        "id AS fid", "'Town' AS place_name", "'7.0' AS ext_id_raw", "id * 0.7D - 175 AS lon", "id % 61 - 35D AS lat"
+    )
+    filed = spark.sql("SELECT 'Q1' AS entity, 1 AS method, '' AS search_key, 1 AS step, -175D AS lon, -35D AS lat")
+    join, visits = radius.salted_join, []
+
+    def recorded_join(centres, *arguments, **options):
+        visits.append(centres.count())
+        return join(centres, *arguments, **options)
+
+    monkeypatch.setattr(radius, "salted_join", recorded_join)
+    with settings(spark, radii):
+        assert (0, "Q1") in search(places, SearchIndex(filed)).select("fid", "entity").collect()
+    assert sum(visits) < 8 * 500
