@@ -1,5 +1,6 @@
 """Looking at how Spark runs a query."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -28,3 +29,10 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def shuffles_of(rows: DataFrame, column: str) -> int:
+    """How many of the shuffles that are planned for a query carry this column."""
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan.getvalue()))
