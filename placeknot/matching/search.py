@@ -117,12 +117,13 @@ class DescribedIndex:
     def build(cls, index: SearchIndex, targets: DataFrame, profiles: DataFrame) -> "DescribedIndex":
         """From materialized `targets` of the index and profiles of their entities, which must hold `ext_ids`."""
         class_steps = targets.where(f"method = {Method.CLASS:d}").selectExpr("entity", "step AS class_step")
-        profiles = skew_join(profiles, class_steps, "entity", "left")
+        # An entity has few rows on all sides, so plain joins will do, and they share one shuffle of the profiles.
+        profiles = profiles.join(class_steps.hint("merge"), "entity", "left")
         filed, rest = skew_join(index.filed, targets, index.target_columns, "left_semi"), None
         if index.many_points is not None:
             rest = replace(index, filed=materialize(skew_join(filed, index.many_points, "entity", "left_semi")))
             filed = skew_join(filed, index.many_points, "entity", "left_anti")
-        return cls(materialize(skew_join(with_other_points(filed), profiles.hint("merge"), "entity")), profiles, rest)
+        return cls(materialize(with_other_points(filed).join(profiles.hint("merge"), "entity")), profiles, rest)
 
     def pairs(self, places: DataFrame, expected: int = 0) -> DataFrame:
         """Each place with each entity that it finds, under the lowest such step, and with all columns of both.

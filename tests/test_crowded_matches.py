@@ -7,11 +7,11 @@ from placeknot.matching.matcher import Matcher
 from placeknot.matching.search import search
 from placeknot.operators import radius
 from placeknot.plain_sql import plain_sql
-from placeknot.plans.linking import match_places
+from placeknot.plans.linking import explain_matches, match_places
 from placeknot.sources.inputs import read_places
 from tests.compare import assert_same_rows, connect
 from tests.crowded_town import is_shuffled_after_pairing, write_town
-from tests.plans import settings
+from tests.plans import settings, shuffles_of
 
 
 def test_pairs_are_neither_kept_nor_shuffled_on_their_way_to_the_match_table(spark, tmp_path, monkeypatch):
@@ -47,3 +47,19 @@ def test_a_place_is_shuffled_to_few_cells_whatever_the_radii(spark, monkeypatch,
     with settings(spark, radii):
         assert (0, "Q1") in search(places, SearchIndex(filed)).select("fid", "entity").collect()
     assert sum(visits) < 8 * 500
+
+
+def test_a_profile_is_shuffled_once_on_its_way_to_the_points_of_its_entity(spark, tmp_path, monkeypatch):
+    input_dir, frame, shuffles = write_town(tmp_path), type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def recorded_checkpoint(rows):
+        if {"entity_label", "lon"} <= set(rows.columns):
+            shuffles.append(shuffles_of(rows, "entity_label"))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", recorded_checkpoint)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        explained = explain_matches(spark, input_dir).toArrow()
+    assert shuffles == [1]
+    assert_same_rows(explained, connect(input_dir).sql(plain_sql(explain_matches)).to_arrow_table())
