@@ -14,9 +14,9 @@ from placeknot.graph.profiles import profile_entities
 from placeknot.matching.index import frequent_entities
 from placeknot.matching.lookups import LOOKUP_COLUMNS, ListLookup, with_findings, with_lists, with_lookups, with_wanted
 from placeknot.matching.scoring import with_spellings
-from placeknot.operators.joins import skew_join
+from placeknot.operators.joins import id_join, skew_join
 from placeknot.operators.lineage import materialize
-from placeknot.operators.radius import owner_join, radius_join, with_other_points
+from placeknot.operators.radius import owner_join, radius_join, roughly_within, with_other_points
 
 NEARBY_KM = 50
 
@@ -64,26 +64,28 @@ def pairs_of_sides(
     """Each place with the profile of each entity in reach, `distance_km`, `nearest_km` and the lookups' findings.
 
     Both sides are completed before they meet, so the pairs are not shuffled. The exception is an entity with many
-    points or list items, whose copies would be large: its pairs are formed narrow and completed by joins.
+    points or list items, whose copies would be large: its pairs are formed narrow and completed by joins, in which
+    only the places around it take part.
     """
     places = materialize(with_wanted(places.where("fid IS NOT NULL").withColumn("ext_id", ext_id()), lookups))
     parts = (rows.select("entity") for rows in (points, *(lookup.items for lookup in lookups)))
     large = materialize(frequent_entities(reduce(DataFrame.union, parts)))
     if any_large := not large.isEmpty():
         profiles = materialize(profiles)
-
-    def of_small(rows: DataFrame) -> DataFrame:
-        return skew_join(rows, large, "entity", "left_anti") if any_large else rows
+    of_small = id_join(large, "entity", "left_anti") if any_large else lambda rows: rows
 
     listed = with_lists(profiles, [lookup._replace(items=of_small(lookup.items)) for lookup in lookups])
     described = materialize(with_other_points(of_small(points)).join(listed.hint("merge"), "entity"))
     pairs = with_findings(owner_join(places.where(valid_point()), described, NEARBY_KM), lookups)
     if not any_large:
         return pairs
-    large_points = materialize(skew_join(points, large, "entity", "left_semi"))
-    narrow = with_lookups(nearby_pairs(places, large_points, carried=LOOKUP_COLUMNS if lookups else ()), lookups)
-    completed = with_both_sides(narrow, places, skew_join(profiles, large, "entity", "left_semi"))
-    return pairs.union(completed.select(*pairs.columns))
+    of_large = id_join(large, "entity", "left_semi")
+    large_points = materialize(of_large(points))
+    in_reach = materialize(roughly_within(large_points, located(places), NEARBY_KM))
+    around = id_join(in_reach, "fid", "left_semi")(places)
+    narrow = nearby_pairs(around, large_points, carried=LOOKUP_COLUMNS if lookups else ())
+    looked_up = with_lookups(narrow, [lookup._replace(items=of_large(lookup.items)) for lookup in lookups])
+    return pairs.union(with_both_sides(looked_up, around, of_large(profiles)).select(*pairs.columns))
 
 
 def described_pairs(
