@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeknot.functions.ids import id_order
+from placeknot.graph.excerpt import Excerpt
 from placeknot.graph.model import Graph
 from placeknot.graph.profiles import profile_entities
 from placeknot.matching import audit
 from placeknot.matching.nearby import located
 from placeknot.matching.views import GOOD
-from placeknot.operators.joins import skew_join
+from placeknot.operators.joins import probably_matching, skew_join
 from placeknot.operators.lineage import materialize
 from placeknot.operators.neighbours import nearest_candidates
 from placeknot.operators.ordering import numbered
@@ -20,11 +21,24 @@ _FIELDS = ("entity_label", "countries", "population")
 
 def sound_settlements(graph: Graph) -> DataFrame:
     """The settlements that the audit would let a place link to, with label, countries and population."""
-    members = graph.members(graph.conventions.settlement_class)
-    profiles = profile_entities(graph, members, (*_FIELDS, *audit.DELETION_FIELDS))
+    conventions = graph.conventions
+    walked = Excerpt.under(graph, [conventions.settlement_class, conventions.disambiguation_class])
+    members = materialize(walked.members(conventions.settlement_class))
+    fields = (*_FIELDS, *audit.DELETION_FIELDS)
+    profiles = profile_entities(_facts_about(walked, members), members, fields, counted=True)
     return profiles.where(audit.deletion_reason().isNull()).select("entity", *_FIELDS)
 
 
+def _facts_about(graph: Excerpt, members: DataFrame) -> Excerpt:
+    """The claims and labels behind the members' profiles. Several fields read each, but a table is scanned once."""
+    size = members.count()
+    stated = graph.statements("instance_of", "country", "population", best=True)
+    claims = materialize(probably_matching(stated, members, "entity", size))
+    named = members.union(claims.where("prop = 'country'").select("obj"))
+    labels = materialize(probably_matching(graph.terms(["label"], ["en"]), named, "entity", size))
+    return graph.with_tables(claims=claims, entity_names=labels)
+
+
 def unmapped(settlements: DataFrame, places: DataFrame, best: DataFrame) -> DataFrame:
     """The settlements that are neither a link nor a good best match, with their `country_rank` by population."""
     mapped = places.selectExpr("link AS entity").union(best.where(GOOD).select("entity")).distinct()
