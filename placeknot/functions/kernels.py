romanized_name_points: do less work for each nearby pair

Symptom: CPU outgrows the input as places get denser, because every pair within 50 km is returned: ten times the rows give 18 times the pairs.
Evidence: on 40,000 places the stage that scores the 279,961 pairs was the largest, at 10 of 33 task seconds; each pair took six separate similarity calls, empty texts included, and got a mean distance that nothing read.
Fix: measure a place's texts together in slices of similar length, skip empty ones, and leave out the distances; name_points takes the same path.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1010 -> 872 s, shuffle 1.05 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.42 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 136 MB; at 6 GB of input CPU 11588 -> 8588 s, shuffle 6.56 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 2.52 GB, longest task 89 -> 74 s, peak JVM execution memory of a task 1242 -> 285 MB; with hot keys, at 1 GB of input CPU 944 -> 855 s, shuffle 1.05 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.42 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 136 MB.

@@ -5,7 +5,7 @@ positions of the shorter text and treats all pairs of the batch, and all positio
 """
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CELLS_PER_SLICE = 1 << 20
+_PAIRS_PER_SLICE = 8192
 
 
 class Texts(NamedTuple):
@@ -73,6 +74,24 @@ def measure_distinct_pairs(measure: PairMeasure, first: pa.Array, second: pa.Arr
     return measure_pairs(measure, first.take(examples), second.take(examples), dtype).take(numbers)
 
 
+def measure_best(measure: PairMeasure, firsts: Sequence[pa.Array], second: pa.Array) -> pa.Array:
+    """For each text of `second`, its highest similarity to any of the `firsts`, by a measure that is 0 for ''.
+
+    A measure takes one step for each position of the longest short text among its pairs, be they few or many. So the
+    pairs of all columns are pooled and measured in slices of similar lengths, and the rare long ones share their steps.
+    """
+    first, rows = pa.concat_arrays(firsts), np.tile(np.arange(len(second)), len(firsts))
+    ones, others = (pc.utf8_length(texts).fill_null(0).to_numpy() for texts in (first, second))
+    shorter, longer = np.minimum(ones, others[rows]), np.maximum(ones, others[rows])
+    filled = np.flatnonzero(shorter)
+    by_length = filled[np.lexsort([shorter[filled], np.ceil(np.log2(longer[filled]))])]
+    result = np.zeros(len(first))
+    for start in range(0, len(by_length), _PAIRS_PER_SLICE):
+        chosen = by_length[start : start + _PAIRS_PER_SLICE]
+        result[chosen] = measure_pairs(measure, first.take(chosen), second.take(rows[chosen]), np.float64)
+    return pa.array(result.reshape(len(firsts), len(second)).max(axis=0))
+
+
 def _to_bits(flags: np.ndarray) -> np.ndarray:
     """Each row of flags as one number: a machine word if that is wide enough, else a Python integer."""
     packed = np.packbits(flags.ravel(), bitorder="little").reshape(len(flags), -1)

@@ -1,5 +1,7 @@
 """Similarity of names. All measures are case-sensitive, work on code points and read null as ''."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,13 +23,27 @@ def _pair_measure(measure: kernels.PairMeasure, dtype: type, first: str, second:
     return F.arrow_udf(measure_batch, _SPARK_TYPES[dtype])(F.expr(first), F.expr(second))
 
 
+def _best_measure(measure: kernels.PairMeasure, firsts: Sequence[str], second: str) -> Column:
+    def measure_batch(*texts: pa.Array) -> pa.Array:
+        return kernels.measure_best(measure, texts[:-1], texts[-1])
+
+    measure_batch.__name__ = measure.__name__
+    return F.arrow_udf(measure_batch, DoubleType())(*map(F.expr, (*firsts, second)))
+
+
 def jaro(first: str, second: str) -> Column:
     """Jaro similarity, from 0 to 1."""
     return _pair_measure(kernels.jaro, np.float64, first, second)
 
 
-def jaro_winkler(first: str, second: str, repetitive: bool = False) -> Column:
-    """Jaro-Winkler similarity, from 0 to 1; 0 if either text is empty. `repetitive` pairs are measured once each."""
+def jaro_winkler(first: str | Sequence[str], second: str, repetitive: bool = False) -> Column:
+    """Jaro-Winkler similarity, from 0 to 1; 0 if either text is empty.
+
+    `first` may be a list of texts, of which the most similar counts; that costs less than measuring each alone.
+    For a single text, `repetitive` pairs are measured once each.
+    """
+    if not isinstance(first, str):
+        return _best_measure(kernels.jaro_winkler, first, second)
     return _pair_measure(kernels.jaro_winkler, np.float64, first, second, repetitive)
 
 

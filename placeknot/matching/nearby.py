@@ -59,9 +59,15 @@ def with_both_sides(pairs: DataFrame, places: DataFrame, profiles: DataFrame) ->
 
 
 def pairs_of_sides(
-    places: DataFrame, points: DataFrame, profiles: DataFrame, lookups: Sequence[ListLookup] = ()
+    places: DataFrame,
+    points: DataFrame,
+    profiles: DataFrame,
+    lookups: Sequence[ListLookup] = (),
+    distances: bool = True,
 ) -> DataFrame:
-    """Each place with the profile of each entity in reach, `distance_km`, `nearest_km` and the lookups' findings.
+    """Each place with the profile of each entity in reach and the lookups' findings.
+
+    With `distances`, a pair also has `distance_km` and `nearest_km`. These cost time even if nothing reads them.
 
     Both sides are completed before they meet, so the pairs are not shuffled. The exception is an entity with many
     points or list items, whose copies would be large: its pairs are formed narrow and completed by joins, in which
@@ -76,7 +82,7 @@ def pairs_of_sides(
 
     listed = with_lists(profiles, [lookup._replace(items=of_small(lookup.items)) for lookup in lookups])
     described = materialize(with_other_points(of_small(points)).join(listed.hint("merge"), "entity"))
-    pairs = with_findings(owner_join(places.where(valid_point()), described, NEARBY_KM), lookups)
+    pairs = with_findings(owner_join(places.where(valid_point()), described, NEARBY_KM, distances=distances), lookups)
     if not any_large:
         return pairs
     of_large = id_join(large, "entity", "left_semi")
@@ -89,8 +95,13 @@ def pairs_of_sides(
 
 
 def described_pairs(
-    places: DataFrame, graph: Graph, fields: Sequence[str], lookups: Sequence[ListLookup] = (), spell: Spelling = fold
+    places: DataFrame,
+    graph: Graph,
+    fields: Sequence[str],
+    lookups: Sequence[ListLookup] = (),
+    spell: Spelling = fold,
+    distances: bool = True,
 ) -> DataFrame:
     """`pairs_of_sides` for these fields of the graph's entities, with the spellings of both sides."""
-    profiles = profile_entities(graph, graph.located_entities(), fields)
-    return pairs_of_sides(with_spellings(places, spell), graph.points(), with_spellings(profiles, spell), lookups)
+    profiles = with_spellings(profile_entities(graph, graph.located_entities(), fields), spell)
+    return pairs_of_sides(with_spellings(places, spell), graph.points(), profiles, lookups, distances)

@@ -111,16 +111,22 @@ def similarity_features() -> Comparison:
     return [features]
 
 
-def names() -> Comparison:
-    """`best_similarity`, `name_status` and `name_points`. Needs NAME_FIELDS, `is_alias` and `in_aliases`."""
-    compared = {
-        "jaro_winkler": ("folded_name", "folded_label"),
-        "_by_ls_name": ("nullif(_ls_name, folded_name)", "folded_label"),
-        "_by_name_alt": ("_name_alt", "folded_label"),
-        "_with_country": ("concat(folded_name, ',', _country)", "folded_label"),
-        "_with_province": ("concat(folded_name, ',', _province)", "folded_label"),
-        "ru_similarity": ("folded_name", "_name_ru"),
+def names(best_only: bool = False) -> Comparison:
+    """`best_similarity`, `name_status` and `name_points`. Needs NAME_FIELDS, `is_alias` and `in_aliases`.
+
+    With `best_only` the place's texts are measured together, which is cheaper but leaves out the column `jaro_winkler`.
+    """
+    place_texts = {
+        "jaro_winkler": "folded_name",
+        "_by_ls_name": "nullif(_ls_name, folded_name)",
+        "_by_name_alt": "_name_alt",
+        "_with_country": "concat(folded_name, ',', _country)",
+        "_with_province": "concat(folded_name, ',', _province)",
     }
+    if best_only:
+        place_texts = {"_by_any_text": [*place_texts.values()]}
+    compared = {name: (text, "folded_label") for name, text in place_texts.items()}
+    compared["ru_similarity"] = (["folded_name"] if best_only else "folded_name", "_name_ru")
     ladder = " ".join(f"WHEN {test} THEN '{status}'" for status, test, _ in NAME_LADDER)
     return [
         {name: similarity.jaro_winkler(*texts) for name, texts in compared.items()},

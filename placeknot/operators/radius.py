@@ -58,11 +58,12 @@ def owner_join(
     cell_km: float | str | None = None,
     within_km: str | None = None,
     min_tasks: int = 0,
+    distances: bool = True,
 ) -> DataFrame:
     """A `radius_join` with one row per centre and owner, for points that come from `with_other_points`.
 
-    `distance_km` is the mean distance of the owner's points in reach and `nearest_km` the smallest. `within_km`, an
-    expression over both sides, may narrow the radius pair by pair.
+    `distance_km` is the mean distance of the owner's points in reach and `nearest_km` the smallest; without `distances`
+    neither is computed. `within_km`, an expression over both sides, may narrow the radius pair by pair.
 
     The first point in reach answers for its owner, so the pairs need no grouping. Where data gets denser they far
     outnumber the rows of both sides; give the sides all columns that are needed later, and no pair is ever shuffled.
@@ -71,10 +72,13 @@ def owner_join(
     near = _pairs_within(centres, points, radius_km, on, cell_km, min_tasks)
     if within_km:
         near = near.where(f"distance_km <= {limit}")
+    answered = f"exists(_earlier, other -> {distance} <= {limit})"
+    kept = near.drop(*_HELPERS, "_earlier", "_later", "distance_km").columns
+    if not distances:
+        return near.where(f"NOT {answered}").select(*kept)
     in_reach = f"array_prepend(filter(transform(_later, other -> {distance}), km -> km <= {limit}), distance_km)"
     summary = "struct(aggregate(kms, 0D, (total, km) -> total + km) / size(kms), array_min(kms))"
-    once = f"IF(exists(_earlier, other -> {distance} <= {limit}), NULL, transform(array({in_reach}), kms -> {summary}))"
-    kept = near.drop(*_HELPERS, "_earlier", "_later", "distance_km").columns
+    once = f"IF({answered}, NULL, transform(array({in_reach}), kms -> {summary}))"
     return near.selectExpr(*kept, f"inline({once}) AS (distance_km, nearest_km)")
 
 

@@ -53,8 +53,10 @@ def phonetic_matches(spark: SparkSession, input_dir: str) -> DataFrame:
 def name_points(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score how well the names agree for every place and entity within 50 km: one half of the match score."""
     graph = Graph.read(spark, input_dir)
-    pairs = described_pairs(read_places(spark, input_dir), graph, scoring.NAME_FIELDS, [alias_lookup(graph.aliases())])
-    scored = scoring.compare(pairs, scoring.names())
+    pairs = described_pairs(
+        read_places(spark, input_dir), graph, scoring.NAME_FIELDS, [alias_lookup(graph.aliases())], distances=False
+    )
+    scored = scoring.compare(pairs, scoring.names(best_only=True))
     return scored.selectExpr("fid", "entity", "best_similarity", "name_status", "in_aliases", "name_points AS points")
 
 
@@ -65,9 +67,11 @@ def romanized_name_points(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     places, graph = read_places(spark, input_dir), Graph.read(spark, input_dir)
     spell = romanizer(read_table(spark, input_dir, "spellings"))
-    pairs = described_pairs(places, graph, scoring.NAME_FIELDS, [alias_lookup(graph.aliases(), spell)], spell)
-    scored = scoring.compare(pairs, scoring.names()).withColumn("ru_similarity", scoring.rounded("ru_similarity"))
-    return scored.selectExpr(
+    pairs = described_pairs(
+        places, graph, scoring.NAME_FIELDS, [alias_lookup(graph.aliases(), spell)], spell, distances=False
+    )
+    scored = scoring.compare(pairs, scoring.names(best_only=True))
+    return scored.withColumn("ru_similarity", scoring.rounded("ru_similarity")).selectExpr(
         "fid", "entity", "ru_similarity", "best_similarity", "name_status", "in_aliases", "name_points AS points"
     )
 

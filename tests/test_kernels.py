@@ -64,3 +64,24 @@ def test_a_long_label_in_a_full_batch_stays_within_a_fixed_budget():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert set(similarities) == set(measure("jaro_winkler", pairs[:1])) and peak < 64 << 20
+
+
+@given(rows=st.lists(st.tuples(*[st.none() | TEXTS] * 4), max_size=8))
+@settings(deadline=None, max_examples=60, database=None)
+def test_the_best_of_several_texts_equals_the_largest_single_measure(rows):
+    *firsts, second = (pa.array([row[side] for row in rows], pa.string()) for side in range(4))
+    expected = [max(measure("jaro_winkler", [(text, other) for text in texts])) for *texts, other in rows]
+    assert kernels.measure_best(kernels.jaro_winkler, firsts, second).to_pylist() == expected
+
+
+def test_pooled_pairs_keep_their_rows_across_slices_and_empty_texts_are_not_measured():
+    names, labels = (pa.array(f"town {number**power}" for number in range(10_000)) for power in (3, 9))
+    measured = []
+
+    def counted(short, long):
+        measured.extend(short.lengths)
+        return kernels.jaro_winkler(short, long)
+
+    best = kernels.measure_best(counted, [pa.nulls(10_000, pa.string()), names, pa.array([""] * 10_000)], labels)
+    assert best == kernels.measure_pairs(kernels.jaro_winkler, names, labels, np.float64)
+    assert len(measured) == 10_000
