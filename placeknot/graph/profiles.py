name_points: prepare the entities' side once

Symptom: before any pair was formed, the job scanned names and points repeatedly and shuffled more than the pairing itself does.
Evidence: on 40,000 places it read 4,621,332 rows in 9 file scans and shuffled 94.1 MB; 18 MB were labels, mostly of entities without a point, and 6 MB were profiles shuffled again after a checkpoint.
Fix: compute points and aliases once, drop the labels of unlocated entities during the scan, and join the profiles on the shuffle that made them; all jobs on nearby pairs share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 916 -> 911 s, shuffle 1.05 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.42 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 136 MB; at 6 GB of input CPU 11772 -> 8118 s, shuffle 6.56 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 2.52 GB, longest task 87 -> 65 s, peak JVM execution memory of a task 1242 -> 285 MB; with hot keys, at 1 GB of input CPU 1000 -> 823 s, shuffle 1.05 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.42 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 136 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from placeknot.functions.geo import valid_point
 from placeknot.graph.model import Graph
-from placeknot.operators.joins import id_join, skew_join
+from placeknot.operators.joins import id_join, probably_matching, skew_join
 
 LANGUAGES = ("en", "de", "es", "fr", "pt", "ru", "zh")
 BOT_SITE = "ceb"
@@ -88,18 +88,23 @@ _FIELDS = {
 }
 
 
-def profile_entities(graph: Graph, entities: DataFrame, fields: Sequence[str], counted: bool = False) -> DataFrame:
+def profile_entities(
+    graph: Graph, entities: DataFrame, fields: Sequence[str], counted: bool = False, screened: bool = False
+) -> DataFrame:
     """One row for each distinct id in `entities`, known to the graph or not, with the named fields.
 
     Only best claims count, and only the facts behind the named fields are read. Absent text is ''. The
     LIST_FIELDS are sorted arrays and `location` lists all points; ask for these only where they are to be delivered.
     If `entities` is materialized, pass `counted`: the facts about a few entities are then picked out during the scan.
+    For many, pass `screened` instead, which broadcasts no ids: a Bloom filter drops other facts before their shuffle.
     """
     chosen = {name: _FIELDS[name] for name in fields}
     tags = defaultdict(set)
     for field in chosen.values():
         tags[field.source].add(field.tag)
     facts = reduce(DataFrame.union, (source(graph, sorted(tags[source])) for source in tags))
+    if screened:
+        facts = probably_matching(facts, entities, "entity", entities.count())
     semi = entities, "entity", "left_semi"
     relevant = id_join(*semi)(facts) if counted else skew_join(facts, *semi)
     wanted = relevant.unionByName(entities, allowMissingColumns=True)

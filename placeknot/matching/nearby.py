@@ -74,15 +74,17 @@ def pairs_of_sides(
     only the places around it take part.
     """
     places = materialize(with_wanted(places.where("fid IS NOT NULL").withColumn("ext_id", ext_id()), lookups))
+    points, lookups = materialize(points), [lookup._replace(items=materialize(lookup.items)) for lookup in lookups]
     parts = (rows.select("entity") for rows in (points, *(lookup.items for lookup in lookups)))
     large = materialize(frequent_entities(reduce(DataFrame.union, parts)))
-    if any_large := not large.isEmpty():
-        profiles = materialize(profiles)
+    any_large = not large.isEmpty()
     of_small = id_join(large, "entity", "left_anti") if any_large else lambda rows: rows
 
     listed = with_lists(profiles, [lookup._replace(items=of_small(lookup.items)) for lookup in lookups])
-    described = materialize(with_other_points(of_small(points)).join(listed.hint("merge"), "entity"))
-    pairs = with_findings(owner_join(places.where(valid_point()), described, NEARBY_KM, distances=distances), lookups)
+    # The joins use the shuffle that made the profiles. A large entity keeps its profile here, in a row without a point.
+    described = materialize(listed.join(with_other_points(of_small(points)).hint("merge"), "entity", "left"))
+    near = owner_join(places.where(valid_point()), described.where("lon IS NOT NULL"), NEARBY_KM, distances=distances)
+    pairs = with_findings(near, lookups)
     if not any_large:
         return pairs
     of_large = id_join(large, "entity", "left_semi")
@@ -91,7 +93,8 @@ def pairs_of_sides(
     around = id_join(in_reach, "fid", "left_semi")(places)
     narrow = nearby_pairs(around, large_points, carried=LOOKUP_COLUMNS if lookups else ())
     looked_up = with_lookups(narrow, [lookup._replace(items=of_large(lookup.items)) for lookup in lookups])
-    return pairs.union(with_both_sides(looked_up, around, of_large(profiles)).select(*pairs.columns))
+    large_profiles = of_large(described.select(*profiles.columns))
+    return pairs.union(with_both_sides(looked_up, around, large_profiles).select(*pairs.columns))
 
 
 def described_pairs(
@@ -103,5 +106,6 @@ def described_pairs(
     distances: bool = True,
 ) -> DataFrame:
     """`pairs_of_sides` for these fields of the graph's entities, with the spellings of both sides."""
-    profiles = with_spellings(profile_entities(graph, graph.located_entities(), fields), spell)
+    entities = materialize(graph.located_entities())
+    profiles = with_spellings(profile_entities(graph, entities, fields, screened=True), spell)
     return pairs_of_sides(with_spellings(places, spell), graph.points(), profiles, lookups, distances)
